@@ -1,0 +1,70 @@
+"""Scoring grades and entering new ones."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gradeloom.jobs import entry
+from gradeloom.jobs.publishing import publish_report
+from gradeloom.jobs.store import GradeStore
+from gradeloom.operators import entry as gates
+from gradeloom.operators import scoring
+from gradeloom.sources.folders import output_folder
+from gradeloom.sources.records import Records
+from gradeloom.sources.schemas import PAIR
+
+
+def score_exams(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, flag_incomplete: bool = False
+) -> DataFrame:
+    """Write all grades with their exam score and status."""
+    scored = scoring.score_exams(Records(spark, data_dir).grades, flag_incomplete=flag_incomplete)
+    stored = publish_report(scored, output_folder(spark, out_dir), "scored_grades")
+    return stored.select("grade_id", "average", "status")
+
+
+def score_coursework_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grade scored out of 100 on its exams and its course's assignments and quizzes."""
+    db = Records(spark, data_dir)
+    scored = scoring.score_coursework_balanced(db.grades, db.coursework, db.coursework_scores)
+    return scored.select("grade_id", "assignment_mean", "quiz_mean", "average", "status")
+
+
+def grading_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the transcript, entry and coursework pass rules agree, per year."""
+    return scoring.compare_pass_rules(Records(spark, data_dir).grades)
+
+
+def grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Enter the valid submissions of enrolled, ungraded students, and quarantine the rest."""
+    db = Records(spark, data_dir)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    entry.enter_grades(store, db.grade_submissions, db.enrollments)
+    outcomes = entry.submission_outcomes(store)
+    return outcomes.select("submission_id", *PAIR, "error_code", "grade_id", "average", "status")
+
+
+def coursework_grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Enter submissions under the absence limit, scored with the student's coursework."""
+    db = Records(spark, data_dir)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    entry.enter_coursework_grades(
+        store, db.grade_submissions, db.attendance, db.students, db.courses, db.coursework_scores
+    )
+    return entry.submission_outcomes(store).select("submission_id", "error_code", "average", "status")
+
+
+def enrollment_gate(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, whole_upload: bool = True
+) -> DataFrame:
+    """Accept an upload of marks only if all its students are enrolled."""
+    db = Records(spark, data_dir)
+    gated = gates.enrollment_gate(db.grade_submissions, db.enrollments, whole_upload=whole_upload)
+    return entry.sort_uploads(gated, f"{output_folder(spark, out_dir)}/enrollment_gate")
+
+
+def attendance_gate(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, whole_upload: bool = True, exact: bool = False
+) -> DataFrame:
+    """Accept an upload of marks only if none of its students is over the absence limit."""
+    db = Records(spark, data_dir)
+    gated = gates.attendance_gate(db.grade_submissions, db.attendance, exact=exact, whole_upload=whole_upload)
+    return entry.sort_uploads(gated, f"{output_folder(spark, out_dir)}/attendance_gate")
