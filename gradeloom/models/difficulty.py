@@ -23,7 +23,7 @@ from gradeloom.sources.schemas import PAIR
 
 
 def adjusted_averages(
-    grades: DataFrame, penalty: float = 5.0, tolerance: float = 0.002, max_steps: int = 500
+    grades: DataFrame, penalty: float = 5.0, tolerance: float = 0.005, max_steps: int = 500
 ) -> DataFrame:
     """One row per student and per course, with the overall mean plus its effect.
 
@@ -32,7 +32,9 @@ def adjusted_averages(
     """
     if penalty <= 0:
         raise ValueError("The penalty must be positive for the fit to be unique")
-    totals = staged(grades.where(all_present(PAIR) & has_both_marks()).groupBy(*PAIR).agg(*score_totals()))
+    totals = grades.where(all_present(PAIR) & has_both_marks()).groupBy(*PAIR).agg(*score_totals())
+    # Keeping a student's pairs together lets every step sum them up before it shuffles.
+    totals = staged(totals.repartitionByRange(*PAIR).sortWithinPartitions(*PAIR))
     overall = totals.agg(*summed(*SCORE_TOTALS)).select(mean_score()).first()[0] or 0.0
     count = F.col("scored_count")
     pairs = totals.select(*PAIR, count, (F.col("tenths_sum") / 10 - count * overall).alias("excess"))
@@ -83,7 +85,7 @@ def _with_response(pairs: DataFrame, state: DataFrame, penalty: float) -> DataFr
         .agg((F.sum(count * F.col("direction")) / (F.sum(count) + penalty)).alias("move"))
     )
     absorbed = (
-        lookup_join(pairs, student_moves, ["student_id"])
+        pairs.join(staged(student_moves), "student_id")
         .groupBy("course_id")
         .agg(F.sum(count * F.col("move")).alias("absorbed"))
     )

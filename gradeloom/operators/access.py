@@ -12,6 +12,7 @@ from gradeloom.functions.scoring import MARKS
 from gradeloom.operators.joins import flag_matches, left_join_many, lookup_join, matched, union_all, unmatched
 from gradeloom.operators.lookups import only
 from gradeloom.operators.scoring import score_exams
+from gradeloom.sources.folders import staged
 from gradeloom.sources.schemas import NAME, PAIR
 
 STUDENT = "student"
@@ -91,27 +92,28 @@ def visible_grades(
     """Each login's visible grade rows, once each, with flags for the roles that allow them.
 
     Rights are worked out per student and per course before they meet the grades. The two kinds can
-    overlap only for a teacher who holds a second role, so the overlap is settled by a lookup into
-    those few logins and the result, several times the size of the grades, is never regrouped.
+    overlap only for a teacher who holds a second role. Those few teachers' courses are handled apart,
+    so the result, which is several times the size of the grades, never has to be regrouped.
     """
     logins = only(logins, user_name=user_name)
-    has_second_role = F.arrays_overlap("role_names", F.lit([STUDENT, DEPARTMENT_HEAD]))
-    overlapping = _holders(logins, TEACHER).where(has_second_role)
-
-    by_student = flag_matches(
-        grades.join(_visible_students(logins, students), "student_id"),
-        _taught_courses(overlapping, teacher_courses, "user_id"),
-        ["user_id", "course_id"],
-        "as_teacher",
-    )
-    by_course_only = unmatched(
-        grades.join(_taught_courses(logins, teacher_courses, "user_id"), "course_id"),
-        _visible_students(overlapping, students),
-        ["user_id", "student_id"],
-    ).withColumns({"as_student": F.lit(False), "as_teacher": F.lit(True), "as_head": F.lit(False)})
-    return union_all([by_student, by_course_only]).select(
-        "user_id", *grades.columns, "as_student", "as_teacher", "as_head"
+    has_second_role = F.arrays_overlap("role_names", F.lit([STUDENT, DEPARTMENT_HEAD])).eqNullSafe(True)
+    plain_courses = _taught_courses(logins.where(~has_second_role), teacher_courses, "user_id")
+    mixed_courses = staged(_taught_courses(logins.where(has_second_role), teacher_courses, "user_id"))
+    seen_students = _visible_students(logins, students)
+
+    by_student = grades.join(seen_students, "student_id")
+    by_course_only = union_all(
+        [
+            grades.join(plain_courses, "course_id"),
+            unmatched(grades.join(mixed_courses, "course_id"), seen_students, ["user_id", "student_id"]),
+        ]
     )
+    parts = [
+        flag_matches(by_student, mixed_courses, ["user_id", "course_id"], "as_teacher"),
+        by_course_only.withColumn("as_teacher", F.lit(True)),
+    ]
+    flags = ["as_student", "as_teacher", "as_head"]
+    return union_all(parts).fillna(False, flags).select("user_id", *grades.columns, *flags)
 
 
 def unauthorized_changes(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.functions.exact import or_zero, ratio, summed, two_decimals, wide
+from gradeloom.functions.exact import or_zero, ratio, summed, two_decimals
 from gradeloom.functions.scoring import MARKS, SCORE_TOTALS, exam_tenths, rounded_mean_score
-from gradeloom.operators.joins import all_present, left_join_many, lookup_join, union_all
+from gradeloom.operators.integrity import repeated_values
+from gradeloom.operators.joins import all_present, left_join_many, lookup_join
 from gradeloom.operators.summaries import COURSE_TOTALS
-from gradeloom.operators.totals import enrolled_pair_totals
+from gradeloom.operators.totals import enrolled_pair_totals, summed_per_enrollment
 from gradeloom.sources.schemas import PAIR
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -29,25 +30,33 @@ def course_analysis(
     A grade counts once per enrollment in its course, and ungraded students stay in the divisor, so
     retakes can lift ``pass_pct`` above 100 and a grading backlog lowers it.
     """
-    names = courses.select("course_id", "course_name")
-    pairs = enrolled_pair_totals(enrollments, grades).join(names, "course_id")
-    weighted = [
-        F.sum(wide("enrollment_count") * F.col(total)).alias(total) for total in (*SCORE_TOTALS, "reached_count")
-    ]
-    # The bare course rows add nothing to any total; they keep courses that nobody enrolled in.
-    return (
-        union_all([pairs, names])
-        .groupBy(*_identity(by_id))
-        .agg(F.count_distinct("student_id").alias("enrolled_count"), *weighted)
-        .select(
-            *_identity(by_id),
-            "enrolled_count",
-            rounded_mean_score().alias("average"),
-            two_decimals(F.col("reached_count") * 100, F.col("enrolled_count")).alias("pass_pct"),
-        )
+    totals = (*SCORE_TOTALS, "reached_count")
+    per_course = (
+        enrolled_pair_totals(enrollments, grades)
+        .groupBy("course_id")
+        .agg(F.count("*").alias("enrolled_count"), *summed_per_enrollment(*totals))
+    )
+    rows = courses.join(per_course, "course_id", "left").fillna(0, ["enrolled_count"])
+    if not by_id:
+        per_name = rows.groupBy("course_name").agg(*summed("enrolled_count", *totals))
+        rows = lookup_join(per_name, _students_of_shared_names(courses, enrollments), ["course_name"], nulls_match=True)
+        rows = rows.withColumn("enrolled_count", F.coalesce("student_count", "enrolled_count"))
+    return rows.select(
+        *_identity(by_id),
+        "enrolled_count",
+        rounded_mean_score().alias("average"),
+        two_decimals(F.col("reached_count") * 100, F.col("enrolled_count")).alias("pass_pct"),
     )
 
 
+def _students_of_shared_names(courses: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Distinct students per name that several courses share; only there can a student count twice."""
+    shared = repeated_values(courses, ["course_name"], "course_id")
+    namesakes = lookup_join(courses, shared, ["course_name"], "left_semi", nulls_match=True)
+    takers = enrollments.join(namesakes, "course_id")
+    return takers.groupBy("course_name").agg(F.count_distinct("student_id").alias("student_count"))
+
+
 def course_pass_rate(totals: DataFrame, courses: DataFrame, *, by_id: bool = False) -> DataFrame:
     """From course totals: the percentage of grades that do not fail, for courses that have grades."""
     passed = F.sum("grade_count") - F.sum("fail_count")

@@ -67,18 +67,21 @@ def random_grades(
     return ids.select("grade_id", *owners, *marks, F.lit(run_date).alias("graded_on"))
 
 
-def _distinct_position(draw_no: Column, size: int, seed: int) -> Column:
-    """The student's ``draw_no``-th pick from positions 0 to ``size - 1``, never one picked before.
+def _with_distinct_positions(students: DataFrame, draws: int, size: int, seed: int) -> DataFrame:
+    """``draws`` rows per student, with a ``draw_no`` and different ``position``s from 0 to ``size - 1``.
 
-    Each draw picks a rank among the positions still free. Walking back through the earlier draws and
-    stepping over each one turns that rank into a position, with no retries and no list of candidates.
+    This is Floyd's sampling algorithm: each draw comes from a range one longer than the last, and
+    takes that range's new top value if it hits an earlier pick. All subsets are equally likely, and
+    nothing is ever drawn again.
     """
-
-    def rank(number: Column) -> Column:
-        return draw_below(size + 1 - number, seed, "course", "student_id", number)
-
-    earlier_draws = F.slice(F.sequence(draw_no, F.lit(1), F.lit(-1)), 2, draw_no)
-    return F.aggregate(earlier_draws, rank(draw_no), lambda at, number: at + (at >= rank(number)).cast("long"))
+    picks = []
+    for top in range(size - draws, size):
+        drawn = draw_below(top + 1, seed, f"course {len(picks)}", "student_id")
+        pick = f"_pick_{len(picks)}"
+        students = students.withColumn(pick, F.when(drawn.isin(picks), top).otherwise(drawn))
+        picks.append(F.col(pick))
+    drawn_rows = students.select("*", F.posexplode(F.array(*picks).cast("array<long>")).alias("draw_no", "position"))
+    return drawn_rows.withColumn("draw_no", F.col("draw_no") + 1)
 
 
 def random_enrollments(
@@ -92,12 +95,10 @@ def random_enrollments(
     catalogue = assign_identity(courses.select("course_id"), "position", ["course_id"], start=0)
     size = catalogue.count()
     draws = min(per_student, size)
-    draw_numbers = F.lit(list(range(1, draws + 1))).cast("array<int>")
+    numbered = assign_identity(students.select("student_id"), "student_no", ["student_id"], start=0)
     days_back = draw_below(ENROLLMENT_DAYS, seed, "enrolled_on", "student_id", "draw_no").cast("int")
     return (
-        assign_identity(students.select("student_id"), "student_no", ["student_id"], start=0)
-        .withColumn("draw_no", F.explode(draw_numbers))
-        .withColumn("position", _distinct_position(F.col("draw_no"), size, seed))
+        _with_distinct_positions(numbered, draws, size, seed)
         .join(catalogue, "position", "left")
         .select(
             "student_id",

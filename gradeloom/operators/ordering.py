@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.operators.joins import lookup_join
+from gradeloom.operators.joins import union_all
 from gradeloom.sources.folders import cut_lineage
 
 
@@ -53,23 +53,23 @@ def latest_value(column: str, order: str) -> Column:
 def with_previous_values(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>``: the last non-null value in the earlier rows of the same key.
 
-    ``order`` must be unique. One window per key would hand a hot key to a single task, so the scan
-    has two levels: within each range of ``order``, and across one closing row per key and range.
+    ``order`` must be unique and never null. One window per key would hand a hot key to a single task,
+    so the rows are cut into ranges of ``order``. A small window across the ranges finds the values
+    that each key opens each range with, and those enter the range as an extra first row.
     """
     chunks = _sorted_chunks(rows, [order]).drop("_serial")
     before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(*before)
     earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(key, "_chunk").orderBy(F.asc_nulls_first(order)).rowsBetween(*before)
 
     closing = chunks.groupBy(key, "_chunk").agg(*(latest_value(c, order).alias(c) for c in columns))
-    opening = closing.select(
-        key, "_chunk", *(F.last(c, True).over(earlier_chunks).alias(f"previous_{c}") for c in columns)
+    opening = closing.select(key, "_chunk", *(F.last(c, True).over(earlier_chunks).alias(c) for c in columns))
+    return (
+        union_all([chunks, opening.dropna("all", subset=columns)])
+        .withColumns({f"previous_{c}": F.last(c, True).over(earlier_rows) for c in columns})
+        .where(F.col(order).isNotNull())
+        .drop("_chunk")
     )
-    previous = {
-        f"previous_{c}": F.coalesce(F.last(c, True).over(earlier_rows), f"previous_{c}") for c in columns
-    }
-    joined = lookup_join(chunks, opening, [key, "_chunk"], nulls_match=True)
-    return joined.withColumns(previous).drop("_chunk")
 
 
 def top_rows(rows: DataFrame, order_by: Sequence[Column | str], count: int, place: str) -> DataFrame:

@@ -7,7 +7,7 @@ keep them apart; the result then has a ``student_id`` column too.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.exact import summed, wide
+from gradeloom.functions.exact import summed
 from gradeloom.functions.scoring import (
     PASS_MARK,
     SCORE_TOTALS,
@@ -17,7 +17,7 @@ from gradeloom.functions.scoring import (
     verdict,
 )
 from gradeloom.operators.ordering import top_rows
-from gradeloom.operators.totals import enrolled_pair_totals, student_totals
+from gradeloom.operators.totals import enrolled_pair_totals, student_totals, summed_per_enrollment
 from gradeloom.sources.schemas import NAME
 
 
@@ -90,12 +90,11 @@ def busiest_students(grades: DataFrame, students: DataFrame, count: int = 1) ->
 
 def enrolled_student_averages(students: DataFrame, enrollments: DataFrame, grades: DataFrame) -> DataFrame:
     """Each student's mean over enrolled courses; a grade weighs once per enrollment in its course."""
-    weighted = [F.sum(wide("enrollment_count") * F.col(total)).alias(total) for total in SCORE_TOTALS]
     return (
         enrolled_pair_totals(enrollments, grades)
         .where(F.col("grade_count") > 0)
         .groupBy("student_id")
-        .agg(*weighted)
+        .agg(*summed_per_enrollment(*SCORE_TOTALS))
         .join(students, "student_id")
         .select("student_id", *NAME, mean_score().alias("average"))
     )

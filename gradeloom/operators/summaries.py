@@ -1,6 +1,6 @@
 """Summaries made of sums, counts and sketches, which combine without a second look at the grades.
 
-``course_totals``, ``student_summary_totals`` and ``daily_entry_volume`` take streams as well.
+``course_totals``, ``student_summary_totals`` and ``entry_tallies`` take streams as well.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from gradeloom.functions.scoring import (
 from gradeloom.operators.joins import all_present, union_all
 
 COURSE_TOTALS = ("grade_count", "graded_count", "fail_count", *SCORE_TOTALS)
+ENTRY_COUNTS = ("submission_count", "out_of_range_count", "incomplete_count")
 
 # A sketch of 2**14 registers takes 16 KiB at most and has a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -75,18 +76,16 @@ def student_summary(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_entry_volume(submissions: DataFrame) -> DataFrame:
-    """Distinct submissions per day on the sender's clock, and how many have bad or missing marks."""
-    return (
-        submissions.select("submission_id", F.to_date("submitted_at").alias("entry_day"), *MARKS)
-        .dropDuplicates(["submission_id"])
-        .groupBy("entry_day")
-        .agg(
-            F.count("*").alias("submission_count"),
-            F.count_if(out_of_range(*MARKS)).alias("out_of_range_count"),
-            F.count_if(~all_present(MARKS)).alias("incomplete_count"),
-        )
-    )
+def entry_tallies(submissions: DataFrame) -> DataFrame:
+    """Each submission's id, its day on the sender's clock, and the 1 or 0 it adds to ``ENTRY_COUNTS``."""
+    counted = (F.lit(True), out_of_range(*MARKS), ~all_present(MARKS))
+    tallies = [condition.cast("long").alias(name) for name, condition in zip(ENTRY_COUNTS, counted)]
+    return submissions.select("submission_id", F.to_date("submitted_at").alias("entry_day"), *tallies)
+
+
+def merge_entry_volume(volume: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add the tallies of submissions that have not been counted before to the counts per day."""
+    return union_all([volume, tallies]).groupBy("entry_day").agg(*summed(*ENTRY_COUNTS))
 
 
 def enrollment_sketches(enrollments: DataFrame, courses: DataFrame) -> DataFrame:

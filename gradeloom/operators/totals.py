@@ -4,7 +4,7 @@ Reducing the large tables first means that a hot student or course is combined b
 and that later joins meet at most one row per key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scoring import MARKS, fails_exams, has_both_marks, reaches_pass_mark, score_totals
@@ -48,3 +48,13 @@ def enrolled_pair_totals(enrollments: DataFrame, grades: DataFrame) -> DataFrame
         )
         .where(F.col("enrollment_count") > 0)
     )
+
+
+def summed_per_enrollment(*names: str) -> list[Column]:
+    """Aggregates that add up pair totals, counting each pair once for every enrollment it has.
+
+    The sums are whole numbers held in doubles. Those are exact up to 2**53, and unlike 64-bit
+    integers they cannot overflow when one pair is hot in both tables.
+    """
+    times = F.col("enrollment_count").cast("double")
+    return [F.sum(times * F.col(name)).alias(name) for name in names]

@@ -26,7 +26,7 @@ answers AS (
   SELECT r.dept_id, r.min_average, a.student_id, t.line_count
   FROM requests r
   JOIN LATERAL department_achievers(r.dept_id, r.min_average) a
-  JOIN LATERAL (SELECT count(*) AS line_count FROM graded_transcript(a.student_id)) t
+  LEFT JOIN LATERAL (SELECT count(*) AS line_count FROM graded_transcript(a.student_id) GROUP BY student_id) t
   UNION ALL
   SELECT dept_id, min_average, NULL, 0 FROM requests
 )

@@ -57,4 +57,4 @@ def stream_absence_alerts(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Raise an alert the first time that marks arrive for a student over the absence limit."""
     db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
     alerts.start_absence_alerts(db.stream("grade_submissions"), db.attendance, folder).awaitTermination()
-    return alerts.read_absence_alerts(spark, folder)
+    return alerts.alerts_table(spark, folder).read()

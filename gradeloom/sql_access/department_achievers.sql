@@ -8,12 +8,12 @@ RETURN
   SELECT student_id, first_name, last_name, dept_id, dept_name,
          tenths_sum / (10 * scored_count),
          CASE WHEN tenths_sum >= 10 * {pass_mark} * scored_count THEN 'PASS' ELSE 'FAIL' END
-  FROM (
+  FROM students
+  JOIN departments USING (dept_id)
+  JOIN (
     SELECT student_id, sum(tenths) AS tenths_sum, count(tenths) AS scored_count
     FROM scored_grades
     WHERE tenths IS NOT NULL
     GROUP BY student_id
-  )
-  JOIN students USING (student_id)
-  JOIN departments USING (dept_id)
+  ) USING (student_id)
   WHERE dept_id = department AND tenths_sum >= 10 * minimum * scored_count

@@ -2,7 +2,7 @@
 -- Both sides are counted per pair first, so that repeated pairs do not multiply rows.
 CREATE OR REPLACE TEMPORARY VIEW enrolled_student_averages AS
 WITH enrolled AS (
-  SELECT student_id, course_id, CAST(count(*) AS DECIMAL(38, 0)) AS times
+  SELECT student_id, course_id, double(count(*)) AS times
   FROM enrollments
   GROUP BY student_id, course_id
 ),
@@ -12,8 +12,7 @@ graded AS (
   GROUP BY student_id, course_id
 ),
 means AS (
-  SELECT student_id,
-         try_divide(double(sum(times * tenths_sum)), double(10 * sum(times * scored_count))) AS average
+  SELECT student_id, try_divide(sum(times * tenths_sum), 10 * sum(times * scored_count)) AS average
   FROM enrolled JOIN graded USING (student_id, course_id)
   GROUP BY student_id
 )

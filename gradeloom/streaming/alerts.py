@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.functions.attendance import absence_pct, over_absence_limit
+from gradeloom.operators.joins import matched
 from gradeloom.sources.schemas import DOUBLE, ID, INT, PAIR, schema_of
-from gradeloom.streaming.runner import start
+from gradeloom.sources.stored import StoredTable
+from gradeloom.streaming.runner import COMPACT_BEYOND, start
 
-ALERTS = "absence_alerts"
-_SCHEMA = schema_of(student_id=ID, course_id=ID, attended=INT, total_sessions=INT, absence_pct=DOUBLE)
+
+def alerts_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that ``start_absence_alerts`` appends to."""
+    schema = schema_of(student_id=ID, course_id=ID, attended=INT, total_sessions=INT, absence_pct=DOUBLE)
+    return StoredTable(spark, f"{folder}/absence_alerts", schema, key=PAIR)
 
 
 def start_absence_alerts(
@@ -16,15 +21,14 @@ def start_absence_alerts(
 ) -> StreamingQuery:
     """Append one alert per student and course, the first time that marks come in for them.
 
-    The join comes before the deduplication, so the state holds only the pairs that raised an alert.
-    Spark's file sink makes the append exactly-once.
+    The alert table is its own memory: a pair that is in it raises nothing, be it submitted again or
+    part of a replayed micro-batch.
     """
+    alerts = alerts_table(submissions.sparkSession, folder)
     barred = attendance.where(over_absence_limit()).withColumn("absence_pct", absence_pct())
-    alerts = submissions.select(*PAIR).join(barred, PAIR).dropDuplicates(PAIR).select(*_SCHEMA.fieldNames())
-    writer = alerts.writeStream.format("parquet").option("path", f"{folder}/{ALERTS}")
-    return start(submissions.sparkSession, writer, folder, ALERTS, every)
 
+    def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
+        alerts.append_new(matched(barred, batch, PAIR))
+        alerts.compact(COMPACT_BEYOND)
 
-def read_absence_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts raised so far."""
-    return spark.read.schema(_SCHEMA).parquet(f"{folder}/{ALERTS}")
+    return start(alerts.spark, submissions.writeStream.foreachBatch(raise_alerts), folder, "absence_alerts", every)

@@ -1,10 +1,7 @@
-"""Summary tables that follow a stream.
-
-Spark's state holds the running totals, and each micro-batch upserts only the groups that it changed.
-What is written is the new total and not the increment, so a replayed micro-batch does no harm.
-"""
+"""Summary tables that follow a stream, and can be read after every micro-batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.jobs.publishing import course_totals_table
@@ -22,11 +19,16 @@ def student_totals_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def entry_volume_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``start_entry_volume`` keeps."""
-    schema = schema_of(entry_day=DATE, submission_count=COUNT, out_of_range_count=COUNT, incomplete_count=COUNT)
+    schema = schema_of(entry_day=DATE, **dict.fromkeys(summaries.ENTRY_COUNTS, COUNT))
     return StoredTable(spark, f"{folder}/daily_entry_volume", schema, key=["entry_day"])
 
 
 def _keep_current(totals: DataFrame, table: StoredTable, every: str | None) -> StreamingQuery:
+    """Upsert the groups of a running aggregate that each micro-batch changed.
+
+    What is written is the new total and not the increment, so a replayed micro-batch does no harm.
+    """
+
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed)
         table.compact(COMPACT_BEYOND)
@@ -47,7 +49,28 @@ def start_student_totals(grades: DataFrame, folder: str, every: str | None = Non
     return _keep_current(summaries.student_summary_totals(grades), table, every)
 
 
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. In a stream, ``current_timestamp`` is the micro-batch's logged start time.
+    """
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return arrivals.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def start_entry_volume(submissions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``entry_volume_table`` current from a stream of submissions, revising past days as needed."""
     table = entry_volume_table(submissions.sparkSession, folder)
-    return _keep_current(summaries.daily_entry_volume(submissions), table, every)
+
+    def add(tallies: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if table.has_label(label):
+            # A replay is counted already, but Spark saves its state only if the batch is computed.
+            tallies.count()
+        else:
+            table.replace(summaries.merge_entry_volume(table.read(), tallies), label)
+
+    writer = _first_arrivals(summaries.entry_tallies(submissions)).writeStream.outputMode("update").foreachBatch(add)
+    return start(table.spark, writer, folder, "daily_entry_volume", every)
