@@ -18,6 +18,8 @@ FEATURES = ("exam_average", "absence_pct")
 
 Centre = tuple[float, float]
 
+_GRID_STEPS = 100
+
 
 def student_features(grades: DataFrame, attendance: DataFrame) -> DataFrame:
     """``FEATURES``, both from 0 to 100, for students who have valid grades and valid attendance."""
@@ -39,14 +41,17 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 
 
 def _rough_centres(features: DataFrame, count: int, seed: int) -> list[Centre]:
-    """Cluster a grid of one-point cells, each weighted by its students: 101 x 101 cells at most."""
-    cells = features.groupBy(*(F.rint(name).alias(name) for name in FEATURES)).count()
-    # One sorted partition makes the seeded start independent of how the students were split.
-    cells = staged(cells.repartition(1).sortWithinPartitions(*FEATURES))
-    if count == 1 or cells.isEmpty():
-        return [tuple(row) for row in cells.select(*FEATURES).head(1)]
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
-    fitted = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=0.05).fit(vectors)
+    """Lay a grid over the students and cluster its occupied points, weighted by their students."""
+    extent = features.agg(F.greatest(*(F.max(name) - F.min(name) for name in FEATURES))).first()[0]
+    step = (extent or 1.0) / _GRID_STEPS
+    grid = features.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES)).count()
+    # The grid is bounded. Sorting it in one piece makes the seeded start independent of partitioning.
+    grid = staged(grid.repartition(1).sortWithinPartitions(*FEATURES))
+    first_points = [tuple(point) for point in grid.select(*FEATURES).head(count + 1)]
+    if count == 1 or len(first_points) <= count:
+        return first_points[:count]
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(grid)
+    fitted = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=step / 10, solver="row").fit(vectors)
     return [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
 
 

@@ -28,9 +28,10 @@ def add_file(folder: Path | str, name: str, rows: Sequence[Sequence]) -> None:
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    path = table_folder / f"part-{number:03d}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (time.time() + number,) * 2)
+    hidden = table_folder / "_arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
+    os.utime(hidden, (time.time() + number,) * 2)
+    hidden.rename(table_folder / f"part-{number:03d}.parquet")
 
 
 def write_records(folder: Path | str, **tables: Sequence[Sequence]) -> str:

@@ -64,7 +64,7 @@ def configured(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
