@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.functions.scoring import MARKS
 from gradeloom.jobs.store import REJECTED_SUBMISSIONS, GradeStore
 from gradeloom.operators.corrections import with_correction_state
 from gradeloom.operators.entry import Refusal, is_accepted, judge_coursework_submissions, judge_submissions
@@ -25,7 +26,7 @@ from gradeloom.sources.stored import StoredTable
 
 def as_new_grades(accepted: DataFrame, existing: DataFrame) -> DataFrame:
     """Date accepted submissions by the day they were sent, and number them on from ``existing``."""
-    dated = accepted.select("submission_id", *PAIR, "midterm", "final_exam", F.to_date("submitted_at").alias("graded_on"))
+    dated = accepted.select("submission_id", *PAIR, *MARKS, F.to_date("submitted_at").alias("graded_on"))
     return assign_identity(dated, "grade_id", ["submission_id"], next_identity(existing, "grade_id"))
 
 

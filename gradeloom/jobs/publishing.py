@@ -1,11 +1,11 @@
 """Reports and summaries kept as tables, so that their readers never scan the grades."""
 
-from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators.summaries import COURSE_TOTALS, merge_course_totals
+from gradeloom.operators.summaries import merge_course_totals
+from gradeloom.operators.totals import COURSE_TOTALS
 from gradeloom.session import run_together
 from gradeloom.sources.schemas import COUNT, ID, schema_of
 from gradeloom.sources.stored import StoredTable
@@ -16,15 +16,11 @@ def publish_report(report: DataFrame, folder: str, name: str) -> DataFrame:
     return StoredTable(report.sparkSession, f"{folder}/{name}").publish(report)
 
 
-def publish_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
-) -> dict[str, DataFrame]:
-    """Build and store several reports side by side, and return the stored copies by name."""
-
-    def publish(name: str) -> DataFrame:
-        return publish_report(reports[name](), folder, name)
-
-    return dict(zip(reports, run_together(spark, [partial(publish, name) for name in reports])))
+def publish_reports(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
+    """Store one or more reports side by side, and return the stored copies by name."""
+    spark = next(iter(reports.values())).sparkSession
+    stored = run_together(spark, [partial(publish_report, rows, folder, name) for name, rows in reports.items()])
+    return dict(zip(reports, stored))
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

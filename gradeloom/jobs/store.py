@@ -1,5 +1,7 @@
 """The grades under management, and the logs and quarantines kept beside them."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +22,7 @@ from gradeloom.sources.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from gradeloom.sources.stored import Commit, StoredTable
+from gradeloom.sources.stored import COMPACT_BEYOND, Commit, StoredTable
 
 # ``submission_id`` and ``entered_on`` (the run date) are null for imported grades.
 STORED_GRADES = schema_of(
@@ -74,12 +76,14 @@ class GradeStore:
     Correcting and archiving each write two tables. Both write the copy that must not be lost first
     (the corrections log, the archive), then change the live grades under a label that names that
     write. If the label is missing, a job stopped in between, and ``settle`` finishes its work.
-    One job at a time may write to a store.
+
+    One job at a time may write to a store. Threads that share the object take turns through ``lock``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.lock = threading.Lock()
         self.grades = self._table("grades", STORED_GRADES, "grade_id")
         self.archive = self._table("archived_grades", ARCHIVED_GRADES, "grade_id")
         self.rejected_submissions = self._table("rejected_submissions", REJECTED_SUBMISSIONS, "submission_id")
@@ -114,9 +118,15 @@ class GradeStore:
             staying = self.grades.read().join(self.archive.read_commit(archived), "grade_id", "left_anti")
             self.grades.replace(staying, _label("archived", archived))
 
+    def compact(self, beyond: int = COMPACT_BEYOND) -> None:
+        """Rewrite in one piece each table that entry and corrections have spread over many writes."""
+        self.settle()
+        for table in (self.grades, self.rejected_submissions, self.rejected_updates, self.corrections):
+            table.compact(beyond)
+
     def _unsettled(self, written_first: StoredTable, step: str) -> Commit | None:
-        commits = written_first.commits()
-        return commits[-1] if commits and not self.grades.has_label(_label(step, commits[-1])) else None
+        appends = [commit for commit in written_first.commits() if commit.kind == "append"]
+        return appends[-1] if appends and not self.grades.has_label(_label(step, appends[-1])) else None
 
     def _table(self, name: str, schema: StructType, key: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key=[key])

@@ -52,4 +52,5 @@ def run_nightly_cycle(records: Records, store: GradeStore, run_date: date) -> Da
     enter_grades(store, records.grade_submissions, records.enrollments, run_date)
     correct_grades(store, records.grade_updates, spare_entered_on=run_date)
     archive_grades(store, run_date)
+    store.compact()
     return store.summary.publish(year_summary(store, run_date))

@@ -1,14 +1,16 @@
-"""Reports on courses. Those that print a course name merge courses of one name unless ``by_id``."""
+"""Reports on courses. Those that print a course name merge courses of one name unless ``by_id``.
+
+An argument named ``totals`` is ``totals.course_totals``, and ``pairs`` is ``totals.enrolled_pair_totals``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.exact import or_zero, ratio, summed, two_decimals
-from gradeloom.functions.scoring import MARKS, SCORE_TOTALS, exam_tenths, rounded_mean_score
+from gradeloom.functions.scoring import MARKS, SCORE_TOTALS, exam_tenths, mean_score, rounded_mean_score
 from gradeloom.operators.integrity import repeated_values
 from gradeloom.operators.joins import all_present, left_join_many, lookup_join
-from gradeloom.operators.summaries import COURSE_TOTALS
-from gradeloom.operators.totals import enrolled_pair_totals, summed_per_enrollment
+from gradeloom.operators.totals import COURSE_TOTALS, summed_per_enrollment
 from gradeloom.sources.schemas import PAIR
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -22,20 +24,19 @@ def _scored(grades: DataFrame) -> DataFrame:
     return grades.where(all_present(["course_id", *MARKS])).withColumn("tenths", exam_tenths())
 
 
-def course_analysis(
-    courses: DataFrame, enrollments: DataFrame, grades: DataFrame, *, by_id: bool = False
-) -> DataFrame:
+def system_average(totals: DataFrame) -> DataFrame:
+    """The mean exam score of all grades, from score totals of any grain."""
+    return totals.agg(*summed(*SCORE_TOTALS)).select(mean_score().alias("average"))
+
+
+def course_analysis(pairs: DataFrame, courses: DataFrame, enrollments: DataFrame, *, by_id: bool = False) -> DataFrame:
     """All courses with their distinct enrolled students, mean score and passes per hundred of them.
 
     A grade counts once per enrollment in its course, and ungraded students stay in the divisor, so
     retakes can lift ``pass_pct`` above 100 and a grading backlog lowers it.
     """
     totals = (*SCORE_TOTALS, "reached_count")
-    per_course = (
-        enrolled_pair_totals(enrollments, grades)
-        .groupBy("course_id")
-        .agg(F.count("*").alias("enrolled_count"), *summed_per_enrollment(*totals))
-    )
+    per_course = pairs.groupBy("course_id").agg(F.count("*").alias("enrolled_count"), *summed_per_enrollment(*totals))
     rows = courses.join(per_course, "course_id", "left").fillna(0, ["enrolled_count"])
     if not by_id:
         per_name = rows.groupBy("course_name").agg(*summed("enrolled_count", *totals))
@@ -58,14 +59,14 @@ def _students_of_shared_names(courses: DataFrame, enrollments: DataFrame) -> Dat
 
 
 def course_pass_rate(totals: DataFrame, courses: DataFrame, *, by_id: bool = False) -> DataFrame:
-    """From course totals: the percentage of grades that do not fail, for courses that have grades."""
+    """The percentage of grades that do not fail, for courses that have grades."""
     passed = F.sum("grade_count") - F.sum("fail_count")
     pass_pct = ratio(passed * 100, F.sum("grade_count"))
     return totals.join(courses, "course_id").groupBy(*_identity(by_id)).agg(pass_pct.alias("pass_pct"))
 
 
 def course_dashboard(totals: DataFrame, courses: DataFrame, *, by_id: bool = False) -> DataFrame:
-    """From course totals: every course's number of grades, class average and failures."""
+    """Every course's number of grades, class average and failures."""
     return (
         courses.join(totals, "course_id", "left")
         .groupBy(*_identity(by_id))
@@ -115,15 +116,14 @@ def score_quartiles(grades: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def grading_backlog(enrollments: DataFrame, grades: DataFrame, teacher_courses: DataFrame) -> DataFrame:
+def grading_backlog(pairs: DataFrame, teacher_courses: DataFrame) -> DataFrame:
     """Per course and teacher: the enrolled students who still lack a grade with both marks.
 
     A course that nobody teaches is listed with a null teacher, so that its backlog is not missed.
     """
     waiting = F.col("scored_count") == 0
     backlog = (
-        enrolled_pair_totals(enrollments, grades)
-        .groupBy("course_id")
+        pairs.groupBy("course_id")
         .agg(
             F.count("*").alias("enrolled_count"),
             F.count_if(waiting).alias("waiting_count"),

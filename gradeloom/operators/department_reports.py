@@ -1,4 +1,7 @@
-"""Reports on departments, faculties and intakes. A student counts for their home department."""
+"""Reports on departments, faculties and intakes. A student counts for their home department.
+
+An argument named ``totals`` is ``totals.student_totals``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,6 @@ from gradeloom.functions.scoring import (
 from gradeloom.functions.text import full_name
 from gradeloom.operators.joins import lookup_join, union_all
 from gradeloom.operators.lookups import only
-from gradeloom.operators.totals import student_totals
 from gradeloom.sources.schemas import NAME
 
 # Departments are ranked on student means kept to six decimals.
@@ -41,10 +43,10 @@ def department_headcount(students: DataFrame, departments: DataFrame, *, by_id:
 
 
 def department_performance(
-    departments: DataFrame,
+    totals: DataFrame,
     students: DataFrame,
+    departments: DataFrame,
     enrollments: DataFrame,
-    grades: DataFrame,
     *,
     weigh_by_enrollments: bool = True,
     by_id: bool = False,
@@ -55,7 +57,7 @@ def department_performance(
     ``weigh_by_enrollments`` off to weigh all students alike. Equal top means go to the greatest name.
     """
     mean = nearest_quotient(wide("tenths_sum") * _MILLIONTHS, F.col("scored_count") * 10)
-    means = student_totals(grades).select("student_id", mean.alias("mean"))
+    means = totals.select("student_id", mean.alias("mean"))
     workloads = enrollments.groupBy("student_id").agg(F.count("*").alias("enrollment_count"))
 
     has_mean = F.col("mean").isNotNull()
@@ -72,11 +74,10 @@ def department_performance(
             F.max(F.when(has_mean, F.struct("mean", full_name().alias("name")))).alias("best"),
         )
     )
-    totals = summed("student_count", "enrolled_count", "weighted_means", "weights")
     return (
         departments.join(per_department, "dept_id", "left")
         .groupBy(*_identity(by_id))
-        .agg(*totals, F.max("best").alias("best"))
+        .agg(*summed("student_count", "enrolled_count", "weighted_means", "weights"), F.max("best").alias("best"))
         .select(
             *_identity(by_id),
             or_zero("student_count").alias("student_count"),
@@ -90,19 +91,14 @@ def department_performance(
 
 
 def department_achievers(
-    students: DataFrame,
-    departments: DataFrame,
-    grades: DataFrame,
-    min_average: float,
-    dept_id: int | None = None,
+    totals: DataFrame, students: DataFrame, departments: DataFrame, min_average: float, dept_id: int | None = None
 ) -> DataFrame:
     """Students whose mean reaches ``min_average``, in one department or all.
 
     The status is still judged against the pass mark, so a low minimum lists failing students too.
     """
     return (
-        student_totals(grades)
-        .where(mean_reaches(min_average))
+        totals.where(mean_reaches(min_average))
         .join(only(students, dept_id=dept_id), "student_id")
         .join(departments, "dept_id")
         .select(

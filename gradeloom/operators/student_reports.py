@@ -1,5 +1,7 @@
 """Reports with a row per student, or per student name.
 
+``totals`` is always ``totals.student_totals`` and ``pairs`` is ``totals.enrolled_pair_totals``.
+
 The registry's overall averages are kept by name, so namesakes are merged. Pass ``by_id=True`` to
 keep them apart; the result then has a ``student_id`` column too.
 """
@@ -17,7 +19,7 @@ from gradeloom.functions.scoring import (
     verdict,
 )
 from gradeloom.operators.ordering import top_rows
-from gradeloom.operators.totals import enrolled_pair_totals, student_totals, summed_per_enrollment
+from gradeloom.operators.totals import summed_per_enrollment
 from gradeloom.sources.schemas import NAME
 
 
@@ -25,8 +27,8 @@ def _identity(by_id: bool) -> list[str]:
     return [*NAME, "student_id"] if by_id else NAME
 
 
-def _overall_totals(grades: DataFrame, students: DataFrame, by_id: bool) -> DataFrame:
-    per_student = student_totals(grades).join(students, "student_id")
+def _named_totals(totals: DataFrame, students: DataFrame, by_id: bool) -> DataFrame:
+    per_student = totals.join(students, "student_id")
     return per_student if by_id else per_student.groupBy(*NAME).agg(*summed(*SCORE_TOTALS))
 
 
@@ -35,34 +37,34 @@ def student_directory(students: DataFrame, departments: DataFrame) -> DataFrame:
     return students.join(departments, "dept_id").select("student_id", *NAME, "dept_name", "faculty_name")
 
 
-def student_averages(grades: DataFrame, students: DataFrame, *, by_id: bool = False) -> DataFrame:
+def student_averages(totals: DataFrame, students: DataFrame, *, by_id: bool = False) -> DataFrame:
     """The mean exam score of everyone who has grades."""
-    return _overall_totals(grades, students, by_id).select(*_identity(by_id), mean_score().alias("average"))
+    return _named_totals(totals, students, by_id).select(*_identity(by_id), mean_score().alias("average"))
 
 
 def failing_students(
-    grades: DataFrame, students: DataFrame, below: float = PASS_MARK, *, by_id: bool = False
+    totals: DataFrame, students: DataFrame, below: float = PASS_MARK, *, by_id: bool = False
 ) -> DataFrame:
     """Those whose mean exam score is strictly under ``below``. Having no mean is not failing."""
-    failing = _overall_totals(grades, students, by_id).where(~mean_reaches(below))
+    failing = _named_totals(totals, students, by_id).where(~mean_reaches(below))
     return failing.select(*_identity(by_id), mean_score().alias("average"))
 
 
-def student_standing(grades: DataFrame, students: DataFrame, *, by_id: bool = False) -> DataFrame:
+def student_standing(totals: DataFrame, students: DataFrame, *, by_id: bool = False) -> DataFrame:
     """The mean exam score with an overall verdict. Having no mean does not pass."""
-    return _overall_totals(grades, students, by_id).select(
+    return _named_totals(totals, students, by_id).select(
         *_identity(by_id), mean_score().alias("average"), verdict(mean_reaches(PASS_MARK)).alias("status")
     )
 
 
 def top_students(
-    grades: DataFrame, students: DataFrame, count: int = 1, *, by_id: bool = False
+    totals: DataFrame, students: DataFrame, count: int = 1, *, by_id: bool = False
 ) -> DataFrame:
     """The highest unrounded means; equal means go by name."""
     # A decimal quotient tells apart the means of very large groups that one double would conflate.
     precise_mean = F.try_divide(F.col("tenths_sum").cast("decimal(19,0)"), "scored_count")
     return (
-        _overall_totals(grades, students, by_id)
+        _named_totals(totals, students, by_id)
         .withColumn("precise_mean", precise_mean)
         .orderBy(F.desc("precise_mean"), *_identity(by_id))
         .limit(count)
@@ -70,29 +72,27 @@ def top_students(
     )
 
 
-def leaderboard(grades: DataFrame, students: DataFrame, count: int = 10, *, by_id: bool = False) -> DataFrame:
+def leaderboard(totals: DataFrame, students: DataFrame, count: int = 10, *, by_id: bool = False) -> DataFrame:
     """The best averages as they are printed: rounded first, then ranked, with ties going by name."""
-    totals = _overall_totals(grades, students, by_id)
-    averages = totals.select(*_identity(by_id), rounded_mean_score().alias("average"))
+    named = _named_totals(totals, students, by_id)
+    averages = named.select(*_identity(by_id), rounded_mean_score().alias("average"))
     return top_rows(averages, [F.desc("average"), *_identity(by_id)], count, "place")
 
 
-def busiest_students(grades: DataFrame, students: DataFrame, count: int = 1) -> DataFrame:
+def busiest_students(totals: DataFrame, students: DataFrame, count: int = 1) -> DataFrame:
     """The students with the most grade rows; ties go by name, then id."""
     return (
-        student_totals(grades)
-        .join(students, "student_id")
+        totals.join(students, "student_id")
         .select("student_id", *NAME, F.col("grade_count").alias("course_count"))
         .orderBy(F.desc("course_count"), *NAME, "student_id")
         .limit(count)
     )
 
 
-def enrolled_student_averages(students: DataFrame, enrollments: DataFrame, grades: DataFrame) -> DataFrame:
+def enrolled_student_averages(pairs: DataFrame, students: DataFrame) -> DataFrame:
     """Each student's mean over enrolled courses; a grade weighs once per enrollment in its course."""
     return (
-        enrolled_pair_totals(enrollments, grades)
-        .where(F.col("grade_count") > 0)
+        pairs.where(F.col("grade_count") > 0)
         .groupBy("student_id")
         .agg(*summed_per_enrollment(*SCORE_TOTALS))
         .join(students, "student_id")

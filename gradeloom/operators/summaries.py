@@ -1,42 +1,19 @@
-"""Summaries made of sums, counts and sketches, which combine without a second look at the grades.
-
-``course_totals``, ``student_summary_totals`` and ``entry_tallies`` take streams as well.
-"""
+"""Summaries made of sums, counts and sketches, which combine without a second look at the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.exact import or_zero, summed
-from gradeloom.functions.scoring import (
-    MARKS,
-    PASS_MARK,
-    SCORE_TOTALS,
-    fails_exams,
-    mean_reaches,
-    mean_score,
-    out_of_range,
-    score_totals,
-    verdict,
-)
+from gradeloom.functions.scoring import MARKS, PASS_MARK, mean_reaches, mean_score, out_of_range, verdict
 from gradeloom.operators.joins import all_present, union_all
+from gradeloom.operators.totals import COURSE_TOTALS, course_totals, student_totals
 
-COURSE_TOTALS = ("grade_count", "graded_count", "fail_count", *SCORE_TOTALS)
 ENTRY_COUNTS = ("submission_count", "out_of_range_count", "incomplete_count")
 
 # A sketch of 2**14 registers takes 16 KiB at most and has a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
 
-def course_totals(grades: DataFrame) -> DataFrame:
-    """``COURSE_TOTALS`` per course id. ``graded_count`` leaves out grades that name no student."""
-    return grades.groupBy("course_id").agg(
-        F.count("*").alias("grade_count"),
-        F.count("student_id").alias("graded_count"),
-        F.count_if(fails_exams()).alias("fail_count"),
-        *score_totals(),
-    )
-
-
 def merge_course_totals(
     summary: DataFrame, added: DataFrame | None = None, removed: DataFrame | None = None
 ) -> DataFrame:
@@ -60,12 +37,8 @@ def course_summary(totals: DataFrame) -> DataFrame:
 
 
 def student_summary_totals(grades: DataFrame) -> DataFrame:
-    """Score totals, ``grade_count`` and ``last_graded_on`` per student id."""
-    return (
-        grades.where(F.col("student_id").isNotNull())
-        .groupBy("student_id")
-        .agg(F.count("*").alias("grade_count"), *score_totals(), F.max("graded_on").alias("last_graded_on"))
-    )
+    """Student totals with ``last_graded_on``, leaving out grades that name no student."""
+    return student_totals(grades.where(F.col("student_id").isNotNull()), F.max("graded_on").alias("last_graded_on"))
 
 
 def student_summary(totals: DataFrame) -> DataFrame:

@@ -1,20 +1,39 @@
 """Partial totals that reports start from.
 
 Reducing the large tables first means that a hot student or course is combined before any shuffle,
-and that later joins meet at most one row per key.
+and that later joins meet at most one row per key. Student and course totals work on streams too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.scoring import MARKS, fails_exams, has_both_marks, reaches_pass_mark, score_totals
+from gradeloom.functions.scoring import (
+    MARKS,
+    SCORE_TOTALS,
+    fails_exams,
+    has_both_marks,
+    reaches_pass_mark,
+    score_totals,
+)
 from gradeloom.operators.joins import all_present, union_all
 from gradeloom.sources.schemas import PAIR
 
+COURSE_TOTALS = ("grade_count", "graded_count", "fail_count", *SCORE_TOTALS)
 
-def student_totals(grades: DataFrame) -> DataFrame:
-    """Score totals and ``grade_count`` per student id."""
-    return grades.groupBy("student_id").agg(*score_totals(), F.count("*").alias("grade_count"))
+
+def student_totals(grades: DataFrame, *extra: Column) -> DataFrame:
+    """Score totals, ``grade_count`` and any ``extra`` aggregates per student id."""
+    return grades.groupBy("student_id").agg(*score_totals(), F.count("*").alias("grade_count"), *extra)
+
+
+def course_totals(grades: DataFrame) -> DataFrame:
+    """``COURSE_TOTALS`` per course id. ``graded_count`` leaves out grades that name no student."""
+    return grades.groupBy("course_id").agg(
+        F.count("*").alias("grade_count"),
+        F.count("student_id").alias("graded_count"),
+        F.count_if(fails_exams()).alias("fail_count"),
+        *score_totals(),
+    )
 
 
 def enrolled_pair_totals(enrollments: DataFrame, grades: DataFrame) -> DataFrame:

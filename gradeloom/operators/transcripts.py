@@ -21,26 +21,26 @@ from gradeloom.operators.scoring import score_exams
 from gradeloom.sources.schemas import NAME, PAIR
 
 
-def named_grades(grades: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+def _named_grades(grades: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Scored grades of existing students in existing courses, with the names of both."""
     with_student = grades.join(students.select("student_id", *NAME), "student_id")
     return score_exams(with_student.join(courses.select("course_id", "course_name"), "course_id"))
 
 
-def student_courses(grades: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Who took which course, going by grade rows and not by enrollments."""
-    return named_grades(grades, students, courses).select("grade_id", *NAME, "course_name")
-
-
 def grade_sheet(grades: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Every grade with its names, marks and exam score."""
-    return named_grades(grades, students, courses).select("grade_id", *NAME, "course_name", *MARKS, "average")
+    return _named_grades(grades, students, courses).select("grade_id", *NAME, "course_name", *MARKS, "average")
+
+
+def student_courses(sheet: DataFrame) -> DataFrame:
+    """Who took which course, going by the ``grade_sheet`` and not by enrollments."""
+    return sheet.select("grade_id", *NAME, "course_name")
 
 
 def grade_preview(grades: DataFrame, students: DataFrame, courses: DataFrame, count: int = 10) -> DataFrame:
     """The first scored grades in order of entry."""
     return (
-        named_grades(grades, students, courses)
+        _named_grades(grades, students, courses)
         .select("grade_id", *NAME, "course_name", "average", "status")
         .orderBy("grade_id")
         .limit(count)
@@ -51,7 +51,7 @@ def graded_transcripts(
     grades: DataFrame, students: DataFrame, courses: DataFrame, student_id: int | None = None
 ) -> DataFrame:
     """Recorded grades under the student's full name, for one student or for all."""
-    return named_grades(only(grades, student_id=student_id), students, courses).select(
+    return _named_grades(only(grades, student_id=student_id), students, courses).select(
         "grade_id", "student_id", full_name().alias("student"), "course_name", *MARKS, "average", "status"
     )
 

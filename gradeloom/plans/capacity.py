@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.functions.scoring import MARKS
 from gradeloom.jobs.publishing import publish_report
@@ -39,13 +40,10 @@ def load_test_tables(
         "grades": generators.random_grades(spark, size["grades"], size["students"], size["courses"], run_date, seed),
     }
     run_together(spark, [partial(made.stored(name).replace, rows) for name, rows in tables.items()])
-    students = made.students.withColumnRenamed("dept_id", "student_dept_id")
+    students = made.students.select("student_id", *NAME, F.col("dept_id").alias("student_dept_id"))
     courses = made.courses.withColumnRenamed("dept_id", "course_dept_id")
-    return (
-        made.grades.join(students, "student_id")
-        .join(courses, "course_id")
-        .select("grade_id", "student_id", *NAME, "student_dept_id", "course_id", "course_name", "course_dept_id", *MARKS)
-    )
+    joined = made.grades.join(students, "student_id").join(courses, "course_id")
+    return joined.select("grade_id", *students.columns, *courses.columns, *MARKS)
 
 
 def random_enrollments(

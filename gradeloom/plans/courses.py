@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.functions.scoring import score_totals
 from gradeloom.operators import course_reports
-from gradeloom.operators.summaries import course_totals
+from gradeloom.operators.totals import course_totals, enrolled_pair_totals
 from gradeloom.sources.records import Records
 
 
+def system_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean exam score of all grades."""
+    return course_reports.system_average(Records(spark, data_dir).grades.agg(*score_totals()))
+
+
 def course_analysis(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
     """Each course's enrolled students, their mean score and their pass percentage."""
     db = Records(spark, data_dir)
-    return course_reports.course_analysis(db.courses, db.enrollments, db.grades, by_id=by_id)
+    pairs = enrolled_pair_totals(db.enrollments, db.grades)
+    return course_reports.course_analysis(pairs, db.courses, db.enrollments, by_id=by_id)
 
 
 def course_pass_rate(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
@@ -38,4 +45,4 @@ def approx_course_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def teacher_grading_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enrolled students each teacher has yet to grade in each course, and since when."""
     db = Records(spark, data_dir)
-    return course_reports.grading_backlog(db.enrollments, db.grades, db.teacher_courses)
+    return course_reports.grading_backlog(enrolled_pair_totals(db.enrollments, db.grades), db.teacher_courses)

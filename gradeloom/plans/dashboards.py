@@ -1,19 +1,17 @@
 """Publishing sets of reports, and the stored summaries that dashboards read."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import years_before
-from gradeloom.jobs import publishing
+from gradeloom.jobs import publishing, report_runs
 from gradeloom.jobs.upkeep import LIVE_YEARS
 from gradeloom.operators import department_reports, sampling, summaries
 from gradeloom.operators.corrections import apply_updates, changed_rows
 from gradeloom.operators.joins import union_all
-from gradeloom.plans import advising, courses, departments, students
 from gradeloom.plans.defaults import ACHIEVER_MINIMUM, RUN_DATE, SEED
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
@@ -22,13 +20,6 @@ from gradeloom.sources.records import Records
 HEADLINE_COLUMNS = {"system_average": "average", "leaderboard": "average", "absence_report": "absence_pct"}
 
 
-def _publish(
-    spark: SparkSession, data_dir: str, out_dir: str | None, **plans: Callable[..., DataFrame]
-) -> dict[str, DataFrame]:
-    reports = {name: partial(plan, spark, data_dir) for name, plan in plans.items()}
-    return publishing.publish_reports(spark, reports, output_folder(spark, out_dir))
-
-
 def _row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in stored.items()
@@ -37,38 +28,15 @@ def _row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
 
 def basic_report_run(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish the nine everyday student reports, and count their rows."""
-    stored = _publish(
-        spark,
-        data_dir,
-        out_dir,
-        student_directory=students.student_directory,
-        student_courses=students.student_courses,
-        grade_sheet=students.grade_sheet,
-        department_headcount=departments.department_headcount,
-        student_averages=students.student_averages,
-        failing_students=students.failing_students,
-        top_student=students.top_student,
-        busiest_student=students.busiest_student,
-        student_standing=students.student_standing,
-    )
-    return _row_counts(stored)
+    return _row_counts(report_runs.publish_basic_reports(Records(spark, data_dir), output_folder(spark, out_dir)))
 
 
 def performance_report_run(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, min_average: float = ACHIEVER_MINIMUM
 ) -> DataFrame:
     """Publish all transcripts and the department, course and achiever reports, and count their rows."""
-    stored = _publish(
-        spark,
-        data_dir,
-        out_dir,
-        enrollment_transcripts=students.enrollment_transcripts,
-        department_performance=departments.department_performance,
-        course_analysis=courses.course_analysis,
-        department_achievers=partial(departments.department_achievers, min_average=min_average),
-        enrolled_student_averages=students.enrolled_student_averages,
-    )
-    return _row_counts(stored)
+    db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
+    return _row_counts(report_runs.publish_performance_reports(db, folder, min_average))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -76,16 +44,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
     Read a dashboard with ``jobs.publishing.read_report``; it stays as it is until the next refresh.
     """
-    stored = _publish(
-        spark,
-        data_dir,
-        out_dir,
-        system_average=students.system_average,
-        leaderboard=students.leaderboard,
-        absence_report=advising.absence_report,
-        course_dashboard=courses.course_dashboard,
-        course_pass_rate=courses.course_pass_rate,
-    )
+    stored = report_runs.refresh_dashboards(Records(spark, data_dir), output_folder(spark, out_dir))
     return union_all(
         rows.agg(
             F.lit(name).alias("dashboard"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators import department_reports
+from gradeloom.operators.totals import student_totals
 from gradeloom.plans.defaults import ACHIEVER_MINIMUM
 from gradeloom.sources.records import Records
 
@@ -18,8 +19,9 @@ def department_performance(
 ) -> DataFrame:
     """Departments ranked by their students' means, with headcounts and the top student."""
     db = Records(spark, data_dir)
+    totals = student_totals(db.grades)
     return department_reports.department_performance(
-        db.departments, db.students, db.enrollments, db.grades, weigh_by_enrollments=weigh_by_enrollments, by_id=by_id
+        totals, db.students, db.departments, db.enrollments, weigh_by_enrollments=weigh_by_enrollments, by_id=by_id
     )
 
 
@@ -28,7 +30,8 @@ def department_achievers(
 ) -> DataFrame:
     """Students whose mean exam score reaches a minimum, in all departments or one."""
     db = Records(spark, data_dir)
-    return department_reports.department_achievers(db.students, db.departments, db.grades, min_average, dept_id)
+    totals = student_totals(db.grades)
+    return department_reports.department_achievers(totals, db.students, db.departments, min_average, dept_id)
 
 
 def cohort_progress(spark: SparkSession, data_dir: str) -> DataFrame:

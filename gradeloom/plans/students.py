@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.functions.scoring import PASS_MARK, mean_score, score_totals
+from gradeloom.functions.scoring import PASS_MARK
 from gradeloom.operators import student_reports, transcripts
+from gradeloom.operators.totals import enrolled_pair_totals, student_totals
 from gradeloom.sources.records import Records
 
 
@@ -15,8 +16,7 @@ def student_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who took which course, going by grade rows."""
-    db = Records(spark, data_dir)
-    return transcripts.student_courses(db.grades, db.students, db.courses)
+    return transcripts.student_courses(grade_sheet(spark, data_dir))
 
 
 def grade_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,48 +34,43 @@ def grade_preview(spark: SparkSession, data_dir: str, *, count: int = 10) -> Dat
 def student_averages(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
     """The mean exam score per student name, or per student."""
     db = Records(spark, data_dir)
-    return student_reports.student_averages(db.grades, db.students, by_id=by_id)
+    return student_reports.student_averages(student_totals(db.grades), db.students, by_id=by_id)
 
 
 def failing_students(spark: SparkSession, data_dir: str, *, below: float = PASS_MARK, by_id: bool = False) -> DataFrame:
     """Those whose mean exam score is under the pass mark."""
     db = Records(spark, data_dir)
-    return student_reports.failing_students(db.grades, db.students, below, by_id=by_id)
+    return student_reports.failing_students(student_totals(db.grades), db.students, below, by_id=by_id)
 
 
 def student_standing(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
     """Everyone's mean exam score with an overall pass or fail."""
     db = Records(spark, data_dir)
-    return student_reports.student_standing(db.grades, db.students, by_id=by_id)
+    return student_reports.student_standing(student_totals(db.grades), db.students, by_id=by_id)
 
 
 def top_student(spark: SparkSession, data_dir: str, *, count: int = 1, by_id: bool = False) -> DataFrame:
     """The name with the highest mean exam score."""
     db = Records(spark, data_dir)
-    return student_reports.top_students(db.grades, db.students, count, by_id=by_id)
+    return student_reports.top_students(student_totals(db.grades), db.students, count, by_id=by_id)
 
 
 def leaderboard(spark: SparkSession, data_dir: str, *, count: int = 10, by_id: bool = False) -> DataFrame:
     """The best overall averages, with their places."""
     db = Records(spark, data_dir)
-    return student_reports.leaderboard(db.grades, db.students, count, by_id=by_id)
+    return student_reports.leaderboard(student_totals(db.grades), db.students, count, by_id=by_id)
 
 
 def busiest_student(spark: SparkSession, data_dir: str, *, count: int = 1) -> DataFrame:
     """The student with the most grades."""
     db = Records(spark, data_dir)
-    return student_reports.busiest_students(db.grades, db.students, count)
+    return student_reports.busiest_students(student_totals(db.grades), db.students, count)
 
 
 def enrolled_student_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's mean exam score over the courses that they are enrolled in."""
     db = Records(spark, data_dir)
-    return student_reports.enrolled_student_averages(db.students, db.enrollments, db.grades)
-
-
-def system_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean exam score of all grades."""
-    return Records(spark, data_dir).grades.agg(*score_totals()).select(mean_score().alias("average"))
+    return student_reports.enrolled_student_averages(enrolled_pair_totals(db.enrollments, db.grades), db.students)
 
 
 def graded_transcripts(spark: SparkSession, data_dir: str, *, student_id: int | None = None) -> DataFrame:

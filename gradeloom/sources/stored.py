@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from gradeloom.sources.folders import escape_glob, matching_paths
 
+# How many writes a table may span before it is worth rewriting in one piece.
+COMPACT_BEYOND = 64
+
 _LABEL = r"[\w.-]+"
 _FOLDER = re.compile(rf"/(commit=(\d+)-(replace|append|upsert)(?:-({_LABEL}))?)(?:/_SUCCESS)?$")
 
@@ -118,7 +121,7 @@ class StoredTable:
             raise ValueError(f"{self.path} needs a key to take upserts")
         self._write(rows, "upsert", label)
 
-    def compact(self, beyond: int = 1) -> None:
+    def compact(self, beyond: int = COMPACT_BEYOND) -> None:
         """Rewrite the table in one piece if reading it takes more than ``beyond`` writes."""
         if len(self._current_commits()) > beyond:
             self.replace(self.read().hint("rebalance", *self.partition_by))

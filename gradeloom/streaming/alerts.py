@@ -7,7 +7,7 @@ from gradeloom.functions.attendance import absence_pct, over_absence_limit
 from gradeloom.operators.joins import matched
 from gradeloom.sources.schemas import DOUBLE, ID, INT, PAIR, schema_of
 from gradeloom.sources.stored import StoredTable
-from gradeloom.streaming.runner import COMPACT_BEYOND, start
+from gradeloom.streaming.runner import start
 
 
 def alerts_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -29,6 +29,6 @@ def start_absence_alerts(
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
         alerts.append_new(matched(barred, batch, PAIR))
-        alerts.compact(COMPACT_BEYOND)
+        alerts.compact()
 
     return start(alerts.spark, submissions.writeStream.foreachBatch(raise_alerts), folder, "absence_alerts", every)

@@ -3,8 +3,12 @@
 Each micro-batch goes through the batch job. The grade store already remembers what it has judged, so
 redeliveries and replayed micro-batches are recognised without streaming state. Staying stateless also
 keeps adaptive execution on, which Spark turns off for stateful queries.
+
+Both streams may run at once if they are given the same ``GradeStore`` object.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,15 +18,24 @@ from gradeloom.jobs.store import GradeStore
 from gradeloom.streaming.runner import start
 
 
+def _start_on_store(
+    feed: DataFrame, store: GradeStore, job: Callable[[DataFrame], None], name: str, every: str | None
+) -> StreamingQuery:
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with store.lock:
+            job(batch)
+            store.compact()
+
+    return start(store.spark, feed.writeStream.foreachBatch(process), store.folder, name, every)
+
+
 def start_grade_entry(
     submissions: DataFrame, enrollments: DataFrame, store: GradeStore, every: str | None = None
 ) -> StreamingQuery:
     """Enter submissions as they arrive. Of two for the same student and course, the earlier batch wins."""
-    writer = submissions.writeStream.foreachBatch(lambda batch, _: enter_grades(store, batch, enrollments))
-    return start(store.spark, writer, store.folder, "grade_entry", every)
+    return _start_on_store(submissions, store, lambda batch: enter_grades(store, batch, enrollments), "entry", every)
 
 
 def start_corrections(updates: DataFrame, store: GradeStore, every: str | None = None) -> StreamingQuery:
     """Apply corrections as they arrive. The final marks do not depend on the order of arrival."""
-    writer = updates.writeStream.foreachBatch(lambda batch, _: correct_grades(store, batch))
-    return start(store.spark, writer, store.folder, "corrections", every)
+    return _start_on_store(updates, store, lambda batch: correct_grades(store, batch), "corrections", every)

@@ -14,9 +14,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# How many micro-batches a small table may span before a stream rewrites it in one piece.
-COMPACT_BEYOND = 32
-
 
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradeloom.jobs.publishing import course_totals_table
 from gradeloom.operators import summaries
+from gradeloom.operators.totals import course_totals
 from gradeloom.sources.schemas import COUNT, DATE, ID, schema_of
-from gradeloom.sources.stored import StoredTable
-from gradeloom.streaming.runner import COMPACT_BEYOND, start
+from gradeloom.sources.stored import COMPACT_BEYOND, StoredTable
+from gradeloom.streaming.runner import start
 
 
 def student_totals_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -40,7 +41,7 @@ def _keep_current(totals: DataFrame, table: StoredTable, every: str | None) -> S
 
 def start_course_totals(grades: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``course_totals_table`` current from a stream of grades."""
-    return _keep_current(summaries.course_totals(grades), course_totals_table(grades.sparkSession, folder), every)
+    return _keep_current(course_totals(grades), course_totals_table(grades.sparkSession, folder), every)
 
 
 def start_student_totals(grades: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

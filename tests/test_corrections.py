@@ -32,7 +32,8 @@ def school(tmp_path) -> str:
 
 
 def images(store: GradeStore):
-    return store.corrections.read().select("update_id", "old_midterm", "old_final_exam", "new_midterm", "new_final_exam")
+    log = store.corrections.read()
+    return log.select("update_id", "old_midterm", "old_final_exam", "new_midterm", "new_final_exam")
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from gradeloom.jobs.entry import enter_grades
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.entry import attendance_gate, enrollment_gate, judge_submissions
-from gradeloom.plans import entry
+from gradeloom.plans import grading
 from gradeloom.sources.stored import StoredTable
 from tests.building import add_file, write_records
 from tests.comparing import assert_rows
@@ -49,7 +49,7 @@ def school(tmp_path) -> str:
 
 
 def test_accepted_rows_join_the_grades_and_refused_ones_say_why(spark, school, out_dir):
-    assert_rows(entry.grade_entry(spark, school, out_dir=out_dir), OUTCOMES)
+    assert_rows(grading.grade_entry(spark, school, out_dir=out_dir), OUTCOMES)
     store = GradeStore(spark, out_dir)
     assert_rows(store.grades.read().select("grade_id", "graded_on"), [(40, None), (41, date(2026, 6, 1)), (42, None)])
     refusal = store.rejected_submissions.read().where("submission_id = 2").first()
@@ -59,15 +59,15 @@ def test_accepted_rows_join_the_grades_and_refused_ones_say_why(spark, school, o
 @pytest.mark.parametrize("path", ["grades/commit=00000001", "grades/commit=00000002", "rejected_submissions"])
 def test_a_rerun_after_a_stop_enters_nothing_twice(spark, school, out_dir, stopped_at, path):
     with stopped_at(f"{out_dir}/{path}"):
-        entry.grade_entry(spark, school, out_dir=out_dir)
-    assert_rows(entry.grade_entry(spark, school, out_dir=out_dir), OUTCOMES)
+        grading.grade_entry(spark, school, out_dir=out_dir)
+    assert_rows(grading.grade_entry(spark, school, out_dir=out_dir), OUTCOMES)
 
 
 def test_a_later_feed_is_judged_against_earlier_entries_and_numbered_on(spark, school, out_dir):
-    entry.grade_entry(spark, school, out_dir=out_dir)
+    grading.grade_entry(spark, school, out_dir=out_dir)
     add_file(school, "grade_submissions", [(8, None, 2, 2, 50, 50), (9, None, 2, 3, 30, 30)])
     later = [(8, 2, 2, 50003, None, None, None), (9, 2, 3, None, 43, 30.0, "FAIL")]
-    assert_rows(entry.grade_entry(spark, school, out_dir=out_dir), OUTCOMES + later)
+    assert_rows(grading.grade_entry(spark, school, out_dir=out_dir), OUTCOMES + later)
 
 
 def test_ids_start_at_one_in_an_empty_store(spark, table, out_dir):
@@ -78,8 +78,8 @@ def test_ids_start_at_one_in_an_empty_store(spark, table, out_dir):
 
 def test_coursework_entry_allows_retakes_but_enters_each_submission_once(spark, school, out_dir, stopped_at):
     with stopped_at("rejected_submissions"):
-        entry.coursework_grade_entry(spark, school, out_dir=out_dir)
-    outcomes = entry.coursework_grade_entry(spark, school, out_dir=out_dir).select("submission_id", "error_code")
+        grading.coursework_grade_entry(spark, school, out_dir=out_dir)
+    outcomes = grading.coursework_grade_entry(spark, school, out_dir=out_dir).select("submission_id", "error_code")
     assert_rows(outcomes, [(1, 50001), (2, None), (3, 50001), (4, None), (5, None), (6, 50000), (7, 547)])
     grades = GradeStore(spark, out_dir).grades.read().select("grade_id", "submission_id")
     assert_rows(grades, [(40, None), (41, 2), (42, 4), (43, 5)])
@@ -116,8 +116,8 @@ def test_judging_a_batch_equals_entering_its_rows_one_by_one(table, sent, enroll
 
 def test_a_gate_stores_accepted_uploads_whole_and_nothing_of_a_refused_one(spark, school, out_dir, stopped_at):
     with stopped_at("refused_uploads"):
-        entry.enrollment_gate(spark, school, out_dir=out_dir)
-    verdicts = entry.enrollment_gate(spark, school, out_dir=out_dir)
+        grading.enrollment_gate(spark, school, out_dir=out_dir)
+    verdicts = grading.enrollment_gate(spark, school, out_dir=out_dir)
     assert_rows(
         verdicts.where("error_code = 50000").select("submission_id", "reason"),
         [(1, "BATCH_ABORTED"), (2, "NOT_ENROLLED"), (3, "NOT_ENROLLED")],

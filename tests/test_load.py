@@ -56,7 +56,12 @@ def test_literal_rows_are_loaded_under_the_same_rules_as_files(spark, tmp_path,
     typed_in = from_rows(spark, "departments", [(1, "Optics"), (2, "Folklore")], ["dept_id", "dept_name"])
     assert_rows(
         integrity.records_load(spark, folder, out_dir=out_dir, literal_rows={"departments": typed_in}),
-        [("departments", "LOADED", 2), ("departments", "DUPLICATE", 1), ("students", "LOADED", 1), ("students", "ORPHAN", 1)],
+        [
+            ("departments", "LOADED", 2),
+            ("departments", "DUPLICATE", 1),
+            ("students", "LOADED", 1),
+            ("students", "ORPHAN", 1),
+        ],
     )
 
 

@@ -33,8 +33,7 @@ def test_numbering_no_rows(spark):
 def test_previous_values_cross_partitions_for_a_hot_key(table, many_partitions):
     rng = random.Random(1)
     rows = [
-        (number * 2**33, rng.choice([1, 1, 1, None, number]), rng.choice([None, number]), number if number == 3 else None)
-        for number in range(600)
+        (n * 2**33, rng.choice([1, 1, 1, None, n]), rng.choice([None, n]), n if n < 9 else None) for n in range(600)
     ]
     latest, expected = {}, []
     for order, key, *values in rows:

@@ -3,7 +3,7 @@
 import pytest
 
 from gradeloom.jobs.publishing import course_totals_table, merge_course_changes, read_report
-from gradeloom.operators.summaries import course_totals
+from gradeloom.operators.totals import course_totals
 from gradeloom.plans import dashboards, equivalent_sql, storage
 from tests.building import add_file, write_records
 from tests.comparing import assert_matches_sql, assert_rows, rows_of

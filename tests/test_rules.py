@@ -39,9 +39,8 @@ def test_incomplete_grades_can_be_left_unjudged(table):
 def test_the_two_coursework_formulas_disagree(table):
     grades = table("grades", (1, 1, 7, 60, 70), (2, 2, 7, 40, 40), (3, 3, 7, 50, 50), (4, 1, 8, 60, 70), (5, 1, 7, 60))
     coursework = table("coursework", (1, "assignment", 7), (2, "quiz", 7))
-    scores = table(
-        "coursework_scores", (1, 1, "assignment", 80), (1, 2, "quiz", 60), (2, 1, "assignment", 100), (2, 2, "quiz", 100)
-    )
+    earned = [(1, 1, "assignment", 80), (1, 2, "quiz", 60), (2, 1, "assignment", 100), (2, 2, "quiz", 100)]
+    scores = table("coursework_scores", *earned)
     columns = ["grade_id", "average", "status"]
     assert_rows(
         score_coursework(grades, scores).select(columns),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators import joins
 from gradeloom.operators.course_reports import class_ranks
-from gradeloom.plans import all_plans, lookups, students
+from gradeloom.plans import all_plans, courses, lookups, students
 from tests.plan_reading import nodes, plan_text
 
 READ_ONLY_PLANS = {
@@ -56,12 +56,12 @@ def test_reports_force_no_broadcast_and_use_no_slow_operator(spark, small_dir, a
 @pytest.mark.parametrize(
     "join",
     [
-        lambda grades, courses: joins.lookup_join(grades, grades.groupBy("course_id").count(), ["course_id"]),
-        lambda grades, courses: joins.matched(grades, grades, ["course_id"]),
-        lambda grades, courses: joins.unmatched(grades, courses, ["course_id"]),
-        lambda grades, courses: joins.flag_matches(grades, grades, ["course_id"], "found"),
-        lambda grades, courses: joins.left_join_many(courses, grades, ["course_id"]),
-        lambda grades, courses: class_ranks(grades),
+        lambda grades, ids: joins.lookup_join(grades, grades.groupBy("course_id").count(), ["course_id"]),
+        lambda grades, ids: joins.matched(grades, grades, ["course_id"]),
+        lambda grades, ids: joins.unmatched(grades, ids, ["course_id"]),
+        lambda grades, ids: joins.flag_matches(grades, grades, ["course_id"], "found"),
+        lambda grades, ids: joins.left_join_many(ids, grades, ["course_id"]),
+        lambda grades, ids: class_ranks(grades),
     ],
     ids=["lookup_join", "matched", "unmatched", "flag_matches", "left_join_many", "class_ranks"],
 )
@@ -83,4 +83,4 @@ def test_lookups_push_their_keys_down_to_parquet(spark, small_dir, configured):
 
 
 def test_only_the_needed_columns_are_read(spark, small_dir):
-    assert "ReadSchema: struct<midterm:int,final_exam:int>" in plan_text(students.system_average(spark, small_dir))
+    assert "ReadSchema: struct<midterm:int,final_exam:int>" in plan_text(courses.system_average(spark, small_dir))

@@ -41,7 +41,7 @@ def test_the_newest_upsert_of_a_key_wins_even_if_the_key_is_null(stored, rows):
 
     stored.compact(beyond=4)
     assert stored.unused_folders() == []
-    stored.compact()
+    stored.compact(beyond=3)
     assert_rows(stored.read(), expected)
     assert len(stored.unused_folders()) == 4
     assert all(os.path.isdir(folder) for folder in stored.unused_folders())
