@@ -41,16 +41,24 @@ def _weighted_marks(weights: tuple[int, int]) -> Column:
     return midterm * weights[0] + final_exam * weights[1]
 
 
-def out_of_range(*columns: str, low: int = LOWEST_MARK, high: int = HIGHEST_MARK) -> Column:
+def on_scale(column: str) -> Column:
+    """Whether a mark or coursework score lies on the marking scale; null if it is missing."""
+    return F.col(column).between(LOWEST_MARK, HIGHEST_MARK)
+
+
+def out_of_range(*columns: str) -> Column:
     """Whether any of the columns lies off the scale. A missing mark is valid; never null."""
-    outside = reduce(or_, [~F.col(column).between(low, high) for column in columns])
-    return outside.eqNullSafe(True)
+    return reduce(or_, [~on_scale(column) for column in columns], F.lit(False)).eqNullSafe(True)
 
 
 def has_both_marks() -> Column:
     """Whether both marks are present and on the scale."""
-    midterm, final_exam = (F.col(mark).between(LOWEST_MARK, HIGHEST_MARK) for mark in MARKS)
-    return midterm & final_exam
+    return on_scale("midterm") & on_scale("final_exam")
+
+
+def awaits_final() -> Column:
+    """Whether the midterm is on the scale and the final is still missing."""
+    return on_scale("midterm") & F.col("final_exam").isNull()
 
 
 def verdict(passed: Column) -> Column:
@@ -81,6 +89,12 @@ def fails_exams() -> Column:
     return ((F.col("final_exam") < FINAL_EXAM_FLOOR) | ~reaches_pass_mark()).eqNullSafe(True)
 
 
+def lowest_passing_final() -> Column:
+    """The least final that passes under the entry rule, given a midterm on the scale."""
+    missing_tenths = PASS_MARK * 10 - F.col("midterm") * EXAM_WEIGHTS[0]
+    return F.greatest(F.ceil(missing_tenths / EXAM_WEIGHTS[1]), F.lit(FINAL_EXAM_FLOOR)).cast("int")
+
+
 def entry_status() -> Column:
     """The status that is stored with a grade when it is entered."""
     return verdict(~fails_exams())

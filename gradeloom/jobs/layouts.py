@@ -88,3 +88,13 @@ def write_sorted(
     options["parquet.block.size"] = str(SORTED_ROW_GROUP_BYTES)
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return StoredTable(rows.sparkSession, path, options=options).publish(ordered)
+
+
+def save_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Save the rows as a new catalog table, hashed into sorted buckets by ``keys``, and return it.
+
+    Two tables with the same keys and bucket count join without a shuffle. A bucket cannot be split,
+    so use this only where no key is hot, such as on the output of ``keep_first_per_pair``.
+    """
+    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, format="parquet")
+    return rows.sparkSession.table(table)

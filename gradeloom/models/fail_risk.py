@@ -13,24 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.attendance import bounded_absence
-from gradeloom.functions.scoring import HIGHEST_MARK, LOWEST_MARK
+from gradeloom.functions.scoring import on_scale
 from gradeloom.operators.joins import lookup_join, union_all
 from gradeloom.operators.scoring import scores_by_course
 from gradeloom.sources.folders import staged
 from gradeloom.sources.schemas import PAIR
 
-INPUTS = ("midterm", "absence_pct", "has_absence_pct", "coursework_mean", "has_coursework_mean")
-
-# A light ridge penalty keeps the weights finite when the training outcomes are perfectly separable.
-_PENALTY = 1e-4
+# Each input, with a change in it that should move the log-odds by no more than about 1 unless the
+# data insist. This prior keeps the weight of a rarely seen input, such as early coursework, modest.
+INPUTS = {"midterm": 10, "absence_pct": 20, "has_attendance": 2, "coursework_gap": 20, "has_coursework": 2}
 
 
 def with_risk_inputs(grades: DataFrame, attendance: DataFrame, coursework: DataFrame, scores: DataFrame) -> DataFrame:
     """Add ``INPUTS`` to the grades. A missing input is 0, and its ``has_*`` column says so.
 
+    ``coursework_gap`` is the student's mean coursework score in the course, less their midterm.
     Inputs are whole points, so there are about a million combinations at most, however many grades.
     """
-    valid_scores = scores.where(F.col("score").between(LOWEST_MARK, HIGHEST_MARK))
+    valid_scores = scores.where(on_scale("score"))
     observations = union_all(
         [
             attendance.select(*PAIR, (bounded_absence() * 100).alias("absence_pct")),
@@ -39,8 +39,12 @@ def with_risk_inputs(grades: DataFrame, attendance: DataFrame, coursework: DataF
     )
     measures = ["absence_pct", "coursework_mean"]
     per_pair = observations.groupBy(*PAIR).agg(*(F.rint(F.avg(name)).alias(name) for name in measures))
-    known = {f"has_{name}": F.col(name).isNotNull().cast("int") for name in measures}
-    return lookup_join(grades, per_pair, PAIR).withColumns(known).fillna(0, measures)
+    inputs = {
+        "has_attendance": F.col("absence_pct").isNotNull().cast("int"),
+        "coursework_gap": F.col("coursework_mean") - F.col("midterm"),
+        "has_coursework": F.col("coursework_mean").isNotNull().cast("int"),
+    }
+    return lookup_join(grades, per_pair, PAIR).withColumns(inputs).fillna(0, ["absence_pct", "coursework_gap"])
 
 
 def train(examples: DataFrame) -> dict[str, float]:
@@ -51,15 +55,18 @@ def train(examples: DataFrame) -> dict[str, float]:
     """
     label = F.col("failed").cast("double").alias("label")
     merged = examples.groupBy(*INPUTS, label).agg(F.count("*").cast("double").alias("weight"))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
+    both_outcomes = examples.sparkSession.range(2, numPartitions=1).select(
         *(F.lit(0).alias(name) for name in INPUTS),
         F.col("id").cast("double").alias("label"),
         F.lit(0.5).alias("weight"),
     )
-    vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
-    learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, family="binomial")
-    fitted = learner.fit(vectors.transform(staged(union_all([merged, prior]))))
-    return {"intercept": fitted.intercept} | dict(zip(INPUTS, fitted.coefficients.toArray().tolist()))
+    rows = staged(union_all([merged, both_outcomes]))
+    rows = rows.withColumns({name: F.col(name) / unit for name, unit in INPUTS.items()})
+    size = rows.agg(F.sum("weight")).first()[0]
+    learner = LogisticRegression(weightCol="weight", regParam=1 / size, standardization=False, family="binomial")
+    fitted = learner.fit(VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(rows))
+    weights = {name: float(weight) / unit for (name, unit), weight in zip(INPUTS.items(), fitted.coefficients)}
+    return {"intercept": fitted.intercept} | weights
 
 
 def with_risk(rows: DataFrame, model: Mapping[str, float]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.attendance import bounded_absence
-from gradeloom.functions.scoring import HIGHEST_MARK, LOWEST_MARK, has_both_marks
+from gradeloom.functions.scoring import awaits_final, has_both_marks
 from gradeloom.sources.schemas import PAIR
 
 # Inputs whose squared correlation is this close to 1 are collinear but for rounding noise.
@@ -62,7 +62,6 @@ def forecast_finals(grades: DataFrame, attendance: DataFrame, fit: FinalMarkFit
     predicted = F.lit(None).cast("double")
     if fit is not None:
         predicted = F.col("midterm") * fit.per_midterm + F.col("absence") * fit.per_absence + fit.intercept
-    unfinished = grades.where(F.col("midterm").between(LOWEST_MARK, HIGHEST_MARK) & F.col("final_exam").isNull())
-    return _with_absence(unfinished, attendance).select(
+    return _with_absence(grades.where(awaits_final()), attendance).select(
         "grade_id", "midterm", "absence", predicted.alias("predicted_final")
     )

@@ -5,7 +5,7 @@ students. These are row filters for a trusted service to apply; keeping people a
 themselves is the job of the file system or catalog.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scoring import MARKS
@@ -20,8 +20,13 @@ TEACHER = "teacher"
 DEPARTMENT_HEAD = "department_head"
 
 
+def has_role(role: str) -> Column:
+    """Whether a login lists exactly that role name; never null."""
+    return F.array_contains("role_names", role).eqNullSafe(True)
+
+
 def _holders(logins: DataFrame, role: str) -> DataFrame:
-    return logins.where(F.array_contains("role_names", role))
+    return logins.where(has_role(role))
 
 
 def _taught_courses(logins: DataFrame, teacher_courses: DataFrame, who: str) -> DataFrame:
@@ -96,7 +101,7 @@ def visible_grades(
     so the result, which is several times the size of the grades, never has to be regrouped.
     """
     logins = only(logins, user_name=user_name)
-    has_second_role = F.arrays_overlap("role_names", F.lit([STUDENT, DEPARTMENT_HEAD])).eqNullSafe(True)
+    has_second_role = has_role(STUDENT) | has_role(DEPARTMENT_HEAD)
     plain_courses = _taught_courses(logins.where(~has_second_role), teacher_courses, "user_id")
     mixed_courses = staged(_taught_courses(logins.where(has_second_role), teacher_courses, "user_id"))
     seen_students = _visible_students(logins, students)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from gradeloom.functions.attendance import ABSENCE_LIMIT, absence_pct, over_absence_limit
 from gradeloom.functions.dates import years_before
 from gradeloom.functions.exact import or_zero, ratio, summed
-from gradeloom.functions.scoring import PASS_MARK, SCORE_TOTALS, has_both_marks, mean_reaches, mean_score
+from gradeloom.functions.scoring import (
+    PASS_MARK,
+    SCORE_TOTALS,
+    awaits_final,
+    has_both_marks,
+    lowest_passing_final,
+    mean_reaches,
+    mean_score,
+)
 from gradeloom.operators.joins import lookup_join
 from gradeloom.operators.scoring import scores_by_course
 from gradeloom.operators.totals import enrolled_pair_totals, student_totals
@@ -67,6 +75,17 @@ def at_risk_students(students: DataFrame, grades: DataFrame, attendance: DataFra
     )
 
 
+def required_finals(grades: DataFrame, attendance: DataFrame) -> DataFrame:
+    """For each grade that awaits its final: the mark needed to pass, and whether absence bars it."""
+    barred = attendance.where(over_absence_limit()).select(*PAIR, F.lit(True).alias("is_barred"))
+    return (
+        grades.where(awaits_final())
+        .join(barred, PAIR, "left")
+        .fillna(False, ["is_barred"])
+        .select("grade_id", *PAIR, "midterm", lowest_passing_final().alias("required_final"), "is_barred")
+    )
+
+
 def coursework_progress(coursework: DataFrame, scores: DataFrame) -> DataFrame:
     """Each student's score on all of a course's work by its declared weights; missing work scores 0."""
     set_work = coursework.groupBy("course_id").agg(

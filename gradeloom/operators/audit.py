@@ -1,4 +1,4 @@
-"""The rows that the grade history and the audit log keep for each applied correction."""
+"""Accounting for applied corrections: history rows, audit rows, and totals per sender."""
 
 from datetime import date
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import wall_clock
+from gradeloom.functions.exact import or_zero
+from gradeloom.functions.scoring import MARKS, exam_tenths, fails_exams
 from gradeloom.functions.text import audit_text
 
 
@@ -31,3 +33,23 @@ def audit_entries(images: DataFrame, run_date: date) -> DataFrame:
         F.col("changed_by").alias("user_name"),
         F.to_date(F.coalesce("changed_at", wall_clock(run_date))).alias("logged_on"),
     )
+
+
+def activity_by_sender(images: DataFrame) -> DataFrame:
+    """What each sender's corrections did to exam scores, and to passing under the entry rule.
+
+    Every correction is measured against the marks just before it. One that fills in a missing mark
+    can turn a pass into a fail, but it neither raises nor lowers a score.
+    """
+    for side in ("old", "new"):
+        marks = images.withColumns({mark: F.col(f"{side}_{mark}") for mark in MARKS})
+        images = marks.withColumns({f"{side}_tenths": exam_tenths(), f"{side}_fails": fails_exams()})
+    gain, failed, fails = F.col("new_tenths") - F.col("old_tenths"), F.col("old_fails"), F.col("new_fails")
+    return images.groupBy("changed_by").agg(
+        F.count("*").alias("correction_count"),
+        F.count_if(gain > 0).alias("raised_count"),
+        F.count_if(gain < 0).alias("lowered_count"),
+        F.count_if(failed & ~fails).alias("fail_to_pass_count"),
+        F.count_if(~failed & fails).alias("pass_to_fail_count"),
+        (or_zero(F.sum(gain)) / 10).alias("net_points"),
+    )

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.exact import or_zero, ratio, summed, two_decimals
-from gradeloom.functions.scoring import MARKS, SCORE_TOTALS, exam_tenths, mean_score, rounded_mean_score
+from gradeloom.functions.scoring import (
+    MARKS,
+    SCORE_TOTALS,
+    exam_tenths,
+    fails_exams,
+    has_both_marks,
+    mean_score,
+    rounded_mean_score,
+)
 from gradeloom.operators.integrity import repeated_values
 from gradeloom.operators.joins import all_present, left_join_many, lookup_join
 from gradeloom.operators.totals import COURSE_TOTALS, summed_per_enrollment
@@ -116,6 +124,33 @@ def score_quartiles(grades: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def retake_outcomes(grades: DataFrame) -> DataFrame:
+    """Per course with retakes: how its students' last attempts compare with their first.
+
+    Attempts are grades with two valid marks, in order of entry. A student has recovered if the first
+    attempt failed and the last one passed. ``mean_gain`` is in points of the exam score.
+    """
+    first_failed, last_failed = F.col("first_failed"), F.col("last_failed")
+    return (
+        grades.where(all_present(PAIR) & has_both_marks())
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min_by(fails_exams(), "grade_id").alias("first_failed"),
+            F.max_by(fails_exams(), "grade_id").alias("last_failed"),
+            (F.max_by(exam_tenths(), "grade_id") - F.min_by(exam_tenths(), "grade_id")).alias("gained_tenths"),
+        )
+        .where(F.col("attempts") > 1)
+        .groupBy("course_id")
+        .agg(
+            F.count("*").alias("retaker_count"),
+            F.count_if(first_failed).alias("failed_first_count"),
+            F.count_if(first_failed & ~last_failed).alias("recovered_count"),
+            (F.avg("gained_tenths") / 10).alias("mean_gain"),
+        )
+    )
+
+
 def grading_backlog(pairs: DataFrame, teacher_courses: DataFrame) -> DataFrame:
     """Per course and teacher: the enrolled students who still lack a grade with both marks.
 

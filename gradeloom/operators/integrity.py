@@ -98,7 +98,7 @@ def load_outcomes(
         missing_parents.append(F.col(column).isNotNull() & F.col(f"_in_{table}").isNull())
     outcome = (
         F.when(_any_of(list(_too_long(spec.widths).values())), "TOO_LONG")
-        .when(_any_of([out_of_range(mark) for mark in spec.marks]), "OUT_OF_RANGE")
+        .when(out_of_range(*spec.marks), "OUT_OF_RANGE")
         .when(_any_of(missing_parents), "ORPHAN")
         .otherwise(LOADED)
     )

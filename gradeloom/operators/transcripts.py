@@ -110,6 +110,12 @@ def term_report_cards(grades: DataFrame) -> DataFrame:
     )
 
 
+def latest_term_grades(grades: DataFrame) -> DataFrame:
+    """From grades that have their ``term``: those of each student's most recent one."""
+    last_days = grades.groupBy("student_id").agg(F.max("graded_on").alias("graded_on"))
+    return lookup_join(grades, last_days.select("student_id", grade_term()), ["student_id", "term"], "left_semi")
+
+
 def wide_grades(
     grades: DataFrame,
     students: DataFrame,

@@ -27,6 +27,12 @@ def at_risk_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return advising.at_risk_students(db.students, db.grades, db.attendance, db.coursework_scores)
 
 
+def required_final_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final mark that each student who has only a midterm so far needs in order to pass."""
+    db = Records(spark, data_dir)
+    return advising.required_finals(db.grades, db.attendance)
+
+
 def weighted_coursework_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each course's assignments and quizzes a student has earned, by declared weight."""
     db = Records(spark, data_dir)

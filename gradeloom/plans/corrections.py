@@ -8,7 +8,7 @@ from gradeloom.functions.scoring import MARKS
 from gradeloom.jobs.corrections import correct_grades, record_audit, record_history
 from gradeloom.jobs.publishing import publish_report
 from gradeloom.jobs.store import GradeStore, as_imported
-from gradeloom.operators import corrections
+from gradeloom.operators import audit, corrections
 from gradeloom.plans.defaults import RUN_DATE
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
@@ -45,6 +45,11 @@ def grade_audit_log(
     return store.audit_log.read()
 
 
+def correction_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who corrects grades, in which direction, and how often that turns a fail into a pass."""
+    return audit.activity_by_sender(corrections.correction_images(_judged_feed(Records(spark, data_dir))))
+
+
 def rescore_stale_grades(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write all grades corrected and scored afresh; return those whose score had gone stale."""
     db = Records(spark, data_dir)

@@ -42,6 +42,11 @@ def approx_course_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return course_reports.score_quartiles(Records(spark, data_dir).grades)
 
 
+def retake_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students were graded more than once in each course, and whether it helped."""
+    return course_reports.retake_outcomes(Records(spark, data_dir).grades)
+
+
 def teacher_grading_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enrolled students each teacher has yet to grade in each course, and since when."""
     db = Records(spark, data_dir)

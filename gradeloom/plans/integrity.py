@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.jobs import load
-from gradeloom.operators import integrity
+from gradeloom.operators import integrity, plausibility
 from gradeloom.operators.joins import union_all
 from gradeloom.session import run_together
 from gradeloom.sources.folders import output_folder
@@ -99,6 +99,22 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.select("table_name", "column_name", "row_id", "text_length", "max_length")
 
 
+def check_attendance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance rows whose counts are missing or impossible, so that the absence limit misfires."""
+    return plausibility.implausible_attendance(Records(spark, data_dir).attendance)
+
+
+def check_coursework_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses whose assignments and quizzes lack weights or do not weigh 100 in all."""
+    return plausibility.unbalanced_coursework(Records(spark, data_dir).coursework)
+
+
+def check_login_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins with no role, an unknown role, or a role that points to nobody."""
+    db = Records(spark, data_dir)
+    return plausibility.ineffective_roles(db.logins, db.students, db.teacher_courses, db.departments)
+
+
 def enforce_unique_pairs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write grades and enrollments with one row per student and course; return the removed rows."""
     source, target = Records(spark, data_dir), Records(spark, output_folder(spark, out_dir))

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloom.functions.dates import grade_term
 from gradeloom.functions.scoring import mean_score, score_totals
 from gradeloom.jobs import layouts, upkeep
 from gradeloom.jobs.publishing import publish_report
 from gradeloom.jobs.store import GradeStore
-from gradeloom.operators import ordering
+from gradeloom.operators import ordering, transcripts
 from gradeloom.operators.joins import matched
-from gradeloom.operators.transcripts import wide_grades
 from gradeloom.plans.defaults import RUN_DATE
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
@@ -95,6 +95,13 @@ def clustered_grade_lookup(spark: SparkSession, data_dir: str, *, out_dir: str |
     return matched(layouts.write_sorted(db.grades, path, [*PAIR, "grade_id"]), db.grade_submissions, PAIR)
 
 
+def latest_term_grades(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Store the grades sorted by student and term, and fetch everyone's latest term from there."""
+    termed = Records(spark, data_dir).grades.select("*", grade_term())
+    path = f"{output_folder(spark, out_dir)}/grades_by_student_term"
+    return transcripts.latest_term_grades(layouts.write_sorted(termed, path, ["student_id", "term", "grade_id"]))
+
+
 def covering_attendance_copy(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store a narrow sorted copy of attendance, and total each student's sessions from it alone."""
     path = f"{output_folder(spark, out_dir)}/attendance_by_student_course"
@@ -109,7 +116,7 @@ def covering_attendance_copy(spark: SparkSession, data_dir: str, *, out_dir: str
 def analytics_table_build(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store one wide table of scored grades, so that analysts need not join the working tables."""
     db = Records(spark, data_dir)
-    wide = wide_grades(db.grades, db.students, db.departments, db.courses, db.enrollments, db.attendance)
+    wide = transcripts.wide_grades(db.grades, db.students, db.departments, db.courses, db.enrollments, db.attendance)
     return publish_report(wide, output_folder(spark, out_dir), "wide_grades")
 
 

@@ -14,7 +14,7 @@ from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import GRADES, PAIR
 from tests.building import add_file, write_records
 from tests.comparing import assert_rows, rows_of
-from tests.plan_reading import scan_metric
+from tests.plan_reading import plan_text, scan_metric
 
 GRADE_ROWS = [
     (1, 1, 1, 50, 50, date(2024, 6, 30)),
@@ -88,3 +88,12 @@ def test_a_hot_student_is_spread_over_the_files_of_a_sorted_copy(spark, table, o
     assert {tuple(part.column_names) for part in parts} == {(*PAIR, "attended")}
     assert [course for part in parts for course in part["course_id"].to_pylist()] == list(range(400))
     assert max(part.num_rows for part in parts) < 100
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, small_dir, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    db = Records(spark, small_dir)
+    grades = layouts.save_bucketed(db.grades, "bucketed_grades", PAIR, buckets=4)
+    enrollments = layouts.save_bucketed(db.enrollments, "bucketed_enrollments", PAIR, buckets=4)
+    assert "Exchange" not in plan_text(grades.join(enrollments, PAIR))
+    assert rows_of(grades.join(enrollments, PAIR)) == rows_of(db.grades.join(db.enrollments, PAIR))
