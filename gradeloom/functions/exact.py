@@ -23,18 +23,18 @@ def floor_quotient(numerator: Column, denominator: Column) -> Column:
 
 
 def nearest_quotient(numerator: Column, denominator: Column) -> Column:
-    """The integer nearest to the quotient, halves going away from zero.
+    """The integer nearest to a quotient of integers or decimals, halves going away from zero.
 
-    The denominator must not be negative; zero gives null.
+    The denominator must be a whole number and not negative; zero gives null.
     """
     divisor = wide(F.when(denominator > 0, denominator))
     half_step = F.when(numerator < 0, -divisor).otherwise(divisor)
-    return F.call_function("div", wide(numerator) * 2 + half_step, divisor * 2)
+    return F.call_function("div", numerator * F.lit(Decimal(2)) + half_step, divisor * 2)
 
 
 def two_decimals(numerator: Column, denominator: Column) -> Column:
-    """The quotient as ``decimal(12,2)``, rounded once from its exact value."""
-    hundredths = nearest_quotient(wide(numerator) * 100, denominator)
+    """Such a quotient as ``decimal(12,2)``, rounded once from its exact value."""
+    hundredths = nearest_quotient(numerator * F.lit(Decimal(100)), denominator)
     return (hundredths * F.lit(Decimal("0.01"))).cast("decimal(12,2)")
 
 

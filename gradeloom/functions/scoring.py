@@ -115,9 +115,12 @@ def coursework_status() -> Column:
     return verdict(blended_exam_tenths() >= (PASS_MARK - ASSUMED_COURSEWORK_POINTS) * 10)
 
 
-def score_totals() -> list[Column]:
-    """Aggregates named as in ``SCORE_TOTALS``. They add up across groups, unlike a mean."""
-    tenths = exam_tenths()
+def score_totals(stored: bool = False) -> list[Column]:
+    """Aggregates named as in ``SCORE_TOTALS``. They add up across groups, unlike a mean.
+
+    With ``stored`` they total the ``average`` column, in fixed point, and not the exam score.
+    """
+    tenths = (F.col("average") * 10).cast("decimal(18,6)") if stored else exam_tenths()
     return [F.sum(tenths).alias("tenths_sum"), F.count(tenths).alias("scored_count")]
 
 

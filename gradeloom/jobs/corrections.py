@@ -29,7 +29,7 @@ def correct_grades(store: GradeStore, updates: DataFrame, spare_entered_on: date
     grades = store.grades.read()
     if spare_entered_on is not None:
         grades = grades.where(~F.col("entered_on").eqNullSafe(spare_entered_on))
-    judged = cut_lineage(judge_updates(not_yet_in(updates, seen, ["update_id"]), grades))
+    judged = cut_lineage(judge_updates(not_yet_in(updates, seen, "update_id"), grades))
     run_together(
         store.spark,
         [

@@ -58,7 +58,7 @@ def outcomes_per_pair(store: GradeStore) -> DataFrame:
 
 def _unjudged(store: GradeStore, submissions: DataFrame) -> DataFrame:
     store.settle()
-    return not_yet_in(submissions, submission_outcomes(store), ["submission_id"])
+    return not_yet_in(submissions, submission_outcomes(store), "submission_id")
 
 
 def _record(
@@ -96,7 +96,10 @@ def enter_coursework_grades(
 
 
 def sort_uploads(gated: DataFrame, folder: str) -> DataFrame:
-    """File a gate's verdicts under ``accepted_uploads`` and ``refused_uploads``, and read them back."""
+    """File a gate's verdicts under ``accepted_uploads`` and ``refused_uploads``, and read them back.
+
+    A filed verdict is final, so an upload has to arrive whole.
+    """
     spark = gated.sparkSession
     key = GRADE_SUBMISSIONS.key
     accepted = StoredTable(spark, f"{folder}/accepted_uploads", GRADE_SUBMISSIONS.schema, key=key)

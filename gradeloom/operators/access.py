@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.scoring import MARKS
 from gradeloom.operators.joins import flag_matches, left_join_many, lookup_join, matched, union_all, unmatched
 from gradeloom.operators.lookups import only
-from gradeloom.operators.scoring import score_exams
+from gradeloom.operators.scoring import with_scores
 from gradeloom.sources.folders import staged
 from gradeloom.sources.schemas import NAME, PAIR
 
@@ -54,7 +54,7 @@ def own_grades(
     accounts = only(logins, user_name=user_name).select("user_id", "user_name", "student_id")
     known = accounts.join(students.select("student_id"), "student_id", "left_semi")
     rows = lookup_join(grades, known, ["student_id"], "inner")
-    return score_exams(rows.join(courses.select("course_id", "course_name"), "course_id")).select(
+    return with_scores(rows.join(courses.select("course_id", "course_name"), "course_id")).select(
         "user_id", "grade_id", "user_name", "student_id", "course_name", *MARKS, "average", "status"
     )
 
@@ -69,7 +69,7 @@ def teacher_gradebook(
     """The grades in each teacher's courses, or in one teacher's. Co-teachers each get all of them."""
     taught = only(teacher_courses, teacher_id=teacher_id).join(courses.drop("dept_id"), "course_id")
     rows = lookup_join(grades, taught, ["course_id"], "inner")
-    return score_exams(rows.join(students.select("student_id", *NAME), "student_id")).select(
+    return with_scores(rows.join(students.select("student_id", *NAME), "student_id")).select(
         "teacher_id", "grade_id", "student_id", *NAME, "course_name", *MARKS, "average", "status"
     )
 
@@ -80,7 +80,7 @@ def department_roster(
     """Departments with their students and grades, keeping the empty ones and the ungraded."""
     departments = only(departments, dept_id=dept_id).select("dept_id", "dept_name")
     members = only(students, dept_id=dept_id).select("student_id", "dept_id", *NAME)
-    results = score_exams(grades.join(courses.select("course_id", "course_name"), "course_id", "left"))
+    results = with_scores(grades.join(courses.select("course_id", "course_name"), "course_id", "left"))
     lines = left_join_many(members, results, ["student_id"]).join(departments, "dept_id")
     return union_all([lines, unmatched(departments, members, ["dept_id"])]).select(
         "dept_id", "student_id", "grade_id", "dept_name", *NAME, "course_name", "average", "status"

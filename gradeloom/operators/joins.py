@@ -51,9 +51,14 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def not_yet_in(feed: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``unmatched`` for a small feed and a ledger that only grows: the ledger is narrowed first."""
-    return unmatched(feed, matched(ledger.select(*keys).where(all_present(keys)), feed, keys), keys)
+def not_yet_in(feed: DataFrame, ledger: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a feed whose id is not in a ledger of all that came before.
+
+    Feed ids rise with time, so filtering on the batch's id range skips the ledger's older files.
+    """
+    lowest, highest = feed.agg(F.min(id_column), F.max(id_column)).first()
+    recent = ledger.where(F.col(id_column).between(lowest, highest))
+    return lookup_join(feed, recent.select(id_column), [id_column], "left_anti")
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -26,6 +26,11 @@ def score_exams(grades: DataFrame, *, flag_incomplete: bool = False) -> DataFram
     return grades.withColumns({"average": average, "status": status})
 
 
+def with_scores(grades: DataFrame) -> DataFrame:
+    """The grades with the average and status stored on entry, or freshly scored if they carry none."""
+    return grades if {"average", "status"} <= set(grades.columns) else score_exams(grades)
+
+
 def scores_by_course(scores: DataFrame, coursework: DataFrame) -> DataFrame:
     """Coursework scores with the course and declared weight of their work, if it has a course."""
     works = coursework.where(F.col("course_id").isNotNull())

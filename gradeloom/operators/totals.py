@@ -2,12 +2,17 @@
 
 Reducing the large tables first means that a hot student or course is combined before any shuffle,
 and that later joins meet at most one row per key. Student and course totals work on streams too.
+
+Totals are worked out from the marks. For the grades of a store, ``stored=True`` uses the average and
+status that were stored on entry, which differ after coursework entry and after corrections.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.functions.exact import wide
 from gradeloom.functions.scoring import (
+    FAIL,
     MARKS,
     SCORE_TOTALS,
     fails_exams,
@@ -21,18 +26,18 @@ from gradeloom.sources.schemas import PAIR
 COURSE_TOTALS = ("grade_count", "graded_count", "fail_count", *SCORE_TOTALS)
 
 
-def student_totals(grades: DataFrame, *extra: Column) -> DataFrame:
+def student_totals(grades: DataFrame, *extra: Column, stored: bool = False) -> DataFrame:
     """Score totals, ``grade_count`` and any ``extra`` aggregates per student id."""
-    return grades.groupBy("student_id").agg(*score_totals(), F.count("*").alias("grade_count"), *extra)
+    return grades.groupBy("student_id").agg(*score_totals(stored), F.count("*").alias("grade_count"), *extra)
 
 
-def course_totals(grades: DataFrame) -> DataFrame:
+def course_totals(grades: DataFrame, *, stored: bool = False) -> DataFrame:
     """``COURSE_TOTALS`` per course id. ``graded_count`` leaves out grades that name no student."""
     return grades.groupBy("course_id").agg(
         F.count("*").alias("grade_count"),
         F.count("student_id").alias("graded_count"),
-        F.count_if(fails_exams()).alias("fail_count"),
-        *score_totals(),
+        F.count_if(F.col("status") == FAIL if stored else fails_exams()).alias("fail_count"),
+        *score_totals(stored),
     )
 
 
@@ -72,8 +77,8 @@ def enrolled_pair_totals(enrollments: DataFrame, grades: DataFrame) -> DataFrame
 def summed_per_enrollment(*names: str) -> list[Column]:
     """Aggregates that add up pair totals, counting each pair once for every enrollment it has.
 
-    The sums are whole numbers held in doubles. Those are exact up to 2**53, and unlike 64-bit
+    The whole numbers are added up as doubles. Those are exact up to 2**53, and unlike 64-bit
     integers they cannot overflow when one pair is hot in both tables.
     """
     times = F.col("enrollment_count").cast("double")
-    return [F.sum(times * F.col(name)).alias(name) for name in names]
+    return [wide(F.sum(times * F.col(name))).alias(name) for name in names]

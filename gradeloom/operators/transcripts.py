@@ -17,19 +17,20 @@ from gradeloom.functions.scoring import (
 from gradeloom.functions.text import full_name, mark_text
 from gradeloom.operators.joins import all_present, left_join_many, lookup_join, union_all
 from gradeloom.operators.lookups import only
-from gradeloom.operators.scoring import score_exams
+from gradeloom.operators.scoring import with_scores
 from gradeloom.sources.schemas import NAME, PAIR
 
 
 def _named_grades(grades: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
     """Scored grades of existing students in existing courses, with the names of both."""
     with_student = grades.join(students.select("student_id", *NAME), "student_id")
-    return score_exams(with_student.join(courses.select("course_id", "course_name"), "course_id"))
+    return with_scores(with_student.join(courses.select("course_id", "course_name"), "course_id"))
 
 
 def grade_sheet(grades: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Every grade with its names, marks and exam score."""
-    return _named_grades(grades, students, courses).select("grade_id", *NAME, "course_name", *MARKS, "average")
+    """Every grade with its names, marks and the exam score of those marks."""
+    named = _named_grades(grades, students, courses)
+    return named.select("grade_id", *NAME, "course_name", *MARKS, exam_average().alias("average"))
 
 
 def student_courses(sheet: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def wide_grades(
         .join(courses.select("course_id", "course_name"), "course_id", "left")
         .join(departments, "dept_id", "left")
     )
-    return score_exams(joined).select(
+    return with_scores(joined).select(
         "grade_id",
         *PAIR,
         "dept_name",

@@ -14,12 +14,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that the session uses for a path, and the path in its terms."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def matching_paths(spark: SparkSession, glob: str) -> list[str]:
-    """The paths that match a glob, looked up with the session's own file system settings."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop
-    pattern = hadoop.fs.Path(glob)
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [status.getPath().toString() for status in found or []]
+    """The paths that match a glob."""
+    file_system, pattern = _locate(spark, glob)
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +55,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as a Parquet table in a new folder.
+    """Like ``cut_lineage``, but as a Parquet table in a new folder that lasts as long as the application.
 
     Spark then knows the true size before it plans the next join, and can broadcast the rows if they
     are few without first shuffling the other side.
@@ -59,4 +63,6 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = output_folder(spark, None)
     rows.write.parquet(folder)
+    file_system, written = _locate(spark, folder)
+    file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

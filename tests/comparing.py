@@ -1,10 +1,11 @@
-"""Comparing results with each other and with DuckDB."""
+"""Comparing results with each other, with DuckDB and with pandas."""
 
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from gradeloom.sources.schemas import TABLES
@@ -22,6 +23,19 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def in_pandas(folder: str, name: str) -> pd.DataFrame:
+    """A table with nullable columns, so that 64-bit ids survive next to nulls."""
+    return pd.read_parquet(Path(folder, f"{name}.parquet"), dtype_backend="numpy_nullable")
+
+
+def scored_in_pandas(folder: str, valid_only: bool = False) -> pd.DataFrame:
+    """The grades that have both marks, or both on the scale, with their exam score as ``score``."""
+    grades = in_pandas(folder, "grades").dropna(subset=["midterm", "final_exam"])
+    if valid_only:
+        grades = grades[grades.midterm.between(0, 100) & grades.final_exam.between(0, 100)]
+    return grades.assign(score=(4 * grades.midterm.astype("int64") + 6 * grades.final_exam.astype("int64")) / 10)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows as tuples, in a fixed order."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -1,14 +1,19 @@
 """Grade entry: its verdicts, its numbering, and what it does when stopped and rerun."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gradeloom.jobs.entry import enter_grades
+from gradeloom.jobs.entry import enter_coursework_grades, enter_grades
 from gradeloom.jobs.store import GradeStore
+from gradeloom.operators.course_reports import course_dashboard
 from gradeloom.operators.entry import attendance_gate, enrollment_gate, judge_submissions
+from gradeloom.operators.student_reports import leaderboard
+from gradeloom.operators.totals import course_totals, student_totals
+from gradeloom.operators.transcripts import graded_transcripts
 from gradeloom.plans import grading
 from gradeloom.sources.stored import StoredTable
 from tests.building import add_file, write_records
@@ -133,3 +138,17 @@ def test_gates_can_judge_row_by_row(table):
     attendance = table("attendance", (1, 1, 10, 7), (2, 1, 10, 6))
     by_absence = attendance_gate(upload, attendance, exact=True, whole_upload=False)
     assert_rows(by_absence.select("submission_id", "reason"), [(1, None), (2, "OVER_ABSENCE_LIMIT")])
+
+
+def test_reports_can_go_by_the_scores_stored_on_entry(spark, table, out_dir):
+    students, courses = table("students", (1, "Ada", "Ak")), table("courses", (1, "Maps"))
+    scores = table("coursework_scores", (1, 1, "assignment", 80), (1, 2, "assignment", 80), (1, 3, "assignment", 81))
+    submissions = table("grade_submissions", (1, None, 1, 1, 100, 30))
+    store = GradeStore(spark, out_dir)
+    enter_coursework_grades(store, submissions, table("attendance"), students, courses, scores)
+    grades = store.grades.read()
+
+    assert_rows(course_dashboard(course_totals(grades), courses), [("Maps", 1, Decimal("58.00"), 1)])
+    assert_rows(course_dashboard(course_totals(grades, stored=True), courses), [("Maps", 1, Decimal("125.33"), 0)])
+    assert_rows(leaderboard(student_totals(grades, stored=True), students), [(1, "Ada", "Ak", Decimal("125.33"))])
+    assert_rows(graded_transcripts(grades, students, courses).select("average", "status"), [(125 + 1 / 3, "PASS")])

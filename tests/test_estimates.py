@@ -1,8 +1,10 @@
 """Sketches and samples stay within their error bounds of the exact answers."""
 
 import math
+from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,16 +12,19 @@ from pyspark.sql import functions as F
 from gradeloom.functions.draws import lottery_ticket
 from gradeloom.operators.sampling import sample_per_group
 from gradeloom.plans import courses, dashboards
-from tests.comparing import duckdb_over, rows_of
+from tests.comparing import in_pandas, rows_of, scored_in_pandas
 
-EXACT_ACTIVE_STUDENTS = """
-SELECT ['department_year', 'department', 'year', 'total'][1 + grouping(dept_id, enrolled_year)],
-       dept_id, enrolled_year, count(*), count(DISTINCT student_id)
-FROM (SELECT *, year(enrolled_on) AS enrolled_year FROM enrollments JOIN courses USING (course_id))
-WHERE student_id IS NOT NULL
-GROUP BY CUBE (dept_id, enrolled_year)
-"""
-SCORES = "(SELECT *, (0.4 * midterm + 0.6 * final_exam)::DOUBLE AS w FROM grades WHERE w IS NOT NULL)"
+GRAINS = {
+    "department_year": (True, True),
+    "department": (True, False),
+    "year": (False, True),
+    "total": (False, False),
+}
+
+
+def scores_by(column: str, grades: pd.DataFrame) -> dict[int | None, np.ndarray]:
+    groups = grades.groupby(column, dropna=False).score
+    return {None if pd.isna(key) else key: scores.to_numpy() for key, scores in groups}
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -28,16 +33,23 @@ def folder(request) -> str:
 
 
 def test_distinct_students_are_within_five_percent(spark, folder):
-    exact = {row[:4]: row[4] for row in duckdb_over(folder).sql(EXACT_ACTIVE_STUDENTS).fetchall()}
-    estimates = rows_of(dashboards.approx_active_students(spark, folder))
-    assert len(estimates) == len(exact)
-    for *group, estimate in estimates:
-        assert estimate == pytest.approx(exact[tuple(group)], rel=0.05, abs=2)
+    enrollments = in_pandas(folder, "enrollments").dropna(subset="student_id").merge(in_pandas(folder, "courses"))
+    students = defaultdict(list, {("total", None, None): []})
+    for row in enrollments.to_dict("records"):
+        year = row["enrolled_on"] and row["enrolled_on"].year
+        for grain, (by_department, by_year) in GRAINS.items():
+            group = (grain, row["dept_id"] if by_department else None, year if by_year else None)
+            students[group].append(row["student_id"])
+
+    estimates = {row[:3]: row[3:] for row in rows_of(dashboards.approx_active_students(spark, folder))}
+    assert estimates.keys() == students.keys()
+    for group, (enrollment_count, estimate) in estimates.items():
+        assert enrollment_count == len(students[group])
+        assert estimate == pytest.approx(len(set(students[group])), rel=0.05, abs=2)
 
 
 def test_quartiles_are_real_scores_within_one_percent_of_their_rank(spark, folder):
-    per_course = f"SELECT course_id, list(w) FROM {SCORES} WHERE course_id IS NOT NULL GROUP BY ALL"
-    scores = {course: np.array(values) for course, values in duckdb_over(folder).sql(per_course).fetchall()}
+    scores = scores_by("course_id", scored_in_pandas(folder).dropna(subset="course_id"))
     rows = rows_of(courses.approx_course_quantiles(spark, folder))
     assert {row[0]: row[1] for row in rows} == {course: len(values) for course, values in scores.items()}
     for course, _, *quartiles in rows:
@@ -49,8 +61,7 @@ def test_quartiles_are_real_scores_within_one_percent_of_their_rank(spark, folde
 
 
 def test_sampled_figures_are_close_and_exact_for_small_departments(spark, folder):
-    per_department = f"SELECT dept_id, list(w) FROM {SCORES} JOIN students USING (student_id) GROUP BY ALL"
-    scores = {dept: np.array(values) for dept, values in duckdb_over(folder).sql(per_department).fetchall()}
+    scores = scores_by("dept_id", scored_in_pandas(folder).merge(in_pandas(folder, "students")))
     rows = rows_of(dashboards.sampled_department_dashboard(spark, folder))
     assert len(rows) == len(scores)
     for dept, grade_count, sample_size, average, pass_pct in rows:

@@ -11,7 +11,7 @@ from gradeloom.plans import capacity
 from gradeloom.plans.defaults import RUN_DATE
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import PAIR
-from tests.comparing import assert_rows, duckdb_over, rows_of
+from tests.comparing import assert_rows, in_pandas, rows_of
 
 
 def test_load_test_tables_match_the_real_sizes(spark, small_dir, out_dir):
@@ -92,8 +92,8 @@ def test_draws_ignore_the_order_and_partitioning_of_their_input(spark, odd_dir,
 @pytest.mark.parametrize(("data", "count"), [("medium_dir", 100), ("odd_dir", 1000), ("empty_dir", 100)])
 def test_trial_marks_go_to_distinct_ungraded_pairs(spark, request, data, count):
     folder = request.getfixturevalue(data)
-    ungraded = "SELECT student_id, course_id FROM enrollments ANTI JOIN grades USING (student_id, course_id)"
-    candidates = {pair for pair in duckdb_over(folder).sql(ungraded).fetchall() if None not in pair}
+    enrolled, graded = (in_pandas(folder, name)[PAIR].dropna() for name in ("enrollments", "grades"))
+    candidates = set(enrolled.itertuples(index=False)) - set(graded.itertuples(index=False))
     rows = rows_of(capacity.sample_ungraded_enrollments(spark, folder, count=count))
     pairs = {row[1:3] for row in rows}
     assert [row[0] for row in rows] == list(range(1, min(count, len(candidates)) + 1))

@@ -12,25 +12,7 @@ from gradeloom.models import difficulty, fail_risk, forecast
 from gradeloom.plans import models
 from gradeloom.sources.records import Records
 from tests.building import odd_records, write_records
-from tests.comparing import assert_rows, duckdb_over, rows_of
-
-VALID_MARKS = "midterm BETWEEN 0 AND 100 AND final_exam BETWEEN 0 AND 100"
-WITH_ABSENCE = """
-SELECT grade_id, midterm, final_exam,
-       CASE WHEN total_sessions > 0 AND attended IS NOT NULL
-            THEN least(1, greatest(0, 1 - attended::DOUBLE / total_sessions)) ELSE 0 END AS absence
-FROM grades LEFT JOIN attendance USING (student_id, course_id)
-"""
-STUDENT_FEATURES = f"""
-SELECT *
-FROM (SELECT student_id, avg(0.4 * midterm + 0.6 * final_exam) FROM grades WHERE {VALID_MARKS} GROUP BY ALL)
-JOIN (
-  SELECT student_id, 100 * (1 - sum(attended) / sum(total_sessions))
-  FROM attendance
-  WHERE total_sessions > 0 AND attended BETWEEN 0 AND total_sessions
-  GROUP BY ALL
-) USING (student_id)
-"""
+from tests.comparing import assert_rows, in_pandas, rows_of, scored_in_pandas
 
 
 def solve_ridge_directly(grades: list[tuple]) -> dict[tuple, tuple]:
@@ -55,8 +37,8 @@ def hot_pair_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("data", ["small_dir", "hot_pair_dir"])
 def test_adjusted_averages_reach_the_optimum(spark, request, data):
     folder = request.getfixturevalue(data)
-    usable = f"SELECT student_id, course_id, 0.4 * midterm + 0.6 * final_exam FROM grades WHERE {VALID_MARKS}"
-    expected = solve_ridge_directly([row for row in duckdb_over(folder).sql(usable).fetchall() if None not in row])
+    usable = scored_in_pandas(folder, valid_only=True)[["student_id", "course_id", "score"]].dropna()
+    expected = solve_ridge_directly(list(usable.itertuples(index=False)))
     rows = rows_of(models.difficulty_adjusted_averages(spark, folder))
     assert len(rows) == len(expected)
     for entity, entity_id, *figures in rows:
@@ -71,12 +53,14 @@ def test_an_unfinished_fit_is_an_error(spark, odd_dir):
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_the_forecast_is_the_least_squares_fit(spark, request, data):
     folder = request.getfixturevalue(data)
-    database = duckdb_over(folder)
-    training = np.array([row[1:] for row in database.sql(f"{WITH_ABSENCE} WHERE {VALID_MARKS}").fetchall()])
-    inputs = np.column_stack([np.ones(len(training)), training[:, 0], training[:, 2]])
-    weights = np.linalg.lstsq(inputs, training[:, 1])[0]
-    unfinished = database.sql(f"{WITH_ABSENCE} WHERE midterm BETWEEN 0 AND 100 AND final_exam IS NULL").fetchall()
-    expected = [(key, midterm, absence, weights @ [1, midterm, absence]) for key, midterm, _, absence in unfinished]
+    grades = in_pandas(folder, "grades").merge(in_pandas(folder, "attendance"), how="left")
+    absence = 1 - grades.attended / grades.total_sessions.where(grades.total_sessions > 0)
+    grades = grades.assign(one=1, absence=absence.clip(0, 1).fillna(0))[grades.midterm.between(0, 100)]
+    training, unfinished = grades[grades.final_exam.between(0, 100)], grades[grades.final_exam.isna()]
+    inputs = ["one", "midterm", "absence"]
+    weights = np.linalg.lstsq(training[inputs].to_numpy(float), training.final_exam.to_numpy(float))[0]
+    predicted = unfinished[inputs].to_numpy(float) @ weights
+    expected = zip(unfinished.grade_id, unfinished.midterm, unfinished.absence, predicted)
     assert_rows(models.final_mark_forecast(spark, folder), expected)
 
 
@@ -95,7 +79,9 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
 
 def test_fail_risk_beats_the_midterm_alone_on_later_grades(spark, medium_dir, out_dir):
     predictions = models.fail_risk_model(spark, medium_dir, out_dir=out_dir)
-    later = duckdb_over(medium_dir).sql(f"FROM grades WHERE {VALID_MARKS} AND graded_on >= '2025-07-01'").df()
+    dated = scored_in_pandas(medium_dir, valid_only=True).dropna(subset="graded_on")
+    later = dated[dated.graded_on >= date(2025, 7, 1)]
+    assert predictions.count() == len(later)
     rows = predictions.toPandas().merge(later, on="grade_id", how="outer", validate="one_to_one")
     assert (rows.failed == (rows.final_exam < 40) | (4 * rows.midterm + 6 * rows.final_exam < 500)).all()
     assert rows.risk.between(0, 1).all()
@@ -134,8 +120,12 @@ def test_without_any_history_the_risk_is_even(spark, tmp_path):
 def test_segments_are_a_settled_clustering(spark, request, data):
     folder = request.getfixturevalue(data)
     result = models.student_segments(spark, folder)
-    features = result.select("student_id", "exam_average", "absence_pct")
-    assert_rows(features, duckdb_over(folder).sql(STUDENT_FEATURES).fetchall())
+    attendance = in_pandas(folder, "attendance").dropna()
+    plausible = (attendance.total_sessions > 0) & attendance.attended.between(0, attendance.total_sessions)
+    sessions = attendance[plausible].groupby("student_id").sum()
+    means = scored_in_pandas(folder, valid_only=True).groupby("student_id").score.mean()
+    features = pd.concat([means, 100 * (1 - sessions.attended / sessions.total_sessions)], axis=1, join="inner")
+    assert_rows(result.select("student_id", "exam_average", "absence_pct"), features.itertuples())
 
     rows = result.toPandas()
     points, own_centres = rows[["exam_average", "absence_pct"]], rows[["centre_average", "centre_absence"]].to_numpy()

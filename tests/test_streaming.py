@@ -6,9 +6,9 @@ import pytest
 
 from gradeloom.jobs.publishing import course_totals_table
 from gradeloom.jobs.store import GradeStore
-from gradeloom.plans import all_plans, equivalent_sql, streams
+from gradeloom.plans import all_plans, courses, equivalent_sql, streams
 from gradeloom.sources.records import Records
-from gradeloom.streaming import runner, summaries
+from gradeloom.streaming import grades, runner, summaries
 from tests.building import add_file, odd_records, write_records
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -92,3 +92,29 @@ def test_a_running_stream_keeps_its_summary_readable_and_compact(spark, tmp_path
     assert_rows(totals.read().select("course_id", "grade_count"), [(1, 1), (2, 2)])
     assert totals.commits()[-1].kind == "replace"
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
+
+
+def test_entry_and_corrections_share_a_store_that_reports_then_read(spark, tmp_path):
+    folder = write_records(
+        tmp_path,
+        enrollments=[(1, 1, 2), (2, 1, 3)],
+        grades=[(1, 1, 1, 10, 10)],
+        grade_submissions=[(1, None, 1, 2, 60, 60)],
+        grade_updates=[(2, 1, 30, None)],
+    )
+    add_file(folder, "grade_submissions", [(2, None, 1, 3, 90, 90)])
+    add_file(folder, "grade_updates", [(1, 1, 20, 30)])
+    db = Records(spark, folder)
+    store = GradeStore(spark, folder).import_once(db.grades)
+    queries = [
+        grades.start_grade_entry(db.stream("grade_submissions", files_per_batch=1), db.enrollments, store),
+        grades.start_corrections(db.stream("grade_updates", files_per_batch=1), store),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    store.compact(beyond=1)
+    store.settle()
+
+    stored = store.grades.read().select("grade_id", "midterm", "final_exam", "update_count")
+    assert_rows(stored, [(1, 30, 30, 2), (2, 60, 60, 0), (3, 90, 90, 0)])
+    assert_rows(courses.system_average(spark, folder), [(60.0,)])
