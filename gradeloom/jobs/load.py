@@ -1,15 +1,13 @@
 """The validated load: from raw records to clean tables and a quarantine."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.integrity import LOADED, later_repeats, load_outcomes
 from gradeloom.operators.joins import union_all
-from gradeloom.session import run_together
+from gradeloom.session import run_in_order
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import PAIR, TABLES, TEXT, schema_of
 from gradeloom.sources.stored import StoredTable
@@ -48,11 +46,7 @@ def load_records(target: Records, batches: Mapping[str, Sequence[DataFrame]]) ->
         for rows in batches.get(name, ()):
             load_table(target, name, rows)
 
-    order = TopologicalSorter({name: TABLES[name].parents.values() for name in LOADED_TABLES})
-    order.prepare()
-    while ready := order.get_ready():
-        run_together(target.spark, [partial(load_batches, name) for name in ready])
-        order.done(*ready)
+    run_in_order(target.spark, load_batches, {name: TABLES[name].parents.values() for name in LOADED_TABLES})
 
 
 def load_report(target: Records) -> DataFrame:

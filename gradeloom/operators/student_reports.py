@@ -62,7 +62,7 @@ def top_students(
 ) -> DataFrame:
     """The highest unrounded means; equal means go by name."""
     # A decimal quotient tells apart the means of very large groups that one double would conflate.
-    precise_mean = F.try_divide(F.col("tenths_sum").cast("decimal(19,0)"), "scored_count")
+    precise_mean = F.try_divide(F.col("tenths_sum").cast("decimal(24,6)"), "scored_count")
     return (
         _named_totals(totals, students, by_id)
         .withColumn("precise_mean", precise_mean)

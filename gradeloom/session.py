@@ -1,7 +1,9 @@
 """Session settings, and a way to keep one session busy with several independent jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,3 +46,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def run_in_order(spark: SparkSession, action: Callable[[str], None], needs: Mapping[str, Iterable[str]]) -> None:
+    """Call ``action`` for each name after the names that it ``needs``; independent ones run together."""
+    order = TopologicalSorter(needs)
+    order.prepare()
+    while ready := order.get_ready():
+        run_together(spark, [partial(action, name) for name in ready])
+        order.done(*ready)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.dates import wall_clock
-from gradeloom.sources.folders import escape_glob
+from gradeloom.sources.folders import escape_glob, matching_paths
 from gradeloom.sources.schemas import DATE, TABLES, TIMESTAMP
 from gradeloom.sources.stored import StoredTable
 
@@ -108,6 +108,9 @@ class Records:
         spec = TABLES[name]
         return StoredTable(self.spark, f"{self.folder}/{name}", spec.schema, key=spec.key)
 
+    def has(self, name: str) -> bool:
+        return self.stored(name).exists() or bool(matching_paths(self.spark, escape_glob(self.parquet_path(name))))
+
     def table(self, name: str) -> DataFrame:
         """The named table, fixed to the files it had when it was first asked for."""
         if name not in self._opened:

@@ -7,11 +7,10 @@ folder hold the definitions, with the grading constants filled in from ``functio
 
 from collections.abc import Iterable
 from functools import partial
-from graphlib import TopologicalSorter
 from importlib.resources import files
 
 from gradeloom.functions import scoring
-from gradeloom.session import run_together
+from gradeloom.session import run_in_order
 from gradeloom.sources.folders import escape_glob
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import TABLES
@@ -35,18 +34,20 @@ _CONSTANTS = {
 }
 
 
-def register(records: Records, names: Iterable[str] = (*TABLES, *DEFINITIONS)) -> None:
-    """Make the named tables, views and functions usable in the session, with all that they need."""
-    needs, pending = {}, list(names)
-    while pending:
-        name = pending.pop()
-        needs[name] = () if name in TABLES else DEFINITIONS[name]
-        pending.extend(needs[name])
-    order = TopologicalSorter(needs)
-    order.prepare()
-    while ready := order.get_ready():
-        run_together(records.spark, [partial(_register_one, records, name) for name in ready])
-        order.done(*ready)
+def register(records: Records, names: Iterable[str] | None = None) -> None:
+    """Make the named tables, views and functions usable in the session, with all that they need.
+
+    Without ``names``, everything that the folder has the tables for is registered.
+    """
+    if names is None:
+        missing = {table for table in TABLES if not records.has(table)}
+        names = [name for name in (*TABLES, *DEFINITIONS) if not _with_needs(name) & missing]
+    needs = {needed: DEFINITIONS.get(needed, ()) for name in names for needed in _with_needs(name)}
+    run_in_order(records.spark, partial(_register_one, records), needs)
+
+
+def _with_needs(name: str) -> set[str]:
+    return {name}.union(*map(_with_needs, DEFINITIONS.get(name, ())))
 
 
 def _register_one(records: Records, name: str) -> None:

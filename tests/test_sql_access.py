@@ -56,8 +56,9 @@ def test_views_show_the_current_user_their_current_grades(spark, tmp_path):
     assert_rows(session.table("own_grades"), rows_of(access.own_grades(spark, folder, user_name=me)))
 
 
-def test_tables_that_jobs_wrote_can_be_registered(spark, table, out_dir):
+def test_a_folder_that_jobs_wrote_offers_what_its_tables_allow(spark, table, out_dir):
     written = Records(spark.newSession(), out_dir)
     written.stored("grades").replace(table("grades", (1, 1, 1, 2, 82)))
-    sql_access.register(written, ["scored_grades"])
+    sql_access.register(written)
+    assert {view.name for view in written.spark.catalog.listTables() if view.isTemporary} == {"grades", "scored_grades"}
     assert_rows(written.spark.sql("SELECT average, status FROM scored_grades"), [(50.0, "PASS")])
