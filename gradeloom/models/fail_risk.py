@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.attendance import bounded_absence
 from gradeloom.functions.scoring import on_scale
-from gradeloom.operators.joins import lookup_join, union_all
+from gradeloom.operators.joins import union_all
+from gradeloom.operators.salting import salted_join
 from gradeloom.operators.scoring import scores_by_course
 from gradeloom.sources.folders import staged
 from gradeloom.sources.schemas import PAIR
@@ -44,7 +45,8 @@ def with_risk_inputs(grades: DataFrame, attendance: DataFrame, coursework: DataF
         "coursework_gap": F.col("coursework_mean") - F.col("midterm"),
         "has_coursework": F.col("coursework_mean").isNotNull().cast("int"),
     }
-    return lookup_join(grades, per_pair, PAIR).withColumns(inputs).fillna(0, ["absence_pct", "coursework_gap"])
+    joined = salted_join(grades, per_pair, PAIR, "left", "grade_id")
+    return joined.withColumns(inputs).fillna(0, ["absence_pct", "coursework_gap"])
 
 
 def train(examples: DataFrame) -> dict[str, float]:

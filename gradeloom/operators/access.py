@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.scoring import MARKS
-from gradeloom.operators.joins import flag_matches, left_join_many, lookup_join, matched, union_all, unmatched
+from gradeloom.operators.joins import flag_matches, lookup_join, matched, union_all, unmatched
 from gradeloom.operators.lookups import only
+from gradeloom.operators.salting import salted_join
 from gradeloom.operators.scoring import with_scores
 from gradeloom.sources.folders import staged
 from gradeloom.sources.schemas import NAME, PAIR
@@ -80,8 +81,11 @@ def department_roster(
     """Departments with their students and grades, keeping the empty ones and the ungraded."""
     departments = only(departments, dept_id=dept_id).select("dept_id", "dept_name")
     members = only(students, dept_id=dept_id).select("student_id", "dept_id", *NAME)
-    results = with_scores(grades.join(courses.select("course_id", "course_name"), "course_id", "left"))
-    lines = left_join_many(members, results, ["student_id"]).join(departments, "dept_id")
+    lines = (
+        salted_join(with_scores(grades), members, ["student_id"], "right", "grade_id")
+        .join(departments, "dept_id")
+        .join(courses.select("course_id", "course_name"), "course_id", "left")
+    )
     return union_all([lines, unmatched(departments, members, ["dept_id"])]).select(
         "dept_id", "student_id", "grade_id", "dept_name", *NAME, "course_name", "average", "status"
     )

@@ -17,7 +17,8 @@ from gradeloom.functions.scoring import (
     rounded_mean_score,
 )
 from gradeloom.operators.integrity import repeated_values
-from gradeloom.operators.joins import all_present, left_join_many, lookup_join
+from gradeloom.operators.joins import all_present, lookup_join
+from gradeloom.operators.salting import salted_join
 from gradeloom.operators.totals import COURSE_TOTALS, summed_per_enrollment
 from gradeloom.sources.schemas import PAIR
 
@@ -166,6 +167,6 @@ def grading_backlog(pairs: DataFrame, teacher_courses: DataFrame) -> DataFrame:
         )
         .where(F.col("waiting_count") > 0)
     )
-    return left_join_many(backlog, teacher_courses.distinct(), ["course_id"]).select(
+    return salted_join(teacher_courses.distinct(), backlog, ["course_id"], "right", "teacher_id").select(
         "course_id", "teacher_id", "enrolled_count", "waiting_count", "waiting_since"
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.scoring import HIGHEST_MARK, LOWEST_MARK, out_of_range
 from gradeloom.operators.joins import all_present, lookup_join, union_all, unmatched
-from gradeloom.sources.schemas import TableSpec
+from gradeloom.operators.salting import salted_join
+from gradeloom.sources.schemas import PAIR, TableSpec
 
 LOADED = "LOADED"
 
@@ -66,6 +67,12 @@ def orphans(
     return unmatched(child.where(all_present(columns)), targets, columns)
 
 
+def unenrolled_grades(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """``orphans`` for the two largest tables: grades whose student was never enrolled in the course."""
+    enrolled = enrollments.select(*PAIR).distinct()
+    return salted_join(grades.where(all_present(PAIR)), enrolled, PAIR, "left_anti", "grade_id")
+
+
 def range_violations(
     rows: DataFrame, columns: Sequence[str], ids: Sequence[str], low: int = LOWEST_MARK, high: int = HIGHEST_MARK
 ) -> DataFrame:

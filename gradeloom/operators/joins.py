@@ -1,8 +1,9 @@
 """Joins shaped so that one hot key cannot pin a task.
 
 Adaptive execution splits an oversized join partition, but only if both sides come straight from a
-shuffle, and never on the right of a left join. The helpers here keep joins in that shape. None of
-them forces a broadcast: Spark chooses one when it knows that a side is small.
+shuffle. The helpers here keep joins in that shape, at the price of shuffling the smaller side twice;
+for two large sides see ``salting``. None of them forces a broadcast: Spark chooses one when it knows
+that a side is small.
 """
 
 from collections.abc import Iterable, Sequence
@@ -65,11 +66,3 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     """All rows, with a never-null column ``flag`` that says whether their key occurs in ``other``."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup_join(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
-
-
-def left_join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for when one parent may own a large share of the children.
-
-    It is an inner join, which can be split on either side, plus the childless parents.
-    """
-    return union_all([lookup_join(parents, children, keys, "inner"), unmatched(parents, children, keys)])

@@ -9,9 +9,11 @@ from gradeloom.functions import scoring
 from gradeloom.functions.dates import grade_year
 from gradeloom.functions.exact import floor_quotient, or_zero, ratio, wide
 from gradeloom.operators.joins import lookup_join, matched
+from gradeloom.operators.salting import salted_join
 from gradeloom.sources.schemas import PAIR
 
 COURSEWORK_KINDS = ("assignment", "quiz")
+_MEANS = ["assignment_mean", "quiz_mean", "whole_means"]
 
 
 def score_exams(grades: DataFrame, *, flag_incomplete: bool = False) -> DataFrame:
@@ -55,11 +57,6 @@ def _coursework_means(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scores.groupBy(*keys).agg(*aggregates).select(*keys, *means, whole_means.alias("whole_means"))
 
 
-def _with_coursework_means(rows: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    joined = lookup_join(rows, _coursework_means(scores, keys), keys)
-    return joined.fillna(0, ["assignment_mean", "quiz_mean", "whole_means"])
-
-
 def score_coursework(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Score as coursework entry does: ``0.3 midterm + 0.5 final + assignments + 0.1 quizzes``.
 
@@ -69,13 +66,14 @@ def score_coursework(rows: DataFrame, scores: DataFrame) -> DataFrame:
     own_scores = matched(scores, rows, ["student_id"])
     average = scoring.blended_exam_tenths() / 10 + F.col("assignment_mean") + F.col("quiz_mean") / 10
     return (
-        _with_coursework_means(rows, own_scores, ["student_id"])
+        lookup_join(rows, _coursework_means(own_scores, ["student_id"]), ["student_id"])
+        .fillna(0, _MEANS)
         .withColumns({"average": average, "status": scoring.coursework_status()})
         .drop("whole_means")
     )
 
 
-def score_coursework_balanced(rows: DataFrame, coursework: DataFrame, scores: DataFrame) -> DataFrame:
+def score_coursework_balanced(grades: DataFrame, coursework: DataFrame, scores: DataFrame) -> DataFrame:
     """Score out of 100: 30 for the midterm, 50 for the final, 10 each for assignments and quizzes.
 
     Only work of the graded course counts, and the status follows the average.
@@ -84,8 +82,10 @@ def score_coursework_balanced(rows: DataFrame, coursework: DataFrame, scores: Da
     average = (exams + F.col("assignment_mean") + F.col("quiz_mean")) / 10
     # The exams' share is a whole number of tenths, so the means' fractions cannot decide a pass.
     passed = exams + F.col("whole_means") >= scoring.PASS_MARK * 10
+    means = _coursework_means(scores_by_course(scores, coursework), PAIR)
     return (
-        _with_coursework_means(rows, scores_by_course(scores, coursework), PAIR)
+        salted_join(grades, means, PAIR, "left", "grade_id")
+        .fillna(0, _MEANS)
         .withColumns({"average": average, "status": scoring.verdict(passed)})
         .drop("whole_means")
     )

@@ -15,8 +15,9 @@ from gradeloom.functions.scoring import (
     transcript_status,
 )
 from gradeloom.functions.text import full_name, mark_text
-from gradeloom.operators.joins import all_present, left_join_many, lookup_join, union_all
+from gradeloom.operators.joins import all_present, lookup_join, union_all
 from gradeloom.operators.lookups import only
+from gradeloom.operators.salting import salted_join
 from gradeloom.operators.scoring import with_scores
 from gradeloom.sources.schemas import NAME, PAIR
 
@@ -69,11 +70,8 @@ def enrollment_transcripts(
 
     One student's transcript comes in course order. The run for all students is left unsorted.
     """
-    lines = left_join_many(
-        only(enrollments, student_id=student_id).select("enrollment_id", *PAIR),
-        only(grades, student_id=student_id).select("grade_id", *PAIR, *MARKS),
-        PAIR,
-    )
+    marks = only(grades, student_id=student_id).select("grade_id", *PAIR, *MARKS)
+    lines = salted_join(marks, only(enrollments, student_id=student_id), PAIR, "right", "grade_id")
     transcripts = (
         lines.join(only(students, student_id=student_id), "student_id")
         .join(departments, "dept_id")
@@ -137,7 +135,7 @@ def wide_grades(
         .agg(F.max("is_enrolled").alias("is_enrolled"), F.max("absence_pct").alias("absence_pct"))
     )
     joined = (
-        lookup_join(grades, pair_facts, PAIR)
+        salted_join(grades, pair_facts, PAIR, "left", "grade_id")
         .join(students.select("student_id", "dept_id"), "student_id", "left")
         .join(courses.select("course_id", "course_name"), "course_id", "left")
         .join(departments, "dept_id", "left")

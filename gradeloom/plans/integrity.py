@@ -74,7 +74,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_grade_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades of students who were never enrolled in the course."""
     db = Records(spark, data_dir)
-    return integrity.orphans(db.grades, PAIR, db.enrollments).select("grade_id", *PAIR, "graded_on")
+    return integrity.unenrolled_grades(db.grades, db.enrollments).select("grade_id", *PAIR, "graded_on")
 
 
 def check_mark_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

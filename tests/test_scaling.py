@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators import joins
 from gradeloom.operators.course_reports import class_ranks
-from gradeloom.plans import all_plans, courses, lookups, students
+from gradeloom.operators.salting import hot_keys, salted_join
+from gradeloom.plans import all_plans, courses, equivalent_sql, lookups, students
+from gradeloom.sources.records import Records
+from gradeloom.sources.schemas import PAIR
+from tests.building import odd_records, write_records
+from tests.comparing import assert_matches_sql
 from tests.plan_reading import nodes, plan_text
 
 READ_ONLY_PLANS = {
@@ -60,10 +65,9 @@ def test_reports_force_no_broadcast_and_use_no_slow_operator(spark, small_dir, a
         lambda grades, ids: joins.matched(grades, grades, ["course_id"]),
         lambda grades, ids: joins.unmatched(grades, ids, ["course_id"]),
         lambda grades, ids: joins.flag_matches(grades, grades, ["course_id"], "found"),
-        lambda grades, ids: joins.left_join_many(ids, grades, ["course_id"]),
         lambda grades, ids: class_ranks(grades),
     ],
-    ids=["lookup_join", "matched", "unmatched", "flag_matches", "left_join_many", "class_ranks"],
+    ids=["lookup_join", "matched", "unmatched", "flag_matches", "class_ranks"],
 )
 def test_spark_splits_the_hot_key_of_a_join(spark, skewed_grades, as_if_large, join):
     joined = join(skewed_grades, spark.range(1000).toDF("course_id"))
@@ -72,6 +76,74 @@ def test_spark_splits_the_hot_key_of_a_join(spark, skewed_grades, as_if_large, j
     assert "skew=true" in plan_text(digest)
 
 
+@pytest.fixture
+def hot_rows(spark):
+    """Three hot pairs: one with partners in ``partners``, one without, and one with a null part."""
+    group = F.col("id") % 4
+    return spark.range(0, 80_000, numPartitions=4).select(
+        F.col("id").alias("grade_id"),
+        F.when(group == 0, 2**40).when(group == 1, -1).when(group == 3, F.col("id")).alias("student_id"),
+        F.lit(1).cast("long").alias("course_id"),
+    )
+
+
+@pytest.fixture
+def partners(table):
+    return table("enrollments", (1, 2**40, 1), (2, 2**40, 1), (3, None, 1), (4, 7, 1), (5, 8, 1), (6, 2**40, None))
+
+
+def test_hot_keys_are_found_with_their_weight(hot_rows):
+    assert hot_keys(hot_rows, PAIR) == pytest.approx({(2**40, 1): 2, (-1, 1): 2, (None, 1): 2}, abs=0.4)
+    assert hot_keys(hot_rows, ["grade_id"]) == hot_keys(hot_rows.limit(0), PAIR) == {}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "right"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(hot_rows, partners, how):
+    salted, plain = salted_join(hot_rows, partners, PAIR, how, "grade_id"), hot_rows.join(partners, PAIR, how)
+    assert salted.columns == plain.columns
+    assert salted.exceptAll(plain).union(plain.exceptAll(salted)).isEmpty()
+
+
+def test_unused_salts_add_no_rows_to_a_right_join(hot_rows, partners):
+    one_salt = salted_join(hot_rows.withColumn("same", F.lit(0)), partners, PAIR, "right", "same")
+    assert one_salt.count() == hot_rows.join(partners, PAIR, "right").count()
+
+
+def test_salting_spreads_a_hot_key_without_adaptive_execution(hot_rows, partners, as_if_large, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    joined = salted_join(hot_rows, partners, PAIR, "right", "grade_id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 2
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory) -> str:
+    """Odd records in which an enrolled pair with coursework, and the null pair, hold most grades."""
+    records = odd_records(seed=5)
+    records["coursework"].append((10**6, "quiz", 1))
+    records["coursework_scores"].append((5000, 10**6, "quiz", 70))
+    records["enrollments"] += [(10**6, 5000, 1), (10**6 + 1, 5000, 1)]
+    records["students"] = [(*row[:3], 0) if row[0] == 5000 else row for row in records["students"]]
+    pairs = [(5000, 1), (None, None)]
+    records["grades"] += [(10**6 + number, *pairs[number % 2], number % 101, 50) for number in range(30_000)]
+    return write_records(tmp_path_factory.mktemp("hot"), **records)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrollment_transcripts",
+        "department_roster",
+        "check_grade_enrollments",
+        "score_coursework_balanced",
+        "analytics_table_build",
+    ],
+)
+def test_salted_plans_match_their_sql(spark, hot_dir, name):
+    assert (5000, 1) in hot_keys(Records(spark, hot_dir).grades, PAIR)
+    assert_matches_sql(all_plans()[name](spark, hot_dir), equivalent_sql()[name], hot_dir)
+
+
 def test_lookups_push_their_keys_down_to_parquet(spark, small_dir, configured):
     configured({"spark.sql.maxMetadataStringLength": "1000"})
     pair = plan_text(lookups.pair_grade_lookup(spark, small_dir, student_id=7, course_id=8))
