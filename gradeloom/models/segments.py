@@ -45,8 +45,8 @@ def _rough_centres(features: DataFrame, count: int, seed: int) -> list[Centre]:
     extent = features.agg(F.greatest(*(F.max(name) - F.min(name) for name in FEATURES))).first()[0]
     step = (extent or 1.0) / _GRID_STEPS
     grid = features.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES)).count()
-    # The grid is bounded. Sorting it in one piece makes the seeded start independent of partitioning.
-    grid = staged(grid.repartition(1).sortWithinPartitions(*FEATURES))
+    # Sorted, so that the seeded start does not depend on the order of the students.
+    grid = staged(grid.orderBy(*FEATURES))
     first_points = [tuple(point) for point in grid.select(*FEATURES).head(count + 1)]
     if count == 1 or len(first_points) <= count:
         return first_points[:count]

@@ -131,17 +131,30 @@ def unauthorized_changes(
     """Corrections whose sender neither teaches the course nor heads the student's department.
 
     ``finding`` is ``UNKNOWN_USER`` if no login has the sender's name, and ``OUT_OF_SCOPE`` otherwise.
-    Logins that share a name pool their rights.
+
+    Logins that share a name pool their rights. A name's first teacher id is tried directly against the
+    course, and only names with further ids have their courses listed, so a teacher with many logins
+    and many courses does not yield every combination of the two.
     """
-    senders = logins.select(F.col("user_name").alias("changed_by"), "teacher_id", "head_dept_id", "role_names")
     corrected = matched(grades.select("grade_id", *PAIR), updates, ["grade_id"])
     targets = corrected.join(students.select("student_id", "dept_id"), "student_id", "left")
     changes = updates.select("update_id", "grade_id", "changed_by", "reason").distinct().join(targets, "grade_id")
 
-    taught = _taught_courses(senders, teacher_courses, "changed_by")
-    not_teacher = unmatched(changes, taught, ["changed_by", "course_id"])
-    nor_head = unmatched(not_teacher, _headed_departments(senders, "changed_by"), ["changed_by", "dept_id"])
-    finding = F.when(F.col("has_login"), "OUT_OF_SCOPE").otherwise("UNKNOWN_USER")
-    return flag_matches(nor_head, senders, ["changed_by"], "has_login").select(
-        "update_id", "grade_id", "changed_by", "reason", finding.alias("finding")
+    senders = logins.withColumnRenamed("user_name", "changed_by")
+    teacher_id = F.when(has_role(TEACHER), F.col("teacher_id"))
+    names = senders.groupBy("changed_by").agg(
+        F.count("*").alias("login_count"),
+        F.min(teacher_id).alias("teacher_id"),
+        (F.min(teacher_id) < F.max(teacher_id)).alias("has_further_ids"),
     )
+    pooled = matched(senders, names.where("has_further_ids"), ["changed_by"])
+    rights = [
+        teacher_courses.select("teacher_id", "course_id"),
+        _taught_courses(pooled, teacher_courses, "changed_by"),
+        _headed_departments(senders, "changed_by"),
+    ]
+    suspect = lookup_join(changes, names, ["changed_by"])
+    for right in rights:
+        suspect = unmatched(suspect, right, right.columns)
+    finding = F.when(F.col("login_count") > 0, "OUT_OF_SCOPE").otherwise("UNKNOWN_USER")
+    return suspect.select("update_id", "grade_id", "changed_by", "reason", finding.alias("finding"))

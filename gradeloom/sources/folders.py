@@ -37,9 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gradeloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gradeloom-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -50,7 +49,12 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    file_system, folder = _locate(spark, shared_folder(spark))
+    wanted = file_system.makeQualified(folder).toString()
+    # Spark reads the setting only at start-up, so a session that was given it later needs telling.
+    if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{wanted}/"):
+        spark.sparkContext.setCheckpointDir(wanted)
     return rows.checkpoint()
 
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gradeloom.sources.folders import CHECKPOINT_SETTING, output_folder, shared_folder, staged
+from gradeloom.sources.folders import CHECKPOINT_SETTING, cut_lineage, output_folder, shared_folder, staged
 from gradeloom.sources.schemas import ID, TEXT, schema_of
 from gradeloom.sources.stored import StoredTable
 from tests.comparing import assert_rows
@@ -84,11 +84,12 @@ def test_misuse_is_refused(spark, stored, rows):
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark, configured, tmp_path):
-    shared_folder(spark)
     configured({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)})
     assert output_folder(spark, None).startswith(str(tmp_path))
     assert output_folder(spark, None) != output_folder(spark, None)
     assert all(str(tmp_path) in path for path in staged(spark.range(3)).inputFiles())
+    assert cut_lineage(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
