@@ -5,17 +5,15 @@ runs skip it. If a run stops with only one of the two written, the rest are judg
 the same, since a refused submission never affects another.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.scoring import MARKS
 from gradeloom.jobs.store import REJECTED_SUBMISSIONS, GradeStore
 from gradeloom.operators.corrections import with_correction_state
 from gradeloom.operators.entry import Refusal, is_accepted, judge_coursework_submissions, judge_submissions
-from gradeloom.operators.joins import not_yet_in, union_all
+from gradeloom.operators.joins import matched, not_yet_in, union_all
 from gradeloom.operators.ordering import assign_identity, next_identity
 from gradeloom.operators.scoring import score_coursework, score_exams
 from gradeloom.session import run_together
@@ -23,10 +21,12 @@ from gradeloom.sources.folders import cut_lineage
 from gradeloom.sources.schemas import DATE, GRADE_SUBMISSIONS, PAIR
 from gradeloom.sources.stored import StoredTable
 
+_NOT_KEPT_ON_GRADES = ("upload_id", "submitted_by", "submitted_at", "error_code", "reason", "message")
+
 
 def as_new_grades(accepted: DataFrame, existing: DataFrame) -> DataFrame:
     """Date accepted submissions by the day they were sent, and number them on from ``existing``."""
-    dated = accepted.select("submission_id", *PAIR, *MARKS, F.to_date("submitted_at").alias("graded_on"))
+    dated = accepted.withColumn("graded_on", F.to_date("submitted_at")).drop(*_NOT_KEPT_ON_GRADES)
     return assign_identity(dated, "grade_id", ["submission_id"], next_identity(existing, "grade_id"))
 
 
@@ -61,16 +61,18 @@ def _unjudged(store: GradeStore, submissions: DataFrame) -> DataFrame:
     return not_yet_in(submissions, submission_outcomes(store), "submission_id")
 
 
-def _record(
-    store: GradeStore, judged: DataFrame, score: Callable[[DataFrame], DataFrame], run_date: date | None
-) -> None:
-    judged = cut_lineage(judged)
+def _record(store: GradeStore, scored: DataFrame, run_date: date | None) -> None:
+    """File judged and scored submissions under the grades or in the quarantine."""
+    judged = cut_lineage(scored)
 
     def add_grades() -> None:
-        grades = score(as_new_grades(judged.where(is_accepted()), store.all_grades()))
+        grades = as_new_grades(judged.where(is_accepted()), store.all_grades())
         store.grades.append(with_correction_state(grades).withColumn("entered_on", F.lit(run_date).cast(DATE)))
 
-    run_together(store.spark, [add_grades, lambda: store.rejected_submissions.append(judged.where(~is_accepted()))])
+    def quarantine() -> None:
+        store.rejected_submissions.append(judged.where(~is_accepted()))
+
+    run_together(store.spark, [add_grades, quarantine])
 
 
 def enter_grades(
@@ -78,7 +80,7 @@ def enter_grades(
 ) -> None:
     """Enter at most one grade per enrolled student and course, scored on the exams."""
     judged = judge_submissions(_unjudged(store, submissions), enrollments, store.all_grades())
-    _record(store, judged, score_exams, run_date)
+    _record(store, score_exams(judged), run_date)
 
 
 def enter_coursework_grades(
@@ -91,8 +93,9 @@ def enter_coursework_grades(
     run_date: date | None = None,
 ) -> None:
     """Enter the marks of students within the absence limit, scored with their coursework."""
-    judged = judge_coursework_submissions(_unjudged(store, submissions), attendance, students, courses)
-    _record(store, judged, lambda grades: score_coursework(grades, scores), run_date)
+    pending = _unjudged(store, submissions)
+    judged = judge_coursework_submissions(pending, attendance, students, courses)
+    _record(store, score_coursework(judged, matched(scores, pending, ["student_id"])), run_date)
 
 
 def sort_uploads(gated: DataFrame, folder: str) -> DataFrame:

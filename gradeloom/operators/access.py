@@ -140,7 +140,7 @@ def unauthorized_changes(
     targets = corrected.join(students.select("student_id", "dept_id"), "student_id", "left")
     changes = updates.select("update_id", "grade_id", "changed_by", "reason").distinct().join(targets, "grade_id")
 
-    senders = logins.withColumnRenamed("user_name", "changed_by")
+    senders = matched(logins.withColumnRenamed("user_name", "changed_by"), updates, ["changed_by"])
     teacher_id = F.when(has_role(TEACHER), F.col("teacher_id"))
     names = senders.groupBy("changed_by").agg(
         F.count("*").alias("login_count"),

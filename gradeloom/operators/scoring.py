@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions import scoring
 from gradeloom.functions.dates import grade_year
 from gradeloom.functions.exact import floor_quotient, or_zero, ratio, wide
-from gradeloom.operators.joins import lookup_join, matched
+from gradeloom.operators.joins import lookup_join
 from gradeloom.operators.salting import salted_join
 from gradeloom.sources.schemas import PAIR
 
@@ -63,10 +63,9 @@ def score_coursework(rows: DataFrame, scores: DataFrame) -> DataFrame:
     The two means span all of the student's courses, and assignments count in full, so the average
     can reach 190. The status ignores both means. ``score_coursework_balanced`` stays within 100.
     """
-    own_scores = matched(scores, rows, ["student_id"])
     average = scoring.blended_exam_tenths() / 10 + F.col("assignment_mean") + F.col("quiz_mean") / 10
     return (
-        lookup_join(rows, _coursework_means(own_scores, ["student_id"]), ["student_id"])
+        lookup_join(rows, _coursework_means(scores, ["student_id"]), ["student_id"])
         .fillna(0, _MEANS)
         .withColumns({"average": average, "status": scoring.coursework_status()})
         .drop("whole_means")

@@ -1,7 +1,8 @@
 """Session settings, and a way to keep one session busy with several independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from graphlib import TopologicalSorter
 from typing import TypeVar
@@ -38,6 +39,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, and take them back afterwards."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Call each action in a thread of its own, so that their Spark jobs overlap.
 

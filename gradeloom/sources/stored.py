@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradeloom.session import unless_set
 from gradeloom.sources.folders import escape_glob, matching_paths
 
 # How many writes a table may span before it is worth rewriting in one piece.
 COMPACT_BEYOND = 64
 
+# Spark starts a job to list any folder with over 32 subfolders, which for a few dozen is the slow way.
+_PARTITION_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+
 _LABEL = r"[\w.-]+"
 _FOLDER = re.compile(rf"/(commit=(\d+)-(replace|append|upsert)(?:-({_LABEL}))?)(?:/_SUCCESS)?$")
 
@@ -159,7 +163,8 @@ class StoredTable:
         reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*(escape_glob(commit.path) for commit in commits))
+        with unless_set(self.spark, _PARTITION_LISTING if self.partition_by else {}):
+            return reader.parquet(*(escape_glob(commit.path) for commit in commits))
 
     def _newest_per_key(self, upserts: list[Commit]) -> DataFrame:
         rows = self._scan(upserts)

@@ -1,11 +1,10 @@
 """Starting streaming queries with their checkpoints and state in the right place."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gradeloom.session import unless_set
+
 # State grows with the students and submissions, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,23 +14,10 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, and take them back afterwards."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
-
-
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
     """Start a query whose progress is kept under ``folder``, beside the tables that it writes."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoints/{name}")
     # A query copies the session's settings when it starts.
-    with _unless_set(spark, STATE_SETTINGS):
+    with unless_set(spark, STATE_SETTINGS):
         return writer.start()
