@@ -20,8 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams cut lineage in every micro-batch; let Spark tidy up after them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression doubles plan-building time.
+    # Jobs run many short stages, so cut the cost of planning and compiling each: no Python call site
+    # per column, no class loader per session, and room to keep the generated code of a whole job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
