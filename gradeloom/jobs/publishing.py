@@ -10,6 +10,8 @@ from gradeloom.session import run_together
 from gradeloom.sources.schemas import COUNT, ID, schema_of
 from gradeloom.sources.stored import StoredTable
 
+COURSE_TOTALS_SCHEMA = schema_of(course_id=ID, **dict.fromkeys(COURSE_TOTALS, COUNT))
+
 
 def publish_report(report: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a report and return the stored copy. Readers keep the last one until this is complete."""
@@ -30,8 +32,7 @@ def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def course_totals_table(spark: SparkSession, folder: str) -> StoredTable:
     """The stored totals per course, from which the course dashboards can be served."""
-    schema = schema_of(course_id=ID, **dict.fromkeys(COURSE_TOTALS, COUNT))
-    return StoredTable(spark, f"{folder}/course_totals", schema, key=["course_id"])
+    return StoredTable(spark, f"{folder}/course_totals", COURSE_TOTALS_SCHEMA, key=["course_id"])
 
 
 def merge_course_changes(

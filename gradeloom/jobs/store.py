@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from gradeloom.operators.corrections import merge_images, with_correction_state
 from gradeloom.operators.joins import union_all
 from gradeloom.operators.scoring import score_exams
+from gradeloom.sources.records import LIVE_GRADES
 from gradeloom.sources.schemas import (
     COUNT,
     DATE,
@@ -84,7 +85,7 @@ class GradeStore:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.lock = threading.Lock()
-        self.grades = self._table("grades", STORED_GRADES, "grade_id")
+        self.grades = self._table(LIVE_GRADES, STORED_GRADES, "grade_id")
         self.archive = self._table("archived_grades", ARCHIVED_GRADES, "grade_id")
         self.rejected_submissions = self._table("rejected_submissions", REJECTED_SUBMISSIONS, "submission_id")
         self.rejected_updates = self._table("rejected_updates", REJECTED_UPDATES, "update_id")

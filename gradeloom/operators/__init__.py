@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They write no tables; ``gradeloom.jobs`` does."""
+"""Transformations from DataFrames to DataFrames.
+
+They write no output; ``gradeloom.jobs`` does. Most are lazy, but those that number, sample or salt rows
+run a Spark job when called, and may keep intermediate data in the shared folder.
+"""

@@ -16,6 +16,13 @@ from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import NAME
 
 
+def _test_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    folder = output_folder(spark, out_dir)
+    if folder.rstrip("/") == str(data_dir).rstrip("/"):
+        raise ValueError("Generated tables would be read in place of the real ones; choose another out_dir")
+    return folder
+
+
 def load_test_tables(
     spark: SparkSession,
     data_dir: str,
@@ -31,7 +38,7 @@ def load_test_tables(
 
     Returns the written grades with their student and course.
     """
-    real, made = Records(spark, data_dir), Records(spark, output_folder(spark, out_dir))
+    real, made = Records(spark, data_dir), Records(spark, _test_folder(spark, data_dir, out_dir))
     wanted = {"students": student_count, "courses": course_count, "grades": grade_count}
     size = {name: real.table(name).count() if count is None else count for name, count in wanted.items()}
     tables = {
@@ -58,7 +65,7 @@ def random_enrollments(
     """Write an enrollments table that puts every student in a few different random courses."""
     db = Records(spark, data_dir)
     drawn = generators.random_enrollments(db.students, db.courses, run_date, seed, per_student)
-    return publish_report(drawn, output_folder(spark, out_dir), "enrollments")
+    return publish_report(drawn, _test_folder(spark, data_dir, out_dir), "enrollments")
 
 
 def sample_ungraded_enrollments(spark: SparkSession, data_dir: str, *, seed: int = SEED, count: int = 100) -> DataFrame:

@@ -16,7 +16,7 @@ from gradeloom.sources.schemas import PAIR
 
 
 def _judged_feed(db: Records) -> DataFrame:
-    return corrections.judge_updates(db.grade_updates, as_imported(db.grades))
+    return corrections.judge_updates(db.grade_updates, as_imported(db.original_grades))
 
 
 def grade_correction_merge(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -53,12 +53,12 @@ def correction_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_stale_grades(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write all grades corrected and scored afresh; return those whose score had gone stale."""
     db = Records(spark, data_dir)
-    rescored = corrections.rescored_grades(db.grades, db.grade_updates)
+    rescored = corrections.rescored_grades(db.original_grades, db.grade_updates)
     return corrections.stale_scores(publish_report(rescored, output_folder(spark, out_dir), "rescored_grades"))
 
 
 def grades_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """The grades as they stood at a past moment, for audits and appeals."""
     db = Records(spark, data_dir)
-    past = corrections.grades_as_of(db.grades, db.grade_updates, moment)
+    past = corrections.grades_as_of(db.original_grades, db.grade_updates, moment)
     return past.select("grade_id", *PAIR, *MARKS, "last_update_id")

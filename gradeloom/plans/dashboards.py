@@ -12,6 +12,7 @@ from gradeloom.jobs.upkeep import LIVE_YEARS
 from gradeloom.operators import department_reports, sampling, summaries
 from gradeloom.operators.corrections import apply_updates, changed_rows
 from gradeloom.operators.joins import union_all
+from gradeloom.operators.totals import course_totals
 from gradeloom.plans.defaults import ACHIEVER_MINIMUM, RUN_DATE, SEED
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
@@ -71,12 +72,13 @@ def course_summary_merge(
     """
     db = Records(spark, data_dir)
     totals = publishing.course_totals_table(spark, output_folder(spark, out_dir))
-    totals.replace(summaries.course_totals(db.grades), f"entered-{run_date}")
+    grades = db.original_grades
+    totals.replace(course_totals(grades), f"entered-{run_date}")
 
-    before, after = changed_rows(db.grades, db.grade_updates)
+    before, after = changed_rows(grades, db.grade_updates)
     publishing.merge_course_changes(totals, f"corrected-{run_date}", added=after, removed=before)
 
-    old = db.grades.where(F.col("graded_on") < years_before(run_date, LIVE_YEARS))
+    old = grades.where(F.col("graded_on") < years_before(run_date, LIVE_YEARS))
     publishing.merge_course_changes(totals, f"archived-{run_date}", removed=apply_updates(old, db.grade_updates))
     return summaries.course_summary(totals.read())
 

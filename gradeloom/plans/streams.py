@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.scoring import MARKS
 from gradeloom.jobs.entry import outcomes_per_pair
-from gradeloom.jobs.publishing import course_totals_table
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.course_reports import course_dashboard
 from gradeloom.operators.summaries import student_summary
@@ -36,7 +35,7 @@ def stream_course_summary(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Keep the course dashboard current as grades arrive."""
     db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
     summaries.start_course_totals(db.stream("grades"), folder).awaitTermination()
-    return course_dashboard(course_totals_table(spark, folder).read(), db.courses)
+    return course_dashboard(summaries.course_totals_table(spark, folder).read(), db.courses)
 
 
 def stream_student_summary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 
 from gradeloom.functions.dates import wall_clock
 from gradeloom.sources.folders import escape_glob, matching_paths
-from gradeloom.sources.schemas import DATE, TABLES, TIMESTAMP
+from gradeloom.sources.schemas import DATE, GRADES, TABLES, TIMESTAMP
 from gradeloom.sources.stored import StoredTable
 
 # Bounding a micro-batch also bounds how many rows of one key a streaming task can receive at once.
 FILES_PER_BATCH = 256
 
+LIVE_GRADES = "live_grades"
+
 _ISO_PARSERS = {DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat}
 
 
@@ -79,7 +81,7 @@ class Records:
 
     A table is either ``<name>.parquet``, a file or a folder of files, or the stored table
     ``<name>`` that the validated load or a generator wrote. So the output of one job can be the
-    input of the next.
+    input of the next. If the folder holds a grade store, ``grades`` are its live grades.
     """
 
     departments = _table("departments")
@@ -108,18 +110,29 @@ class Records:
         spec = TABLES[name]
         return StoredTable(self.spark, f"{self.folder}/{name}", spec.schema, key=spec.key)
 
+    def written(self, name: str) -> StoredTable | None:
+        """The stored table that stands in for ``<name>.parquet``, if a job has written one."""
+        candidates = [self.stored(name)]
+        if name == GRADES.name:
+            candidates.insert(0, StoredTable(self.spark, f"{self.folder}/{LIVE_GRADES}", GRADES.schema, key=GRADES.key))
+        return next((table for table in candidates if table.exists()), None)
+
     def has(self, name: str) -> bool:
-        return self.stored(name).exists() or bool(matching_paths(self.spark, escape_glob(self.parquet_path(name))))
+        return bool(self.written(name) or matching_paths(self.spark, escape_glob(self.parquet_path(name))))
 
     def table(self, name: str) -> DataFrame:
         """The named table, fixed to the files it had when it was first asked for."""
         if name not in self._opened:
-            stored = self.stored(name)
-            self._opened[name] = (
-                stored.read() if stored.exists() else read_table(self.spark, self.parquet_path(name), name)
-            )
+            written = self.written(name)
+            self._opened[name] = written.read() if written else read_table(self.spark, self.parquet_path(name), name)
         return self._opened[name]
 
+    @property
+    def original_grades(self) -> DataFrame:
+        """The grades as delivered, whatever a store has made of them. Replays of corrections start here."""
+        loaded = self.stored(GRADES.name)
+        return loaded.read() if loaded.exists() else read_table(self.spark, self.parquet_path(GRADES.name), GRADES.name)
+
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The files of ``<name>.parquet`` as a stream, oldest first."""
         # A stream takes a single file only through a glob; the braces make one that fits folders too.

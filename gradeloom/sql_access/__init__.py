@@ -54,9 +54,9 @@ def _register_one(records: Records, name: str) -> None:
     if name in DEFINITIONS:
         definition = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
         records.spark.sql(definition.format(**_CONSTANTS))
-    elif records.stored(name).exists():
+    elif written := records.written(name):
         # A stored table has no single path to follow; register it again to see its later writes.
-        records.stored(name).read().createOrReplaceTempView(name)
+        written.read().createOrReplaceTempView(name)
     else:
         columns = ", ".join(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in TABLES[name].schema)
         path = escape_glob(records.parquet_path(name)).replace("`", "``")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradeloom.jobs.publishing import course_totals_table
+from gradeloom.jobs.publishing import COURSE_TOTALS_SCHEMA
 from gradeloom.operators import summaries
 from gradeloom.operators.totals import course_totals
 from gradeloom.sources.schemas import COUNT, DATE, ID, schema_of
@@ -12,10 +12,15 @@ from gradeloom.sources.stored import COMPACT_BEYOND, StoredTable
 from gradeloom.streaming.runner import start
 
 
+def course_totals_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that ``start_course_totals`` keeps."""
+    return StoredTable(spark, f"{folder}/streamed_course_totals", COURSE_TOTALS_SCHEMA, key=["course_id"])
+
+
 def student_totals_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``start_student_totals`` keeps."""
     schema = schema_of(student_id=ID, grade_count=COUNT, tenths_sum=COUNT, scored_count=COUNT, last_graded_on=DATE)
-    return StoredTable(spark, f"{folder}/student_totals", schema, key=["student_id"])
+    return StoredTable(spark, f"{folder}/streamed_student_totals", schema, key=["student_id"])
 
 
 def entry_volume_table(spark: SparkSession, folder: str) -> StoredTable:

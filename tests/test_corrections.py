@@ -8,7 +8,8 @@ from gradeloom.jobs.corrections import record_audit, record_history
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.corrections import apply_updates, merge_images
 from gradeloom.operators.scoring import score_exams
-from gradeloom.plans import corrections, equivalent_sql
+from gradeloom.plans import corrections, equivalent_sql, integrity
+from gradeloom.sources.records import Records
 from gradeloom.sources.stored import StoredTable
 from tests.building import add_file, write_records
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -117,3 +118,10 @@ def test_rescoring_writes_every_grade(spark, school, out_dir):
 def test_grades_as_of_a_moment_ignore_what_was_sent_at_or_after_it(spark, school):
     just_then = corrections.grades_as_of(spark, school, moment=datetime(2025, 5, 5, 23, 59))
     assert_rows(just_then, [(1, 1, 1, 10, 90, 30)])
+
+
+def test_a_store_can_share_its_folder_with_cleaned_tables(spark, school):
+    integrity.enforce_unique_pairs(spark, school, out_dir=school)
+    assert_rows(corrections.grade_correction_merge(spark, school, out_dir=school), MERGED)
+    assert_rows(Records(spark, school).grades.select("midterm"), [(10,), (30,)])
+    assert_rows(corrections.grades_as_of(spark, school, moment=datetime(2020, 1, 1)), [(1, 1, 1, 80, 90, None)])

@@ -61,7 +61,7 @@ def test_accepted_rows_join_the_grades_and_refused_ones_say_why(spark, school, o
     assert (refusal.reason, refusal.message) == ("NOT_ENROLLED", "The student is not enrolled in the course")
 
 
-@pytest.mark.parametrize("path", ["grades/commit=00000001", "grades/commit=00000002", "rejected_submissions"])
+@pytest.mark.parametrize("path", ["live_grades/commit=00000001", "live_grades/commit=00000002", "rejected_submissions"])
 def test_a_rerun_after_a_stop_enters_nothing_twice(spark, school, out_dir, stopped_at, path):
     with stopped_at(f"{out_dir}/{path}"):
         grading.grade_entry(spark, school, out_dir=out_dir)

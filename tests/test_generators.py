@@ -36,6 +36,11 @@ def test_there_are_no_grades_without_courses(spark, empty_dir):
     assert_rows(capacity.load_test_tables(spark, empty_dir, student_count=3, grade_count=10), [])
 
 
+def test_generated_tables_cannot_hide_the_real_ones(spark, empty_dir):
+    with pytest.raises(ValueError, match="another out_dir"):
+        capacity.load_test_tables(spark, empty_dir, out_dir=f"{empty_dir}/")
+
+
 def test_random_grades_depend_on_the_seed_and_not_on_the_partitions(spark, configured):
     def draw(seed: int, partitions: int) -> list[tuple]:
         configured({"spark.sql.leafNodeDefaultParallelism": partitions})

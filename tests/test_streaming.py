@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from gradeloom.jobs.publishing import course_totals_table
 from gradeloom.jobs.store import GradeStore
 from gradeloom.plans import all_plans, courses, equivalent_sql, streams
 from gradeloom.sources.records import Records
@@ -16,8 +15,8 @@ RECORDS = odd_records(seed=11)
 
 # Each streaming plan, the table that it follows, and a table that it writes in every micro-batch.
 STREAMS = [
-    ("stream_course_summary", "grades", "/course_totals/"),
-    ("stream_student_summary", "grades", "/student_totals/"),
+    ("stream_course_summary", "grades", "/streamed_course_totals/"),
+    ("stream_student_summary", "grades", "/streamed_student_totals/"),
     ("stream_daily_entry_volume", "grade_submissions", "/daily_entry_volume/"),
     ("stream_absence_alerts", "grade_submissions", "/absence_alerts/"),
     ("stream_grade_corrections", "grade_updates", "/corrections/"),
@@ -72,7 +71,7 @@ def test_streamed_entry_equals_entering_rows_one_by_one_as_they_arrive(spark, ru
         for pair, outcomes in counts.items()
     ]
 
-    assert_rows(run_with_a_stop(streams.stream_grade_entry, "grade_submissions", "/grades/"), expected)
+    assert_rows(run_with_a_stop(streams.stream_grade_entry, "grade_submissions", "/live_grades/"), expected)
     stored = GradeStore(spark, out_dir).grades.read()
     assert stored.count() == stored.select("grade_id").distinct().count() == len(RECORDS["grades"]) + len(winners)
 
@@ -80,7 +79,7 @@ def test_streamed_entry_equals_entering_rows_one_by_one_as_they_arrive(spark, ru
 def test_a_running_stream_keeps_its_summary_readable_and_compact(spark, tmp_path, out_dir, monkeypatch):
     monkeypatch.setattr(summaries, "COMPACT_BEYOND", 1)
     folder = write_records(tmp_path, grades=[(1, 1, 1, 50, 50), (2, 1, 2, 50, 50)])
-    totals = course_totals_table(spark, out_dir)
+    totals = summaries.course_totals_table(spark, out_dir)
     query = summaries.start_course_totals(Records(spark, folder).stream("grades"), out_dir, every="100 milliseconds")
     try:
         query.processAllAvailable()

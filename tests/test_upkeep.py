@@ -47,7 +47,7 @@ def test_a_cycle_stopped_at_every_write_ends_like_an_undisturbed_one(spark, odd_
     calm, troubled = GradeStore(spark, tmp_path / "calm"), GradeStore(spark, tmp_path / "troubled")
     nightly_grade_cycle(spark, odd_dir, out_dir=calm.folder)
     writes = [
-        "/grades/commit=00000001-replace",
+        "/live_grades/commit=00000001-replace",
         "-append",
         "/rejected_submissions/",
         "/corrections/",
