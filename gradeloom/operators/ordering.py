@@ -1,6 +1,7 @@
 """Order-dependent operators that do not pass a whole table, or a whole group, through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,19 @@ def assign_identity(
     return chunks.withColumn(name, identity).drop("_chunk", "_serial")
 
 
+def with_total_before(rows: DataFrame, name: str, amount: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add a column with the sum of the integer column ``amount`` over all earlier rows.
+
+    Each range of rows is summed in a window of its own. Only one total per partition is collected.
+    """
+    chunks = _sorted_chunks(rows, order_by)
+    totals = dict(chunks.groupBy("_chunk").agg(F.sum(amount)).collect())
+    openings = list(accumulate((totals.get(chunk) or 0 for chunk in range(max(totals, default=0))), initial=0))
+    earlier = Window.partitionBy("_chunk").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.get(F.lit(openings), "_chunk") + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return chunks.withColumn(name, total).drop("_chunk", "_serial")
+
+
 def next_identity(rows: DataFrame, name: str) -> int:
     """One more than the column's greatest value, or 1 if there are no rows."""
     return rows.agg(F.coalesce(F.max(name) + 1, F.lit(1))).first()[0]

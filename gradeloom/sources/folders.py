@@ -3,11 +3,21 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.session import unless_set
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step's table is written its shuffle files are dead, but Spark would keep them until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def escape_glob(path: str) -> str:
     """The path as a Hadoop glob that matches only itself."""
@@ -66,7 +76,27 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None)
-    rows.write.parquet(folder)
+    table = _through_parquet(rows, folder)
     file_system, written = _locate(spark, folder)
     file_system.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return table
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like ``staged`` whose tables are removed when the block ends.
+
+    A job of many steps thus holds the disk of its own steps only. Its result must go through ``staged``.
+    """
+    folder, numbers = output_folder(spark, None), count()
+    try:
+        with unless_set(spark, _DROP_SHUFFLE_FILES):
+            yield lambda rows: _through_parquet(rows, f"{folder}/step-{next(numbers)}")
+    finally:
+        file_system, made_here = _locate(spark, folder)
+        file_system.delete(made_here, True)
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
