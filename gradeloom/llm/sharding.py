@@ -66,8 +66,8 @@ class FeistelPermutation:
             return F.when(cell < self.size, cell).otherwise(F.aggregate(F.lit(steps), cell, one_pass))
 
         def settle(cell: Column) -> Column:
-            spare_cells = F.array_repeat(F.lit(0), math.prod(self._sides) - self.size)
-            return F.when(cell < self.size, cell).otherwise(F.aggregate(spare_cells, cell, walk_on))
+            longest_walk = F.array_repeat(cell, math.prod(self._sides) - self.size)
+            return F.when(cell < self.size, cell).otherwise(F.aggregate(longest_walk, cell, walk_on))
 
         return F.aggregate(F.lit(steps), start.cast("long"), one_pass, settle)
 
