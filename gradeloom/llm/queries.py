@@ -4,6 +4,9 @@ The folder holds ``documents`` (doc_id, text, source, ...), and where needed ``l
 ``benchmark`` (item_id, text). Each run takes ``(spark, data_dir)`` and reports on every document.
 """
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def equivalent_sql(run: Callable[..., DataFrame]) -> str:
+    """A run's result stated in DuckDB SQL, for the runs that have a file in ``sql``."""
+    return files(__package__).joinpath("sql", f"{run.__name__}.sql").read_text(encoding="utf-8")
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """``SOURCE_WEIGHTS``, dealt in turn to the sources in order of code points, with null last."""
     sources = assign_identity(docs.select("source").distinct(), "place", [F.asc_nulls_last("source")], start=0)
