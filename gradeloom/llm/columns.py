@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and join hints that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +20,12 @@ def text_bytes() -> Column:
 def row_key(*content: str) -> Column:
     """A never-null join key that sorts by ``doc_id``, and tells rows with the same id, or none, apart by content."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("digest"))
+
+
+def narrow_side(decisions: DataFrame) -> DataFrame:
+    """Mark the side of a join that has a few numbers per document, where the other has texts or their shingles.
+
+    Both sides grow with the corpus, so neither is broadcast and a small trial runs the same plan as a large
+    job. Each task hashes its share of this side and streams the other past it, without sorting any text.
+    """
+    return decisions.hint("shuffle_hash")

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.columns import text_bytes
+from gradeloom.llm.columns import narrow_side, text_bytes
 from gradeloom.operators.joins import lookup_join
 from gradeloom.sources.folders import staged
 
@@ -45,7 +45,7 @@ def exact_duplicates(
     chosen_id, _ = _KEEPERS[keep]
     hashed = _hashed(docs, F.struct("doc_id", *details), content_hash)
     digests = staged(hashed.drop("content"))
-    repeated = _repeated_hashes(digests)
+    repeated = narrow_side(staged(digests.groupBy("hash").count().where("count > 1").select("hash")))
     suspects = staged(hashed.join(repeated, "hash", "left_semi"))
 
     groups = suspects.groupBy("hash", "content").agg(
@@ -70,8 +70,3 @@ def drop_exact_duplicates(
 
 def _hashed(docs: DataFrame, row: Column, content_hash: ContentHash) -> DataFrame:
     return docs.select(content_hash(text_bytes()).alias("hash"), text_bytes().alias("content"), row.alias("row"))
-
-
-def _repeated_hashes(digests: DataFrame) -> DataFrame:
-    """Staged, so that Spark knows their size and filters the corpus without a shuffle if they are few."""
-    return staged(digests.groupBy("hash").count().where("count > 1").select("hash"))

@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.columns import row_key, spare_name
+from gradeloom.llm.columns import narrow_side, row_key, spare_name
 from gradeloom.operators.joins import lookup_join, union_all
 from gradeloom.sources.folders import Stage, scratch_tables, staged
 
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | Mapping[str | None, float]
     """The mix itself: every row as often as ``mixing_plan`` takes it, with all its columns and its own id."""
     key, copies = spare_name(docs, "key"), spare_name(docs, "copies")
     taken = mixing_plan(docs, weights, **options).where("copies > 0").select("key", "copies").distinct()
-    chosen = docs.withColumn(key, row_key("source", "text")).join(taken.toDF(key, copies), key)
+    chosen = docs.withColumn(key, row_key("source", "text")).join(narrow_side(taken.toDF(key, copies)), key)
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 

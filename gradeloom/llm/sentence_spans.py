@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gradeloom.llm.batches import map_texts
-from gradeloom.llm.columns import row_key, spare_name, text_bytes
+from gradeloom.llm.columns import narrow_side, row_key, spare_name, text_bytes
 from gradeloom.llm.words import distinct, joined, opens_run
 from gradeloom.sources.folders import scratch_tables, staged
 
@@ -89,7 +89,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     }
     return (
         docs.withColumn(key, row_key("text"))
-        .join(to_cut, key, "left")
+        .join(narrow_side(to_cut), key, "left")
         .withColumn(cleaned, F.arrow_udf(_cut_all, _CLEANED)(touched_text, cuts))
         .withColumns(results)
         .drop(key, cuts, cleaned)
