@@ -1,11 +1,12 @@
 """Handing texts to NumPy code in slices of bounded size, however large Spark's Arrow batches are."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,8 @@ from gradeloom.llm.columns import text_bytes
 # Working arrays take some twenty times the size of a slice. A longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 
+Tool = TypeVar("Tool")
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows that hold at most ``SLICE_BYTES`` of text, or one row."""
@@ -69,3 +72,19 @@ def from_text(start: Callable[[], Callable[[list[bytes]], pa.Array]], returns: s
 
     # Otherwise Spark would copy the call into every filter on its result, and so repeat the work.
     return per_text.asNondeterministic()(text_bytes())
+
+
+def once_per_worker(spark: SparkSession, parts: Any, build: Callable[[Any], Tool]) -> Callable[[], Tool]:
+    """Broadcast some parts, and return a function that gives tasks ``build(parts)``.
+
+    The result is kept beside the worker process's copy of the broadcast. So its caches serve all tasks
+    that the process runs, and go when Spark drops the broadcast.
+    """
+    shared = spark.sparkContext.broadcast({"parts": parts})
+
+    def tool() -> Tool:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["parts"])
+        return shared.value["built"]
+
+    return tool

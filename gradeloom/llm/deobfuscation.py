@@ -8,7 +8,6 @@ channel's costs and a character language model of the corpus. No list of offensi
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -17,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.batches import from_text, map_batches, slices
+from gradeloom.llm.batches import from_text, map_batches, once_per_worker, slices
 from gradeloom.llm.columns import text_bytes
-from gradeloom.llm.words import AT_PUNCTUATION
+from gradeloom.llm.words import AT_PUNCTUATION, Words, opens_run
 
 # The letters that a digit or sign may stand for.
 LOOK_ALIKES = {
@@ -62,15 +61,28 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _vocabulary(texts: list[bytes]) -> tuple[str, np.ndarray]:
+    """The distinct words of some texts in lower case, each followed by a space, and how often each occurs."""
+    words = Words(texts, AT_PUNCTUATION)
+    hashes = words.hashes()
+    order = hashes.argsort()
+    firsts = np.flatnonzero(opens_run(hashes[order]))
+    starts = words.starts[order[firsts]]
+    lengths = words.ends[order[firsts]] + 1 - starts
+    places = np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+    spelled = np.frombuffer(words.data, np.uint8)[places].tobytes()
+    return spelled.decode(errors="replace").lower(), np.diff(firsts, append=len(order))
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     """A task's counts of the character n-grams inside words, edges included, by table slot."""
     kinds, counts = _character_kinds(), np.zeros(1 << _SLOT_BITS, np.int64)
     for texts in (batch["text"][rows].to_pylist() for batch in batches for rows in slices(batch["text"])):
-        seen = Counter(b" ".join(texts).translate(AT_PUNCTUATION).split())
-        codes = _code_points(b" ".join([b"", *seen, b""]).decode(errors="replace").lower())
+        vocabulary, occurrences = _vocabulary(texts)
+        codes = _code_points(_EDGE + vocabulary)
         # A character weighs as much as its word occurs, and an edge as much as the word that it closes.
         spaces = codes == ord(_EDGE)
-        weights = np.array([0, *seen.values()])[np.cumsum(spaces) - spaces]
+        weights = np.append(0, occurrences)[np.cumsum(spaces) - spaces]
         is_letter = kinds.take(codes, mode="clip") == _LETTER
         symbols = np.where(is_letter, codes, np.uint32(ord(_EDGE)))
         counts[0] += weights.sum()
@@ -92,11 +104,11 @@ class CharacterModel:
         totals = per_task.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(1 << _SLOT_BITS, np.float32)
         counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-        self._shared = docs.sparkSession.sparkContext.broadcast(counts)
+        self._decoder = once_per_worker(docs.sparkSession, counts, _Decoder)
 
     def restorer(self) -> Callable[[list[bytes]], list[bytes]]:
         """For use inside a task: a function that restores a slice of texts."""
-        return _Decoder(self._shared.value).restore
+        return self._decoder().restore
 
     def restored_text(self) -> Column:
         """The likeliest reading of ``text``, in lower case; empty if it is null."""
@@ -148,7 +160,7 @@ class _Decoder:
         return restored
 
     def _ambiguous_stretches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the words start and end in which a letter is repeated, or stands by a look-alike or a filler."""
+        """Where the words start and end in which a letter is oddly repeated, or stands by a look-alike or filler."""
 
         def beside(marks: np.ndarray) -> np.ndarray:
             return np.roll(marks, 1) | np.roll(marks, -1)
@@ -163,11 +175,23 @@ class _Decoder:
         filler = spacing | ((kinds == _FILLER) & between(solid))
         in_word = solid | filler
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-        doubtful = ((look_alike | filler) & beside(letter)) | (letter & (codes == np.roll(codes, 1)))
+        repeats = letter & (codes == np.roll(codes, 1))
+        doubtful = ((look_alike | filler) & beside(letter)) | (repeats & np.roll(repeats, 1))
+        doubtful[self._unlikely(np.flatnonzero(repeats), codes, letter)] = True
         chosen = np.zeros(len(starts), bool)
         chosen[starts.searchsorted(np.flatnonzero(doubtful), "right") - 1] = True
         return starts[chosen], ends[chosen]
 
+    def _unlikely(self, places: np.ndarray, codes: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+        """The places whose letter the model finds less likely there than the channel finds a doubling."""
+        grams = contexts = np.zeros(len(places), np.uint32)
+        for back in reversed(range(ORDER)):
+            at = np.maximum(places - back, 0)
+            contexts = grams
+            grams = np.where(is_letter[at], grams + codes[at], np.uint32(ord(_EDGE))) * np.uint32(_MULTIPLIER)
+        seen, chances = (np.asarray(self.counts)[hashes >> (32 - _SLOT_BITS)] for hashes in (grams, contexts))
+        return places[seen <= chances * math.exp(-DOUBLING_COST)]
+
     def _viterbi(self, written: str) -> str:
         """The cheapest path. A state is the model's context, and holds its cost and its path as nested pairs."""
         step, states = self.step, {_EDGE: (0.0, None)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.batches import from_text, map_texts
 from gradeloom.llm.deobfuscation import CharacterModel
-from gradeloom.llm.words import AT_PUNCTUATION, HashSet, Words, distinct, joined, mix
+from gradeloom.llm.words import AT_PUNCTUATION, HashSet, Words, distinct, joined, leading_bytes, mix
 from gradeloom.sources.folders import scratch_tables
 
 MAX_EXAMPLES = 40_000
@@ -98,7 +98,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _features(words: Words) -> np.ndarray:
     """A row per word: its hash and those of its stems. Where it is too short for a stem, there is a 0."""
-    leading, lengths = words.leading_bytes(words.starts, max(STEM_BYTES)), words.ends - words.starts
+    leading, lengths = leading_bytes(words.data, words.starts, max(STEM_BYTES)), words.ends - words.starts
     stems = [mix(leading & np.uint64((1 << 8 * size) - 1)) * (lengths >= size) for size in STEM_BYTES]
     return np.column_stack([words.hashes(), *stems])
 

@@ -33,6 +33,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def leading_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Up to eight bytes from each start, as one integer. The data must go on for eight bytes after each."""
+    lanes = np.ndarray(len(data) - _LANE_BYTES + 1, "<u8", data, strides=(1,))
+    return lanes[starts] & _LANE_MASKS[np.minimum(lengths, _LANE_BYTES)]
+
+
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for every run of ``width`` consecutive word hashes, by the place of its first word."""
     count = max(len(hashes) - width + 1, 0)
@@ -79,18 +85,13 @@ class Words:
         """The text that each of these words belongs to."""
         return np.searchsorted(self.bounds, places, "right") - 1
 
-    def leading_bytes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        """Up to eight bytes from each start, as one integer."""
-        lanes = np.ndarray(len(self.data) - _LANE_BYTES + 1, "<u8", self.data, strides=(1,))
-        return lanes[starts] & _LANE_MASKS[np.minimum(lengths, _LANE_BYTES)]
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts
-        hashes = mix(self.leading_bytes(self.starts, lengths) + lengths.view(np.uint64) * _GOLDEN)
+        hashes = mix(leading_bytes(self.data, self.starts, lengths) + lengths.view(np.uint64) * _GOLDEN)
         longer = np.flatnonzero(lengths > _LANE_BYTES)
         for done in range(_LANE_BYTES, _SHORT_WORD_BYTES, _LANE_BYTES):
-            lane = self.leading_bytes(self.starts[longer] + done, lengths[longer] - done)
+            lane = leading_bytes(self.data, self.starts[longer] + done, lengths[longer] - done)
             hashes[longer] = mix(hashes[longer] ^ lane)
             longer = longer[lengths[longer] > done + _LANE_BYTES]
         for word in longer:

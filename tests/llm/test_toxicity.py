@@ -38,6 +38,7 @@ def test_disguises_are_undone_and_honest_text_is_left_alone(spark, model):
         "what a l o s e r": "what a loser",
         "s.t.u.p.i.d.": "stupid.",
         "stuuuuupiiid": "stupid",
+        "iddiot": "idiot",
         "lo​ser": "loser",
         "l-0-s-3-r": "loser",
         "blööööödm4nn": "blödmann",
