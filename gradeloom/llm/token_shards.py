@@ -30,7 +30,12 @@ SHARD_TOKENS = 1 << 22
 
 _SHARD = "shard long, n_tokens long, doc_ids array<long>, ends array<long>, planes array<binary>"
 _INDEX = "shard long, n_tokens long, start long"
-_ONE_FILE_PER_ROW = {"maxRecordsPerFile": "1", "compression": "zstd", "parquet.enable.dictionary": "false"}
+_ONE_FILE_PER_ROW = {
+    "maxRecordsPerFile": "1",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 # How many positions or documents a task works on at once.
 _POSITIONS_PER_STEP = 1 << 16
@@ -84,7 +89,10 @@ class TokenShards:
                 for first in range(0, len(lengths), _DOCUMENTS_PER_STEP):
                     rows = slice(first, first + _DOCUMENTS_PER_STEP)
                     starts = shard.ends[rows] - lengths[rows]
-                    packed = [ids[start:end].astype("<u4").tobytes() for start, end in zip(starts, shard.ends[rows])]
+                    offsets = (4 * (np.append(starts[0], shard.ends[rows]) - starts[0])).astype(np.int32)
+                    wide = ids[starts[0] : shard.ends[rows][-1]].astype("<u4")
+                    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(wide)]
+                    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
                     yield [shard.doc_ids[rows], shard.start + starts, lengths[rows], packed]
 
         return map_batches(self.shards, unpack, "doc_id long, start long, n_tokens long, ids binary")

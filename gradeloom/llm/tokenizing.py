@@ -2,8 +2,12 @@
 
 import json
 import os
+import re
 import string
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +15,21 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from gradeloom.llm.batches import once_per_worker
+from gradeloom.llm.words import joined, leading_bytes, mix
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task forgets the pieces that it has encoded once they take this much memory.
-_MEMO_BYTES = 48 << 20
-_PIECES_PER_CALL = 4096
+# The size of the cache of encoded pieces, some 150 MB in all: its slots, a key's 64-bit words, and its ids.
+_SLOT_BITS = 22
+_KEY_WORDS = 3
+_CACHED_IDS = 1 << 23
+
+# Pieces are looked up so many at a time, which keeps the working arrays in the processor's cache.
+_PIECES_PER_LOOKUP = 1 << 14
+
+# A word of Latin letters with the space before it, which the byte-level pre-tokenizer leaves in one part.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
 
 
 def _byte_class(members: str) -> bytes:
@@ -29,6 +43,12 @@ _BLANKS = _byte_class(" \n")
 _STOPS = _byte_class(".,;:!?")
 
 
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: a visible one as itself, the others from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    return "".join(chr(code) if chr(code).isprintable() and code != 32 else next(stand_ins) for code in range(256))
+
+
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -37,16 +57,19 @@ def default_tokenizer_file() -> str:
 def _piece_starts(data: bytes) -> np.ndarray:
     """Marks bytes before which the byte-level pre-tokenizer splits, whatever stands around them.
 
-    It never joins white space to a visible character before it, nor punctuation to a letter.
+    It never joins white space to a visible character before it, nor punctuation to a letter. A lone line
+    break is also parted from the visible character after it.
     """
     letter, visible, blank, stop = (
         np.frombuffer(data.translate(members), bool) for members in (_LETTERS, _VISIBLE, _BLANKS, _STOPS)
     )
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = (visible[:-1] & blank[1:]) | (letter[:-1] & stop[1:])
-    # The two-byte characters from U+00C0 on, most of them letters, include no white space.
-    lead = np.frombuffer(data, np.uint8)[:-2]
-    starts[2:-1] |= (lead >= 0xC3) & (lead <= 0xDF) & blank[2:]
+    # The two-byte characters from U+00C0 to U+023F are letters, but for the signs × and ÷.
+    codes = np.frombuffer(data, np.uint8)
+    lead, trail = codes[:-2], codes[1:-1]
+    starts[2:-1] |= (lead >= 0xC3) & (lead <= 0xC8) & (trail != 0x97) & (trail != 0xB7) & (blank | stop)[2:]
+    starts[1:-1] |= starts[:-2] & (codes[:-1] == ord("\n")) & visible[1:]
     return starts
 
 
@@ -55,19 +78,66 @@ def _splits_into_pieces(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     reaches_over = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or _piece_starts(token["content"].encode()).any()
+        any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+        or _piece_starts(token["content"].encode()).any()
+        or _PLAIN_WORD.fullmatch(token["content"])
         for token in definition["added_tokens"]
     )
     alters_text = definition["normalizer"] or splitter.get("add_prefix_space") or definition["model"].get("dropout")
     return is_byte_level and not reaches_over and not alters_text
 
 
+class _PieceCache:
+    """The ids of recent pieces, in a table of fixed size that is searched for many pieces at once.
+
+    A slot has a piece's bytes and length as its key, so a hit is exact, and the place of its ids in
+    ``pool``. A new piece displaces the one in its slot. Pieces too long for a key are never kept.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self.slots = np.zeros((1 << _SLOT_BITS, _KEY_WORDS + 1), np.uint64)
+        self.pool = array(dtype.char)
+
+    def ids_of(self, data: bytes, edges: np.ndarray, encode: Callable[[bytes], list[int]]) -> tuple[np.ndarray, ...]:
+        """The ids of the pieces between the edges, in a row, and each piece's count. ``data`` must be padded."""
+        if len(self.pool) > _CACHED_IDS:
+            self.slots[:], self.pool = 0, self.pool[:0]
+        lengths = np.diff(edges)
+        keys = np.zeros((_KEY_WORDS, len(lengths)), np.uint64)
+        for word, key in enumerate(keys):
+            reaching = np.flatnonzero(lengths > 8 * word) if word else slice(len(lengths))
+            key[reaching] = leading_bytes(data, edges[reaching] + 8 * word, lengths[reaching] - 8 * word)
+        keys[-1] |= lengths.view(np.uint64) << 56
+        fits, places = lengths < 8 * _KEY_WORDS, (mix(keys.sum(axis=0)) >> (64 - _SLOT_BITS)).view(np.int64)
+        *held_keys, entries = self.slots.take(places, axis=0).T
+        missed = np.flatnonzero(np.any([~fits, *map(np.not_equal, keys, held_keys)], axis=0))
+
+        pieces = [data[start:end] for start, end in zip(edges[missed].tolist(), edges[missed + 1].tolist())]
+        entries[missed] = self._learn(pieces, encode)
+        kept = missed[fits[missed]]
+        kept = kept[np.unique(places[kept], return_index=True)[1]]
+        self.slots[places[kept]] = np.column_stack([keys.T[kept], entries[kept]])
+
+        firsts, counts = (entries >> 32).view(np.int64), (entries & 0xFFFFFFFF).view(np.int64)
+        ends = counts.cumsum()
+        return np.asarray(self.pool).take(np.repeat(firsts + counts - ends, counts) + np.arange(ends[-1])), counts
+
+    def _learn(self, pieces: list[bytes], encode: Callable[[bytes], list[int]]) -> list[int]:
+        """Add the pieces' ids to the pool, and return each one's first place and count there in one number."""
+        pool, entries = self.pool, dict.fromkeys(pieces)
+        for piece in entries:
+            ids = encode(piece)
+            entries[piece] = len(pool) << 32 | len(ids)
+            pool.fromlist(ids)
+        return [entries[piece] for piece in pieces]
+
+
 class DocumentEncoder:
     """Turns texts into token ids, with ``end_id`` after each and no other tokens added.
 
     Most of a corpus is words that came before. So where the tokenizer allows it, texts are cut at places
-    where it would split them itself, and it is asked about each distinct piece only once. Any other
-    tokenizer gets whole texts. The ids are the same either way.
+    where it would split them itself, and it is asked only about pieces not seen lately; a plain word
+    goes straight to its BPE model. Any other tokenizer gets whole texts. The ids are the same either way.
     """
 
     def __init__(self, definition: str, in_pieces: bool, end_id: int, special_as_text: bool):
@@ -78,8 +148,10 @@ class DocumentEncoder:
         self.in_pieces = in_pieces
         self.end_id = end_id
         self.id_bits = max(self.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
-        self.dtype = np.dtype("<u2" if self.id_bits <= 16 else "<u4")
-        self._forget()
+        self.dtype = np.dtype("H" if self.id_bits <= 16 else "I")
+        self.alphabet = _byte_alphabet()
+        self.model = self.tokenizer.model
+        self.cache = _PieceCache(self.dtype)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -88,43 +160,32 @@ class DocumentEncoder:
         is_edge = _piece_starts(data) if self.in_pieces else np.zeros(len(data) + 1, bool)
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, data))])
-        encoded = self._ids_of(pieces)
-        ends = encoded.offsets.to_numpy()[edges.searchsorted(text_edges)]
-        return np.insert(encoded.values.to_numpy(), ends[1:], self.end_id), np.diff(ends) + 1
-
-    def _forget(self) -> None:
-        self.known_pieces = pa.array([], pa.large_binary())
-        self.known_ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
-
-    def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
-        if self.known_pieces.nbytes + self.known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        n_known = len(self.known_pieces)
-        numbered = pa.concat_arrays([self.known_pieces, pieces]).dictionary_encode()
-        ids = [self.known_ids]
-        for first in range(n_known, len(numbered.dictionary), _PIECES_PER_CALL):
-            new = numbered.dictionary[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
-            as_text = [piece.decode(errors="replace") for piece in new]
-            encodings = self.tokenizer.encode_batch_fast(as_text, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self.known_ids.type))
-        self.known_pieces, self.known_ids = numbered.dictionary, pa.concat_arrays(ids)
-        return self.known_ids.take(numbered.indices[n_known:])
+        padded = data + bytes(8 * _KEY_WORDS)
+        found = [
+            self.cache.ids_of(padded, edges[first : first + _PIECES_PER_LOOKUP + 1], self._encode_piece)
+            for first in range(0, len(edges) - 1, _PIECES_PER_LOOKUP)
+        ]
+        ids = joined([ids for ids, _ in found], self.dtype)
+        ends = np.concatenate([[0], *(counts for _, counts in found)]).cumsum()[edges.searchsorted(text_edges)]
+        return np.insert(ids, ends[1:], self.end_id), np.diff(ends) + 1
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if self.in_pieces and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self.model.tokenize(charmap_decode(piece, "strict", self.alphabet)[0])]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def shared_encoder(
     spark: SparkSession, tokenizer_file: str, end_id: int, special_as_text: bool
 ) -> Callable[[], DocumentEncoder]:
-    """A function that builds the encoder inside a task. The file need only be where the application starts."""
+    """A function that gives a task its encoder. The file need only be where the application starts."""
     if end_id < 0:
         raise ValueError("The end id must not be negative")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     in_pieces = _splits_into_pieces(json.loads(definition))
-    shared = spark.sparkContext.broadcast(definition)
 
-    def start() -> DocumentEncoder:
-        # Spark has given the task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return DocumentEncoder(shared.value, in_pieces, end_id, special_as_text)
+    def build(shared_definition: str) -> DocumentEncoder:
+        return DocumentEncoder(shared_definition, in_pieces, end_id, special_as_text)
 
-    return start
+    return once_per_worker(spark, definition, build)

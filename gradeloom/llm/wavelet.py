@@ -5,13 +5,16 @@ the next plane has their next bit. Counting bits follows a position from plane t
 read, counted or found in a few steps per plane, without unpacking the rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 
+# Ids are reordered so many at a time, which keeps the working arrays in the processor's cache.
+_STRETCH = 1 << 14
+
 
 class BitPlane:
     """Packed bits, lowest first, with the number of ones before every block of 512: a sixteenth more."""
@@ -60,6 +63,17 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
+def _moves(bits: np.ndarray, zeros: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A plane's reordering in parts: a stretch of it, the places of one bit there, and where those ids land."""
+    cursors = [0, zeros]
+    for first in range(0, len(bits), _STRETCH):
+        stretch = slice(first, first + _STRETCH)
+        for bit, marks in enumerate((~bits[stretch], bits[stretch])):
+            (places,) = marks.nonzero()
+            yield stretch, places, slice(cursors[bit], cursors[bit] + len(places))
+            cursors[bit] += len(places)
+
+
 class WaveletMatrix:
     """Fewer than 2**32 ids of at most 32 bits. Positions count from 0 and come as integer arrays."""
 
@@ -73,16 +87,19 @@ class WaveletMatrix:
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
             if shift:
-                ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+                above, ids = ids, np.empty_like(ids)
+                for stretch, places, landing in _moves(bits, planes[-1].zeros):
+                    above[stretch].take(places, out=ids[landing], mode="clip")
         return cls(planes)
 
     def unpack(self) -> np.ndarray:
         """All ids in their order, by undoing the reorderings from the last plane up."""
-        ids = np.zeros(self.planes[0].length, np.uint16 if len(self.planes) <= 16 else np.uint32)
-        for shift, plane in enumerate(reversed(self.planes)):
-            bits, below, ids = plane.unpack(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = below[: plane.zeros]
-            ids[np.flatnonzero(bits)] = below[plane.zeros :] | (1 << shift)
+        ids = self.planes[-1].unpack().astype(np.uint16 if len(self.planes) <= 16 else np.uint32)
+        for shift, plane in enumerate(reversed(self.planes[:-1]), 1):
+            below, ids = ids, np.empty_like(ids)
+            below[plane.zeros :] |= 1 << shift
+            for stretch, places, landing in _moves(plane.unpack(), plane.zeros):
+                ids[stretch][places] = below[landing]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
