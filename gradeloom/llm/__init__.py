@@ -4,6 +4,9 @@ Unless it says otherwise, an operator takes *documents*: a DataFrame with an int
 string ``text``, both of which may be null. An operator that returns documents carries all other columns
 along, whatever they are called; a column that has the name of one of its results is replaced. An operator
 that returns a report ignores other columns. An empty table gives an empty result.
+
+Operators read their input more than once, and again if an executor is lost. So give them a table, or stage
+a computed input first. What they keep between steps goes to the folder in ``spark.checkpoint.dir``.
 """
 
 import sys
