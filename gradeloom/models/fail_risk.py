@@ -29,7 +29,6 @@ def with_risk_inputs(grades: DataFrame, attendance: DataFrame, coursework: DataF
     """Add ``INPUTS`` to the grades. A missing input is 0, and its ``has_*`` column says so.
 
     ``coursework_gap`` is the student's mean coursework score in the course, less their midterm.
-    Inputs are whole points, so there are about a million combinations at most, however many grades.
     """
     valid_scores = scores.where(on_scale("score"))
     observations = union_all(
@@ -39,7 +38,7 @@ def with_risk_inputs(grades: DataFrame, attendance: DataFrame, coursework: DataF
         ]
     )
     measures = ["absence_pct", "coursework_mean"]
-    per_pair = observations.groupBy(*PAIR).agg(*(F.rint(F.avg(name)).alias(name) for name in measures))
+    per_pair = observations.groupBy(*PAIR).agg(*(F.avg(name).alias(name) for name in measures))
     inputs = {
         "has_attendance": F.col("absence_pct").isNotNull().cast("int"),
         "coursework_gap": F.col("coursework_mean") - F.col("midterm"),
@@ -52,8 +51,8 @@ def with_risk_inputs(grades: DataFrame, attendance: DataFrame, coursework: DataF
 def train(examples: DataFrame) -> dict[str, float]:
     """Fit a model to rows that have their ``INPUTS`` and the outcome ``failed``.
 
-    Equal examples are merged into one weighted row first, so the iterations cost the same at any
-    scale. Half an example of each outcome is added, which makes even an empty history trainable.
+    Equal examples are merged into one weighted row first. Half an example of each outcome is
+    added, which makes even an empty history trainable.
     """
     label = F.col("failed").cast("double").alias("label")
     merged = examples.groupBy(*INPUTS, label).agg(F.count("*").cast("double").alias("weight"))

@@ -18,8 +18,6 @@ FEATURES = ("exam_average", "absence_pct")
 
 Centre = tuple[float, float]
 
-_GRID_STEPS = 100
-
 
 def student_features(grades: DataFrame, attendance: DataFrame) -> DataFrame:
     """``FEATURES``, both from 0 to 100, for students who have valid grades and valid attendance."""
@@ -40,18 +38,15 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _rough_centres(features: DataFrame, count: int, seed: int) -> list[Centre]:
-    """Lay a grid over the students and cluster its occupied points, weighted by their students."""
-    extent = features.agg(F.greatest(*(F.max(name) - F.min(name) for name in FEATURES))).first()[0]
-    step = (extent or 1.0) / _GRID_STEPS
-    grid = features.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name in FEATURES)).count()
+def _fitted_centres(features: DataFrame, count: int, seed: int) -> list[Centre]:
+    """Cluster all students. Equal ones are merged into a weighted point, which changes nothing but the cost."""
     # Sorted, so that the seeded start does not depend on the order of the students.
-    grid = staged(grid.orderBy(*FEATURES))
-    first_points = [tuple(point) for point in grid.select(*FEATURES).head(count + 1)]
-    if count == 1 or len(first_points) <= count:
-        return first_points[:count]
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(grid)
-    fitted = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=step / 10, solver="row").fit(vectors)
+    points = staged(features.groupBy(*FEATURES).count().orderBy(*FEATURES))
+    spread = points.agg(F.sqrt(sum(F.var_pop(name) for name in FEATURES))).first()[0]
+    if not spread or count == 1:
+        return [tuple(point) for point in points.select(*FEATURES).head(1)]
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(points)
+    fitted = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=spread / 200, solver="row").fit(vectors)
     return [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
 
 
@@ -60,10 +55,10 @@ def learn_centres(
 ) -> list[Centre]:
     """Up to ``count`` centres, best average first, each within ``tolerance`` of its members' mean.
 
-    The many early iterations run on a bounded grid. Passes over all students then check the centres
-    and move them if need be, which takes one or two.
+    There are fewer only if the students have fewer distinct positions. A further pass checks the fitted
+    centres, and moves them if need be.
     """
-    centres = _rough_centres(features, count, seed)
+    centres = _fitted_centres(features, count, seed)
     for _ in range(max_passes):
         centres = sorted(centres, reverse=True)
         members = features.groupBy(_nearest(centres)).agg(*(F.avg(name) for name in FEATURES)).collect()

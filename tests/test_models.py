@@ -5,10 +5,11 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gradeloom.jobs import risk
 from gradeloom.jobs.publishing import read_report
-from gradeloom.models import difficulty, fail_risk, forecast
+from gradeloom.models import difficulty, fail_risk, forecast, segments
 from gradeloom.plans import models
 from gradeloom.sources.records import Records
 from tests.building import odd_records, write_records
@@ -137,6 +138,18 @@ def test_segments_are_a_settled_clustering(spark, request, data):
     assert (own_distance**2).sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 2
 
 
+def test_one_far_outlier_does_not_hide_the_groups_of_a_tight_crowd(spark):
+    is_outlier = F.col("id") == 0
+    students = spark.range(60_000).select(
+        F.when(is_outlier, 0).otherwise(100 - F.rand(1) * 0.49).alias("exam_average"),
+        F.when(is_outlier, 0).otherwise(49.51 + F.rand(2) * 0.98).alias("absence_pct"),
+    )
+    rows = segments.assign_segments(students, segments.learn_centres(students, 5, seed=1)).toPandas()
+    points, centres = rows[list(segments.FEATURES)].to_numpy(), rows[["centre_average", "centre_absence"]].to_numpy()
+    assert rows.segment.nunique() == 5
+    assert ((points - centres) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+
+
 def test_two_nearly_equal_students_still_get_a_centre_each(spark, tmp_path):
     folder = write_records(
         tmp_path, grades=[(1, 1, 1, 50, 50), (2, 2, 1, 51, 50)], attendance=[(1, 1, 10, 10), (2, 1, 10, 10)]
