@@ -52,14 +52,16 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(other, list(keys), how)
-    salts = math.ceil(SALTS_PER_PARTITION * max(hot.values()))
     hot_values = [F.lit(list(key)).cast("array<long>") for key in hot]
     # Comparing hashes is far cheaper per row, and salting a cold key by mistake does no harm.
     hot_hashes = [F.hash(value) for value in hot_values]
-    is_salted = F.hash(*(F.col(name).cast("long") for name in keys)).isin(hot_hashes)
+    key_hash = F.hash(*(F.col(name).cast("long") for name in keys))
+    # Each hot key gets salts for its own weight, so a mildly hot key's partners are not copied as often.
+    salt_counts = F.lit([math.ceil(SALTS_PER_PARTITION * weight) for weight in hot.values()])
+    own_count = F.element_at(salt_counts, F.array_position(F.array(*hot_hashes), key_hash).cast("int"))
+    salts = F.when(key_hash.isin(hot_hashes), own_count).otherwise(1)
 
-    salt = F.when(is_salted, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
-    all_salts = F.when(is_salted, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.lit([0]))
+    salt, all_salts = F.pmod(F.hash(row_id), salts), F.sequence(F.lit(0), salts - 1)
     joined = rows.withColumn("_salt", salt).join(other.withColumn("_salt", F.explode(all_salts)), [*keys, "_salt"], how)
     if how == "right":
         # Keep one copy of an unmatched partner. A hot key has rows under some salt, so it never is one.
