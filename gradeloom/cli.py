@@ -20,9 +20,9 @@ _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime
 _ALWAYS_REQUIRED = {"out_dir", "run_date", "run_dates"}
 
 
-def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
+def sql(spark: SparkSession, data_dir: str, *, statement: str, stored: bool = False) -> DataFrame:
     """Run a Spark SQL query over the tables, report views and table functions."""
-    sql_access.register(Records(spark, data_dir))
+    sql_access.register(Records(spark, data_dir), stored=stored)
     return spark.sql(statement)
 
 

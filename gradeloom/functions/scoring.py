@@ -19,6 +19,7 @@ FAIL = "FAIL"
 NOT_GRADED = "NOT_GRADED"
 
 MARKS = ("midterm", "final_exam")
+SCORES = ("average", "status")
 
 # The marking scale, the score needed to pass, and the final-exam mark below which a student fails.
 LOWEST_MARK = 0
@@ -115,12 +116,17 @@ def coursework_status() -> Column:
     return verdict(blended_exam_tenths() >= (PASS_MARK - ASSUMED_COURSEWORK_POINTS) * 10)
 
 
+def stored_tenths() -> Column:
+    """The ``average`` that was stored on entry, in tenths of a point and in fixed point."""
+    return (F.col("average") * 10).cast("decimal(18,6)")
+
+
 def score_totals(stored: bool = False) -> list[Column]:
     """Aggregates named as in ``SCORE_TOTALS``. They add up across groups, unlike a mean.
 
     With ``stored`` they total the ``average`` column, in fixed point, and not the exam score.
     """
-    tenths = (F.col("average") * 10).cast("decimal(18,6)") if stored else exam_tenths()
+    tenths = stored_tenths() if stored else exam_tenths()
     return [F.sum(tenths).alias("tenths_sum"), F.count(tenths).alias("scored_count")]
 
 

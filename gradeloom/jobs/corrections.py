@@ -1,55 +1,85 @@
-"""Applying corrections to a grade store, and keeping the history and audit log of them."""
+"""Applying corrections to a grade store, together with their history and audit log."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.jobs.store import GradeStore
-from gradeloom.operators.audit import audit_entries, history_entries
+from gradeloom.functions.dates import wall_clock
+from gradeloom.jobs.following import refresh_summaries
+from gradeloom.jobs.store import GradeStore, as_imported
 from gradeloom.operators.corrections import correction_images, is_applied, judge_updates
-from gradeloom.operators.joins import not_yet_in, union_all
-from gradeloom.operators.ordering import assign_identity, next_identity
+from gradeloom.operators.joins import having_keys_of, not_yet_in, union_all
 from gradeloom.session import run_together
-from gradeloom.sources.folders import cut_lineage
-from gradeloom.sources.stored import StoredTable
+from gradeloom.sources.folders import scratch_tables
+from gradeloom.sources.records import Records
+from gradeloom.sources.schemas import GRADE_UPDATES
 
+_LAST_LOG_ID = "last-log"
 
-def correct_grades(store: GradeStore, updates: DataFrame, spare_entered_on: date | None = None) -> None:
-    """Apply the updates that the store has not seen, logging the marks before and after each.
 
-    Refused updates are quarantined; that includes updates of archived grades, which are closed.
-    Only corrected grades are written, not the whole table.
+def correct_grades(
+    store: GradeStore,
+    updates: DataFrame,
+    run_time: date | None = None,
+    *,
+    delivery: int | None = None,
+    spare_entered_on: date | None = None,
+) -> None:
+    """Apply the updates that the store has not seen, with one history row and one audit row for each.
 
-    Grades entered on ``spare_entered_on`` count as unknown. Their ids were handed out after the
-    updates were sent, so an update that names one cannot have meant it.
+    Refused updates are quarantined; that includes updates of archived grades, which are closed. The new
+    updates are staged first, so that Spark knows how few they are. Only the grades that they name are
+    shuffled and written.
+
+    Args:
+        run_time: Stands in for the time of an update that gives none; by default, now.
+        delivery: The number by which the sender knows this batch, for the history.
+        spare_entered_on: Grades entered on this day count as unknown. Their ids were handed out after
+            the updates were sent, so an update that names one cannot have meant it.
     """
     store.settle()
-    seen = union_all(table.read().select("update_id") for table in (store.corrections, store.rejected_updates))
-    grades = store.grades.read()
-    if spare_entered_on is not None:
-        grades = grades.where(~F.col("entered_on").eqNullSafe(spare_entered_on))
-    judged = cut_lineage(judge_updates(not_yet_in(updates, seen, "update_id"), grades))
-    run_together(
-        store.spark,
-        [
-            lambda: store.corrections.append(correction_images(judged)),
-            lambda: store.rejected_updates.append(judged.where(~is_applied())),
-        ],
-    )
+    with scratch_tables(store.spark) as stage:
+        pending = stage(not_yet_in(updates, store.judged_update_ids(), "update_id"))
+        if not pending.isEmpty():
+            grades = store.grades.read(having_keys_of(pending, ["grade_id"]))
+            if spare_entered_on is not None:
+                grades = grades.where(~F.col("entered_on").eqNullSafe(spare_entered_on))
+            circumstances = {"applied_at": wall_clock(run_time or datetime.now()), "delivery": F.lit(delivery)}
+            _record(store, stage(judge_updates(pending, grades)).withColumns(circumstances))
     store.settle()
+    refresh_summaries(store)
+
+
+def _record(store: GradeStore, judged: DataFrame) -> None:
+    """File judged updates in the corrections log or in the quarantine."""
+
+    def log() -> None:
+        last_id, count = store.corrections.counter(_LAST_LOG_ID) or 0, judged.where(is_applied()).count()
+        if count:
+            store.corrections.append(correction_images(judged, last_id + 1), f"{_LAST_LOG_ID}-{last_id + count}")
+
+    run_together(store.spark, [log, lambda: store.rejected_updates.append(judged.where(~is_applied()))])
 
 
-def _append_numbered(log: StoredTable, entries: DataFrame, id_column: str) -> None:
-    start = next_identity(log.read(), id_column)
-    log.append(assign_identity(log.without_stored(entries), id_column, ["update_id"], start))
+def standing_updates(db: Records) -> DataFrame:
+    """The updates, as sent, that a store has applied, and those of the feed that none has judged yet."""
+    if not db.store:
+        return db.grade_updates
+    return union_all([db.store.corrections.read().select(*GRADE_UPDATES.columns), *_unjudged(db)])
 
 
-def record_history(store: GradeStore, applied: DataFrame, run_time: date) -> None:
-    """Add applied updates, or rows of the corrections log, to the history if they are not in it."""
-    _append_numbered(store.history, history_entries(applied, run_time), "history_id")
+def standing_images(db: Records) -> DataFrame:
+    """The marks before and after each of the ``standing_updates``, with the unjudged ones applied last."""
+    if not db.store:
+        grades = having_keys_of(db.grade_updates, ["grade_id"])(as_imported(db.grades))
+        return correction_images(judge_updates(db.grade_updates, grades))
+    judged = [judge_updates(new, db.store.grades.read(having_keys_of(new, ["grade_id"]))) for new in _unjudged(db)]
+    return union_all([db.store.corrections.read(), *map(correction_images, judged)])
 
 
-def record_audit(store: GradeStore, images: DataFrame, run_date: date) -> None:
-    """Add correction images, or rows of the corrections log, to the audit log if they are not in it."""
-    _append_numbered(store.audit_log, audit_entries(images, run_date), "log_id")
+def _unjudged(db: Records) -> list[DataFrame]:
+    """The feed's new updates, if the folder has a feed."""
+    if not db.has(GRADE_UPDATES.name):
+        return []
+    return [not_yet_in(db.grade_updates, db.store.judged_update_ids(), "update_id")]

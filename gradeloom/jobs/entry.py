@@ -5,37 +5,39 @@ runs skip it. If a run stops with only one of the two written, the rest are judg
 the same, since a refused submission never affects another.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.jobs.store import REJECTED_SUBMISSIONS, GradeStore
-from gradeloom.operators.corrections import with_correction_state
+from gradeloom.jobs.following import refresh_summaries
+from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.entry import Refusal, is_accepted, judge_coursework_submissions, judge_submissions
-from gradeloom.operators.joins import matched, not_yet_in, union_all
-from gradeloom.operators.ordering import assign_identity, next_identity
+from gradeloom.operators.joins import having_keys_of, matched, not_yet_in, union_all
+from gradeloom.operators.ordering import assign_identity
 from gradeloom.operators.scoring import score_coursework, score_exams
 from gradeloom.session import run_together
-from gradeloom.sources.folders import cut_lineage
-from gradeloom.sources.schemas import DATE, GRADE_SUBMISSIONS, PAIR
-from gradeloom.sources.stored import StoredTable
+from gradeloom.sources.folders import scratch_tables
+from gradeloom.sources.schemas import DATE, DOUBLE, PAIR
 
 _NOT_KEPT_ON_GRADES = ("upload_id", "submitted_by", "submitted_at", "error_code", "reason", "message")
 
 
-def as_new_grades(accepted: DataFrame, existing: DataFrame) -> DataFrame:
-    """Date accepted submissions by the day they were sent, and number them on from ``existing``."""
+def as_new_grades(accepted: DataFrame, first_id: int) -> DataFrame:
+    """Date accepted submissions by the day they were sent, and number them from ``first_id``."""
     dated = accepted.withColumn("graded_on", F.to_date("submitted_at")).drop(*_NOT_KEPT_ON_GRADES)
-    return assign_identity(dated, "grade_id", ["submission_id"], next_identity(existing, "grade_id"))
+    return assign_identity(dated, "grade_id", ["submission_id"], first_id)
 
 
 def submission_outcomes(store: GradeStore) -> DataFrame:
     """Every submission that the store has judged: the grade it became, or why it was refused."""
-    entered = store.all_grades().where(F.col("submission_id").isNotNull())
-    return union_all([entered, store.rejected_submissions.read()]).select(
-        "submission_id", *PAIR, "error_code", "reason", "grade_id", "average", "status"
-    )
+
+    def entered(grades: DataFrame) -> DataFrame:
+        return grades.where(F.col("submission_id").isNotNull())
+
+    outcomes = [store.all_grades(entered), store.repeats.read(entered), store.rejected_submissions.read()]
+    return union_all(outcomes).select("submission_id", *PAIR, "error_code", "reason", "grade_id", "average", "status")
 
 
 def outcomes_per_pair(store: GradeStore) -> DataFrame:
@@ -56,31 +58,42 @@ def outcomes_per_pair(store: GradeStore) -> DataFrame:
     )
 
 
-def _unjudged(store: GradeStore, submissions: DataFrame) -> DataFrame:
-    store.settle()
-    return not_yet_in(submissions, submission_outcomes(store), "submission_id")
+def _enter(
+    store: GradeStore, submissions: DataFrame, judge: Callable[[DataFrame], DataFrame], run_date: date | None
+) -> None:
+    """Judge and score the new submissions, and file them under the grades or in the quarantine.
 
+    They are staged first. Spark then knows how few they are, however long the feed, and narrows the large
+    tables to their keys without shuffling those.
+    """
+    store.settle()
+    with scratch_tables(store.spark) as stage:
+        pending = stage(not_yet_in(submissions, submission_outcomes(store), "submission_id"))
+        if not pending.isEmpty():
+            _record(store, stage(judge(pending)), run_date)
+    refresh_summaries(store)
 
-def _record(store: GradeStore, scored: DataFrame, run_date: date | None) -> None:
-    """File judged and scored submissions under the grades or in the quarantine."""
-    judged = cut_lineage(scored)
 
+def _record(store: GradeStore, judged: DataFrame, run_date: date | None) -> None:
     def add_grades() -> None:
-        grades = as_new_grades(judged.where(is_accepted()), store.all_grades())
-        store.grades.append(with_correction_state(grades).withColumn("entered_on", F.lit(run_date).cast(DATE)))
+        accepted = judged.where(is_accepted()).withColumn("entered_on", F.lit(run_date).cast(DATE))
+        if count := accepted.count():
+            first_id = store.next_grade_id()
+            store.add_grades(as_new_grades(accepted, first_id), first_id + count - 1)
 
-    def quarantine() -> None:
-        store.rejected_submissions.append(judged.where(~is_accepted()))
-
-    run_together(store.spark, [add_grades, quarantine])
+    run_together(store.spark, [add_grades, lambda: store.rejected_submissions.append(judged.where(~is_accepted()))])
 
 
 def enter_grades(
     store: GradeStore, submissions: DataFrame, enrollments: DataFrame, run_date: date | None = None
 ) -> None:
     """Enter at most one grade per enrolled student and course, scored on the exams."""
-    judged = judge_submissions(_unjudged(store, submissions), enrollments, store.all_grades())
-    _record(store, score_exams(judged), run_date)
+
+    def judge(pending: DataFrame) -> DataFrame:
+        judged = judge_submissions(pending, enrollments, store.all_grades(having_keys_of(pending, PAIR)))
+        return score_exams(judged).withColumn("coursework_points", F.lit(None).cast(DOUBLE))
+
+    _enter(store, submissions, judge, run_date)
 
 
 def enter_coursework_grades(
@@ -93,23 +106,9 @@ def enter_coursework_grades(
     run_date: date | None = None,
 ) -> None:
     """Enter the marks of students within the absence limit, scored with their coursework."""
-    pending = _unjudged(store, submissions)
-    judged = judge_coursework_submissions(pending, attendance, students, courses)
-    _record(store, score_coursework(judged, matched(scores, pending, ["student_id"])), run_date)
 
+    def judge(pending: DataFrame) -> DataFrame:
+        judged = judge_coursework_submissions(pending, attendance, students, courses)
+        return score_coursework(judged, matched(scores, pending, ["student_id"]))
 
-def sort_uploads(gated: DataFrame, folder: str) -> DataFrame:
-    """File a gate's verdicts under ``accepted_uploads`` and ``refused_uploads``, and read them back.
-
-    A filed verdict is final, so an upload has to arrive whole.
-    """
-    spark = gated.sparkSession
-    key = GRADE_SUBMISSIONS.key
-    accepted = StoredTable(spark, f"{folder}/accepted_uploads", GRADE_SUBMISSIONS.schema, key=key)
-    refused = StoredTable(spark, f"{folder}/refused_uploads", REJECTED_SUBMISSIONS, key=key)
-    new = cut_lineage(accepted.without_stored(refused.without_stored(gated)))
-    run_together(
-        spark,
-        [lambda: accepted.append(new.where(is_accepted())), lambda: refused.append(new.where(~is_accepted()))],
-    )
-    return union_all([accepted.read(), refused.read()]).select("submission_id", "upload_id", "error_code", "reason")
+    _enter(store, submissions, judge, run_date)

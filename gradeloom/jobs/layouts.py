@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from gradeloom.functions.dates import grade_year, years_before
 from gradeloom.jobs.entry import as_new_grades
 from gradeloom.operators.entry import is_accepted, judge_submissions
+from gradeloom.operators.joins import not_yet_in
+from gradeloom.operators.ordering import next_identity
+from gradeloom.sources.folders import digest, scratch_tables
+from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import GRADES, ID, INT, TEXT, schema_of
 from gradeloom.sources.stored import StoredTable
 
@@ -20,7 +24,7 @@ YEAR_AND_DEPARTMENT = ("grade_year", "dept_id")
 HOT_YEARS = 2
 
 # Row groups a quarter of the usual size, so that a lookup in a sorted copy reads less.
-SORTED_ROW_GROUP_BYTES = 32 * 1024 * 1024
+SORTED_COPY_OPTIONS = {"parquet.block.size": str(32 * 1024 * 1024)}
 
 
 def year_department_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -35,10 +39,16 @@ def _by_year_and_department(grades: DataFrame, students: DataFrame) -> DataFrame
     return placed.withColumn("grade_year", grade_year()).hint("rebalance", *YEAR_AND_DEPARTMENT)
 
 
-def write_by_year_department(table: StoredTable, grades: DataFrame, students: DataFrame) -> None:
-    """Replace the table with the given grades."""
-    imported = grades.withColumn("submission_id", F.lit(None).cast(ID))
-    table.replace(_by_year_and_department(imported, students))
+def layout_version(db: Records) -> str:
+    """A digest of the state of all that the layout by year and department is made from."""
+    return digest(*map(db.delivery_version, ("grades", "students")), db.store and db.store.grades.commits()[-1])
+
+
+def write_by_year_department(table: StoredTable, db: Records) -> None:
+    """Replace the table with the grades of the records, under a label that ends in their ``layout_version``."""
+    label = f"copy{len(table.commits())}-{layout_version(db)}"
+    imported = db.grades.withColumn("submission_id", F.lit(None).cast(ID))
+    table.replace(_by_year_and_department(imported, db.students), label)
 
 
 def append_submissions(
@@ -46,11 +56,19 @@ def append_submissions(
 ) -> None:
     """Add the submissions that grade entry accepts, as new files in the partitions they fall in.
 
-    No existing file is touched. A rerun finds the pairs already graded and adds nothing.
+    No existing file is touched. The ids of judged submissions are kept beside the table until it is
+    replaced, so a cumulative feed costs only its new rows. If a run stops before it has noted them, the
+    next finds their pairs graded and adds nothing.
     """
-    stored = table.read()
-    accepted = judge_submissions(submissions, enrollments, stored).where(is_accepted())
-    table.append(_by_year_and_department(as_new_grades(accepted, stored), students))
+    started = max(commit.number for commit in table.commits() if commit.kind == "replace")
+    judged_ids = StoredTable(table.spark, f"{table.path}_judged/since-{started}", schema_of(submission_id=ID))
+    with scratch_tables(table.spark) as stage:
+        pending = stage(not_yet_in(submissions, judged_ids.read(), "submission_id"))
+        if not pending.isEmpty():
+            stored = table.read()
+            accepted = judge_submissions(pending, enrollments, stored).where(is_accepted())
+            table.append(_by_year_and_department(as_new_grades(accepted, next_identity(stored, "grade_id")), students))
+            judged_ids.append(pending)
 
 
 def tiered_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -58,14 +76,24 @@ def tiered_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/grades_by_tier", schema_of(GRADES.schema, tier=TEXT), partition_by=["tier"])
 
 
-def write_tiers(
-    table: StoredTable, grades: DataFrame, students: DataFrame, run_date: date, hot_years: int = HOT_YEARS
-) -> None:
-    """Replace both tiers. Hot grades are those of current students from the last ``hot_years``."""
+def with_hot_or_cold(grades: DataFrame, students: DataFrame, run_date: date, hot_years: int = HOT_YEARS) -> DataFrame:
+    """Add ``tier``. Hot grades are those of current students from the last ``hot_years``."""
     current = students.where(~F.col("is_graduated")).select("student_id", F.lit(True).alias("is_current"))
     is_hot = F.col("is_current") & (F.col("graded_on") >= years_before(run_date, hot_years))
     tier = F.when(is_hot, "hot").otherwise("cold")
-    table.replace(grades.join(current, "student_id", "left").withColumn("tier", tier))
+    return grades.join(current, "student_id", "left").withColumn("tier", tier).drop("is_current")
+
+
+def write_tiers(
+    table: StoredTable, grades: DataFrame, students: DataFrame, run_date: date, hot_years: int = HOT_YEARS
+) -> None:
+    """Replace both tiers."""
+    table.replace(with_hot_or_cold(grades, students, run_date, hot_years))
+
+
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in sorted ranges of about equal size."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def write_sorted(
@@ -84,10 +112,8 @@ def write_sorted(
     """
     if include is not None:
         rows = rows.select(*keys, *include)
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters}
-    options["parquet.block.size"] = str(SORTED_ROW_GROUP_BYTES)
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return StoredTable(rows.sparkSession, path, options=options).publish(ordered)
+    options = SORTED_COPY_OPTIONS | {f"parquet.bloom.filter.enabled#{column}": "true" for column in bloom_filters}
+    return StoredTable(rows.sparkSession, path, options=options).publish(in_key_order(rows, keys))
 
 
 def save_bucketed(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> DataFrame:

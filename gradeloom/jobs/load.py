@@ -5,14 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.jobs.following import refresh_summaries
+from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.integrity import LOADED, later_repeats, load_outcomes
 from gradeloom.operators.joins import union_all
 from gradeloom.session import run_in_order
+from gradeloom.sources.folders import staged
 from gradeloom.sources.records import Records
-from gradeloom.sources.schemas import PAIR, TABLES, TEXT, schema_of
+from gradeloom.sources.schemas import GRADES, ID, PAIR, TABLES, TEXT, schema_of
 from gradeloom.sources.stored import StoredTable
 
-LOADED_TABLES = tuple(name for name, spec in TABLES.items() if not spec.is_feed)
+LOADED_TABLES = tuple(name for name, spec in TABLES.items() if not (spec.is_feed or spec.is_curriculum))
 
 
 def quarantine(target: Records, name: str) -> StoredTable:
@@ -40,13 +43,19 @@ def load_table(target: Records, name: str, rows: DataFrame) -> None:
 
 
 def load_records(target: Records, batches: Mapping[str, Sequence[DataFrame]]) -> None:
-    """Load each table's batches in turn: parents before children, unrelated tables side by side."""
+    """Load each table's batches in turn: parents before children, unrelated tables side by side.
+
+    The curriculum tables have no rules, and each batch replaces the last.
+    """
 
     def load_batches(name: str) -> None:
         for rows in batches.get(name, ()):
-            load_table(target, name, rows)
+            if TABLES[name].is_curriculum:
+                target.stored(name).replace(rows)
+            else:
+                load_table(target, name, rows)
 
-    run_in_order(target.spark, load_batches, {name: TABLES[name].parents.values() for name in LOADED_TABLES})
+    run_in_order(target.spark, load_batches, {name: TABLES[name].parents.values() for name in batches})
 
 
 def load_report(target: Records) -> DataFrame:
@@ -60,12 +69,25 @@ def load_report(target: Records) -> DataFrame:
 
 
 def keep_first_per_pair(target: Records, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the named table with the first of ``rows`` per student and course.
+    """Make the named table the first of ``rows`` per student and course; return all that were ever set aside.
 
-    The others are set aside, each with the ``kept_id`` of the row that stayed, and are returned.
+    The others join the quarantine first, each with the ``kept_id`` of the row that stayed. If the target
+    has a grade store, its grades are the ones that readers see, and so the ones that are cleaned. Those
+    that stay keep their first marks and their history.
     """
-    (row_id,) = TABLES[name].key
-    set_aside = StoredTable(target.spark, f"{target.folder}/quarantine/repeated_{name}")
-    removed = set_aside.publish(later_repeats(rows, PAIR, row_id))
-    target.stored(name).replace(rows.join(removed, row_id, "left_anti"))
-    return removed
+    spec = TABLES[name]
+    (row_id,) = spec.key
+    if spec is GRADES and target.store:
+        store = GradeStore(target.spark, target.store.folder)
+        store.settle()
+        repeats = staged(later_repeats(store.all_grades(), PAIR, row_id))
+        if not repeats.isEmpty():
+            store.repeats.append(repeats)
+            store.settle()
+        refresh_summaries(store)
+        return store.repeats.read().select(*spec.columns, "kept_id")
+    schema = schema_of(spec.schema, kept_id=ID)
+    set_aside = StoredTable(target.spark, f"{target.folder}/quarantine/repeated_{name}", schema, key=spec.key)
+    set_aside.append_new(later_repeats(rows, PAIR, row_id))
+    target.stored(name).replace(set_aside.without_stored(rows))
+    return set_aside.read()

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators.summaries import merge_course_totals
-from gradeloom.operators.totals import COURSE_TOTALS
+from gradeloom.jobs.following import merge_changes
+from gradeloom.operators.totals import COURSE_TOTALS, course_totals
 from gradeloom.session import run_together
 from gradeloom.sources.schemas import COUNT, ID, schema_of
 from gradeloom.sources.stored import StoredTable
@@ -35,8 +35,6 @@ def course_totals_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/course_totals", COURSE_TOTALS_SCHEMA, key=["course_id"])
 
 
-def merge_course_changes(
-    totals: StoredTable, label: str, added: DataFrame | None = None, removed: DataFrame | None = None
-) -> None:
-    """Fold a set of changed grades into stored course totals, unless its ``label`` is in already."""
-    totals.replace(merge_course_totals(totals.read(), added, removed), label)
+def merge_course_changes(totals: StoredTable, label: str, added: DataFrame, removed: DataFrame) -> None:
+    """Fold grades that changed outside a store into stored course totals, unless ``label`` is in already."""
+    merge_changes(totals, label, course_totals(added), course_totals(removed))

@@ -77,23 +77,35 @@ def publish_performance_reports(db: Records, folder: str, min_average: float) ->
     return _side_by_side(db, on_enrollments, on_student_totals, on_pair_totals)
 
 
-def refresh_dashboards(db: Records, folder: str) -> Published:
-    """The five management dashboards."""
+def _course_dashboards(db: Records, folder: str, stored: bool) -> Published:
+    totals = staged(course_totals(db.read_grades(stored=stored), stored=stored))
+    return publish_reports(
+        folder,
+        system_average=course_reports.system_average(totals),
+        course_dashboard=course_reports.course_dashboard(totals, db.courses),
+        course_pass_rate=course_reports.course_pass_rate(totals, db.courses),
+    )
+
+
+def _leaderboard(db: Records, stored: bool) -> DataFrame:
+    return student_reports.leaderboard(student_totals(db.read_grades(stored=stored), stored=stored), db.students)
+
+
+def refresh_dashboards(db: Records, folder: str, *, stored: bool = False) -> Published:
+    """The five management dashboards, from the marks or from the ``stored`` scores."""
 
     def on_students() -> Published:
-        return publish_reports(
-            folder,
-            leaderboard=student_reports.leaderboard(student_totals(db.grades), db.students),
-            absence_report=advising.absence_report(db.attendance, db.students, db.courses),
-        )
+        absences = advising.absence_report(db.attendance, db.students, db.courses)
+        return publish_reports(folder, leaderboard=_leaderboard(db, stored), absence_report=absences)
 
-    def on_course_totals() -> Published:
-        totals = staged(course_totals(db.grades))
-        return publish_reports(
-            folder,
-            system_average=course_reports.system_average(totals),
-            course_dashboard=course_reports.course_dashboard(totals, db.courses),
-            course_pass_rate=course_reports.course_pass_rate(totals, db.courses),
-        )
+    return _side_by_side(db, on_students, lambda: _course_dashboards(db, folder, stored))
+
+
+def publish_stored_score_reports(db: Records, folder: str) -> Published:
+    """The transcripts, the leaderboard and the course dashboards, from the scores that were stored on entry."""
+
+    def on_students() -> Published:
+        lines = transcripts.graded_transcripts(db.read_grades(stored=True), db.students, db.courses)
+        return publish_reports(folder, graded_transcripts=lines, leaderboard=_leaderboard(db, stored=True))
 
-    return _side_by_side(db, on_students, on_course_totals)
+    return _side_by_side(db, on_students, lambda: _course_dashboards(db, folder, stored=True))

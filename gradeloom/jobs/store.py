@@ -1,97 +1,44 @@
-"""The grades under management, and the logs and quarantines kept beside them."""
+"""Changing the grades under management, in steps that a stop cannot tear apart."""
 
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from gradeloom.operators.audit import audit_entries, history_entries
 from gradeloom.operators.corrections import merge_images, with_correction_state
-from gradeloom.operators.joins import union_all
-from gradeloom.operators.scoring import score_exams
-from gradeloom.sources.records import LIVE_GRADES
-from gradeloom.sources.schemas import (
-    COUNT,
-    DATE,
-    DOUBLE,
-    GRADE_SUBMISSIONS,
-    GRADE_UPDATES,
-    GRADES,
-    ID,
-    INT,
-    TEXT,
-    TIMESTAMP,
-    schema_of,
-)
+from gradeloom.operators.joins import having_keys_of
+from gradeloom.operators.ordering import next_identity
+from gradeloom.operators.scoring import with_scores
+from gradeloom.session import run_together
+from gradeloom.sources.schemas import DATE, DOUBLE, ID
 from gradeloom.sources.stored import COMPACT_BEYOND, Commit, StoredTable
+from gradeloom.sources.stored_grades import ARCHIVED, CORRECTED, SET_ASIDE, StoredGrades, step_label
 
-# ``submission_id`` and ``entered_on`` (the run date) are null for imported grades.
-STORED_GRADES = schema_of(
-    GRADES.schema,
-    average=DOUBLE,
-    status=TEXT,
-    submission_id=ID,
-    entered_on=DATE,
-    update_count=COUNT,
-    midterm_update_id=ID,
-    final_exam_update_id=ID,
-    last_update_id=ID,
-)
-ARCHIVED_GRADES = schema_of(STORED_GRADES, archived_on=DATE)
-REJECTED_SUBMISSIONS = schema_of(GRADE_SUBMISSIONS.schema, error_code=INT, reason=TEXT, message=TEXT)
-REJECTED_UPDATES = schema_of(GRADE_UPDATES.schema, refusal=TEXT)
-CORRECTIONS = schema_of(
-    GRADE_UPDATES.schema,
-    old_midterm=INT,
-    old_final_exam=INT,
-    new_midterm=INT,
-    new_final_exam=INT,
-    stored_average=DOUBLE,
-    stored_status=TEXT,
-    stored_update_count=COUNT,
-)
-GRADE_HISTORY = schema_of(
-    history_id=ID, update_id=ID, grade_id=ID, old_average=DOUBLE, changed_by=TEXT, changed_at=TIMESTAMP
-)
-AUDIT_LOG = schema_of(
-    log_id=ID,
-    update_id=ID,
-    table_name=TEXT,
-    operation=TEXT,
-    old_value=TEXT,
-    new_value=TEXT,
-    user_name=TEXT,
-    logged_on=DATE,
-)
+_LAST_GRADE_ID = "last-grade"
 
 
 def as_imported(grades: DataFrame) -> DataFrame:
     """Grades from the records in their stored form: scored, and not corrected yet."""
-    origin = {"submission_id": F.lit(None).cast(ID), "entered_on": F.lit(None).cast(DATE)}
-    return with_correction_state(score_exams(grades)).withColumns(origin)
+    unknown = {"coursework_points": DOUBLE, "submission_id": ID, "entered_on": DATE}
+    origin = {name: F.lit(None).cast(data_type) for name, data_type in unknown.items()}
+    return with_correction_state(with_scores(grades)).withColumns(origin)
 
 
-class GradeStore:
+class GradeStore(StoredGrades):
     """The tables that grade entry, corrections and archiving share, in one folder.
 
-    Correcting and archiving each write two tables. Both write the copy that must not be lost first
-    (the corrections log, the archive), then change the live grades under a label that names that
-    write. If the label is missing, a job stopped in between, and ``settle`` finishes its work.
+    Correcting, archiving and setting repeats aside each write several tables. All write the copy that
+    must not be lost first (the corrections log, the archive, the quarantine), and change the live grades
+    last, under a label that names that write. If the label is missing, a job stopped in between, and
+    ``settle`` finishes its work.
 
     One job at a time may write to a store. Threads that share the object take turns through ``lock``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        super().__init__(spark, folder)
         self.lock = threading.Lock()
-        self.grades = self._table(LIVE_GRADES, STORED_GRADES, "grade_id")
-        self.archive = self._table("archived_grades", ARCHIVED_GRADES, "grade_id")
-        self.rejected_submissions = self._table("rejected_submissions", REJECTED_SUBMISSIONS, "submission_id")
-        self.rejected_updates = self._table("rejected_updates", REJECTED_UPDATES, "update_id")
-        self.corrections = self._table("corrections", CORRECTIONS, "update_id")
-        self.history = self._table("grade_history", GRADE_HISTORY, "update_id")
-        self.audit_log = self._table("audit_log", AUDIT_LOG, "update_id")
         self.summary = StoredTable(spark, f"{self.folder}/year_summary")
 
     def import_once(self, grades: DataFrame) -> "GradeStore":
@@ -100,38 +47,45 @@ class GradeStore:
             self.grades.replace(as_imported(grades))
         return self
 
-    def all_grades(self) -> DataFrame:
-        """Live and archived grades; ``store`` says which is which."""
-        live = self.grades.read().withColumn("store", F.lit("live"))
-        return union_all([live, self.archive.read().withColumn("store", F.lit("archive"))])
+    def next_grade_id(self) -> int:
+        """The id for the next grade. Only the first entry scans for it; each leaves its last id in a label."""
+        last = self.grades.counter(_LAST_GRADE_ID)
+        if last is not None:
+            return last + 1
+        ids = self.all_grades().select("grade_id").union(self.repeats.read().select("grade_id"))
+        return next_identity(ids, "grade_id")
 
-    def move_to_archive(self, leaving: DataFrame, staying: DataFrame) -> None:
-        """Split the live grades in two: append ``leaving`` to the archive and keep ``staying``."""
-        self.archive.append(leaving)
-        self.grades.replace(staying, _label("archived", self.archive.commits()[-1]))
+    def add_grades(self, grades: DataFrame, last_id: int) -> None:
+        """Append new grades whose ids run from ``next_grade_id`` to ``last_id``."""
+        self.grades.append(with_correction_state(grades), f"{_LAST_GRADE_ID}-{last_id}")
 
     def settle(self) -> None:
-        """Bring the live grades in line with the last logged corrections and the last archiving."""
-        if logged := self._unsettled(self.corrections, "corrections"):
-            corrected = merge_images(self.grades.read(), self.corrections.read_commit(logged))
-            self.grades.upsert(corrected.hint("rebalance"), _label("corrections", logged))
-        if archived := self._unsettled(self.archive, "archived"):
-            staying = self.grades.read().join(self.archive.read_commit(archived), "grade_id", "left_anti")
-            self.grades.replace(staying, _label("archived", archived))
+        """Bring all tables in line with the last logged corrections, archiving and setting aside."""
+        if logged := self._unsettled(self.corrections, CORRECTED):
+            images, label = self.corrections.read_commit(logged), step_label(CORRECTED, logged)
+            run_together(
+                self.spark,
+                [
+                    lambda: self.history.append(history_entries(images), label),
+                    lambda: self.audit_log.append(audit_entries(images), label),
+                ],
+            )
+            touched = self.grades.read(having_keys_of(images, ["grade_id"]))
+            self.grades.upsert(merge_images(touched, images).hint("rebalance"), label)
+        if archived := self._unsettled(self.archive, ARCHIVED):
+            last_day = self.archive.read_commit(archived).agg(F.max("graded_on")).first()[0]
+            self.grades.expire(last_day, step_label(ARCHIVED, archived))
+        if (set_aside := self._unsettled(self.repeats, SET_ASIDE)) and self.grades.exists():
+            for table in (self.archive, self.grades):
+                table.delete(self.repeats.read_commit(set_aside), step_label(SET_ASIDE, set_aside))
 
     def compact(self, beyond: int = COMPACT_BEYOND) -> None:
-        """Rewrite in one piece each table that entry and corrections have spread over many writes."""
+        """Merge the many small writes of entry and corrections. The bulk of the grades is not rewritten."""
         self.settle()
-        for table in (self.grades, self.rejected_submissions, self.rejected_updates, self.corrections):
-            table.compact(beyond)
+        logs = (self.rejected_submissions, self.rejected_updates, self.corrections, self.history, self.audit_log)
+        for table in (self.grades, *logs):
+            table.merge_changes(beyond)
 
     def _unsettled(self, written_first: StoredTable, step: str) -> Commit | None:
-        appends = [commit for commit in written_first.commits() if commit.kind == "append"]
-        return appends[-1] if appends and not self.grades.has_label(_label(step, appends[-1])) else None
-
-    def _table(self, name: str, schema: StructType, key: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key=[key])
-
-
-def _label(step: str, commit: Commit) -> str:
-    return f"{step}-{commit.number}"
+        appends = [commit for commit in written_first.commits() if commit.kind == "append" and not commit.is_merge]
+        return appends[-1] if appends and not self.grades.has_label(step_label(step, appends[-1])) else None

@@ -18,14 +18,13 @@ LIVE_YEARS = 5
 def archive_grades(store: GradeStore, run_date: date, live_years: int = LIVE_YEARS) -> None:
     """Move grades given more than ``live_years`` before the run date to the archive.
 
-    Undated grades stay live. If nothing is due, the live table is not rewritten.
+    Undated grades stay live. Only the moved grades are written: the live table merely notes their last day.
     """
     store.settle()
-    live = store.grades.read()
-    due = F.col("graded_on") < years_before(run_date, live_years)
-    leaving = live.where(due).withColumn("archived_on", F.lit(run_date))
+    leaving = store.grades.read(lambda grades: grades.where(F.col("graded_on") < years_before(run_date, live_years)))
     if not leaving.isEmpty():
-        store.move_to_archive(leaving, staying=live.where(~due | F.col("graded_on").isNull()))
+        store.archive.append(leaving.withColumn("archived_on", F.lit(run_date)))
+        store.settle()
 
 
 def year_summary(store: GradeStore, run_date: date) -> DataFrame:
@@ -50,7 +49,7 @@ def run_nightly_cycle(records: Records, store: GradeStore, run_date: date) -> Da
     """
     store.import_once(records.grades)
     enter_grades(store, records.grade_submissions, records.enrollments, run_date)
-    correct_grades(store, records.grade_updates, spare_entered_on=run_date)
+    correct_grades(store, records.grade_updates, run_date, spare_entered_on=run_date)
     archive_grades(store, run_date)
     store.compact()
     return store.summary.publish(year_summary(store, run_date))

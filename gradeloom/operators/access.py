@@ -48,6 +48,12 @@ def _visible_students(logins: DataFrame, students: DataFrame) -> DataFrame:
     return grants.groupBy("user_id", "student_id").agg(*flags)
 
 
+def reach(logins: DataFrame, teacher_courses: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids of the students, and of the courses, whose grades any of some logins may see."""
+    seen_courses = _taught_courses(logins, teacher_courses, "user_id")
+    return _visible_students(logins, students).select("student_id"), seen_courses.select("course_id")
+
+
 def own_grades(
     logins: DataFrame, grades: DataFrame, students: DataFrame, courses: DataFrame, user_name: str | None = None
 ) -> DataFrame:
@@ -68,7 +74,7 @@ def teacher_gradebook(
     teacher_id: int | None = None,
 ) -> DataFrame:
     """The grades in each teacher's courses, or in one teacher's. Co-teachers each get all of them."""
-    taught = only(teacher_courses, teacher_id=teacher_id).join(courses.drop("dept_id"), "course_id")
+    taught = only(teacher_courses, teacher_id=teacher_id).distinct().join(courses.drop("dept_id"), "course_id")
     rows = lookup_join(grades, taught, ["course_id"], "inner")
     return with_scores(rows.join(students.select("student_id", *NAME), "student_id")).select(
         "teacher_id", "grade_id", "student_id", *NAME, "course_name", *MARKS, "average", "status"

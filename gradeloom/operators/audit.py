@@ -1,37 +1,37 @@
 """Accounting for applied corrections: history rows, audit rows, and totals per sender."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.dates import wall_clock
 from gradeloom.functions.exact import or_zero
 from gradeloom.functions.scoring import MARKS, exam_tenths, fails_exams
 from gradeloom.functions.text import audit_text
 
 
-def history_entries(applied: DataFrame, run_time: date) -> DataFrame:
-    """The average that each correction found, who sent it, and when: ``run_time`` if it did not say."""
-    return applied.select(
+def history_entries(logged: DataFrame) -> DataFrame:
+    """The average that each logged correction found, who sent it, and when; or else when it was applied."""
+    return logged.select(
+        F.col("log_id").alias("history_id"),
         "update_id",
         "grade_id",
         F.col("stored_average").alias("old_average"),
         "changed_by",
-        F.coalesce("changed_at", wall_clock(run_time)).alias("changed_at"),
+        F.coalesce("changed_at", "applied_at").alias("changed_at"),
+        "delivery",
     )
 
 
-def audit_entries(images: DataFrame, run_date: date) -> DataFrame:
-    """The grade as labelled text before and after each correction, with the sender and the day."""
-    return images.select(
+def audit_entries(logged: DataFrame) -> DataFrame:
+    """The grade as labelled text before and after each logged correction, with the sender and the day."""
+    return logged.select(
+        "log_id",
         "update_id",
         F.lit("grades").alias("table_name"),
         F.lit("UPDATE").alias("operation"),
         audit_text("old_midterm", "old_final_exam", "stored_average").alias("old_value"),
         audit_text("new_midterm", "new_final_exam", "stored_average").alias("new_value"),
         F.col("changed_by").alias("user_name"),
-        F.to_date(F.coalesce("changed_at", wall_clock(run_date))).alias("logged_on"),
+        F.to_date(F.coalesce("changed_at", "applied_at")).alias("logged_on"),
     )
 
 

@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import wall_clock
 from gradeloom.functions.scoring import MARKS, out_of_range
-from gradeloom.operators.joins import lookup_join, matched
+from gradeloom.operators.joins import lookup_join
 from gradeloom.operators.ordering import latest_value, with_previous_values
-from gradeloom.operators.scoring import score_exams
+from gradeloom.operators.scoring import score_again, with_scores
+from gradeloom.sources.schemas import PAIR
 
 # The update that last set each mark, and the last to touch the grade at all.
 _VERSIONS = (*(f"{mark}_update_id" for mark in MARKS), "last_update_id")
 
 
-def _net_effect() -> list[Column]:
+def _newest_versions() -> list[Column]:
     """Aggregates over one grade's updates. Neither their order nor redeliveries affect the result."""
-    new_marks = [latest_value(mark, "update_id").alias(f"new_{mark}") for mark in MARKS]
     versions = [F.max(F.when(F.col(mark).isNotNull(), F.col("update_id"))) for mark in MARKS]
-    versions.append(F.max("update_id"))
-    return [*new_marks, *(version.alias(f"new_{name}") for name, version in zip(_VERSIONS, versions))]
+    return [version.alias(f"new_{name}") for name, version in zip(_VERSIONS, [*versions, F.max("update_id")])]
 
 
 def _corrected_marks() -> dict[str, Column]:
@@ -33,7 +32,8 @@ def _corrected_marks() -> dict[str, Column]:
 
 
 def _net_changes(updates: DataFrame) -> DataFrame:
-    return updates.where(~out_of_range(*MARKS)).groupBy("grade_id").agg(*_net_effect())
+    new_marks = [latest_value(mark, "update_id").alias(f"new_{mark}") for mark in MARKS]
+    return updates.where(~out_of_range(*MARKS)).groupBy("grade_id").agg(*new_marks, *_newest_versions())
 
 
 def apply_updates(grades: DataFrame, updates: DataFrame, *, rescore: bool = False) -> DataFrame:
@@ -43,13 +43,7 @@ def apply_updates(grades: DataFrame, updates: DataFrame, *, rescore: bool = Fals
         .withColumns({**_corrected_marks(), "last_update_id": F.col("new_last_update_id")})
         .drop(*(f"new_{name}" for name in (*MARKS, *_VERSIONS)))
     )
-    return score_exams(corrected) if rescore else corrected
-
-
-def changed_rows(grades: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The grades that the updates touch, as they were before all of them and as they are after."""
-    touched = grades.join(_net_changes(updates), "grade_id")
-    return touched.select(*grades.columns), touched.withColumns(_corrected_marks()).select(*grades.columns)
+    return score_again(corrected) if rescore else corrected
 
 
 def grades_as_of(grades: DataFrame, updates: DataFrame, moment: date) -> DataFrame:
@@ -61,7 +55,7 @@ def grades_as_of(grades: DataFrame, updates: DataFrame, moment: date) -> DataFra
 
 def rescored_grades(grades: DataFrame, updates: DataFrame) -> DataFrame:
     """All grades, corrected and rescored, keeping the entry scores as ``old_average``/``old_status``."""
-    on_entry = score_exams(grades).withColumnsRenamed({"average": "old_average", "status": "old_status"})
+    on_entry = with_scores(grades).withColumnsRenamed({"average": "old_average", "status": "old_status"})
     return apply_updates(on_entry, updates, rescore=True)
 
 
@@ -80,18 +74,17 @@ def stale_scores(rescored: DataFrame) -> DataFrame:
 def with_correction_state(grades: DataFrame) -> DataFrame:
     """Add the columns that let grades take corrections batch by batch, in any order of arrival."""
     versions = {name: F.lit(None).cast("long") for name in _VERSIONS}
-    return grades.withColumns({"update_count": F.lit(0).cast("long"), **versions})
+    first_marks = {f"first_{mark}": F.col(mark) for mark in MARKS}
+    return grades.withColumns({**first_marks, "update_count": F.lit(0).cast("long"), **versions})
 
 
 def judge_updates(updates: DataFrame, grades: DataFrame) -> DataFrame:
     """One row per update, with ``refusal`` (null if it applies) and its grade's state as ``stored_*``.
 
-    ``grades`` must be scored and have their correction state.
+    ``grades`` must be scored and have their correction state. Narrow them to the updates' ids first.
     """
     state = [*MARKS, "average", "status", "update_count", *_VERSIONS]
-    targets = matched(grades, updates, ["grade_id"]).select(
-        "grade_id", *(F.col(name).alias(f"stored_{name}") for name in state)
-    )
+    targets = grades.select("grade_id", *PAIR, *(F.col(name).alias(f"stored_{name}") for name in state))
     unknown = F.col("stored_update_count").isNull()
     refusal = F.when(unknown, "UNKNOWN_GRADE").when(out_of_range(*MARKS), "MARK_OUT_OF_RANGE")
     return lookup_join(updates.dropDuplicates(["update_id"]), targets, ["grade_id"]).withColumn("refusal", refusal)
@@ -102,26 +95,27 @@ def is_applied() -> Column:
     return F.col("refusal").isNull()
 
 
-def correction_images(judged: DataFrame) -> DataFrame:
-    """The applied updates, with the marks just before (``old_*``) and just after (``new_*``) each.
+def correction_images(judged: DataFrame, first_log_id: int = 1) -> DataFrame:
+    """The applied updates as sent, each with its ``log_id`` and the marks before (``old_*``) and after (``new_*``).
 
-    A mark that a newer update already set in an earlier batch is blanked, so that a late correction
-    is on record but overwrites nothing.
+    A mark that a newer update already set in an earlier batch has no effect, so a late correction is on
+    record but overwrites nothing.
     """
     superseded = {mark: F.col("update_id") < F.col(f"stored_{mark}_update_id") for mark in MARKS}
-    effective = {mark: F.when(superseded[mark], None).otherwise(F.col(mark)) for mark in MARKS}
+    effective = {f"effective_{mark}": F.when(superseded[mark], None).otherwise(F.col(mark)) for mark in MARKS}
     applied = judged.where(is_applied()).withColumns(effective)
     return (
-        with_previous_values(applied, "grade_id", "update_id", MARKS)
-        .withColumns({f"old_{mark}": F.coalesce(f"previous_{mark}", f"stored_{mark}") for mark in MARKS})
-        .withColumns({f"new_{mark}": F.coalesce(mark, f"old_{mark}") for mark in MARKS})
-        .drop(*(f"previous_{mark}" for mark in MARKS))
+        with_previous_values(applied, "grade_id", "update_id", list(effective), ("log_id", first_log_id))
+        .withColumns({f"old_{mark}": F.coalesce(f"previous_effective_{mark}", f"stored_{mark}") for mark in MARKS})
+        .withColumns({f"new_{mark}": F.coalesce(f"effective_{mark}", f"old_{mark}") for mark in MARKS})
+        .drop(*effective, *(f"previous_{name}" for name in effective))
     )
 
 
 def merge_images(grades: DataFrame, images: DataFrame) -> DataFrame:
-    """The grades that one batch of images touches, as they are after it. Merging twice is harmless."""
-    update_count = F.max("stored_update_count") + F.count("*")
-    changes = images.groupBy("grade_id").agg(*_net_effect(), update_count.alias("new_update_count"))
+    """The grades that the latest batch of images touches, as they are after it. Merging twice is harmless."""
+    last_marks = [F.max_by(f"new_{mark}", "log_id").alias(f"new_{mark}") for mark in MARKS]
+    update_count = (F.max("stored_update_count") + F.count("*")).alias("new_update_count")
+    changes = images.groupBy("grade_id").agg(*last_marks, *_newest_versions(), update_count)
     counters = {name: F.greatest(name, f"new_{name}") for name in ("update_count", *_VERSIONS)}
     return grades.join(changes, "grade_id").withColumns(_corrected_marks() | counters).select(*grades.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.attendance import ABSENCE_LIMIT, over_absence_limit
 from gradeloom.functions.scoring import MARKS, out_of_range
 from gradeloom.operators.joins import flag_matches, lookup_join, matched, union_all
-from gradeloom.sources.schemas import PAIR
+from gradeloom.sources.schemas import GRADE_SUBMISSIONS, PAIR
 
 
 class Refusal(Enum):
@@ -104,6 +104,12 @@ def judge_coursework_submissions(
     return rows.select(*submissions.columns, *_first_refusal(checks))
 
 
+def as_aborted(submissions: DataFrame) -> DataFrame:
+    """The submissions, refused because another row of their upload was."""
+    outcome = _first_refusal([(F.lit(True), Refusal.BATCH_ABORTED)], UPLOAD_REFUSED)
+    return submissions.select(*GRADE_SUBMISSIONS.columns, *outcome)
+
+
 def _gate(flagged: DataFrame, offends: Column, refusal: Refusal, whole_upload: bool) -> DataFrame:
     columns = [name for name in flagged.columns if name != "_listed"]
     checks = [(offends, refusal)]

@@ -6,7 +6,7 @@ for two large sides see ``salting``. None of them forces a broadcast: Spark choo
 that a side is small.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -42,11 +42,17 @@ def lookup_join(
 def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Keys may repeat on both sides; null matches nothing.
 
-    Narrowing a large table to the keys of a small feed this way scans it without shuffling it.
+    A large table is not shuffled for this if Spark knows ``other`` to be small. It knows the size of a
+    file, but not how much a filter or join leaves of one, so stage such a result first.
     """
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def having_keys_of(other: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """``matched`` as a function of the rows, for readers that narrow each part of a table."""
+    return lambda rows: matched(rows, other, keys)
+
+
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that ``matched`` leaves out."""
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")

@@ -30,7 +30,10 @@ def assign_identity(
     The order should end in a unique column, which also spreads equal leading values over several
     tasks. Only one count per partition is collected.
     """
-    chunks = _sorted_chunks(rows, order_by)
+    return _numbered(_sorted_chunks(rows, order_by), name, start).drop("_chunk")
+
+
+def _numbered(chunks: DataFrame, name: str, start: int) -> DataFrame:
     extents = sorted(chunks.groupBy("_chunk").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (extents[-1]["_chunk"] + 1 if extents else 1)
     next_id = start
@@ -38,7 +41,7 @@ def assign_identity(
         shifts[chunk] = next_id - first_serial
         next_id += size
     identity = F.col("_serial") + F.get(F.lit(shifts), "_chunk")
-    return chunks.withColumn(name, identity).drop("_chunk", "_serial")
+    return chunks.withColumn(name, identity).drop("_serial")
 
 
 def with_total_before(rows: DataFrame, name: str, amount: str, order_by: Sequence[Column | str]) -> DataFrame:
@@ -64,14 +67,19 @@ def latest_value(column: str, order: str) -> Column:
     return F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order)))
 
 
-def with_previous_values(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
+def with_previous_values(
+    rows: DataFrame, key: str, order: str, columns: Sequence[str], identity: tuple[str, int] | None = None
+) -> DataFrame:
     """Add ``previous_<column>``: the last non-null value in the earlier rows of the same key.
 
     ``order`` must be unique and never null. One window per key would hand a hot key to a single task,
     so the rows are cut into ranges of ``order``. A small window across the ranges finds the values
     that each key opens each range with, and those enter the range as an extra first row.
+
+    ``identity``, a name and a start, also numbers the rows as ``assign_identity`` would, from the same sort.
     """
-    chunks = _sorted_chunks(rows, [order]).drop("_serial")
+    chunks = _sorted_chunks(rows, [order])
+    chunks = _numbered(chunks, *identity) if identity else chunks.drop("_serial")
     before = (Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(*before)
     earlier_rows = Window.partitionBy(key, "_chunk").orderBy(F.asc_nulls_first(order)).rowsBetween(*before)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions import scoring
@@ -33,6 +33,21 @@ def with_scores(grades: DataFrame) -> DataFrame:
     return grades if {"average", "status"} <= set(grades.columns) else score_exams(grades)
 
 
+def score_again(grades: DataFrame) -> DataFrame:
+    """Score the current marks, under the coursework rule if a grade has ``coursework_points``."""
+    rescored = score_exams(grades)
+    if "coursework_points" not in grades.columns:
+        return rescored
+    return rescored.withColumns(
+        {name: F.nvl2("coursework_points", blended, name) for name, blended in _coursework_scores().items()}
+    )
+
+
+def _coursework_scores() -> dict[str, Column]:
+    average = scoring.blended_exam_tenths() / 10 + F.col("coursework_points")
+    return {"average": average, "status": scoring.coursework_status()}
+
+
 def scores_by_course(scores: DataFrame, coursework: DataFrame) -> DataFrame:
     """Coursework scores with the course and declared weight of their work, if it has a course."""
     works = coursework.where(F.col("course_id").isNotNull())
@@ -63,11 +78,11 @@ def score_coursework(rows: DataFrame, scores: DataFrame) -> DataFrame:
     The two means span all of the student's courses, and assignments count in full, so the average
     can reach 190. The status ignores both means. ``score_coursework_balanced`` stays within 100.
     """
-    average = scoring.blended_exam_tenths() / 10 + F.col("assignment_mean") + F.col("quiz_mean") / 10
     return (
         lookup_join(rows, _coursework_means(scores, ["student_id"]), ["student_id"])
         .fillna(0, _MEANS)
-        .withColumns({"average": average, "status": scoring.coursework_status()})
+        .withColumn("coursework_points", F.col("assignment_mean") + F.col("quiz_mean") / 10)
+        .withColumns(_coursework_scores())
         .drop("whole_means")
     )
 

@@ -1,34 +1,58 @@
 """Summaries made of sums, counts and sketches, which combine without a second look at the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.exact import or_zero, summed
-from gradeloom.functions.scoring import MARKS, PASS_MARK, mean_reaches, mean_score, out_of_range, verdict
+from gradeloom.functions.scoring import (
+    MARKS,
+    PASS_MARK,
+    SCORE_TOTALS,
+    fails_exams,
+    mean_reaches,
+    mean_score,
+    out_of_range,
+    score_totals,
+    verdict,
+)
 from gradeloom.operators.joins import all_present, union_all
-from gradeloom.operators.totals import COURSE_TOTALS, course_totals, student_totals
+from gradeloom.operators.totals import student_totals
 
+ENTITY_TOTALS = ("grade_count", "entered_count", "fail_count", *SCORE_TOTALS)
 ENTRY_COUNTS = ("submission_count", "out_of_range_count", "incomplete_count")
 
 # A sketch of 2**14 registers takes 16 KiB at most and has a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
 
-def merge_course_totals(
-    summary: DataFrame, added: DataFrame | None = None, removed: DataFrame | None = None
-) -> DataFrame:
-    """Bring course totals up to date from changed grades alone, dropping emptied courses.
+def merge_totals(key: Sequence[str], *parts: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Add up totals of the same shape by key, less the totals of ``removed`` grades.
 
-    A corrected grade is its old row ``removed`` and its new row ``added``.
+    A corrected grade is its old row removed and its new row added. Of dates, the latest that was added stays.
     """
-    parts = [summary]
-    if added is not None:
-        parts.append(course_totals(added))
+    measures = {name: kind for name, kind in parts[0].dtypes if name not in key}
+    sums = [name for name, kind in measures.items() if kind != "date"]
     if removed is not None:
-        parts.append(course_totals(removed).withColumns({name: -F.col(name) for name in COURSE_TOTALS}))
-    merged = union_all(parts).groupBy("course_id").agg(*summed(*COURSE_TOTALS))
-    tenths_if_scored = F.when(F.col("scored_count") > 0, F.col("tenths_sum"))
-    return merged.where(F.col("grade_count") > 0).withColumn("tenths_sum", tenths_if_scored)
+        parts = (*parts, removed.select(*key, *((-F.col(name)).alias(name) for name in sums)))
+    latest = [F.max(name).alias(name) for name in measures if name not in sums]
+    return union_all(parts).groupBy(*key).agg(*summed(*sums), *latest)
+
+
+def entity_totals(grades: DataFrame, entity: str) -> DataFrame:
+    """``ENTITY_TOTALS`` of stored grades per ``entity_id``, which is that of the ``student`` or the ``course``."""
+    return grades.groupBy(F.col(f"{entity}_id").alias("entity_id")).agg(
+        F.count("*").alias("grade_count"),
+        F.count("submission_id").alias("entered_count"),
+        F.count_if(fails_exams()).alias("fail_count"),
+        *score_totals(),
+    )
+
+
+def entity_summary(totals: DataFrame) -> DataFrame:
+    """``entity_totals`` as readers see them."""
+    return totals.withColumn("average", mean_score()).drop(*SCORE_TOTALS)
 
 
 def course_summary(totals: DataFrame) -> DataFrame:

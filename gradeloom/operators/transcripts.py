@@ -92,6 +92,24 @@ def enrollment_transcripts(
     return transcripts if student_id is None else transcripts.orderBy("course_id", "enrollment_id", "grade_id")
 
 
+def course_records(enrollments: DataFrame, grades: DataFrame) -> DataFrame:
+    """One row per student and course enrolled in: how often and since when, and how the last grade went."""
+    events = union_all([enrollments, grades]).where(all_present(PAIR))
+    return (
+        events.groupBy(*PAIR)
+        .agg(
+            F.count("enrollment_id").alias("enrollment_count"),
+            F.min("enrolled_on").alias("first_enrolled_on"),
+            F.count("grade_id").alias("grade_count"),
+            F.max("grade_id").alias("last_grade_id"),
+            *(F.max_by(mark, "grade_id").alias(mark) for mark in MARKS),
+        )
+        .where("enrollment_count > 0")
+        .withColumns({"average": exam_average(), "status": transcript_status()})
+        .drop(*MARKS)
+    )
+
+
 def term_report_cards(grades: DataFrame) -> DataFrame:
     """Each student's results per half-year, with the running mean over all their grades so far."""
     terms = (

@@ -1,39 +1,77 @@
-"""Grades as each role sees them, for all users at once or for one on request."""
+"""Grades as each role sees them, for all users at once or for one on request.
+
+For one user, the few ids that they may see are staged first. Spark then knows how few they are, and
+filters the large tables by them without a shuffle. ``stored`` shows the scores that were stored on entry.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.jobs.indexes import department_grades, find_grades
 from gradeloom.operators import access
+from gradeloom.operators.joins import flag_matches, having_keys_of, matched
+from gradeloom.operators.lookups import only
+from gradeloom.sources.folders import staged
 from gradeloom.sources.records import Records
 
 
-def own_grades(spark: SparkSession, data_dir: str, *, user_name: str | None = None) -> DataFrame:
+def _with_their_names(db: Records, grades: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One user's grades, and just the students and courses that occur in them."""
+    grades = staged(grades)
+    return grades, matched(db.students, grades, ["student_id"]), matched(db.courses, grades, ["course_id"])
+
+
+def own_grades(spark: SparkSession, data_dir: str, *, user_name: str | None = None, stored: bool = False) -> DataFrame:
     """The grades of the student behind each login."""
     db = Records(spark, data_dir)
-    return access.own_grades(db.logins, db.grades, db.students, db.courses, user_name)
+    if user_name is None:
+        return access.own_grades(db.logins, db.read_grades(stored=stored), db.students, db.courses)
+    logins = staged(only(db.logins, user_name=user_name))
+    grades = find_grades(db, having_keys_of(logins, ["student_id"]), stored=stored)
+    return access.own_grades(logins, *_with_their_names(db, grades))
 
 
-def teacher_gradebook(spark: SparkSession, data_dir: str, *, teacher_id: int | None = None) -> DataFrame:
+def teacher_gradebook(
+    spark: SparkSession, data_dir: str, *, teacher_id: int | None = None, stored: bool = False
+) -> DataFrame:
     """The grades in each teacher's courses."""
     db = Records(spark, data_dir)
-    return access.teacher_gradebook(db.teacher_courses, db.grades, db.students, db.courses, teacher_id)
+    if teacher_id is None:
+        return access.teacher_gradebook(db.teacher_courses, db.read_grades(stored=stored), db.students, db.courses)
+    taught = staged(only(db.teacher_courses, teacher_id=teacher_id))
+    grades = find_grades(db, having_keys_of(taught, ["course_id"]), stored=stored)
+    return access.teacher_gradebook(taught, *_with_their_names(db, grades))
 
 
-def department_roster(spark: SparkSession, data_dir: str, *, dept_id: int | None = None) -> DataFrame:
+def department_roster(
+    spark: SparkSession, data_dir: str, *, dept_id: int | None = None, stored: bool = False
+) -> DataFrame:
     """Each department's students and their grades, as its head sees them."""
     db = Records(spark, data_dir)
-    return access.department_roster(db.departments, db.students, db.grades, db.courses, dept_id)
+    grades = db.read_grades(stored=stored) if dept_id is None else department_grades(db, dept_id, stored=stored)
+    return access.department_roster(db.departments, db.students, grades, db.courses, dept_id)
 
 
-def visible_grades(spark: SparkSession, data_dir: str, *, user_name: str | None = None) -> DataFrame:
+def visible_grades(
+    spark: SparkSession, data_dir: str, *, user_name: str | None = None, stored: bool = False
+) -> DataFrame:
     """Which grades each login may see, and by which roles.
 
     For one user name the whole grade rows are returned; for everyone, only their ids.
     """
     db = Records(spark, data_dir)
-    visible = access.visible_grades(db.logins, db.grades, db.teacher_courses, db.students, user_name)
-    if user_name is not None:
-        return visible
-    return visible.select("user_id", "grade_id", "as_student", "as_teacher", "as_head")
+    if user_name is None:
+        visible = access.visible_grades(db.logins, db.grades, db.teacher_courses, db.students)
+        return visible.select("user_id", "grade_id", "as_student", "as_teacher", "as_head")
+    logins = staged(only(db.logins, user_name=user_name))
+    seen_students, seen_courses = map(staged, access.reach(logins, db.teacher_courses, db.students))
+
+    def within_reach(grades: DataFrame) -> DataFrame:
+        flagged = flag_matches(grades, seen_students, ["student_id"], "_by_student")
+        flagged = flag_matches(flagged, seen_courses, ["course_id"], "_by_course")
+        return flagged.where("_by_student OR _by_course").select(*grades.columns)
+
+    grades = staged(find_grades(db, within_reach, stored=stored))
+    return access.visible_grades(logins, grades, db.teacher_courses, db.students)
 
 
 def unauthorized_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.attendance import ABSENCE_LIMIT
-from gradeloom.jobs.publishing import publish_report
-from gradeloom.operators import advising
+from gradeloom.operators import advising, curricula
 from gradeloom.operators.advising import GraduationRules
 from gradeloom.plans.defaults import RUN_DATE
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
+from gradeloom.sources.stored import StoredTable
 
 
 def absence_report(
@@ -39,6 +39,20 @@ def weighted_coursework_progress(spark: SparkSession, data_dir: str) -> DataFram
     return advising.coursework_progress(db.coursework, db.coursework_scores)
 
 
+def study_plan_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current student's credits and missing compulsory courses, and whether they would graduate now."""
+    db = Records(spark, data_dir)
+    curriculum = (db.courses, db.course_credits, db.compulsory_courses, db.study_plans)
+    return curricula.plan_standing(db.students, db.enrollments, db.grades, *curriculum)
+
+
+def compulsory_course_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current students have yet to pass each compulsory course, for planning next year's places."""
+    db = Records(spark, data_dir)
+    curriculum = (db.courses, db.compulsory_courses, db.study_plans)
+    return curricula.compulsory_demand(db.students, db.enrollments, db.grades, *curriculum)
+
+
 def graduation_status_update(
     spark: SparkSession,
     data_dir: str,
@@ -52,11 +66,13 @@ def graduation_status_update(
     """Decide who graduates, and write the students table with their new status.
 
     The decisions are stored first and the students are updated from that copy, so every change of
-    status has its grounds on record. Returns each decision with the status as written.
+    status has its grounds on record. Returns each student's latest decision, with the status as written.
     """
     db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
     rules = GraduationRules(min_years, min_courses, min_average)
     decided = advising.graduation_decisions(db.students, db.enrollments, db.grades, run_date, rules)
-    decisions = publish_report(decided, folder, "graduation_decisions")
+    on_record = StoredTable(spark, f"{folder}/graduation_decisions", key=["student_id"])
+    on_record.upsert(decided)
+    decisions = on_record.read()
     students = Records(spark, folder).stored("students").publish(advising.mark_graduates(db.students, decisions))
     return decisions.join(students.select("student_id", "is_graduated"), "student_id")

@@ -3,62 +3,83 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradeloom.functions.dates import wall_clock
 from gradeloom.functions.scoring import MARKS
-from gradeloom.jobs.corrections import correct_grades, record_audit, record_history
+from gradeloom.jobs.corrections import correct_grades, standing_images, standing_updates
 from gradeloom.jobs.publishing import publish_report
-from gradeloom.jobs.store import GradeStore, as_imported
+from gradeloom.jobs.store import GradeStore
 from gradeloom.operators import audit, corrections
-from gradeloom.plans.defaults import RUN_DATE
+from gradeloom.plans.defaults import RUN_DATE, SECOND_DELIVERY
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import PAIR
 
 
-def _judged_feed(db: Records) -> DataFrame:
-    return corrections.judge_updates(db.grade_updates, as_imported(db.original_grades))
+def _corrected_store(spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date) -> GradeStore:
+    db = Records(spark, data_dir)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    correct_grades(store, db.grade_updates, run_date)
+    return store
 
 
-def grade_correction_merge(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def grade_correction_merge(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Merge the corrections into the stored grades, logging the marks before and after each."""
-    db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
-    correct_grades(store, db.grade_updates)
-    return store.grades.read().select("grade_id", *PAIR, *MARKS, "update_count", "average", "status")
+    grades = _corrected_store(spark, data_dir, out_dir, run_date).all_grades()
+    return grades.select("grade_id", *PAIR, *MARKS, "update_count", "average", "status")
 
 
 def grade_history_trail(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Keep a numbered history of corrections: the average that each found, who sent it and when."""
-    store = GradeStore(spark, output_folder(spark, out_dir))
-    record_history(store, _judged_feed(Records(spark, data_dir)).where(corrections.is_applied()), run_date)
-    return store.history.read()
+    """Apply new corrections, and return the history of all: the average that each found, who sent it and when."""
+    return _corrected_store(spark, data_dir, out_dir, run_date).history.read().drop("delivery")
 
 
 def grade_audit_log(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Keep a numbered audit log that spells out each corrected grade before and after."""
-    store = GradeStore(spark, output_folder(spark, out_dir))
-    record_audit(store, corrections.correction_images(_judged_feed(Records(spark, data_dir))), run_date)
-    return store.audit_log.read()
+    """Apply new corrections, and return the audit log, which spells out each corrected grade before and after."""
+    return _corrected_store(spark, data_dir, out_dir, run_date).audit_log.read()
+
+
+def audited_correction_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    second_delivery: datetime = SECOND_DELIVERY,
+) -> DataFrame:
+    """Apply the corrections sent before a moment, then all; return what history and audit log say of each."""
+    db = Records(spark, data_dir)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    early = db.grade_updates.where(F.col("changed_at") < wall_clock(second_delivery))
+    for delivery, updates in enumerate([early, db.grade_updates], 1):
+        correct_grades(store, updates, run_date, delivery=delivery)
+    both_logs = store.history.read().join(store.audit_log.read(), "update_id")
+    return both_logs.select(
+        "update_id", "delivery", "log_id", "grade_id", "changed_by", "old_average", "old_value", "new_value"
+    )
 
 
 def correction_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who corrects grades, in which direction, and how often that turns a fail into a pass."""
-    return audit.activity_by_sender(corrections.correction_images(_judged_feed(Records(spark, data_dir))))
+    return audit.activity_by_sender(standing_images(Records(spark, data_dir)))
 
 
 def rescore_stale_grades(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write all grades corrected and scored afresh; return those whose score had gone stale."""
-    db = Records(spark, data_dir)
-    rescored = corrections.rescored_grades(db.original_grades, db.grade_updates)
+    db = Records(spark, data_dir, out_dir)
+    rescored = corrections.rescored_grades(db.original_grades, standing_updates(db))
     return corrections.stale_scores(publish_report(rescored, output_folder(spark, out_dir), "rescored_grades"))
 
 
 def grades_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """The grades as they stood at a past moment, for audits and appeals."""
     db = Records(spark, data_dir)
-    past = corrections.grades_as_of(db.original_grades, db.grade_updates, moment)
+    past = corrections.grades_as_of(db.original_grades, standing_updates(db), moment)
     return past.select("grade_id", *PAIR, *MARKS, "last_update_id")

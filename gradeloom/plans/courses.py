@@ -1,4 +1,4 @@
-"""Course reports."""
+"""Course reports. ``stored`` goes by the scores that were stored on entry, not by the marks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +8,9 @@ from gradeloom.operators.totals import course_totals, enrolled_pair_totals
 from gradeloom.sources.records import Records
 
 
-def system_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def system_average(spark: SparkSession, data_dir: str, *, stored: bool = False) -> DataFrame:
     """The mean exam score of all grades."""
-    return course_reports.system_average(Records(spark, data_dir).grades.agg(*score_totals()))
+    return course_reports.system_average(Records(spark, data_dir).read_grades(stored=stored).agg(*score_totals(stored)))
 
 
 def course_analysis(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
@@ -20,16 +20,18 @@ def course_analysis(spark: SparkSession, data_dir: str, *, by_id: bool = False)
     return course_reports.course_analysis(pairs, db.courses, db.enrollments, by_id=by_id)
 
 
-def course_pass_rate(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
+def course_pass_rate(spark: SparkSession, data_dir: str, *, by_id: bool = False, stored: bool = False) -> DataFrame:
     """The percentage of passing grades in each graded course."""
     db = Records(spark, data_dir)
-    return course_reports.course_pass_rate(course_totals(db.grades), db.courses, by_id=by_id)
+    totals = course_totals(db.read_grades(stored=stored), stored=stored)
+    return course_reports.course_pass_rate(totals, db.courses, by_id=by_id)
 
 
-def course_dashboard(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
+def course_dashboard(spark: SparkSession, data_dir: str, *, by_id: bool = False, stored: bool = False) -> DataFrame:
     """Each course's number of grades, class average and failures."""
     db = Records(spark, data_dir)
-    return course_reports.course_dashboard(course_totals(db.grades), db.courses, by_id=by_id)
+    totals = course_totals(db.read_grades(stored=stored), stored=stored)
+    return course_reports.course_dashboard(totals, db.courses, by_id=by_id)
 
 
 def course_class_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.functions.dates import years_before
+from gradeloom import sql_access
 from gradeloom.jobs import publishing, report_runs
-from gradeloom.jobs.upkeep import LIVE_YEARS
+from gradeloom.jobs.corrections import correct_grades
+from gradeloom.jobs.entry import enter_coursework_grades
+from gradeloom.jobs.following import follow_grades
+from gradeloom.jobs.store import GradeStore
+from gradeloom.jobs.upkeep import archive_grades
 from gradeloom.operators import department_reports, sampling, summaries
-from gradeloom.operators.corrections import apply_updates, changed_rows
 from gradeloom.operators.joins import union_all
 from gradeloom.operators.totals import course_totals
 from gradeloom.plans.defaults import ACHIEVER_MINIMUM, RUN_DATE, SEED
@@ -40,19 +43,37 @@ def performance_report_run(
     return _row_counts(report_runs.publish_performance_reports(db, folder, min_average))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stored_score_report_run(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Enter marks under the coursework rule, and publish transcripts and dashboards from the stored scores.
+
+    The session can then query the published reports and the role views from SQL, all with those scores.
+    """
+    db = Records(spark, data_dir)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    enter_coursework_grades(store, db.grade_submissions, db.attendance, db.students, db.courses, db.coursework_scores)
+
+    db = Records(spark, data_dir, store.folder)
+    published = report_runs.publish_stored_score_reports(db, store.folder)
+    sql_access.register(db, sql_access.ROLE_VIEWS, stored=True)
+    sql_access.register_reports(spark, store.folder, published)
+    return published["graded_transcripts"].drop("midterm", "final_exam")
+
+
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, stored: bool = False
+) -> DataFrame:
     """Precompute the five management dashboards, and give each one's size and headline figure.
 
     Read a dashboard with ``jobs.publishing.read_report``; it stays as it is until the next refresh.
     """
-    stored = report_runs.refresh_dashboards(Records(spark, data_dir), output_folder(spark, out_dir))
+    published = report_runs.refresh_dashboards(Records(spark, data_dir), output_folder(spark, out_dir), stored=stored)
     return union_all(
         rows.agg(
             F.lit(name).alias("dashboard"),
             F.count("*").alias("row_count"),
             F.max(HEADLINE_COLUMNS.get(name, F.lit(None))).cast("double").alias("headline"),
         )
-        for name, rows in stored.items()
+        for name, rows in published.items()
     )
 
 
@@ -66,20 +87,17 @@ def faculty_year_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | No
 def course_summary_merge(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store totals per course, then fold in the corrections and the grades due for the archive.
+    """Apply corrections, archive what is due, and fold both into the stored totals of live grades per course.
 
-    The three steps are labelled with the run date, so repeating a run counts nothing twice.
+    Only the first run totals all grades. Later ones read what the store has written since, entries included.
     """
     db = Records(spark, data_dir)
-    totals = publishing.course_totals_table(spark, output_folder(spark, out_dir))
-    grades = db.original_grades
-    totals.replace(course_totals(grades), f"entered-{run_date}")
-
-    before, after = changed_rows(grades, db.grade_updates)
-    publishing.merge_course_changes(totals, f"corrected-{run_date}", added=after, removed=before)
-
-    old = grades.where(F.col("graded_on") < years_before(run_date, LIVE_YEARS))
-    publishing.merge_course_changes(totals, f"archived-{run_date}", removed=apply_updates(old, db.grade_updates))
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    totals = publishing.course_totals_table(spark, store.folder)
+    follow_grades(store, totals, course_totals, live_only=True)
+    correct_grades(store, db.grade_updates, run_date)
+    archive_grades(store, run_date)
+    follow_grades(store, totals, course_totals, live_only=True)
     return summaries.course_summary(totals.read())
 
 

@@ -1,7 +1,9 @@
 """Defaults that make a plan's result repeatable. The command line always asks for the run date."""
 
-from datetime import date
+from datetime import date, datetime
 
 RUN_DATE = date(2026, 7, 1)
+# Plans that take a feed in two deliveries put the rows sent before this moment in the first.
+SECOND_DELIVERY = datetime(2026, 1, 1)
 SEED = 42
 ACHIEVER_MINIMUM = 45.0

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.jobs.indexes import department_grades
 from gradeloom.operators import department_reports
 from gradeloom.operators.totals import student_totals
 from gradeloom.plans.defaults import ACHIEVER_MINIMUM
@@ -30,7 +31,7 @@ def department_achievers(
 ) -> DataFrame:
     """Students whose mean exam score reaches a minimum, in all departments or one."""
     db = Records(spark, data_dir)
-    totals = student_totals(db.grades)
+    totals = student_totals(db.grades if dept_id is None else department_grades(db, dept_id))
     return department_reports.department_achievers(totals, db.students, db.departments, min_average, dept_id)
 
 

@@ -1,12 +1,20 @@
 """Scoring grades and entering new ones."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.jobs import entry
+from gradeloom.functions.dates import wall_clock
+from gradeloom.jobs import entry, following
+from gradeloom.jobs.gates import sort_uploads
 from gradeloom.jobs.publishing import publish_report
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators import entry as gates
 from gradeloom.operators import scoring
+from gradeloom.operators.joins import union_all
+from gradeloom.plans.defaults import SECOND_DELIVERY
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import PAIR
@@ -42,6 +50,25 @@ def grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     return outcomes.select("submission_id", *PAIR, "error_code", "grade_id", "average", "status")
 
 
+def entry_summary_upkeep(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, second_delivery: datetime = SECOND_DELIVERY
+) -> DataFrame:
+    """Keep totals per student and course current through two deliveries of marks; return them after each.
+
+    The first has the submissions sent before a moment, the second all. From then on, every job that
+    changes the store's grades updates these summaries too.
+    """
+    db = Records(spark, data_dir)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    following.refresh_summaries(store, start=True)
+    early = db.grade_submissions.where(F.col("submitted_at") < wall_clock(second_delivery))
+    entry.enter_grades(store, early, db.enrollments)
+    first = following.read_summaries(store, bookmark=f"before-{second_delivery:%Y%m%dT%H%M%S}")
+    entry.enter_grades(store, db.grade_submissions, db.enrollments)
+    stages = enumerate([first, following.read_summaries(store)], 1)
+    return union_all(summaries.select(F.lit(delivery).alias("delivery"), "*") for delivery, summaries in stages)
+
+
 def coursework_grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Enter submissions under the absence limit, scored with the student's coursework."""
     db = Records(spark, data_dir)
@@ -57,8 +84,8 @@ def enrollment_gate(
 ) -> DataFrame:
     """Accept an upload of marks only if all its students are enrolled."""
     db = Records(spark, data_dir)
-    gated = gates.enrollment_gate(db.grade_submissions, db.enrollments, whole_upload=whole_upload)
-    return entry.sort_uploads(gated, f"{output_folder(spark, out_dir)}/enrollment_gate")
+    gate, folder = partial(gates.enrollment_gate, enrollments=db.enrollments), output_folder(spark, out_dir)
+    return sort_uploads(db.grade_submissions, gate, f"{folder}/enrollment_gate", whole_upload=whole_upload)
 
 
 def attendance_gate(
@@ -66,5 +93,5 @@ def attendance_gate(
 ) -> DataFrame:
     """Accept an upload of marks only if none of its students is over the absence limit."""
     db = Records(spark, data_dir)
-    gated = gates.attendance_gate(db.grade_submissions, db.attendance, exact=exact, whole_upload=whole_upload)
-    return entry.sort_uploads(gated, f"{output_folder(spark, out_dir)}/attendance_gate")
+    gate, folder = partial(gates.attendance_gate, attendance=db.attendance, exact=exact), output_folder(spark, out_dir)
+    return sort_uploads(db.grade_submissions, gate, f"{folder}/attendance_gate", whole_upload=whole_upload)

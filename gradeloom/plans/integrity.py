@@ -139,7 +139,8 @@ def records_load(
     loaded after that table's files. The output folder can serve as ``data_dir`` for other plans.
     """
     source, target = Records(spark, data_dir), Records(spark, output_folder(spark, out_dir))
-    batches = {name: [source.table(name)] for name in load.LOADED_TABLES}
+    curriculum = [name for name, spec in TABLES.items() if spec.is_curriculum and source.has(name)]
+    batches = {name: [source.table(name)] for name in (*load.LOADED_TABLES, *curriculum)}
     for name, rows in (literal_rows or {}).items():
         batches[name].append(rows)
     load.load_records(target, batches)

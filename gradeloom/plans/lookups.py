@@ -1,21 +1,23 @@
-"""Looking up single students and grades."""
+"""Looking up single students and grades. Grades come from their sorted copy, if the records have one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.jobs.indexes import find_grades
 from gradeloom.operators.lookups import only, student_presence
 from gradeloom.sources.records import Records
 
 
 def student_grade_lookup(spark: SparkSession, data_dir: str, *, student_id: int = 5000) -> DataFrame:
     """All grades of one student."""
-    return only(Records(spark, data_dir).grades, student_id=student_id)
+    return find_grades(Records(spark, data_dir), partial(only, student_id=student_id))
 
 
 def pair_grade_lookup(spark: SparkSession, data_dir: str, *, student_id: int = 5001, course_id: int = 2) -> DataFrame:
     """The grades of one student in one course."""
-    return only(Records(spark, data_dir).grades, student_id=student_id, course_id=course_id)
+    return find_grades(Records(spark, data_dir), partial(only, student_id=student_id, course_id=course_id))
 
 
 def student_exists(

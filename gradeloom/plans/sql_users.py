@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import sql_access
+from gradeloom.functions.scoring import exam_tenths
 from gradeloom.sources.records import Records
 
 AVERAGES_BY_DEPARTMENT = """
@@ -35,6 +36,21 @@ FROM answers
 GROUP BY dept_id, min_average
 """
 
+REACH_BY_USER_NAME = """
+SELECT user_name,
+       coalesce(grade_count, 0) AS grade_count,
+       coalesce(student_count, 0) AS student_count,
+       coalesce(course_count, 0) AS course_count,
+       average
+FROM (SELECT DISTINCT user_name FROM {logins} WHERE user_name IS NOT NULL)
+LEFT JOIN (
+  SELECT user_name, count(*) AS grade_count, count(DISTINCT student_id) AS student_count,
+         count(DISTINCT course_id) AS course_count, try_divide(sum(tenths), 10 * count(tenths)) AS average
+  FROM {visible}
+  GROUP BY user_name
+) USING (user_name)
+"""
+
 
 def sql_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of student averages per department, from the ``enrolled_student_averages`` view."""
@@ -46,3 +62,10 @@ def sql_report_functions(spark: SparkSession, data_dir: str, *, minimums: Sequen
     """Achievers and their transcript lines per department and minimum, from the table functions."""
     sql_access.register(Records(spark, data_dir), ["department_achievers", "graded_transcript"])
     return spark.sql(ACHIEVERS_BY_MINIMUM, args={"minimums": list(minimums)})
+
+
+def sql_role_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user name can reach through the ``visible_grades`` view of ``sql_access.restricted_session``."""
+    db = Records(spark, data_dir)
+    visible = sql_access.grades_by_user_name(db, db.logins).withColumn("tenths", exam_tenths())
+    return spark.sql(REACH_BY_USER_NAME, logins=db.logins, visible=visible)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import grade_term
 from gradeloom.functions.scoring import mean_score, score_totals
-from gradeloom.jobs import layouts, upkeep
+from gradeloom.jobs import layouts, upkeep, year_close
+from gradeloom.jobs.indexes import PairIndex
 from gradeloom.jobs.publishing import publish_report
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators import ordering, transcripts
-from gradeloom.operators.joins import matched
+from gradeloom.operators.joins import having_keys_of
+from gradeloom.operators.lookups import only
 from gradeloom.plans.defaults import RUN_DATE
+from gradeloom.session import run_together
 from gradeloom.sources.folders import output_folder
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import GRADES, PAIR
@@ -42,6 +45,23 @@ def archive_old_grades(
     return store.all_grades().select(*GRADES.columns, "store", "archived_on")
 
 
+def academic_year_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    opened_on: date | None = None,
+) -> DataFrame:
+    """Graduate students by their study plans, then move grades between the hot, cold and archive tiers.
+
+    If no tiers are stored, they start as of ``opened_on``, by default a year before the run date.
+    """
+    leap_day = (run_date.month, run_date.day) == (2, 29)
+    opened_on = opened_on or date(run_date.year - 1, run_date.month, run_date.day - leap_day)
+    return year_close.close_year(Records(spark, data_dir, out_dir), output_folder(spark, out_dir), run_date, opened_on)
+
+
 def hot_cold_split(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +81,7 @@ def year_department_layout(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Store the grades in folders by year and department, and describe each folder."""
     db = Records(spark, data_dir)
     table = layouts.year_department_table(spark, output_folder(spark, out_dir))
-    layouts.write_by_year_department(table, db.grades, db.students)
+    layouts.write_by_year_department(table, db)
     return (
         table.read()
         .groupBy(*table.partition_by)
@@ -75,7 +95,7 @@ def partitioned_grade_append(spark: SparkSession, data_dir: str, *, out_dir: str
     db = Records(spark, data_dir)
     table = layouts.year_department_table(spark, output_folder(spark, out_dir))
     if not table.exists():
-        layouts.write_by_year_department(table, db.grades, db.students)
+        layouts.write_by_year_department(table, db)
     layouts.append_submissions(table, db.grade_submissions, db.enrollments, db.students)
     return (
         table.read()
@@ -89,10 +109,32 @@ def partitioned_grade_append(spark: SparkSession, data_dir: str, *, out_dir: str
 
 
 def clustered_grade_lookup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store the grades sorted by student and course, and fetch the submitted pairs' grades from there."""
-    db = Records(spark, data_dir)
-    path = f"{output_folder(spark, out_dir)}/grades_by_student_course"
-    return matched(layouts.write_sorted(db.grades, path, [*PAIR, "grade_id"]), db.grade_submissions, PAIR)
+    """Keep the grades sorted by student and course, and fetch the submitted pairs' grades from there."""
+    db = Records(spark, data_dir, out_dir)
+    index = PairIndex(db, "grades", output_folder(spark, out_dir)).refresh()
+    return index.copy.read(having_keys_of(db.grade_submissions, PAIR))
+
+
+def indexed_student_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    student_id: int | None = None,
+    course_id: int | None = None,
+) -> DataFrame:
+    """Keep enrollments and grades sorted by student and course, and serve course records from those copies.
+
+    The records are one student's, or else those of all students who have a submission.
+    """
+    db, folder = Records(spark, data_dir, out_dir), output_folder(spark, out_dir)
+
+    def requested(rows: DataFrame) -> DataFrame:
+        rows = only(rows, student_id=student_id, course_id=course_id)
+        return having_keys_of(db.grade_submissions, ["student_id"])(rows) if student_id is None else rows
+
+    indexes = run_together(spark, [PairIndex(db, name, folder).refresh for name in ("enrollments", "grades")])
+    return transcripts.course_records(*(index.copy.read(requested) for index in indexes))
 
 
 def latest_term_grades(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -33,15 +33,15 @@ def stream_grade_corrections(spark: SparkSession, data_dir: str, *, out_dir: str
 
 def stream_course_summary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep the course dashboard current as grades arrive."""
-    db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
-    summaries.start_course_totals(db.stream("grades"), folder).awaitTermination()
+    db, folder = Records(spark, data_dir, out_dir), output_folder(spark, out_dir)
+    summaries.follow_course_totals(db, folder).awaitTermination()
     return course_dashboard(summaries.course_totals_table(spark, folder).read(), db.courses)
 
 
 def stream_student_summary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep each student's average and standing current as grades arrive."""
-    db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
-    summaries.start_student_totals(db.stream("grades"), folder).awaitTermination()
+    db, folder = Records(spark, data_dir, out_dir), output_folder(spark, out_dir)
+    summaries.follow_student_totals(db, folder).awaitTermination()
     return student_summary(summaries.student_totals_table(spark, folder).read())
 
 

@@ -1,4 +1,4 @@
-"""Student reports and transcripts."""
+"""Student reports and transcripts. ``stored`` goes by the scores that were stored on entry, not by the marks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +25,10 @@ def grade_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.grade_sheet(db.grades, db.students, db.courses)
 
 
-def grade_preview(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def grade_preview(spark: SparkSession, data_dir: str, *, count: int = 10, stored: bool = False) -> DataFrame:
     """The first few scored grades, for a quick look at a data set."""
     db = Records(spark, data_dir)
-    return transcripts.grade_preview(db.grades, db.students, db.courses, count)
+    return transcripts.grade_preview(db.read_grades(stored=stored), db.students, db.courses, count)
 
 
 def student_averages(spark: SparkSession, data_dir: str, *, by_id: bool = False) -> DataFrame:
@@ -55,10 +55,13 @@ def top_student(spark: SparkSession, data_dir: str, *, count: int = 1, by_id: bo
     return student_reports.top_students(student_totals(db.grades), db.students, count, by_id=by_id)
 
 
-def leaderboard(spark: SparkSession, data_dir: str, *, count: int = 10, by_id: bool = False) -> DataFrame:
+def leaderboard(
+    spark: SparkSession, data_dir: str, *, count: int = 10, by_id: bool = False, stored: bool = False
+) -> DataFrame:
     """The best overall averages, with their places."""
     db = Records(spark, data_dir)
-    return student_reports.leaderboard(student_totals(db.grades), db.students, count, by_id=by_id)
+    totals = student_totals(db.read_grades(stored=stored), stored=stored)
+    return student_reports.leaderboard(totals, db.students, count, by_id=by_id)
 
 
 def busiest_student(spark: SparkSession, data_dir: str, *, count: int = 1) -> DataFrame:
@@ -73,10 +76,12 @@ def enrolled_student_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return student_reports.enrolled_student_averages(enrolled_pair_totals(db.enrollments, db.grades), db.students)
 
 
-def graded_transcripts(spark: SparkSession, data_dir: str, *, student_id: int | None = None) -> DataFrame:
+def graded_transcripts(
+    spark: SparkSession, data_dir: str, *, student_id: int | None = None, stored: bool = False
+) -> DataFrame:
     """Transcripts of recorded grades, for all students or one."""
     db = Records(spark, data_dir)
-    return transcripts.graded_transcripts(db.grades, db.students, db.courses, student_id)
+    return transcripts.graded_transcripts(db.read_grades(stored=stored), db.students, db.courses, student_id)
 
 
 def enrollment_transcripts(spark: SparkSession, data_dir: str, *, student_id: int | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Paths on the cluster's shared file system."""
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.session import unless_set
 
@@ -36,18 +38,38 @@ def matching_paths(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that two spellings of it can be compared."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A short digest that changes when a file at the path is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(path))
+    listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return digest(*listing)
+
+
+def digest(*parts: object) -> str:
+    """Some values as a short text that may stand in a label."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor must be able to reach.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave that unset, and
-    then gets a temporary folder.
+    then gets a temporary folder that lasts as long as the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gradeloom-"))
+        file_system, temporary = _locate(spark, "file:" + tempfile.mkdtemp(prefix="gradeloom-"))
+        file_system.deleteOnExit(temporary)
+        context.setCheckpointDir(temporary.toString())
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -60,8 +82,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
     spark = rows.sparkSession
-    file_system, folder = _locate(spark, shared_folder(spark))
-    wanted = file_system.makeQualified(folder).toString()
+    wanted = qualified(spark, shared_folder(spark))
     # Spark reads the setting only at start-up, so a session that was given it later needs telling.
     if not f"{spark.sparkContext.getCheckpointDir()}/".startswith(f"{wanted}/"):
         spark.sparkContext.setCheckpointDir(wanted)

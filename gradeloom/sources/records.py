@@ -2,21 +2,22 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.functions.dates import wall_clock
-from gradeloom.sources.folders import escape_glob, matching_paths
+from gradeloom.functions.scoring import MARKS, SCORES, entry_status, exam_average
+from gradeloom.sources.folders import digest, escape_glob, files_version, matching_paths
 from gradeloom.sources.schemas import DATE, GRADES, TABLES, TIMESTAMP
-from gradeloom.sources.stored import StoredTable
+from gradeloom.sources.stored import Narrowing, StoredTable, every_row
+from gradeloom.sources.stored_grades import StoredGrades
 
 # Bounding a micro-batch also bounds how many rows of one key a streaming task can receive at once.
 FILES_PER_BATCH = 256
 
-LIVE_GRADES = "live_grades"
-
 _ISO_PARSERS = {DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat}
 
 
@@ -81,7 +82,11 @@ class Records:
 
     A table is either ``<name>.parquet``, a file or a folder of files, or the stored table
     ``<name>`` that the validated load or a generator wrote. So the output of one job can be the
-    input of the next. If the folder holds a grade store, ``grades`` are its live grades.
+    input of the next. Once a grade store has imported the grades, ``grades`` are all that it holds, live
+    and archived, and new ones come through grade entry.
+
+    Args:
+        store_dir: Where to look for a grade store first, if not in the folder itself.
     """
 
     departments = _table("departments")
@@ -96,10 +101,14 @@ class Records:
     teacher_courses = _table("teacher_courses")
     grade_submissions = _table("grade_submissions")
     grade_updates = _table("grade_updates")
+    course_credits = _table("course_credits")
+    compulsory_courses = _table("compulsory_courses")
+    study_plans = _table("study_plans")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store_dir: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.store_dir = store_dir
         self._opened: dict[str, DataFrame] = {}
 
     def parquet_path(self, name: str) -> str:
@@ -110,32 +119,71 @@ class Records:
         spec = TABLES[name]
         return StoredTable(self.spark, f"{self.folder}/{name}", spec.schema, key=spec.key)
 
-    def written(self, name: str) -> StoredTable | None:
-        """The stored table that stands in for ``<name>.parquet``, if a job has written one."""
-        candidates = [self.stored(name)]
-        if name == GRADES.name:
-            candidates.insert(0, StoredTable(self.spark, f"{self.folder}/{LIVE_GRADES}", GRADES.schema, key=GRADES.key))
-        return next((table for table in candidates if table.exists()), None)
+    @cached_property
+    def store(self) -> StoredGrades | None:
+        """The grade store, if there is one."""
+        stores = (StoredGrades(self.spark, folder) for folder in (self.store_dir, self.folder) if folder)
+        return next((store for store in stores if store.grades.exists()), None)
+
+    def written(self, name: str) -> StoredGrades | StoredTable | None:
+        """What stands in for ``<name>.parquet``, if a job has written that table."""
+        if name == GRADES.name and self.store:
+            return self.store
+        table = self.stored(name)
+        return table if table.exists() else None
 
     def has(self, name: str) -> bool:
-        return bool(self.written(name) or matching_paths(self.spark, escape_glob(self.parquet_path(name))))
+        return bool(self.written(name)) or self._has_files(name)
 
     def table(self, name: str) -> DataFrame:
         """The named table, fixed to the files it had when it was first asked for."""
         if name not in self._opened:
-            written = self.written(name)
-            self._opened[name] = written.read() if written else read_table(self.spark, self.parquet_path(name), name)
+            self._opened[name] = self.read_grades() if name == GRADES.name else self._delivered(name)
         return self._opened[name]
 
+    def read_grades(self, narrow: Narrowing = every_row, *, stored: bool = False, live_only: bool = False) -> DataFrame:
+        """The grades, or the few that ``narrow`` keeps.
+
+        Args:
+            stored: Add the ``average`` and ``status`` that each was given on entry. They differ from those
+                of its marks after coursework entry and after corrections.
+            live_only: Leave out what has been archived.
+        """
+        if self.store:
+            grades = self.store.grades.read(narrow) if live_only else self.store.all_grades(narrow)
+            return grades.select(*GRADES.columns, *(SCORES if stored else ()))
+        grades = narrow(self._delivered(GRADES.name))
+        return grades.withColumns({"average": exam_average(), "status": entry_status()}) if stored else grades
+
     @property
     def original_grades(self) -> DataFrame:
-        """The grades as delivered, whatever a store has made of them. Replays of corrections start here."""
-        loaded = self.stored(GRADES.name)
-        return loaded.read() if loaded.exists() else read_table(self.spark, self.parquet_path(GRADES.name), GRADES.name)
+        """All grades with the marks and scores that they were first given. Replays of corrections start here."""
+        if not self.store:
+            return self.read_grades(stored=True)
+        uncorrected = self.store.all_grades().withColumns({mark: F.col(f"first_{mark}") for mark in MARKS})
+        return uncorrected.select(*GRADES.columns, *SCORES, "coursework_points")
+
+    def delivery_version(self, name: str) -> str:
+        """A digest that changes whenever the table is delivered or loaded anew. A store's changes do not count."""
+        commits = self.stored(name).commits()
+        if commits or not self._has_files(name):
+            return digest(commits[-1:])
+        return files_version(self.spark, self.parquet_path(name))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The files of ``<name>.parquet`` as a stream, oldest first."""
+        """The files of ``<name>.parquet`` as a stream, oldest first. They must be what the table is read from."""
+        if self.written(name):
+            raise ValueError(f"Jobs have written {name} in {self.folder}, so its delivered files are not the table")
+        if not self._has_files(name):
+            raise FileNotFoundError(f"There is no {self.parquet_path(name)} to follow")
         # A stream takes a single file only through a glob; the braces make one that fits folders too.
         glob = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(TABLES[name].schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+
+    def _has_files(self, name: str) -> bool:
+        return bool(matching_paths(self.spark, escape_glob(self.parquet_path(name))))
+
+    def _delivered(self, name: str) -> DataFrame:
+        loaded = self.stored(name)
+        return loaded.read() if loaded.exists() else read_table(self.spark, self.parquet_path(name), name)

@@ -48,6 +48,7 @@ class TableSpec:
         unique_pair: Whether a student and course should occur together only once. Retakes break
             this rule routinely, so it is reported and repaired on request, not enforced on load.
         run_time_defaults: Timestamp columns that take the run time when a writer leaves them out.
+        is_curriculum: Whether the table describes study plans. Those are optional, and loaded as they come.
     """
 
     name: str
@@ -60,6 +61,7 @@ class TableSpec:
     unique_pair: bool = False
     run_time_defaults: tuple[str, ...] = ()
     is_feed: bool = False
+    is_curriculum: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -179,6 +181,24 @@ GRADE_UPDATES = TableSpec(
     run_time_defaults=("changed_at",),
     is_feed=True,
 )
+COURSE_CREDITS = TableSpec(
+    "course_credits",
+    schema_of(course_id=ID, credits=INT),
+    key=("course_id",),
+    is_curriculum=True,
+)
+COMPULSORY_COURSES = TableSpec(
+    "compulsory_courses",
+    schema_of(curriculum_id=ID, course_id=ID),
+    key=(),
+    is_curriculum=True,
+)
+STUDY_PLANS = TableSpec(
+    "study_plans",
+    schema_of(student_id=ID, curriculum_id=ID, required_credits=INT),
+    key=("student_id",),
+    is_curriculum=True,
+)
 
 TABLES = {
     spec.name: spec
@@ -195,5 +215,8 @@ TABLES = {
         TEACHER_COURSES,
         GRADE_SUBMISSIONS,
         GRADE_UPDATES,
+        COURSE_CREDITS,
+        COMPULSORY_COURSES,
+        STUDY_PLANS,
     )
 }

@@ -7,12 +7,17 @@ that Spark marked with ``_SUCCESS``::
     grades/commit=00000001-replace/
     grades/commit=00000002-append/
     grades/commit=00000003-upsert-corrections-1/
+    grades/commit=00000004-expire_20210630-archived-1/
 
-Nothing is ever overwritten or deleted. A table must have one writer at a time.
+A change writes the changed rows alone, and nothing is ever overwritten or deleted. A table must have one
+writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,33 +26,52 @@ from pyspark.sql.types import StructType
 
 from gradeloom.session import unless_set
 from gradeloom.sources.folders import escape_glob, matching_paths
+from gradeloom.sources.schemas import TEXT, schema_of
 
-# How many writes a table may span before it is worth rewriting in one piece.
+# How many small writes a table may gather before they are worth merging.
 COMPACT_BEYOND = 64
 
 # Spark starts a job to list any folder with over 32 subfolders, which for a few dozen is the slow way.
 _PARTITION_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 
 _LABEL = r"[\w.-]+"
-_FOLDER = re.compile(rf"/(commit=(\d+)-(replace|append|upsert)(?:-({_LABEL}))?)(?:/_SUCCESS)?$")
+_KIND = r"(replace|append|upsert|delete|expire)(?:_(\d+))?"
+_FOLDER = re.compile(rf"/(commit=(\d+)-{_KIND}(?:-({_LABEL}))?)(?:/_SUCCESS)?$")
+
+# Keeps some of the rows, going only by columns that no upsert changes.
+Narrowing = Callable[[DataFrame], DataFrame]
+
+# Each is called with the table after every write that this application finishes.
+commit_listeners: list[Callable[["StoredTable"], None]] = []
+
+
+def every_row(rows: DataFrame) -> DataFrame:
+    """The narrowing that keeps all."""
+    return rows
 
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table. ``reach`` is the first write that a merge stands for, or an expiry's last day."""
 
     number: int
     kind: str
+    reach: int | None
     label: str | None
     path: str
 
+    @property
+    def is_merge(self) -> bool:
+        return self.reach is not None and self.kind != "expire"
+
 
 class StoredTable:
-    """A table written by jobs: its latest replacement, plus what was appended or upserted since.
+    """A table written by jobs: its latest replacement, and the changes since.
 
     Args:
         schema: Rows are cast to it when written, and the table reads as empty until then.
             Without one, the table takes the schema of its rows.
-        key: The columns that identify a row, for ``upsert`` and ``without_stored``.
+        key: The columns that identify a row, for ``upsert``, ``delete`` and ``without_stored``.
+        dated_by: The date column that ``expire`` goes by.
         partition_by: Columns to lay each write out by, so that filters on them skip folders.
         options: Parquet writer options.
 
@@ -62,6 +86,7 @@ class StoredTable:
         schema: StructType | None = None,
         *,
         key: Sequence[str] = (),
+        dated_by: str | None = None,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ):
@@ -69,6 +94,7 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.dated_by = dated_by
         self.partition_by = list(partition_by)
         self.options = dict(options or {})
 
@@ -82,25 +108,42 @@ class StoredTable:
     def has_label(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        current = self._current_commits()
-        upserts = [commit for commit in current if commit.kind == "upsert"]
-        others = [commit for commit in current if commit.kind != "upsert"]
-        if not upserts:
-            return self._scan(others).drop("commit")
-        changed = self._newest_per_key(upserts)
-        if not others:
-            return changed
-        return self._without_keys(self._scan(others).drop("commit"), changed).unionByName(changed)
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows of one write."""
-        return self._scan([commit]).drop("commit")
+    def counter(self, name: str) -> int | None:
+        """The number in the latest label ``<name>-<number>``. Jobs keep their place so, and need no scan for it."""
+        labels = [commit.label for commit in self.commits() if re.fullmatch(rf"{name}--?\d+", commit.label or "")]
+        return int(labels[-1].removeprefix(f"{name}-")) if labels else None
+
+    def read(self, narrow: Narrowing = every_row, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows as they are now, or as some ``commits`` leave them. Later writes do not change the result.
+
+        ``narrow`` is applied before changes are matched with older rows. So asking for a few rows shuffles
+        only those, however many others have been changed.
+        """
+        current = _current(self.commits() if commits is None else commits)
+        added, upserts, deletes = (
+            [commit for commit in current if commit.kind in kinds]
+            for kinds in (("replace", "append"), ("upsert",), ("delete",))
+        )
+        rows = narrow(self._unexpired(upserts or added, current))
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(*self._needed_key()).orderBy(F.desc("commit"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        rows = rows.drop("commit", "_age")
+        if upserts and added:
+            older = narrow(self._unexpired(added, current)).drop("commit")
+            rows = _without_keys(older, rows, self._needed_key()).unionByName(rows)
+        if deletes:
+            gone = self.spark.read.parquet(*(escape_glob(commit.path) for commit in deletes))
+            rows = _without_keys(rows, gone, gone.columns)
+        return rows
+
+    def read_commit(self, *commits: Commit) -> DataFrame:
+        """The rows that some writes brought."""
+        return self._scan(commits).drop("commit")
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows, less those whose key is in the table."""
-        return self._without_keys(rows, self.read())
+        return _without_keys(rows, self.read(), self._needed_key())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -109,7 +152,7 @@ class StoredTable:
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return the stored copy."""
         self.replace(rows)
-        return self._scan(self._current_commits(), rows.schema).drop("commit")
+        return self._scan(self.commits()[-1:], rows.schema).drop("commit")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows whose keys are known to be new."""
@@ -121,64 +164,99 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Add or supersede one row per key, without rewriting the other rows."""
-        if not self.key:
-            raise ValueError(f"{self.path} needs a key to take upserts")
+        self._needed_key()
         self._write(rows, "upsert", label)
 
+    def delete(self, rows: DataFrame, label: str | None = None) -> None:
+        """Remove the keys of ``rows``. They stay removed until the table is replaced."""
+        self._write(rows.select(*self._needed_key()), "delete", label)
+
+    def expire(self, last_day: date, label: str | None = None) -> None:
+        """Remove the rows now in the table that are dated ``last_day`` or earlier. No row is written."""
+        if not self.dated_by:
+            raise ValueError(f"{self.path} needs a date column to expire rows")
+        self._write(self._scan([]), f"expire_{last_day.isoformat().replace('-', '')}", label)
+
+    def merge_changes(self, beyond: int = COMPACT_BEYOND) -> None:
+        """Merge the appends, or the upserts, since the last merge if they number more than ``beyond``.
+
+        The replacement under them and earlier merges are left alone, so a row is merged once.
+        """
+        current = _current(self.commits())
+        expiries = [commit for commit in current if commit.kind == "expire"]
+        for kind in ("append", "upsert"):
+            loose = [commit for commit in current if commit.kind == kind and not commit.is_merge]
+            if len(loose) > beyond:
+                merged = self.read(commits=sorted(loose + expiries)).hint("rebalance", *self.partition_by)
+                self._write(merged, f"{kind}_{loose[0].number}", None)
+
     def compact(self, beyond: int = COMPACT_BEYOND) -> None:
         """Rewrite the table in one piece if reading it takes more than ``beyond`` writes."""
-        if len(self._current_commits()) > beyond:
+        if len(_current(self.commits())) > beyond:
             self.replace(self.read().hint("rebalance", *self.partition_by))
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, for the operator's retention policy to remove.
-
-        Removing a folder forgets its label, so keep those whose write could still be replayed.
-        """
-        current = self._current_commits()
+        """Superseded and abandoned folders. Removing a whole folder forgets its label; see ``unused_files``."""
+        current = _current(self.commits())
         newest = current[-1].number if current else 0
         older = [commit for commit in self._list("commit=*") if commit.number < newest]
         return [commit.path for commit in older if commit not in current]
 
+    def unused_files(self) -> list[str]:
+        """The data files in ``unused_folders``. Removing just these frees the space and keeps all labels.
+
+        A retention policy may do so once running readers, and summaries that follow the table, have moved on.
+        """
+        patterns = [f"{escape_glob(folder)}/{'*/' * len(self.partition_by)}part-*" for folder in self.unused_folders()]
+        return [path for pattern in patterns for path in matching_paths(self.spark, pattern)]
+
+    def _needed_key(self) -> list[str]:
+        if not self.key:
+            raise ValueError(f"{self.path} needs a key to tell its rows apart")
+        return self.key
+
     def _list(self, glob: str) -> list[Commit]:
         paths = matching_paths(self.spark, f"{escape_glob(self.path)}/{glob}")
-        found = (match.groups() for match in map(_FOLDER.search, paths) if match)
+        found = sorted(match.groups() for match in map(_FOLDER.search, paths) if match)
         return [
-            Commit(int(number), kind, label, f"{self.path}/{folder}")
-            for folder, number, kind, label in sorted(found)
+            Commit(int(number), kind, reach and int(reach), label, f"{self.path}/{folder}")
+            for folder, number, kind, reach, label in found
         ]
 
-    def _current_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((c.number for c in commits if c.kind == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _scan(self, commits: list[Commit], fallback_schema: StructType | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], fallback_schema: StructType | None = None) -> DataFrame:
+        """The rows of some writes, with the name of each one's folder in ``commit``."""
         schema = self.schema or fallback_schema
+        schema = schema and schema_of(schema, commit=TEXT)
         if not commits:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
             # The limit tells the optimizer that there are no rows, so joins against them vanish.
-            return self.spark.createDataFrame([], schema).limit(0)
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+            return self.spark.range(0, numPartitions=1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
         with unless_set(self.spark, _PARTITION_LISTING if self.partition_by else {}):
             return reader.parquet(*(escape_glob(commit.path) for commit in commits))
 
-    def _newest_per_key(self, upserts: list[Commit]) -> DataFrame:
-        rows = self._scan(upserts)
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("commit", "_age")
-
-    def _without_keys(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.path} needs a key to tell its rows apart")
-        keys = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in self.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self.key]
-        return rows.join(keys, same_key, "left_anti")
+    def _unexpired(self, commits: list[Commit], current: list[Commit]) -> DataFrame:
+        """Like ``_scan``, less the rows that a later expiry removed. The filter reaches the Parquet reader."""
+        expiries = [commit for commit in current if commit.kind == "expire"]
+        if not (commits and expiries):
+            return self._scan(commits)
+        if not self.dated_by:
+            raise ValueError(f"{self.path} has expired rows, and needs its date column to be read")
+
+        def last_expired_day(commit: Commit) -> int:
+            return max((expiry.reach for expiry in expiries if expiry.number > commit.number), default=0)
+
+        day, parts = F.col(self.dated_by), []
+        for last_day, alike in groupby(commits, last_expired_day):
+            rows = self._scan(list(alike))
+            if last_day:
+                rows = rows.where(day.isNull() | (day > datetime.strptime(f"{last_day:08d}", "%Y%m%d").date()))
+            parts.append(rows)
+        return reduce(DataFrame.unionByName, parts)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is not None:
@@ -186,9 +264,28 @@ class StoredTable:
                 raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
             if self.has_label(label):
                 return
-        if self.schema is not None:
+        if self.schema is not None and kind != "delete":
             rows = rows.select(*self.schema.fieldNames()).to(self.schema)
         number = max((commit.number for commit in self._list("commit=*")), default=0) + 1
         folder = f"{self.path}/commit={number:08d}-{kind}" + (f"-{label}" if label else "")
         options = self.options | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.options(**options).partitionBy(*self.partition_by).parquet(folder)
+        rows.write.options(**options).partitionBy([] if kind == "delete" else self.partition_by).parquet(folder)
+        for listener in commit_listeners:
+            listener(self)
+
+
+def _current(commits: Sequence[Commit]) -> list[Commit]:
+    """The writes that neither a replacement nor a merge has superseded."""
+    current = []
+    for commit in commits:
+        if commit.kind == "replace":
+            current = []
+        elif commit.is_merge:
+            current = [older for older in current if older.kind != commit.kind or older.number < commit.reach]
+        current.append(commit)
+    return current
+
+
+def _without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    keys = other.select(*(F.col(name).alias(f"_stored_{name}") for name in key))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key], "left_anti")

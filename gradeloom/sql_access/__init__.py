@@ -1,19 +1,30 @@
 """The records and the named reports for people who work in Spark SQL.
 
-Tables, views and table functions are all registered as SQL text, which Spark resolves anew for each
-query. They therefore follow the current files and need no refreshing. The ``.sql`` files in this
-folder hold the definitions, with the grading constants filled in from ``functions.scoring``.
+Views and table functions are registered as SQL text, which Spark resolves anew for each query, and so are
+the tables that are delivered as files. A table that jobs write has no single path to name. Its view is
+made again after each write of this application; to see another application's writes, register again.
+The ``.sql`` files in this folder hold the definitions, with the constants of ``functions.scoring`` filled in.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 from importlib.resources import files
+from threading import RLock
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.functions import scoring
 from gradeloom.session import run_in_order
-from gradeloom.sources.folders import escape_glob
+from gradeloom.sources.folders import escape_glob, qualified
 from gradeloom.sources.records import Records
-from gradeloom.sources.schemas import TABLES
+from gradeloom.sources.schemas import GRADES, TABLES
+from gradeloom.sources.stored import StoredTable, commit_listeners
+from gradeloom.sources.stored_grades import LIVE_GRADES
+
+ROLE_VIEWS = ("own_grades", "teacher_gradebook", "department_roster")
+_POLICY_TABLES = ("logins", "students", "teacher_courses", "grades")
 
 # Each view or table function, with the names that its definition uses.
 DEFINITIONS = {
@@ -22,6 +33,8 @@ DEFINITIONS = {
     "own_grades": ("logins", "students", "courses", "scored_grades"),
     "teacher_gradebook": ("teacher_courses", "students", "courses", "scored_grades"),
     "department_roster": ("departments", "students", "courses", "scored_grades"),
+    "grades_by_user_name": ("logins", "students", "teacher_courses", "scored_grades"),
+    "visible_grades": ("grades_by_user_name",),
     "department_achievers": ("departments", "students", "scored_grades"),
     "graded_transcript": ("students", "courses", "scored_grades"),
 }
@@ -31,33 +44,129 @@ _CONSTANTS = {
     "final_weight": scoring.EXAM_WEIGHTS[1],
     "pass_mark": scoring.PASS_MARK,
     "final_floor": scoring.FINAL_EXAM_FLOOR,
+    **{name: name for name in _POLICY_TABLES},
+    "grades": "(SELECT * EXCEPT (tenths) FROM scored_grades)",
 }
 
+# Per session and view: the stored tables that it shows or may come to show, and how to make it again.
+_followers: WeakKeyDictionary[SparkSession, dict[str, tuple[set[str], Callable]]] = WeakKeyDictionary()
+_followers_lock = RLock()
+
 
-def register(records: Records, names: Iterable[str] | None = None) -> None:
+def register(records: Records, names: Iterable[str] | None = None, *, stored: bool = False) -> None:
     """Make the named tables, views and functions usable in the session, with all that they need.
 
-    Without ``names``, everything that the folder has the tables for is registered.
+    Without ``names``, everything that the folder has the tables for is registered. With ``stored``, the
+    reports go by the scores that were stored on entry, not by the marks.
     """
     if names is None:
         missing = {table for table in TABLES if not records.has(table)}
         names = [name for name in (*TABLES, *DEFINITIONS) if not _with_needs(name) & missing]
+
+    def register_one(name: str) -> None:
+        if name in TABLES:
+            _follow_records(records, name, [name], partial(_register_table, name))
+        elif stored and name == "scored_grades":
+            _follow_records(records, name, [GRADES.name], _register_stored_scores)
+        else:
+            _follow(records.spark, name, [], partial(_register_definition, name))
+
     needs = {needed: DEFINITIONS.get(needed, ()) for name in names for needed in _with_needs(name)}
-    run_in_order(records.spark, partial(_register_one, records), needs)
+    run_in_order(records.spark, register_one, needs)
+
+
+def register_reports(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Make published reports usable in the session under their own names."""
+
+    def register_report(name: str, session: SparkSession) -> None:
+        StoredTable(session, f"{folder}/{name}").read().createOrReplaceTempView(name)
+
+    for name in names:
+        _follow(spark, name, [f"{folder}/{name}"], partial(register_report, name))
+
+
+def grades_by_user_name(records: Records, logins: DataFrame, *, stored: bool = False) -> DataFrame:
+    """The role policy: each name among ``logins`` with, once, every grade that any of its logins may see."""
+    tables = {"students": records.students, "teacher_courses": records.teacher_courses}
+    query = _definition("grades_by_user_name").partition(" AS\n")[2]
+    return records.spark.sql(query, logins=logins, grades=records.read_grades(stored=stored), **tables)
+
+
+def restricted_session(records: Records, user_name: str | None = None, *, stored: bool = False) -> SparkSession:
+    """A new session that has only the view ``visible_grades``: what its user may see under the role policy.
+
+    It knows no table by name and cannot query files by path. The view follows the writes of jobs; after
+    new files were delivered, run ``REFRESH TABLE visible_grades``. This keeps honest queries within the
+    policy. Against users who may run any statement, only the permissions of the files can.
+
+    Args:
+        user_name: Whom a trusted service opens the session for; by default, ``current_user()``.
+    """
+    session = records.spark.newSession()
+    session.conf.set("spark.sql.runSQLOnFiles", False)
+
+    def register_view(db: Records) -> None:
+        logins = db.logins.where(F.col("user_name") == (F.current_user() if user_name is None else user_name))
+        grades_by_user_name(db, logins, stored=stored).drop("user_name").createOrReplaceTempView("visible_grades")
+
+    in_session = Records(session, records.folder, records.store_dir)
+    _follow_records(in_session, "visible_grades", _POLICY_TABLES, register_view)
+    return session
 
 
 def _with_needs(name: str) -> set[str]:
     return {name}.union(*map(_with_needs, DEFINITIONS.get(name, ())))
 
 
-def _register_one(records: Records, name: str) -> None:
-    if name in DEFINITIONS:
-        definition = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-        records.spark.sql(definition.format(**_CONSTANTS))
-    elif written := records.written(name):
-        # A stored table has no single path to follow; register it again to see its later writes.
-        written.read().createOrReplaceTempView(name)
+def _definition(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _register_definition(name: str, session: SparkSession) -> None:
+    session.sql(_definition(name).format(**_CONSTANTS))
+
+
+def _register_table(name: str, records: Records) -> None:
+    if records.written(name):
+        records.table(name).createOrReplaceTempView(name)
     else:
         columns = ", ".join(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in TABLES[name].schema)
         path = escape_glob(records.parquet_path(name)).replace("`", "``")
         records.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+
+def _register_stored_scores(records: Records) -> None:
+    if records.store:
+        grades = records.read_grades(stored=True)
+        tenths = scoring.stored_tenths().alias("tenths")
+        grades.select(*GRADES.columns, tenths, *scoring.SCORES).createOrReplaceTempView("scored_grades")
+    else:
+        _register_definition("scored_grades", records.spark)
+
+
+def _follow_records(records: Records, view: str, tables: Iterable[str], make: Callable[[Records], None]) -> None:
+    folder, store_dir = records.folder, records.store_dir
+    paths = [f"{folder}/{name}" for name in tables]
+    if GRADES.name in tables:
+        paths += [f"{place}/{LIVE_GRADES}" for place in (folder, store_dir) if place]
+    _follow(records.spark, view, paths, lambda session: make(Records(session, folder, store_dir)))
+
+
+def _follow(session: SparkSession, view: str, paths: Iterable[str], make: Callable[[SparkSession], None]) -> None:
+    """Make a view now, and again after every write to one of the stored tables at ``paths``."""
+    make(session)
+    with _followers_lock:
+        _followers.setdefault(session, {})[view] = {qualified(session, path) for path in paths}, make
+
+
+def _after_commit(table: StoredTable) -> None:
+    with _followers_lock:
+        sessions = [session for session in _followers if session.sparkContext is table.spark.sparkContext]
+        written = sessions and qualified(table.spark, table.path)
+        for session in sessions:
+            for paths, make in _followers[session].values():
+                if written in paths:
+                    make(session)
+
+
+commit_listeners.append(_after_commit)

@@ -29,6 +29,6 @@ def start_absence_alerts(
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
         alerts.append_new(matched(barred, batch, PAIR))
-        alerts.compact()
+        alerts.merge_changes()
 
     return start(alerts.spark, submissions.writeStream.foreachBatch(raise_alerts), folder, "absence_alerts", every)

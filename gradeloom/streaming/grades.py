@@ -37,5 +37,5 @@ def start_grade_entry(
 
 
 def start_corrections(updates: DataFrame, store: GradeStore, every: str | None = None) -> StreamingQuery:
-    """Apply corrections as they arrive. The final marks do not depend on the order of arrival."""
+    """Apply and log corrections as they arrive. The final marks do not depend on the order of arrival."""
     return _start_on_store(updates, store, lambda batch: correct_grades(store, batch), "corrections", every)

@@ -1,13 +1,17 @@
 """Summary tables that follow a stream, and can be read after every micro-batch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gradeloom.jobs.following import follow_grades
 from gradeloom.jobs.publishing import COURSE_TOTALS_SCHEMA
 from gradeloom.operators import summaries
 from gradeloom.operators.totals import course_totals
-from gradeloom.sources.schemas import COUNT, DATE, ID, schema_of
+from gradeloom.sources.records import Records
+from gradeloom.sources.schemas import COUNT, DATE, GRADES, ID, schema_of
 from gradeloom.sources.stored import COMPACT_BEYOND, StoredTable
 from gradeloom.streaming.runner import start
 
@@ -55,6 +59,33 @@ def start_student_totals(grades: DataFrame, folder: str, every: str | None = Non
     return _keep_current(summaries.student_summary_totals(grades), table, every)
 
 
+def follow_course_totals(db: Records, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``course_totals_table`` current with the grades of the records, however those arrive."""
+    return _follow(db, course_totals_table(db.spark, folder), course_totals, every)
+
+
+def follow_student_totals(db: Records, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``student_totals_table`` current with the grades of the records, however those arrive."""
+    return _follow(db, student_totals_table(db.spark, folder), summaries.student_summary_totals, every)
+
+
+def _follow(
+    db: Records, table: StoredTable, totals_of: Callable[[DataFrame], DataFrame], every: str | None
+) -> StreamingQuery:
+    """Follow the delivered files, or if jobs have taken the grades over, their finished writes.
+
+    A file stream could tell neither a finished write from an abandoned one, nor a correction from a new
+    grade. So there the stream only sets the pace, and each micro-batch folds in the writes since the last.
+    """
+    source = db.written(GRADES.name)
+    if source is None:
+        return _keep_current(totals_of(db.stream(GRADES.name)), table, every)
+    pace = db.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = pace.writeStream.foreachBatch(lambda _tick, _batch_id: follow_grades(source, table, totals_of))
+    folder, name = table.path.rsplit("/", 1)
+    return start(db.spark, writer, folder, f"{name}_from_writes", every)
+
+
 def _first_arrivals(stream: DataFrame) -> DataFrame:
     """In update mode: each distinct row once, in the micro-batch that first brings it.
 

@@ -126,4 +126,7 @@ def odd_records(seed: int) -> dict[str, list[tuple]]:
                 for key in ids(160)
             ]
         ),
+        "course_credits": [(key, pick([None, 0, 3, 5, 8])) for key in [*courses[2:], 999_999]],
+        "compulsory_courses": [(pick([1, 2, 3, 4, 9]), pointer(courses[-3:])) for _ in range(9)],
+        "study_plans": [(key, pointer([1, 2, 3, 4, 5]), pick([None, 0, 3, 8, 13])) for key in [*students[3:], 999_999]],
     }

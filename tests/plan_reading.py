@@ -1,10 +1,11 @@
 """Looking at the physical plans that Spark makes."""
 
 import io
+import uuid
 from collections.abc import Iterator
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_text(frame: DataFrame) -> str:
@@ -28,3 +29,23 @@ def scan_metric(frame: DataFrame, name: str) -> int:
     """Run a frame that is one filtered scan, and return a metric of that scan."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Yields a list that afterwards holds, for each stage run in the block, the rows that it shuffled."""
+    context, tracker, sizes = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+
+    def stage_id_now() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(1, numPartitions=1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = stage_id_now()
+    yield sizes
+    # A job without partitions uses up a stage id and leaves no record.
+    for stage in filter(tracker.getStageInfo, range(first, stage_id_now())):
+        sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

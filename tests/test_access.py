@@ -51,6 +51,10 @@ def test_one_teachers_gradebook(spark, school):
     assert_rows(access.teacher_gradebook(spark, school, teacher_id=7).select("grade_id"), [(1,), (3,)])
 
 
+def test_a_course_listed_twice_for_a_teacher_counts_once(spark, school):
+    assert_rows(access.teacher_gradebook(spark, school).where("teacher_id = 8").select("grade_id"), [(2,), (4,)])
+
+
 @pytest.mark.parametrize(
     ("dept_id", "expected"), [(2, [(2, 3, "PASS"), (2, 4, "PASS"), (3, None, None)]), (3, [(None, None, None)])]
 )

@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 import pytest
 
-from gradeloom.jobs.corrections import record_audit, record_history
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.corrections import apply_updates, merge_images
 from gradeloom.operators.scoring import score_exams
@@ -39,7 +38,13 @@ def images(store: GradeStore):
 
 @pytest.mark.parametrize(
     ("path", "finished"),
-    [("/rejected_updates/", False), ("/corrections/", False), ("/corrections/", True), ("-upsert-", False)],
+    [
+        ("/rejected_updates/", False),
+        ("/corrections/", False),
+        ("/corrections/", True),
+        ("/grade_history/", False),
+        ("-upsert-", False),
+    ],
 )
 def test_a_stop_leaves_the_grades_readable_and_a_rerun_applies_nothing_twice(
     spark, school, out_dir, stopped_at, path, finished
@@ -51,6 +56,7 @@ def test_a_stop_leaves_the_grades_readable_and_a_rerun_applies_nothing_twice(
 
     assert_rows(corrections.grade_correction_merge(spark, school, out_dir=out_dir), MERGED)
     assert_rows(images(store), IMAGES)
+    assert store.history.read().count() == store.audit_log.read().count() == len(IMAGES)
     refused = store.rejected_updates.read().select("update_id", "refusal")
     assert_rows(refused, [(40, "MARK_OUT_OF_RANGE"), (50, "UNKNOWN_GRADE")])
 
@@ -66,11 +72,19 @@ def test_a_late_update_sets_only_the_marks_that_no_newer_one_has(spark, school,
     last_batch = store.corrections.read_commit(store.corrections.commits()[-1])
     assert rows_of(merge_images(store.grades.read(), last_batch)) == rows_of(store.grades.read().where("grade_id = 1"))
 
-    record_history(store, store.corrections.read(), date(2026, 7, 1))
-    record_audit(store, store.corrections.read(), date(2026, 7, 1))
     assert store.history.read().count() == store.audit_log.read().count() == 4
 
 
+def test_a_late_update_that_changes_nothing_keeps_the_chain_and_its_marks_as_sent(spark, school, out_dir):
+    corrections.grade_audit_log(spark, school, out_dir=out_dir)
+    add_file(school, "grade_updates", [(5, 1, 99, 44)])
+    log = rows_of(corrections.grade_audit_log(spark, school, out_dir=out_dir))
+    assert [row[1] for row in log] == [10, 30, 60, 5]
+    assert [row[4] for row in log[1:]] == [row[5] for row in log[:-1]]
+    sent = GradeStore(spark, out_dir).corrections.read().where("update_id = 5")
+    assert_rows(sent.select("midterm", "final_exam", "new_midterm", "new_final_exam"), [(99, 44, 10, 70)])
+
+
 def test_the_audit_log_is_numbered_on_and_repeats_nothing(spark, school, out_dir):
     corrections.grade_audit_log(spark, school, out_dir=out_dir)
     add_file(school, "grade_updates", [(70, 2, 31, None, "can")])

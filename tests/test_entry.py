@@ -131,6 +131,18 @@ def test_a_gate_stores_accepted_uploads_whole_and_nothing_of_a_refused_one(spark
     assert_rows(accepted.select("submission_id"), [(4,), (5,), (6,), (7,)])
 
 
+def test_a_late_offender_withdraws_its_upload_and_a_refusal_holds_for_late_rows(spark, school, out_dir, stopped_at):
+    grading.enrollment_gate(spark, school, out_dir=out_dir)
+    add_file(school, "grade_submissions", [(8, 2, 9, 9), (9, 1, 1, 1), (10, 3, 1, 1)])
+    with stopped_at("-delete"):
+        grading.enrollment_gate(spark, school, out_dir=out_dir)
+    verdicts = grading.enrollment_gate(spark, school, out_dir=out_dir).where("submission_id > 3 AND reason IS NOT NULL")
+    aborted = [(number, "BATCH_ABORTED") for number in (4, 5, 9)]
+    assert_rows(verdicts.select("submission_id", "reason"), [*aborted, (8, "NOT_ENROLLED")])
+    accepted = StoredTable(spark, f"{out_dir}/enrollment_gate/accepted_uploads").read()
+    assert_rows(accepted.select("submission_id"), [(6,), (7,), (10,)])
+
+
 def test_gates_can_judge_row_by_row(table):
     upload = table("grade_submissions", (1, 9, 1, 1), (2, 9, 2, 1))
     by_enrollment = enrollment_gate(upload, table("enrollments", (1, 1, 1)), whole_upload=False)

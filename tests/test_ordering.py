@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gradeloom.operators.ordering import assign_identity, with_previous_values
+from gradeloom.operators.ordering import assign_identity, with_previous_values, with_total_before
 from tests.comparing import assert_rows, rows_of
 
 
@@ -43,3 +43,9 @@ def test_previous_values_cross_partitions_for_a_hot_key(table, many_partitions):
     updates = table("grade_updates", *rng.sample(rows, len(rows)))
     carried = with_previous_values(updates, "grade_id", "update_id", ["midterm", "final_exam"])
     assert_rows(carried.select("update_id", "previous_midterm", "previous_final_exam"), expected)
+
+
+def test_running_totals_carry_over_from_partition_to_partition(spark, many_partitions):
+    rows = spark.range(500).withColumn("amount", F.col("id") * 2**32).repartition(5)
+    totals = with_total_before(rows, "before", "amount", ["id"]).drop("amount")
+    assert_rows(totals, [(n, n * (n - 1) // 2 * 2**32) for n in range(500)])

@@ -1,9 +1,10 @@
 """The SQL views and functions give the same rows as the DataFrame reports, and follow the files."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gradeloom import sql_access
-from gradeloom.plans import access, departments, equivalent_sql, students
+from gradeloom.plans import access, corrections, departments, equivalent_sql, grading, students
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import TABLES
 from tests.building import add_file, write_records
@@ -62,3 +63,37 @@ def test_a_folder_that_jobs_wrote_offers_what_its_tables_allow(spark, table, out
     sql_access.register(written)
     assert {view.name for view in written.spark.catalog.listTables() if view.isTemporary} == {"grades", "scored_grades"}
     assert_rows(written.spark.sql("SELECT average, status FROM scored_grades"), [(50.0, "PASS")])
+
+
+def test_each_role_sees_its_own_rows_through_later_entries_and_corrections(spark, tmp_path):
+    me = spark.sql("SELECT current_user()").first()[0]
+    # The logins are made up for the test.
+    folder = write_records(
+        tmp_path,
+        students=[(1, "Ada", "Ak", 5), (2, "Ece", "Ak", 6)],
+        teacher_courses=[(7, 2)],
+        logins=[
+            (1, me, 1, None, None, ["student"]),
+            (2, "tutor", None, 7, None, ["teacher"]),
+            (3, "tutor", None, None, 6, ["department_head"]),
+        ],
+        enrollments=[(1, 1, 2)],
+        grades=[(1, 1, 1, 50, 50), (2, 2, 1, 60, 60), (3, 2, 2, 70, 70)],
+        grade_submissions=[(1, None, 1, 2, 90, 90)],
+        grade_updates=[(1, 4, 10)],
+    )
+    analyst = spark.newSession()
+    sql_access.register(Records(analyst, folder), ["visible_grades"])
+    db = Records(spark, folder)
+    mine, tutors, strangers = (sql_access.restricted_session(db, name) for name in (None, "tutor", "Tutor"))
+    grading.grade_entry(spark, folder, out_dir=folder)
+    assert_rows(mine.sql("SELECT grade_id, midterm FROM visible_grades"), [(1, 50), (4, 90)])
+    corrections.grade_correction_merge(spark, folder, out_dir=folder)
+
+    expected = {analyst: [50, 10], mine: [50, 10], tutors: [60, 70, 10], strangers: []}
+    for user, midterms in expected.items():
+        assert_rows(user.sql("SELECT midterm FROM visible_grades"), zip(midterms))
+    for unfiltered in ("grades", "students", f"parquet.`{folder}/grades.parquet`"):
+        with pytest.raises(AnalysisException):
+            mine.sql(f"SELECT * FROM {unfiltered}")
+    assert [view.name for view in mine.catalog.listTables() if view.isTemporary] == ["visible_grades"]

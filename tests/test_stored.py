@@ -1,12 +1,20 @@
 """Stored tables and the shared folder."""
 
 import os
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from gradeloom.sources.folders import CHECKPOINT_SETTING, cut_lineage, output_folder, shared_folder, staged
-from gradeloom.sources.schemas import ID, TEXT, schema_of
+from gradeloom.sources.folders import (
+    CHECKPOINT_SETTING,
+    cut_lineage,
+    output_folder,
+    scratch_tables,
+    shared_folder,
+    staged,
+)
+from gradeloom.sources.schemas import GRADES, ID, TEXT, schema_of
 from gradeloom.sources.stored import StoredTable
 from tests.comparing import assert_rows
 
@@ -47,6 +55,33 @@ def test_the_newest_upsert_of_a_key_wins_even_if_the_key_is_null(stored, rows):
     assert all(os.path.isdir(folder) for folder in stored.unused_folders())
 
 
+def test_expiry_deletion_and_merging_leave_the_bulk_of_a_table_alone(spark, table, out_dir):
+    old, new = date(2020, 1, 1), date(2020, 1, 2)
+    grades = StoredTable(spark, out_dir, GRADES.schema, key=GRADES.key, dated_by="graded_on")
+    grades.replace(table("grades", (1, 1, 1, 10, 0, old), (2, 1, 1, 20, 0, new), (3, 1, 1, 30), (4, 1, 1, 40)))
+    grades.append(table("grades", (5, 1, 1, 50, 0, old)), "last-id-5")
+    grades.upsert(table("grades", (1, 1, 1, 11, 0, old), (2, 1, 1, 21, 0, new)))
+    grades.expire(old)
+    grades.append(table("grades", (6, 1, 1, 60, 0, old)), "last-id-6")
+    grades.upsert(table("grades", (2, 1, 1, 22, 0, new)))
+    grades.delete(table("grades", (4,)))
+    assert_rows(grades.read().select("midterm"), [(22,), (30,), (60,)])
+
+    grades.merge_changes(beyond=1)
+    assert len(grades.unused_folders()) == 4 and not any("replace" in folder for folder in grades.unused_folders())
+    for file in grades.unused_files():
+        os.remove(file.removeprefix("file:"))
+    assert_rows(grades.read().select("midterm"), [(22,), (30,), (60,)])
+    assert grades.counter("last-id") == 6
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with scratch_tables(spark) as stage:
+        (file,) = stage(spark.range(3, numPartitions=1)).inputFiles()
+        assert os.path.exists(file.removeprefix("file:"))
+    assert not os.path.exists(file.removeprefix("file:"))
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(stored, rows):
     earlier = stored.publish(rows((1, "a")))
     stored.replace(rows((2, "b")))

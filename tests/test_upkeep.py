@@ -22,7 +22,7 @@ def store(spark, table, out_dir) -> GradeStore:
     return GradeStore(spark, out_dir).import_once(grades)
 
 
-@pytest.mark.parametrize("path", ["/archived_grades/", "-replace-archived"])
+@pytest.mark.parametrize("path", ["/archived_grades/", "-expire_"])
 def test_archiving_survives_a_stop_and_a_repeat_writes_nothing(store, stopped_at, path):
     with stopped_at(path):
         archive_grades(store, RUN_DATE)
@@ -36,7 +36,7 @@ def test_archiving_survives_a_stop_and_a_repeat_writes_nothing(store, stopped_at
 
 
 def test_another_job_finishes_a_stopped_archiving_first(store, table, stopped_at):
-    with stopped_at("-replace-archived"):
+    with stopped_at("-expire_"):
         archive_grades(store, RUN_DATE)
     correct_grades(store, table("grade_updates", (1, 1, 99), (2, 2, 99)))
     assert_rows(store.all_grades().select("grade_id", "store", "archived_on"), PLACES)
@@ -51,9 +51,10 @@ def test_a_cycle_stopped_at_every_write_ends_like_an_undisturbed_one(spark, odd_
         "-append",
         "/rejected_submissions/",
         "/corrections/",
+        "/audit_log/",
         "-upsert-",
         "/archived_grades/",
-        "-replace-archived",
+        "-expire_",
         "/year_summary/",
     ]
     for path in writes:
@@ -62,7 +63,8 @@ def test_a_cycle_stopped_at_every_write_ends_like_an_undisturbed_one(spark, odd_
     summary = nightly_grade_cycle(spark, odd_dir, out_dir=troubled.folder)
 
     assert_matches_sql(summary, equivalent_sql()["nightly_grade_cycle"], odd_dir)
-    for name in ("grades", "archive", "rejected_submissions", "rejected_updates", "corrections"):
+    logs = ("rejected_submissions", "rejected_updates", "corrections", "history", "audit_log")
+    for name in ("grades", "archive", *logs):
         expected = rows_of(getattr(calm, name).read())
         assert expected and rows_of(getattr(troubled, name).read()) == expected
 
