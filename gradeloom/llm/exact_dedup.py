@@ -64,8 +64,11 @@ def drop_exact_duplicates(
     """One whole row per text: the one that ``exact_duplicates`` keeps, or one of them if its id repeats."""
     _, chosen_row = _KEEPERS[keep]
     survivor = F.coalesce(chosen_row("row", "row.doc_id"), F.any_value("row"))
-    groups = _hashed(docs, F.struct("*"), content_hash).groupBy("hash", "content")
-    return groups.agg(survivor.alias("row")).select("row.*")
+    # The text travels once, as part of the key. The row only notes whether it had one.
+    slim_row = F.struct("*").withField("text", F.col("text").isNotNull())
+    text = F.when(F.col("row.text"), F.col("content").cast("string"))
+    survivors = _hashed(docs, slim_row, content_hash).groupBy("hash", "content").agg(survivor.alias("row"))
+    return survivors.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _hashed(docs: DataFrame, row: Column, content_hash: ContentHash) -> DataFrame:
