@@ -28,7 +28,7 @@ def stream_grade_corrections(spark: SparkSession, data_dir: str, *, out_dir: str
     db = Records(spark, data_dir)
     store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
     grades.start_corrections(db.stream("grade_updates"), store).awaitTermination()
-    return store.grades.read().select("grade_id", *MARKS, "last_update_id")
+    return store.all_grades().select("grade_id", *MARKS, "last_update_id")
 
 
 def stream_course_summary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
