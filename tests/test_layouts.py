@@ -50,14 +50,15 @@ def test_one_year_and_department_is_read_from_its_folder_alone(spark, school, ou
 
 def test_appending_touches_no_existing_file_and_adds_nothing_twice(spark, school, out_dir, stopped_at):
     storage.year_department_layout(spark, school, out_dir=out_dir)
-    before = data_files(out_dir)
+    table_folder = layouts.year_department_table(spark, out_dir).path
+    before = data_files(table_folder)
     with stopped_at("-append", finished=True):
         storage.partitioned_grade_append(spark, school, out_dir=out_dir)
     assert_rows(
         storage.partitioned_grade_append(spark, school, out_dir=out_dir),
         [(2024, 7, 3, 1, date(2024, 12, 31)), (2025, 2**40, 1, 0, date(2025, 1, 1)), (None, None, 1, 0, None)],
     )
-    after = data_files(out_dir)
+    after = data_files(table_folder)
     assert before.items() <= after.items()
     assert [path.parts[-3:-1] for path in after.keys() - before] == [("grade_year=2024", "dept_id=7")]
 
