@@ -79,7 +79,7 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     with scratch_tables(docs.sparkSession) as stage:
-        sample = stage(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+        sample = stage(_lowest_hashes(verdicts, max_examples))
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text").distinct()
         examples = stage(labelled.select("toxic", characters.restored_text().alias("text")))
         cues = _choose_cues(examples, max_cues)
@@ -96,6 +96,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
+def _lowest_hashes(verdicts: DataFrame, count: int) -> DataFrame:
+    """So many rows, by the hash of their id. A threshold first thins them out, so that few meet in the last task."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return verdicts.where(draw * verdicts.count() < 2 * count + 100).orderBy(draw, "doc_id").limit(count)
+
+
 def _features(words: Words) -> np.ndarray:
     """A row per word: its hash and those of its stems. Where it is too short for a stem, there is a 0."""
     leading, lengths = leading_bytes(words.data, words.starts, max(STEM_BYTES)), words.ends - words.starts
