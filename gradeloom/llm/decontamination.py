@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.batches import from_text
+from gradeloom.llm.batches import from_text, once_per_worker
 from gradeloom.llm.columns import spare_name, text_bytes
 from gradeloom.llm.words import AT_PUNCTUATION, HashSet, Words, joined, run_hashes
 from gradeloom.operators.ordering import with_total_before
@@ -91,8 +91,9 @@ def _with_overlap(
         raise ValueError("A window needs at least one word")
 
     def scan(items: DataFrame) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(_Windows.of(items.toArrow(), window_words)))
-        return from_text(lambda: _Scanner(_Windows(*shared.value)).overlaps, _OVERLAP)
+        windows = tuple(_Windows.of(items.toArrow(), window_words))
+        start = once_per_worker(docs.sparkSession, windows, lambda parts: _Scanner(_Windows(*parts)).overlaps)
+        return from_text(start, _OVERLAP)
 
     first, *others = _parts(benchmark, broadcast_text_bytes)
     docs = docs.withColumn(name, scan(first))

@@ -85,6 +85,7 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         weights = np.append(0, occurrences)[np.cumsum(spaces) - spaces]
         is_letter = kinds.take(codes, mode="clip") == _LETTER
         symbols = np.where(is_letter, codes, np.uint32(ord(_EDGE)))
+        # The empty context hashes to slot 0.
         counts[0] += weights.sum()
         lasts, hashes = np.arange(len(symbols)), np.zeros(len(symbols), np.uint32)
         for length in range(ORDER):
