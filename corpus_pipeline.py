@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and t
 given. An empty table passes through all of them; the operators' docstrings have the other odd cases.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from gradeloom.llm.mixing import mix_sources
 from gradeloom.llm.queries import N_SHARDS, corpus_table, rotating_weights, training_labels
 from gradeloom.llm.sharding import assign_shards, in_shard_order
 from gradeloom.llm.toxicity import drop_toxic, fit_toxicity
-from gradeloom.sources.folders import staged
+from gradeloom.sources.folders import escape_glob, matching_paths, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it again.
+
+    Results go to ``<out_dir>/<stage>/<attempt>``, by default in a new folder under ``spark.checkpoint.dir``.
+    Given the ``out_dir`` of a run that was stopped, it goes on after the last stage that finished.
+    """
+    docs, folder = corpus_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    for name, stage in STAGES:
+        markers = matching_paths(spark, f"{escape_glob(folder)}/{name}/*/_SUCCESS")
+        result = markers[0].removesuffix("/_SUCCESS") if markers else f"{folder}/{name}/{uuid4().hex}"
+        if not markers:
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(escape_glob(result))
     return docs
