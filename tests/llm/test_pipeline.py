@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from gradeloom.llm.queries import N_SHARDS, corpus_table
@@ -45,5 +46,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_clashing_columns_kept(results[4])
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path)), [])
+def test_an_empty_corpus_passes_through_and_a_stopped_run_resumes(spark, tmp_path, out_dir, stopped_at):
+    folder = write_corpus(spark, tmp_path)
+    with stopped_at("/decontamination/"):
+        corpus_pipeline.run(spark, folder, out_dir=out_dir)
+    assert_rows(corpus_pipeline.run(spark, folder, out_dir=out_dir), [])
+    assert [len(list(Path(out_dir, name).iterdir())) for name, _ in corpus_pipeline.STAGES] == [1, 1, 2, 1, 1]
