@@ -1,7 +1,8 @@
 """Grades as each role sees them, for all users at once or for one on request.
 
 For one user, the few ids that they may see are staged first. Spark then knows how few they are, and
-filters the large tables by them without a shuffle. ``stored`` shows the scores that were stored on entry.
+filters the large tables by them without a shuffle. ``stored`` shows the scores that were stored on entry,
+and ``store_dir`` names the grade store if it is not in the folder of the records.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,16 @@ def _with_their_names(db: Records, grades: DataFrame) -> tuple[DataFrame, DataFr
     return grades, matched(db.students, grades, ["student_id"]), matched(db.courses, grades, ["course_id"])
 
 
-def own_grades(spark: SparkSession, data_dir: str, *, user_name: str | None = None, stored: bool = False) -> DataFrame:
+def own_grades(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user_name: str | None = None,
+    stored: bool = False,
+    store_dir: str | None = None,
+) -> DataFrame:
     """The grades of the student behind each login."""
-    db = Records(spark, data_dir)
+    db = Records(spark, data_dir, store_dir)
     if user_name is None:
         return access.own_grades(db.logins, db.read_grades(stored=stored), db.students, db.courses)
     logins = staged(only(db.logins, user_name=user_name))
@@ -31,10 +39,15 @@ def own_grades(spark: SparkSession, data_dir: str, *, user_name: str | None = No
 
 
 def teacher_gradebook(
-    spark: SparkSession, data_dir: str, *, teacher_id: int | None = None, stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    teacher_id: int | None = None,
+    stored: bool = False,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The grades in each teacher's courses."""
-    db = Records(spark, data_dir)
+    db = Records(spark, data_dir, store_dir)
     if teacher_id is None:
         return access.teacher_gradebook(db.teacher_courses, db.read_grades(stored=stored), db.students, db.courses)
     taught = staged(only(db.teacher_courses, teacher_id=teacher_id))
@@ -43,22 +56,32 @@ def teacher_gradebook(
 
 
 def department_roster(
-    spark: SparkSession, data_dir: str, *, dept_id: int | None = None, stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dept_id: int | None = None,
+    stored: bool = False,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Each department's students and their grades, as its head sees them."""
-    db = Records(spark, data_dir)
+    db = Records(spark, data_dir, store_dir)
     grades = db.read_grades(stored=stored) if dept_id is None else department_grades(db, dept_id, stored=stored)
     return access.department_roster(db.departments, db.students, grades, db.courses, dept_id)
 
 
 def visible_grades(
-    spark: SparkSession, data_dir: str, *, user_name: str | None = None, stored: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    user_name: str | None = None,
+    stored: bool = False,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Which grades each login may see, and by which roles.
 
     For one user name the whole grade rows are returned; for everyone, only their ids.
     """
-    db = Records(spark, data_dir)
+    db = Records(spark, data_dir, store_dir)
     if user_name is None:
         visible = access.visible_grades(db.logins, db.grades, db.teacher_courses, db.students)
         return visible.select("user_id", "grade_id", "as_student", "as_teacher", "as_head")

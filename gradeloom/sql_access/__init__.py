@@ -39,6 +39,8 @@ DEFINITIONS = {
     "graded_transcript": ("students", "courses", "scored_grades"),
 }
 
+# What the definitions' placeholders stand for. The role policy has some for its tables, so that it can
+# also be given DataFrames in a session that must not know those tables by name.
 _CONSTANTS = {
     "midterm_weight": scoring.EXAM_WEIGHTS[0],
     "final_weight": scoring.EXAM_WEIGHTS[1],

@@ -90,6 +90,7 @@ def test_summaries_catch_up_after_a_stop_and_a_replay_counts_nothing_twice(spark
         grading.entry_summary_upkeep(spark, folder, out_dir=out_dir)
     summaries = grading.entry_summary_upkeep(spark, folder, out_dir=out_dir).where("entity = 'student'")
     assert_rows(summaries, [(1, "student", 1, 1, 0, 0, 70.0), (2, "student", 1, 2, 1, 0, 80.0)])
+    assert_rows(access.own_grades(spark, folder, user_name="ada", store_dir=out_dir).select("midterm"), [(70,), (90,)])
 
 
 def test_cleaning_beside_a_store_keeps_the_quarantine_and_the_past(spark, tmp_path):
