@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm import signatures
 from gradeloom.llm.batches import from_text
-from gradeloom.llm.columns import spare_name
+from gradeloom.llm.columns import narrow_side, spare_name
 from gradeloom.llm.components import smallest_reachable
 from gradeloom.llm.shingles import Similarity
 from gradeloom.operators.joins import lookup_join
@@ -94,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = staged(repeated.toDF(other_id))
     set_aside = staged(repeated.union(groups.where("doc_id != component_id").select("doc_id")))
-    kept = docs.join(set_aside, same_id, "left_anti")
+    kept = docs.join(narrow_side(set_aside), same_id, "left_anti")
     if repeated.isEmpty():
         return kept
     rivals = docs.join(repeated, same_id, "left_semi").select(F.struct("*").alias("row"))
@@ -112,21 +112,20 @@ def _candidates(
     can_link = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     alike = profiles.where(can_link).groupBy("fingerprint", "size", "list_entries")
     distinct_sets = stage(alike.agg(F.min("doc_id").alias("set_id")))
-    members = profiles.join(distinct_sets.select("fingerprint", "set_id"), "fingerprint", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(can_link, F.col("set_id")).otherwise(F.col("doc_id")).alias("set_id"),
-    )
+    set_id = F.when(can_link, F.col("set_id")).otherwise(F.col("doc_id")).alias("set_id")
+    in_sets = profiles.join(distinct_sets.select("fingerprint", "set_id"), "fingerprint", "left")
+    members = stage(in_sets.select("doc_id", F.col("size").alias("n_shingles"), set_id))
 
     if boundary is None:
         boundary = signatures.cheapest_boundary(distinct_sets, similarity)
     shared = signatures.shared_signatures(docs, similarity, ranking, boundary)
-    postings = stage(shared.join(distinct_sets.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi"))
+    set_ids = distinct_sets.select(F.col("set_id").alias("doc_id"))
+    postings = stage(shared.join(narrow_side(set_ids), "doc_id", "left_semi"))
 
     def pack(texts: list[bytes]) -> pa.Array:
         return pa.array([shingles.tobytes() for shingles in similarity.sets(texts)], pa.binary())
 
-    hopeful = docs.join(stage(_leaders(postings)), "doc_id")
+    hopeful = docs.join(narrow_side(stage(_leaders(postings))), "doc_id")
     sets = hopeful.select("doc_id", "leader", from_text(lambda: pack, "binary").alias("shingles"))
     return members, postings, stage(sets.withColumn("size", F.expr("length(shingles) div 8")).where("size > 0"))
 
@@ -178,7 +177,7 @@ def _with_blocks(campers: DataFrame) -> DataFrame:
 
 def _scan_lists(blocks: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """For each set, every pair of blocks, or ``tile``, in which it may find a partner."""
-    entries = postings.withColumn("size", F.col("size").cast("long")).join(blocks, "doc_id")
+    entries = postings.withColumn("size", F.col("size").cast("long")).join(narrow_side(blocks), "doc_id")
     lists = entries.groupBy("signature", F.col("camp").alias("other"), F.col("n_blocks").alias("other_blocks")).agg(
         F.count("*").alias("n_sets"),
         F.bool_or("indexed").alias("any_indexed"),
@@ -212,7 +211,7 @@ def _compare_blocks(
 
     # Should two tiles ever share a hash, they are merely compared as one.
     visits = _scan_lists(blocks, postings, similarity).withColumn("tile", F.xxhash64("tile"))
-    visitors = visits.join(sets.select("doc_id", "shingles"), "doc_id")
+    visitors = narrow_side(visits).join(sets.select("doc_id", "shingles"), "doc_id")
     return visitors.groupBy("tile").applyInArrow(compare, "set_id long, other_id long")
 
 
