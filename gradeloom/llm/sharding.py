@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.llm.columns import row_key, spare_name
-from gradeloom.operators.ordering import with_total_before
+from gradeloom.operators.joins import union_all
+from gradeloom.operators.ordering import assign_identity, with_total_before
+from gradeloom.sources.folders import staged
+
+# One window numbers up to so many rows that agree in id and content. More are a crowd, and spread over tasks.
+MAX_WINDOW_ROWS = 1024
 
 
 def _div(dividend: Column, divisor: int) -> Column:
@@ -77,22 +82,18 @@ def assign_shards(docs: DataFrame, n_shards: int, *, seed: int = 0, content: str
 
     Shards differ by one row at most. Only keys are sorted to number the rows, and no task handles a whole
     shard. Null ids are numbered first, and rows with equal ids in the order of a hash of the ``content``
-    column, which may be null or of any length. Rows that agree in both still get a slot each; which of
-    them gets which is the only thing that may differ between runs.
+    column, which may be null or of any length. Rows that agree in both still get a slot each, and may be any
+    share of the table; which of them gets which is the only thing that may differ between runs. Other columns
+    are kept, unless they have the name of a result. An empty table has no slots.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    key, first, position = (spare_name(docs, stem) for stem in ("key", "first", "position"))
-    keyed = docs.withColumn(key, row_key(content))
-    repeats = keyed.groupBy(key).agg(F.count("*").alias("n_rows"))
-    numbered = with_total_before(repeats, first, "n_rows", [f"{key}.doc_id", f"{key}.digest"])
-    shuffle = FeistelPermutation(numbered.agg(F.sum("n_rows")).first()[0] or 0, seed)
+    position = spare_name(docs, "position")
+    numbered, n_rows = _with_row_numbers(docs, content)
     return (
-        keyed.join(numbered.select(key, first), key)
-        .withColumn("row_number", F.col(first) + F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1)
-        .withColumn(position, shuffle.forward(F.col("row_number")))
+        numbered.withColumn(position, FeistelPermutation(n_rows, seed).forward(F.col("row_number")))
         .withColumns({"shard": (F.col(position) % n_shards).cast("int"), "slot": _div(F.col(position), n_shards)})
-        .drop(key, first, position)
+        .drop(position)
     )
 
 
@@ -106,3 +107,25 @@ def row_number_at(shard: Column, slot: Column, n_rows: int, n_shards: int, *, se
 def in_shard_order(sharded: DataFrame) -> DataFrame:
     """The rows by shard and slot, in ranges of even size, ready for ``write.partitionBy("shard")``."""
     return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
+def _with_row_numbers(docs: DataFrame, content: str) -> tuple[DataFrame, int]:
+    """The rows with their ``row_number``, and how many there are."""
+    keyed = docs.select(row_key(content).alias("key"), F.struct("*").alias("row"))
+    keys = with_total_before(keyed.groupBy("key").count(), "first", "count", ["key.doc_id", "key.digest"])
+    is_crowd = F.col("count") > MAX_WINDOW_ROWS
+    n_rows, any_crowd = keys.agg(F.sum("count"), F.bool_or(is_crowd)).first()
+
+    number = spare_name(docs, "number")
+    by_window = (F.col("first") + F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1).alias(number)
+    if any_crowd:
+        crowds = with_total_before(keys.where(is_crowd), "in_earlier_crowds", "count", ["first"])
+        # Adaptive execution splits a crowd in this join only if no window follows it directly.
+        joined = keyed.join(union_all([keys.where(~is_crowd), crowds]), "key")
+        joined = staged(joined.withColumn("serial", F.monotonically_increasing_id()))
+        lined_up = assign_identity(joined.where(is_crowd), "place", ["first", "serial"], start=0)
+        by_place = F.col("first") + F.col("place") - F.col("in_earlier_crowds")
+        numbered = joined.where(~is_crowd).select("row.*", by_window).union(lined_up.select("row.*", by_place))
+    else:
+        numbered = keyed.join(keys, "key").select("row.*", by_window)
+    return numbered.withColumn("row_number", F.col(number)).drop(number), n_rows or 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeloom.llm.sharding import FeistelPermutation, assign_shards, in_shard_order, row_number_at
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, in_order, rows_of
 from tests.llm.corpora import assert_clashing_columns_kept, dicts_of, frame, with_clashing_columns
 from tests.plan_reading import plan_text
 
@@ -49,6 +49,16 @@ def test_odd_rows_each_get_a_slot_without_python(spark):
     assert not any(node in plan_text(sharded) for node in ("Python", "SinglePartition"))
 
 
+def test_a_crowd_of_equal_rows_is_numbered_in_order_and_by_many_tasks(spark, many_partitions):
+    rows = [(None, "boilerplate")] * 6000 + [(n, "text") for n in range(300)] + [(7, "text")] * 1500 + [(9, "text")]
+    sharded = assign_shards(with_clashing_columns(frame(spark, rows)), 24).withColumn("task", F.spark_partition_id())
+    placed = sorted(dicts_of(sharded), key=lambda row: row["row_number"])
+    assert [(row["doc_id"], row["text"]) for row in placed] == in_order(rows)
+    assert sorted(row["slot"] * 24 + row["shard"] for row in placed) == list(range(len(rows)))
+    assert max(Counter(row["task"] for row in placed).values()) < 1500
+    assert_clashing_columns_kept(placed)
+
+
 def test_an_empty_corpus_has_no_slots(spark):
     assert_rows(assign_shards(frame(spark, []), 4), [])
     assert_rows(spark.range(1).select(row_number_at(F.lit(0), F.col("id"), 0, 4)), [(None,)])
