@@ -9,6 +9,9 @@ A shard file is one Zstandard-compressed Parquet row: the ``shard`` number, ``n_
 the position at which each document ``ends``, and the bit-``planes``. Spark writes and commits the files
 itself, so any file system will do and a retried task leaves nothing behind. The index comes last and so
 marks the folder as complete. Document boundaries are stored, so the end id may also occur inside a text.
+
+The shards that one task wrote are a *run*, and each holds its ``offset`` in that run. A reader thus places
+them from one index row per run, and never has to shuffle the planes to meet the whole index.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -24,11 +27,14 @@ from gradeloom.llm.columns import text_bytes
 from gradeloom.llm.tokenizing import DocumentEncoder, shared_encoder
 from gradeloom.llm.wavelet import BitPlane, WaveletMatrix
 from gradeloom.operators.ordering import with_total_before
-from gradeloom.sources.folders import escape_glob
+from gradeloom.sources.folders import escape_glob, staged
 
 SHARD_TOKENS = 1 << 22
 
-_SHARD = "shard long, n_tokens long, doc_ids array<long>, ends array<long>, planes array<binary>"
+# A shard's number is that of its run, followed by so many bits for its place in the run.
+_PLACE_BITS = 32
+
+_SHARD = "shard long, offset long, n_tokens long, doc_ids array<long>, ends array<long>, planes array<binary>"
 _INDEX = "shard long, n_tokens long, start long"
 _ONE_FILE_PER_ROW = {
     "maxRecordsPerFile": "1",
@@ -55,7 +61,8 @@ def write_token_shards(
 
     A null or empty text is the end id alone. Null ids come first, rows with equal ids in the order of
     their texts' hashes, and repeated rows are each written. A shard closes with the document that takes
-    it to ``shard_tokens`` ids, so no text is split or cut short.
+    it to ``shard_tokens`` ids, so no text is split or cut short. Other columns are ignored, and an empty
+    table makes no shards.
 
     Args:
         special_as_text: Encode the spelling of a special token inside a text as ordinary text.
@@ -78,7 +85,11 @@ class TokenShards:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.index = _read(spark, f"{folder}/index", _INDEX)
-        self.shards = _read(spark, f"{folder}/shards", _SHARD).join(self.index.drop("n_tokens"), "shard")
+        run = F.shiftright("shard", _PLACE_BITS).alias("run")
+        # There are no more runs than the writer had shuffle partitions, however large the corpus.
+        openings = F.broadcast(self.index.where(F.col("shard") % (1 << _PLACE_BITS) == 0).select(run, "start"))
+        in_runs = _read(spark, f"{folder}/shards", _SHARD).select("*", run).join(openings, "run")
+        self.shards = in_runs.withColumn("start", F.col("start") + F.col("offset")).drop("run", "offset")
 
     def documents(self) -> DataFrame:
         """Per document: ``doc_id``, its ``start``, ``n_tokens``, and its ``ids`` as little-endian 32-bit bytes."""
@@ -140,7 +151,9 @@ class TokenShards:
             .groupBy("shard")
             .agg(F.collect_list("position").alias("wanted"))
         )
-        return map_batches(self.shards.join(per_shard, "shard"), access, "position long, token long, doc_id long")
+        # Once staged, a few positions are known to be few and go to the shards, not the shards to them.
+        visited = self.shards.join(staged(per_shard), "shard")
+        return map_batches(visited, access, "position long, token long, doc_id long")
 
 
 class Shard:
@@ -173,12 +186,13 @@ def _open_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
 
 def _build_shards(batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, shard_tokens: int) -> Iterator[list]:
     """One row per shard. Shard numbers rise with the task's range of ids, and within it."""
-    first_number = TaskContext.get().partitionId() << 32
+    first_number, offset = TaskContext.get().partitionId() << _PLACE_BITS, 0
     for number, documents in enumerate(_fill_shards(batches, encoder, shard_tokens), first_number):
         doc_ids, ids = zip(*documents)
         ends = np.cumsum([len(of_document) for of_document in ids])
         matrix = WaveletMatrix.of(np.concatenate(ids), encoder.id_bits)
-        yield [[number], ends[-1:], [doc_ids], [ends], [[plane.packed for plane in matrix.planes]]]
+        yield [[number], [offset], ends[-1:], [doc_ids], [ends], [[plane.packed for plane in matrix.planes]]]
+        offset += int(ends[-1])
 
 
 def _fill_shards(batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, shard_tokens: int) -> Iterator[list]:

@@ -17,6 +17,7 @@ from gradeloom.llm.tokenizing import default_tokenizer_file, shared_encoder
 from gradeloom.llm.wavelet import WaveletMatrix
 from tests.comparing import assert_rows
 from tests.llm.corpora import frame, prose, with_clashing_columns
+from tests.plan_reading import plan_text
 
 _fragments = st.sampled_from([*"aZ9é×中😀.,:!?'<| \n\t\r\x1c\x85\xa0 ́", "'s", "  ", "the", "<|endoftext|>"])
 
@@ -74,6 +75,13 @@ def test_shards_give_back_every_id_in_order_and_answer_queries(spark, out_dir, m
     assert sum(Shard(file[0]).matrix.count(13) for file in files) == stream.count(13)
 
 
+def test_planes_are_read_where_they_lie_even_if_the_index_is_too_large_to_broadcast(spark, out_dir, configured):
+    shards = write_token_shards(frame(spark, [(1, "One."), (2, "Two.")]), out_dir, default_tokenizer_file(), end_id=0)
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for read in (shards.documents(), shards.occurrences(13)):
+        assert "hashpartitioning" not in plan_text(read)
+
+
 def test_an_empty_corpus_makes_empty_shards_and_a_folder_is_never_overwritten(spark, out_dir):
     assert_rows(write_token_shards(frame(spark, []), out_dir, default_tokenizer_file(), end_id=0).documents(), [])
     with pytest.raises(AnalysisException, match="already exists"):
