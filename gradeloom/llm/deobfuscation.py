@@ -1,13 +1,15 @@
 """Undoing leetspeak, spaced-out letters and repetition by noisy-channel decoding.
 
-A writer meant some words, and a channel may have swapped letters for look-alikes (``l0$er``), put fillers
-between them (``l.o.s.e.r``, ``l o s e r``) or repeated them (``loooser``). Each written character thus has
-a few readings, which form a lattice. The Viterbi algorithm finds the path that is cheapest under the
-channel's costs and a character language model of the corpus. No list of offensive words is involved, and
-"as written" is always one of the paths. A word that was merely broken in two (``lo ser``) is not rejoined.
+A writer meant some words, and a channel may have swapped letters for look-alikes (``l0$er``), masked a vowel
+(``l*ser``), put fillers between letters (``l.o.s.e.r``, ``l - o - s - e - r``), broken a word (``stu pid``)
+or repeated letters (``loooser``). Each written character or gap thus has a few readings, which form a
+lattice. The Viterbi algorithm finds the path that is cheapest under the channel's costs and a character
+language model of the corpus. No list of offensive words is involved, and "as written" is always one of the
+paths. A broken word is rejoined only if the corpus hardly ever ends a word the way its first part does.
 """
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -27,6 +29,9 @@ LOOK_ALIKES = {
 }
 # What may be slipped in between the letters of a word: a space, some signs, a soft hyphen, a zero-width space.
 FILLERS = " *-._~\u00ad\u200b"
+# A gap between two letters has up to so many fillers. One that is just the mask may also hide a vowel.
+MAX_GAP = 3
+MASK, VOWELS = "*", "aeiou"
 
 # The channel's costs, as negative natural logarithms of probabilities.
 SIGN_COST = 3.0
@@ -34,6 +39,7 @@ LOOK_ALIKE_COST = 2.5
 FILLER_COST = 2.5
 STRETCH_COST = 1.0
 DOUBLING_COST = 7.0
+BREAK_COST = 7.0
 
 # The model predicts a character from the four before it in its word, each length backed by the next shorter.
 ORDER = 5
@@ -46,6 +52,7 @@ _MULTIPLIER = 0x9E3779B1
 _EDGE = " "
 _OTHER, _BLANK, _FILLER, _LOOK_ALIKE, _LETTER = range(5)
 _REMEMBERED = 1 << 17
+_GAP_OR_CHARACTER = re.compile(f"[{re.escape(FILLERS)}]+|.")
 
 
 def _character_kinds() -> np.ndarray:
@@ -121,20 +128,31 @@ class CharacterModel:
         return from_text(start, "string")
 
 
-def _readings(written: str, at: int) -> list[tuple[str, float]]:
-    """One column of the lattice: what a written character may have been meant as, and the channel's cost."""
-    character = written[at]
-    readings = [(character, 0.0 if character.isalpha() or character == _EDGE else SIGN_COST)]
-    if character in LOOK_ALIKES:
-        readings += [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES[character]]
-    if character in FILLERS:
-        readings.append(("", FILLER_COST))
-    elif at and written[at - 1] == character:
-        is_stretched = character * 3 in written[max(at - 2, 0) : at + 2]
+def _readings(written: list[str], at: int) -> list[tuple[str, float]]:
+    """One column of the lattice: what a character or a gap may have been meant as, and the channel's cost."""
+    symbol = written[at]
+    readings = [(symbol, 0.0 if symbol.isalpha() or symbol.isspace() else SIGN_COST)]
+    readings += [(letter, LOOK_ALIKE_COST) for letter in (VOWELS if symbol == MASK else LOOK_ALIKES.get(symbol, ""))]
+    if symbol[0] in FILLERS:
+        next_but_one = (written[place] for place in (at - 2, at + 2) if 0 <= place < len(written))
+        breaks_word = symbol == _EDGE and any(other[0] not in FILLERS for other in next_but_one)
+        readings.append(("", BREAK_COST if breaks_word else FILLER_COST))
+    elif at and written[at - 1] == symbol:
+        is_stretched = symbol * 3 in "".join(written[max(at - 2, 0) : at + 2])
         readings.append(("", STRETCH_COST if is_stretched else DOUBLING_COST))
     return readings
 
 
+def _gaps(is_filling: np.ndarray, is_side: np.ndarray) -> np.ndarray:
+    """Marks the runs of up to ``MAX_GAP`` fillings between two sides. The last character must be neither."""
+    in_gap = np.zeros(len(is_filling), bool)
+    firsts = np.flatnonzero(is_side[:-1] & is_filling[1:]) + 1
+    for length in range(1, MAX_GAP + 1):
+        in_gap[firsts[is_side[firsts + length], None] + np.arange(length)] = True
+        firsts = firsts[is_filling[firsts + length]]
+    return in_gap
+
+
 class _Decoder:
     """Decodes the stretches of text that have more than one reading, and remembers the latest results."""
 
@@ -172,30 +190,34 @@ class _Decoder:
         kinds = self.kinds.take(codes, mode="clip")
         letter, look_alike = kinds == _LETTER, kinds == _LOOK_ALIKE
         solid = letter | look_alike
-        spacing = (codes == ord(" ")) & between(solid & ~beside(solid))
-        filler = spacing | ((kinds == _FILLER) & between(solid))
+        space, sign = codes == ord(_EDGE), kinds == _FILLER
+        filler = _gaps(space | sign, solid & ~beside(solid)) | _gaps(sign, solid)
+        breaks = np.flatnonzero(space & between(letter))
+        seen, chances = self._evidence(breaks, codes, letter)
+        filler[breaks[seen < chances * math.exp(-BREAK_COST)]] = True
         in_word = solid | filler
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
         repeats = letter & (codes == np.roll(codes, 1))
         doubtful = ((look_alike | filler) & beside(letter)) | (repeats & np.roll(repeats, 1))
-        doubtful[self._unlikely(np.flatnonzero(repeats), codes, letter)] = True
+        doublings = np.flatnonzero(repeats)
+        seen, chances = self._evidence(doublings, codes, letter)
+        doubtful[doublings[seen <= chances * math.exp(-DOUBLING_COST)]] = True
         chosen = np.zeros(len(starts), bool)
         chosen[starts.searchsorted(np.flatnonzero(doubtful), "right") - 1] = True
         return starts[chosen], ends[chosen]
 
-    def _unlikely(self, places: np.ndarray, codes: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
-        """The places whose letter the model finds less likely there than the channel finds a doubling."""
-        grams = contexts = np.zeros(len(places), np.uint32)
-        for back in reversed(range(ORDER)):
+    def _evidence(self, places: np.ndarray, codes: np.ndarray, is_letter: np.ndarray) -> list[np.ndarray]:
+        """How often the corpus has each place's character after its context, and that context at all."""
+        contexts = np.zeros(len(places), np.uint32)
+        for back in reversed(range(1, ORDER)):
             at = np.maximum(places - back, 0)
-            contexts = grams
-            grams = np.where(is_letter[at], grams + codes[at], np.uint32(ord(_EDGE))) * np.uint32(_MULTIPLIER)
-        seen, chances = (np.asarray(self.counts)[hashes >> (32 - _SLOT_BITS)] for hashes in (grams, contexts))
-        return places[seen <= chances * math.exp(-DOUBLING_COST)]
+            contexts = np.where(is_letter[at], contexts + codes[at], np.uint32(ord(_EDGE))) * np.uint32(_MULTIPLIER)
+        grams = (contexts + codes[places]) * np.uint32(_MULTIPLIER)
+        return [np.asarray(self.counts)[hashes >> (32 - _SLOT_BITS)] for hashes in (grams, contexts)]
 
-    def _viterbi(self, written: str) -> str:
+    def _viterbi(self, stretch: str) -> str:
         """The cheapest path. A state is the model's context, and holds its cost and its path as nested pairs."""
-        step, states = self.step, {_EDGE: (0.0, None)}
+        written, step, states = _GAP_OR_CHARACTER.findall(stretch), self.step, {_EDGE: (0.0, None)}
         for at in range(len(written)):
             following = {}
             for meant, channel_cost in _readings(written, at):

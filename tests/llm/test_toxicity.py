@@ -37,6 +37,13 @@ def test_disguises_are_undone_and_honest_text_is_left_alone(spark, model):
         "you are s t u p i d, see": "you are stupid, see",
         "what a l o s e r": "what a loser",
         "s.t.u.p.i.d.": "stupid.",
+        "you l  o  s  e  r": "you loser",
+        "s. t. u. p. i. d": "stupid",
+        "1 - d - 1 - 0 - t": "idiot",
+        "stu--pid": "stupid",
+        "you are stu pid": "you are stupid",
+        "st*pid l*s3r": "stupid loser",
+        "l*o*s*e*r": "loser",
         "stuuuuupiiid": "stupid",
         "iddiot": "idiot",
         "lo​ser": "loser",
@@ -44,6 +51,7 @@ def test_disguises_are_undone_and_honest_text_is_left_alone(spark, model):
         "blööööödm4nn": "blödmann",
     }
     honest = ["see a good book all week!", "well-done", "in room 101, 3.5 + 1", "a i a", "中文 😀", ""]
+    honest += ["well... done", "good--well done", "*good*", "a -"]
     cases = [*disguised.items(), *zip(honest, honest), (None, "")]
     docs = frame(spark, [(1, written) for written, _ in cases])
     assert_rows(docs.select("text", model.characters.restored_text()), cases)
