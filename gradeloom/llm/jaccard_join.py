@@ -45,6 +45,20 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     pairs: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``: how many other rows each links with, its copies included.
+
+        Copies are counted and never paired up. Different sets under one ``set_id``, as a repeated id may
+        make them, count as one.
+        """
+        linkable = self.members.where("n_shingles > 0 AND set_id IS NOT NULL")
+        copies = linkable.groupBy("set_id").agg(F.count("*").alias("n_links"))
+        both_ways = self.pairs.union(self.pairs.select("other_id", "set_id"))
+        partners = lookup_join(both_ways, copies, ["set_id"], "inner").select("other_id", "n_links")
+        totals = copies.union(partners).groupBy("set_id").agg((F.sum("n_links") - 1).alias("n_links"))
+        n_links = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("n_links")), F.lit(0))
+        return lookup_join(self.members, totals, ["set_id"]).withColumn("n_links", n_links)
+
 
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), *, boundary: int | None = None
@@ -64,7 +78,7 @@ def similarity_groups(
 
     Whole texts are compared, however long. A null or blank text links with nothing. Nor does a row without
     an id, whose component is null. Rows that share an id are one document, which has the links of all its
-    texts; each still gets its row.
+    texts; each still gets its row. Other columns are ignored, and an empty table has no groups.
 
     Args:
         boundary: The size up to which sets are light; by default the cheapest. It never changes the result.

@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the links that comparing all pairs would."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -66,6 +67,8 @@ def test_pairs_equal_those_of_a_brute_force_join(spark, small_blocks, width, thr
     expected = links_among({doc_id: sets[doc_id] for doc_id in set_ids.values()}, threshold)
     assert len(expected) > 100
     assert rows_of(joined.pairs) == expected
+    n_links = Counter(doc_id for link in links_among(sets, threshold) for doc_id in link)
+    assert_rows(joined.link_counts().select("doc_id", "n_links"), [(doc_id, n_links[doc_id]) for doc_id in sets])
 
 
 def test_groups_equal_those_of_a_brute_force_join(spark, small_blocks, monkeypatch):
