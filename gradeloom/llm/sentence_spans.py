@@ -73,11 +73,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     the earliest in the document with the smallest id, so repeats within a document go too. Null ids come
     last, and different texts under one id in the order of their hashes. Rows that agree in id and text
     are one document and get the same result. Every row is returned, even if nothing of its text is left;
-    null and empty texts stay as they are, and long ones are searched whole.
+    null and empty texts stay as they are, and long ones are searched whole. Other columns are kept, unless
+    they have the name of a result. An empty table stays empty.
     """
     key, cuts, cleaned = (spare_name(docs, stem) for stem in ("key", "cuts", "cleaned"))
     with scratch_tables(docs.sparkSession):
-        ranges = F.sort_array(F.collect_list(F.struct("start", "end")))
+        # A set, because every slice that holds a repeated row reports the same ranges for it.
+        ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
         per_doc = repeated_spans(docs, rule).groupBy("doc_id", "digest").agg(ranges.alias("cuts"))
         to_cut = staged(per_doc.select(F.struct("doc_id", "digest").alias(key), F.col("cuts").alias(cuts)))
     # Untouched texts never leave the JVM.

@@ -51,7 +51,7 @@ def test_odd_rows(spark):
         (7, "", ""),
         (8, unspaced, unspaced),
         (9, f"甲。{unspaced}乙。", "甲。乙。"),
-        (None, passage, ""),
+        *[(None, passage, "")] * 30,
     ]
     rows = dicts_of(remove_repeated_spans(with_clashing_columns(frame(spark, [case[:2] for case in cases]))))
     assert in_order((row["doc_id"], row["text"]) for row in rows) == in_order(case[::2] for case in cases)
