@@ -35,7 +35,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, *, min_hit_percent
     document is hit if it lies inside any occurrence of a window. Null and empty texts have no words, in
     either table, and texts of any length are scanned whole. Every row is judged by its text alone, so
     null and repeated document ids do not matter. Items that share an id are listed once, and an item
-    without an id as the empty string.
+    without an id as the empty string. An empty benchmark hits nothing, and an empty corpus stays empty. Other
+    columns are kept, unless they have the name of a result.
 
     Args:
         benchmark: Rows of ``item_id`` and ``text``.

@@ -179,7 +179,7 @@ class _Decoder:
         return restored
 
     def _ambiguous_stretches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the words start and end in which a letter is oddly repeated, or stands by a look-alike or filler."""
+        """Where the words start and end in which a letter is oddly repeated, or stands by a look-alike or gap."""
 
         def beside(marks: np.ndarray) -> np.ndarray:
             return np.roll(marks, 1) | np.roll(marks, -1)

@@ -33,7 +33,8 @@ def exact_duplicates(
     """Report for every row which document of its text stays.
 
     Texts are equal if their bytes are, at any length, and null equals the empty text. A null id stays only
-    if its text has no other. Repeated rows each count in ``group_size`` and share one verdict.
+    if its text has no other. Repeated rows each count in ``group_size`` and share one verdict. Other columns
+    are ignored, and an empty table has no groups.
 
     Args:
         details: Further columns for the report, as expressions over ``docs``.

@@ -41,7 +41,8 @@ def mixing_plan(
 
     A null ``source`` is a source like any other, and one without a weight supplies nothing. A null or blank
     text has no words and gets no copies. Rows that agree in id, source and text are decided together, as
-    one longer document; other rows are decided apart, even if their ids are equal or null.
+    one longer document; other rows are decided apart, even if their ids are equal or null. Long texts are
+    counted whole and never cut. Other columns are ignored, and an empty table gives an empty plan.
 
     Args:
         docs: Documents with a ``source`` column.

@@ -77,6 +77,7 @@ def format_reply_trees(
 
     A null role or text is empty, and no text is shortened. Of rows that share an id, the smallest role
     and text are used. A conversation is one value, so it must fit in a task's memory; its tree need not.
+    Other columns are ignored, and an empty table has no conversations.
 
     Returns:
         Per branch: ``tree_id``, ``branch``, ``leaf_id``, ``score``, the ``formatted`` text, and its

@@ -87,7 +87,7 @@ def fit_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All rows, with the model's ``score``."""
+    """All rows, if any, with the model's ``score``, which replaces a column of that name. Others are kept."""
     return docs.withColumn("score", model.score())
 
 

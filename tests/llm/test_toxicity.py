@@ -1,10 +1,13 @@
 """Obfuscated insults are restored and caught. The insults and their corruptions are made up for the test."""
 
 import random
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from gradeloom.llm.queries import corpus_table, is_held_out, training_labels
 from gradeloom.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from tests.comparing import assert_rows, in_order, rows_of
 from tests.llm.corpora import assert_clashing_columns_kept, dicts_of, frame, some_words, with_clashing_columns
@@ -73,6 +76,27 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
     assert rows_of(with_toxicity(docs, again)) == rows_of(with_toxicity(docs, model))
 
 
+def test_held_out_documents_are_still_recognised_when_every_word_is_disguised(spark, medium_dir):
+    disguises = {
+        "leetspeak": lambda word: word[0].translate(str.maketrans("aeo", "430")),
+        "spaced": lambda word: ". ".join(word[0]),
+        "stretched": lambda word: re.sub("[aeiou]", r"\g<0>" * 4, word[0]),
+        "masked": lambda word: re.sub(r"\B[aeiou]\B", "*", word[0], count=1),
+    }
+    folder = str(Path(medium_dir).with_name("sf0.1"))
+    docs, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = docs.join(labels.where(is_held_out()), "doc_id").where("toxic = 1 OR length(text) < 1000")
+    rows = [
+        (name, toxic, re.sub(r"[^\W\d_]{4,}", disguise, text))
+        for toxic, text in rows_of(held_out.select("toxic", "text"))
+        for name, disguise in disguises.items()
+    ]
+    disguised = frame(spark, rows, "disguise string, toxic int, text string", partitions=8)
+    scored = with_toxicity(disguised, fit_toxicity(docs, training_labels(spark, folder))).toPandas()
+    flagged = (scored.score >= 0.5).groupby([scored.toxic, scored.disguise]).mean()
+    assert flagged[1].min() > 0.85 and flagged[0].max() < 0.02
+
+
 def test_a_model_that_saw_nothing_accuses_nobody(spark):
     untaught = fit_toxicity(frame(spark, []), frame(spark, [], LABELS))
     assert_rows(drop_toxic(frame(spark, [(1, "you 1d10t")]), untaught), [(1, "you 1d10t")])
