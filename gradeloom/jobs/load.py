@@ -45,7 +45,8 @@ def load_table(target: Records, name: str, rows: DataFrame) -> None:
 def load_records(target: Records, batches: Mapping[str, Sequence[DataFrame]]) -> None:
     """Load each table's batches in turn: parents before children, unrelated tables side by side.
 
-    The curriculum tables have no rules, and each batch replaces the last.
+    The curriculum tables have no rules, and each batch replaces the last. If the target has a grade store,
+    the newly loaded grades go on into it.
     """
 
     def load_batches(name: str) -> None:
@@ -56,6 +57,8 @@ def load_records(target: Records, batches: Mapping[str, Sequence[DataFrame]]) ->
                 load_table(target, name, rows)
 
     run_in_order(target.spark, load_batches, {name: TABLES[name].parents.values() for name in batches})
+    if GRADES.name in batches and target.store:
+        GradeStore(target.spark, target.store.folder).import_delivered(target)
 
 
 def load_report(target: Records) -> DataFrame:

@@ -5,17 +5,21 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeloom.jobs.following import refresh_summaries
 from gradeloom.operators.audit import audit_entries, history_entries
 from gradeloom.operators.corrections import merge_images, with_correction_state
-from gradeloom.operators.joins import having_keys_of
+from gradeloom.operators.joins import having_keys_of, union_all
 from gradeloom.operators.ordering import next_identity
 from gradeloom.operators.scoring import with_scores
 from gradeloom.session import run_together
-from gradeloom.sources.schemas import DATE, DOUBLE, ID
+from gradeloom.sources.folders import digest, qualified, scratch_tables
+from gradeloom.sources.records import Records
+from gradeloom.sources.schemas import DATE, DOUBLE, GRADES, ID, PAIR
 from gradeloom.sources.stored import COMPACT_BEYOND, Commit, StoredTable
 from gradeloom.sources.stored_grades import ARCHIVED, CORRECTED, SET_ASIDE, StoredGrades, step_label
 
 _LAST_GRADE_ID = "last-grade"
+_DELIVERY = "delivery"
 
 
 def as_imported(grades: DataFrame) -> DataFrame:
@@ -47,13 +51,28 @@ class GradeStore(StoredGrades):
             self.grades.replace(as_imported(grades))
         return self
 
+    def import_delivered(self, db: Records) -> "GradeStore":
+        """Take in the grades of the records that the store lacks. None is read unless their delivery has changed.
+
+        A grade whose id the store knows stays as it is there, since marks change through corrections. But if
+        entry has given that id to another student or course, the delivered grade is quarantined in ``clashes``.
+        """
+        has_other_store = db.store and qualified(self.spark, db.store.folder) != qualified(self.spark, self.folder)
+        other_writes = len(db.store.grades.commits()) if has_other_store else 0
+        label = f"{_DELIVERY}-{digest(db.delivery_version(GRADES.name), other_writes)}"
+        if not self.grades.exists():
+            self.grades.replace(as_imported(db.grades), label)
+        elif not self.grades.has_label(label) and (has_other_store or db.is_delivered(GRADES.name)):
+            self._import_missing(db.read_grades() if has_other_store else db.delivered(GRADES.name), label)
+        return self
+
     def next_grade_id(self) -> int:
-        """The id for the next grade. Only the first entry scans for it; each leaves its last id in a label."""
-        last = self.grades.counter(_LAST_GRADE_ID)
-        if last is not None:
-            return last + 1
-        ids = self.all_grades().select("grade_id").union(self.repeats.read().select("grade_id"))
-        return next_identity(ids, "grade_id")
+        """The id for the next grade. Each entry leaves its last id in a label, so only one after an import scans."""
+        labels = [commit.label or "" for commit in self.grades.commits()]
+        brought_ids = [label for label in labels if label.startswith((_LAST_GRADE_ID, _DELIVERY))]
+        if brought_ids and brought_ids[-1].startswith(_LAST_GRADE_ID):
+            return self.grades.counter(_LAST_GRADE_ID) + 1
+        return next_identity(self._ever_held(), "grade_id")
 
     def add_grades(self, grades: DataFrame, last_id: int) -> None:
         """Append new grades whose ids run from ``next_grade_id`` to ``last_id``."""
@@ -86,6 +105,22 @@ class GradeStore(StoredGrades):
         for table in (self.grades, *logs):
             table.merge_changes(beyond)
 
+    def _ever_held(self) -> DataFrame:
+        return union_all([self.all_grades(), self.repeats.read()])
+
+    def _import_missing(self, delivered: DataFrame, label: str) -> None:
+        self.settle()
+        holder = F.struct("submission_id", F.struct(*PAIR).alias("pair")).alias("holder")
+        is_new = F.col("holder").isNull()
+        is_clash = F.col("holder.submission_id").isNotNull() & (F.col("holder.pair") != F.struct(*PAIR))
+        compared = delivered.join(self._ever_held().select("grade_id", holder), "grade_id", "left")
+        with scratch_tables(self.spark) as stage:
+            missing = stage(compared.where(is_new | is_clash))
+            if not missing.where(is_clash).isEmpty():
+                self.clashes.append_new(missing.where(is_clash))
+            self.grades.append(as_imported(missing.where(is_new)), label)
+        refresh_summaries(self)
+
     def _unsettled(self, written_first: StoredTable, step: str) -> Commit | None:
         appends = [commit for commit in written_first.commits() if commit.kind == "append" and not commit.is_merge]
         return appends[-1] if appends and not self.grades.has_label(step_label(step, appends[-1])) else None

@@ -44,10 +44,10 @@ def year_summary(store: GradeStore, run_date: date) -> DataFrame:
 def run_nightly_cycle(records: Records, store: GradeStore, run_date: date) -> DataFrame:
     """Enter, correct, archive and summarise, and return the stored summary.
 
-    The first run imports the grades of ``records``. The feeds may hold only what is new or all that
-    was ever sent. After a stop, run again with the same date.
+    It first imports the grades of ``records`` that the store lacks. The feeds may hold only what is new or
+    all that was ever sent. After a stop, run again with the same date.
     """
-    store.import_once(records.grades)
+    store.import_delivered(records)
     enter_grades(store, records.grade_submissions, records.enrollments, run_date)
     correct_grades(store, records.grade_updates, run_date, spare_entered_on=run_date)
     archive_grades(store, run_date)

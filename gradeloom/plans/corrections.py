@@ -19,7 +19,7 @@ from gradeloom.sources.schemas import PAIR
 
 def _corrected_store(spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date) -> GradeStore:
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     correct_grades(store, db.grade_updates, run_date)
     return store
 
@@ -56,7 +56,7 @@ def audited_correction_run(
 ) -> DataFrame:
     """Apply the corrections sent before a moment, then all; return what history and audit log say of each."""
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     early = db.grade_updates.where(F.col("changed_at") < wall_clock(second_delivery))
     for delivery, updates in enumerate([early, db.grade_updates], 1):
         correct_grades(store, updates, run_date, delivery=delivery)

@@ -49,7 +49,7 @@ def stored_score_report_run(spark: SparkSession, data_dir: str, *, out_dir: str
     The session can then query the published reports and the role views from SQL, all with those scores.
     """
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     enter_coursework_grades(store, db.grade_submissions, db.attendance, db.students, db.courses, db.coursework_scores)
 
     db = Records(spark, data_dir, store.folder)
@@ -92,7 +92,7 @@ def course_summary_merge(
     Only the first run totals all grades. Later ones read what the store has written since, entries included.
     """
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     totals = publishing.course_totals_table(spark, store.folder)
     follow_grades(store, totals, course_totals, live_only=True)
     correct_grades(store, db.grade_updates, run_date)

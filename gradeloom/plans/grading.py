@@ -44,7 +44,7 @@ def grading_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Enter the valid submissions of enrolled, ungraded students, and quarantine the rest."""
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     entry.enter_grades(store, db.grade_submissions, db.enrollments)
     outcomes = entry.submission_outcomes(store)
     return outcomes.select("submission_id", *PAIR, "error_code", "grade_id", "average", "status")
@@ -59,7 +59,7 @@ def entry_summary_upkeep(
     changes the store's grades updates these summaries too.
     """
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     following.refresh_summaries(store, start=True)
     early = db.grade_submissions.where(F.col("submitted_at") < wall_clock(second_delivery))
     entry.enter_grades(store, early, db.enrollments)
@@ -72,7 +72,7 @@ def entry_summary_upkeep(
 def coursework_grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Enter submissions under the absence limit, scored with the student's coursework."""
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     entry.enter_coursework_grades(
         store, db.grade_submissions, db.attendance, db.students, db.courses, db.coursework_scores
     )

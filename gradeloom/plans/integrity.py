@@ -10,7 +10,7 @@ from gradeloom.jobs import load
 from gradeloom.operators import integrity, plausibility
 from gradeloom.operators.joins import union_all
 from gradeloom.session import run_together
-from gradeloom.sources.folders import output_folder
+from gradeloom.sources.folders import output_folder, qualified
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import PAIR, TABLES, TableSpec
 
@@ -140,7 +140,9 @@ def records_load(
     """
     source, target = Records(spark, data_dir), Records(spark, output_folder(spark, out_dir))
     curriculum = [name for name, spec in TABLES.items() if spec.is_curriculum and source.has(name)]
-    batches = {name: [source.table(name)] for name in (*load.LOADED_TABLES, *curriculum)}
+    # In place, the tables of an earlier load would hide the files that have arrived since.
+    read = source.raw if qualified(spark, source.folder) == qualified(spark, target.folder) else source.table
+    batches = {name: [read(name)] for name in (*load.LOADED_TABLES, *curriculum)}
     for name, rows in (literal_rows or {}).items():
         batches[name].append(rows)
     load.load_records(target, batches)

@@ -39,7 +39,7 @@ def archive_old_grades(
     live_years: int = upkeep.LIVE_YEARS,
 ) -> DataFrame:
     """Move old grades to the archive, once per run date; return all grades and where they now are."""
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(Records(spark, data_dir).grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(Records(spark, data_dir))
     for run_date in run_dates:
         upkeep.archive_grades(store, run_date, live_years)
     return store.all_grades().select(*GRADES.columns, "store", "archived_on")

@@ -18,7 +18,7 @@ from gradeloom.streaming import alerts, grades, summaries
 def stream_grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Enter submissions as they arrive; return how each student and course's submissions fared."""
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     grades.start_grade_entry(db.stream("grade_submissions"), db.enrollments, store).awaitTermination()
     return outcomes_per_pair(store)
 
@@ -26,7 +26,7 @@ def stream_grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 def stream_grade_corrections(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Apply corrections as they arrive, never letting a late one undo a newer one."""
     db = Records(spark, data_dir)
-    store = GradeStore(spark, output_folder(spark, out_dir)).import_once(db.grades)
+    store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
     grades.start_corrections(db.stream("grade_updates"), store).awaitTermination()
     return store.all_grades().select("grade_id", *MARKS, "last_update_id")
 

@@ -83,7 +83,7 @@ class Records:
     A table is either ``<name>.parquet``, a file or a folder of files, or the stored table
     ``<name>`` that the validated load or a generator wrote. So the output of one job can be the
     input of the next. Once a grade store has imported the grades, ``grades`` are all that it holds, live
-    and archived, and new ones come through grade entry.
+    and archived. Grades that are delivered later join them with the next job that writes to the store.
 
     Args:
         store_dir: Where to look for a grade store first, if not in the folder itself.
@@ -138,7 +138,7 @@ class Records:
     def table(self, name: str) -> DataFrame:
         """The named table, fixed to the files it had when it was first asked for."""
         if name not in self._opened:
-            self._opened[name] = self.read_grades() if name == GRADES.name else self._delivered(name)
+            self._opened[name] = self.read_grades() if name == GRADES.name else self.delivered(name)
         return self._opened[name]
 
     def read_grades(self, narrow: Narrowing = every_row, *, stored: bool = False, live_only: bool = False) -> DataFrame:
@@ -152,7 +152,7 @@ class Records:
         if self.store:
             grades = self.store.grades.read(narrow) if live_only else self.store.all_grades(narrow)
             return grades.select(*GRADES.columns, *(SCORES if stored else ()))
-        grades = narrow(self._delivered(GRADES.name))
+        grades = narrow(self.delivered(GRADES.name))
         return grades.withColumns({"average": exam_average(), "status": entry_status()}) if stored else grades
 
     @property
@@ -163,6 +163,18 @@ class Records:
         uncorrected = self.store.all_grades().withColumns({mark: F.col(f"first_{mark}") for mark in MARKS})
         return uncorrected.select(*GRADES.columns, *SCORES, "coursework_points")
 
+    def raw(self, name: str) -> DataFrame:
+        """The files of ``<name>.parquet`` even if a job has written the table since; without any, the table."""
+        return read_table(self.spark, self.parquet_path(name), name) if self._has_files(name) else self.table(name)
+
+    def is_delivered(self, name: str) -> bool:
+        return self.stored(name).exists() or self._has_files(name)
+
+    def delivered(self, name: str) -> DataFrame:
+        """The named table as it was loaded, or else its files, whatever a store has done since."""
+        loaded = self.stored(name)
+        return loaded.read() if loaded.exists() else read_table(self.spark, self.parquet_path(name), name)
+
     def delivery_version(self, name: str) -> str:
         """A digest that changes whenever the table is delivered or loaded anew. A store's changes do not count."""
         commits = self.stored(name).commits()
@@ -183,7 +195,3 @@ class Records:
 
     def _has_files(self, name: str) -> bool:
         return bool(matching_paths(self.spark, escape_glob(self.parquet_path(name))))
-
-    def _delivered(self, name: str) -> DataFrame:
-        loaded = self.stored(name)
-        return loaded.read() if loaded.exists() else read_table(self.spark, self.parquet_path(name), name)

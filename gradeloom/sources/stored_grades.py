@@ -91,6 +91,7 @@ class StoredGrades:
         self.grades = self._table(LIVE_GRADES, STORED_GRADES, "grade_id", dated_by="graded_on")
         self.archive = self._table("archived_grades", ARCHIVED_GRADES, "grade_id")
         self.repeats = self._table("quarantine/repeated_grades", REPEATED_GRADES, "grade_id")
+        self.clashes = self._table("quarantine/clashing_grades", GRADES.schema, "grade_id")
         self.rejected_submissions = self._table("rejected_submissions", REJECTED_SUBMISSIONS, "submission_id")
         self.rejected_updates = self._table("rejected_updates", REJECTED_UPDATES, "update_id")
         self.corrections = self._table("corrections", CORRECTIONS, "update_id")

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from gradeloom.jobs.following import read_summaries
+from gradeloom.jobs.following import read_summaries, refresh_summaries
 from gradeloom.jobs.store import GradeStore
 from gradeloom.jobs.year_close import GradeTiers
 from gradeloom.plans import (
@@ -79,6 +79,39 @@ def test_two_nights_of_loading_entry_correction_and_archiving(spark, tmp_path):
     assert_rows(read_summaries(store).where("entity = 'student'"), [("student", 1, 2, 1, 1, 40.0)])
 
 
+def test_grades_delivered_after_the_first_import_join_the_store(spark, tmp_path, stopped_at):
+    folder = write_records(tmp_path, **SCHOOL | {"enrollments": [*SCHOOL["enrollments"], (3, 4, 1)]})
+    store = GradeStore(spark, folder)
+    grading.grade_entry(spark, folder, out_dir=folder)
+    refresh_summaries(store, start=True)
+
+    # Grade 1 comes again, and entry has meanwhile given id 2 to another student.
+    add_file(folder, "grades", [(1, 1, 1, 0, 0), (2, 2, 1, 50, 50), (9, 3, 1, 60, 60)])
+    add_file(folder, "grade_submissions", [(2, None, 4, 1, 80, 80)])
+    with stopped_at("-append-delivery-"):
+        grading.grade_entry(spark, folder, out_dir=folder)
+    grading.grade_entry(spark, folder, out_dir=folder)
+    grades = Records(spark, folder).grades.select("grade_id", "student_id", "midterm")
+    assert_rows(grades, [(1, 1, 70), (2, 1, 90), (9, 3, 60), (10, 4, 80)])
+    assert_rows(store.clashes.read().select("grade_id", "student_id"), [(2, 2)])
+    assert_rows(read_summaries(store).where("entity = 'course' AND entity_id = 1"), [("course", 1, 3, 1, 0, 70.0)])
+
+    written = store.grades.commits()
+    assert store.import_delivered(Records(spark, folder)).grades.commits() == written
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_second_load_reaches_the_reports_beside_a_store(spark, tmp_path, out_dir, in_place):
+    folder = write_records(tmp_path, **SCHOOL)
+    target = folder if in_place else out_dir
+    integrity.records_load(spark, folder, out_dir=target)
+    GradeStore(spark, target).import_delivered(Records(spark, target))
+    add_file(folder, "students", [(2, "Ece", "Ak", 1)])
+    add_file(folder, "grades", [(2, 2, 1, 50, 50), (3, 2, 2, 105, 50)])
+    integrity.records_load(spark, folder, out_dir=target)
+    assert_rows(students.graded_transcripts(spark, target).select("student"), [("Ada Ak",), ("Ece Ak",)])
+
+
 def test_a_stream_without_a_source_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         streams.stream_course_summary(spark, str(tmp_path))
