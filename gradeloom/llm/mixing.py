@@ -57,8 +57,8 @@ def mixing_plan(
         raise ValueError("The budget share must not be negative, and max_copies must be at least 1")
     spark = docs.sparkSession
     if isinstance(weights, Mapping):
-        pairs = [(source, float(weight)) for source, weight in weights.items()]
-        weights = spark.createDataFrame(pairs, "source string, weight double")
+        pairs = F.array(*(F.struct(F.lit(source), F.lit(weight)) for source, weight in weights.items()))
+        weights = spark.range(1).select(F.inline(pairs.cast("array<struct<source: string, weight: double>>")))
     weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
 

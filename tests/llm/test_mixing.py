@@ -54,6 +54,12 @@ def test_documents_that_tie_in_size_fill_the_target_exactly(spark):
     assert mix_sources(docs, {"only": 1}, budget_share=0.37).count() == 37
 
 
+@pytest.mark.parametrize(("weights", "taken"), [({"a": None, "b": -1, "c": 0.5}, [(3,)] * 3), ({}, [])])
+def test_sources_with_a_null_negative_or_no_weight_supply_nothing(spark, weights, taken):
+    docs = frame(spark, [(1, "w", "a"), (2, "w", "b"), (3, "w", "c")], SOURCED)
+    assert_rows(mix_sources(docs, weights).select("doc_id"), taken)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     docs = frame(spark, [], SOURCED)
     assert_rows(mix_sources(docs, rotating_weights(docs)), [])
