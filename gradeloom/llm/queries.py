@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from gradeloom.llm import chat_template
 from gradeloom.llm.columns import text_bytes
 from gradeloom.llm.decontamination import mark_contamination
+from gradeloom.llm.digests import digest_parts
 from gradeloom.llm.exact_dedup import exact_duplicates
 from gradeloom.llm.jaccard_join import similarity_groups
 from gradeloom.llm.mixing import mixing_plan
-from gradeloom.llm.reply_trees import format_reply_trees, reply_chains
+from gradeloom.llm.reply_trees import format_in_parts, reply_chains
 from gradeloom.llm.sentence_spans import remove_repeated_spans
 from gradeloom.llm.sharding import assign_shards
 from gradeloom.llm.token_shards import write_token_shards
 from gradeloom.llm.tokenizing import default_tokenizer_file
 from gradeloom.llm.toxicity import fit_toxicity, with_toxicity
 from gradeloom.operators.ordering import assign_identity
-from gradeloom.sources.folders import escape_glob, output_folder
+from gradeloom.sources.folders import escape_glob, output_folder, scratch_tables
 
 N_SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -119,19 +120,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_checksums(turns: DataFrame) -> DataFrame:
     """Format linear conversations, and digest the turns and the trained-on text as read back from the result."""
+    with scratch_tables(turns.sparkSession) as stage:
+        read_back = _read_back(format_in_parts(stage(reply_chains(turns))))
+        digests = digest_parts(read_back, "conv_id", ["n_turns", "loss_chars", "formatted_chars"], ["turns", "loss"])
+    turns_sha256, loss_sha256 = (F.col(name).alias(f"{name}_sha256") for name in ("turns", "loss"))
+    return digests.select("conv_id", "n_turns", turns_sha256, "loss_chars", loss_sha256, "formatted_chars")
+
+
+def _read_back(parts: DataFrame) -> DataFrame:
+    """What each formatted part holds: its ``turns`` as lines of role and text, and the text under its ``loss`` mask."""
     formatted = F.col("formatted")
-    read_back = format_reply_trees(reply_chains(turns)).select(
-        F.col("tree_id").alias("conv_id"),
-        chat_template.parse_turns(formatted).alias("turns"),
-        F.array_join(chat_template.masked_texts(formatted, F.col("loss_mask")), "").alias("trained_on"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
+    masked = chat_template.masked_texts(formatted, F.col("loss_mask"))
+    parsed = parts.withColumns({"turns": chat_template.parse_turns(formatted), "loss": F.array_join(masked, "")})
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained_on").cast("long").alias("loss_chars"),
-        F.sha2("trained_on", 256).alias("loss_sha256"),
-        "formatted_chars",
+    sizes = {"n_turns": F.size("turns"), "loss_chars": F.length("loss"), "formatted_chars": F.length(formatted)}
+    return parsed.select(
+        F.col("tree_id").alias("conv_id"),
+        "part",
+        "n_parts",
+        F.array_join(lines, "").alias("turns"),
+        "loss",
+        *(size.cast("long").alias(name) for name, size in sizes.items()),
     )

@@ -6,28 +6,42 @@
 Joining the reply links to themselves again and again gives the hops over 1, 2, 4, ... messages, so the
 number of joins grows with the logarithm of the depth. Every leaf climbs those hops to its root and adds
 up its branch's score. Only the branches that win are then spelled out message by message, and only then
-are texts read. No step gathers a whole tree, so one thread may hold any share of the messages.
+are texts read. No step gathers a whole tree, so one thread may hold any share of the messages. With
+``format_in_parts`` so may one branch.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.llm import chat_template
+from gradeloom.llm.columns import narrow_side
 from gradeloom.sources.folders import Stage, scratch_tables, staged
 
+# A long conversation is numbered and formatted in stretches of so many turns, which go to different tasks.
+TURNS_PER_PART = 256
+
 
 def reply_chains(turns: DataFrame) -> DataFrame:
-    """Linear conversations, rows of ``conv_id``, ``turn``, ``role`` and ``text``, as messages without scores.
+    """Linear conversations, rows of ``conv_id``, ``turn`` number, ``role`` and ``text``, as messages without scores.
 
     Each row replies to the one before it. Null turns come last, equal turns are ordered by role and text,
-    and repeated rows are each a message.
+    and repeated rows are each a message. Rows without a ``conv_id`` are one conversation. Rows are numbered
+    within stretches of turn numbers, and only the stretches' counts meet per conversation.
     """
+    stretch = F.struct("conv_id", F.floor(F.col("turn") / TURNS_PER_PART).alias("number"))
+    rows = turns.select(stretch.alias("stretch"), "turn", "role", "text")
+    stretches = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
+    n_before = F.sum("count").over(stretches.rowsBetween(Window.unboundedPreceding, -1))
+    continued = rows.groupBy("stretch").count().select("stretch", n_before.alias("n_before")).where("n_before > 0")
+
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text))
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
+    in_stretch = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", role, text))
+    place = F.coalesce("n_before", F.lit(0)) + in_stretch
+    return rows.join(narrow_side(continued), "stretch", "left").select(
+        F.col("stretch.conv_id").alias("tree_id"),
         place.alias("message_id"),
         F.nullif(place - 1, F.lit(0)).alias("parent_id"),
         "role",
@@ -48,26 +62,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         Per message and branch: ``tree_id``, the ``branch``'s rank from 1, its ``leaf_id`` and ``score``,
         and the message's ``message_id`` and ``depth``, which is 0 at the root.
     """
-    if per_tree < 1:
-        raise ValueError("At least one branch per tree must be chosen")
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    unique = messages.where("message_id IS NOT NULL").groupBy("tree_id", "message_id")
-    merged = unique.agg(F.min("parent_id").alias("parent_id"), F.max(score).alias("score"))
-    parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-
-    with scratch_tables(messages.sparkSession) as stage:
-        nodes = stage(merged.select(_node().alias("node"), _node(parent_id).alias("above"), "score"))
-        parents = nodes.select(F.col("node").alias("above"), F.col("score").alias("gain"))
-        links = stage(nodes.join(parents, "above").select("node", "above", "gain"))
-        hops, circling = _doubled_hops(links, stage)
-        not_leaves = links.select("above").union(circling.select("node")).toDF("node").distinct()
-        branches = _climb(nodes.join(not_leaves, "node", "left_anti"), hops)
-
-        best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), F.desc("depth"), "leaf.message_id")
-        chosen = branches.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= per_tree)
-        steps = _spell_out(stage(chosen), hops)
-        leaf_id = F.col("leaf.message_id").alias("leaf_id")
-        return staged(steps.select("node.tree_id", "branch", leaf_id, "score", "node.message_id", "depth"))
+    return _best_steps(messages, per_tree).drop("leaf_depth")
 
 
 def format_reply_trees(
@@ -76,33 +71,74 @@ def format_reply_trees(
     """Format each of the ``best_branches`` as one conversation, by ``chat_template``.
 
     A null role or text is empty, and no text is shortened. Of rows that share an id, the smallest role
-    and text are used. A conversation is one value, so it must fit in a task's memory; its tree need not.
-    Other columns are ignored, and an empty table has no conversations.
+    and text are used. A conversation is one value, so it must fit in a task's memory; where that is not
+    known, use ``format_in_parts``. Other columns are ignored, and an empty table has no conversations.
 
     Returns:
         Per branch: ``tree_id``, ``branch``, ``leaf_id``, ``score``, the ``formatted`` text, and its
         ``loss_mask``: for each turn by one of the ``loss_roles``, the ``start`` and ``end`` of its text, in
         code points from 0.
     """
-    steps = best_branches(messages, per_tree).withColumn("node", _node())
-    said = messages.select(_node().alias("node"), "role", "text").fillna("")
-    in_order = Window.partitionBy("tree_id", "branch").orderBy("depth", "role", "text")
-    is_first_of_id = ~F.lag("depth").over(in_order).eqNullSafe(F.col("depth"))
+    whole = format_in_parts(messages, per_tree=per_tree, loss_roles=loss_roles, turns_per_part=sys.maxsize)
+    return whole.drop("part", "n_parts")
+
+
+def format_in_parts(
+    messages: DataFrame,
+    *,
+    per_tree: int = 1,
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """``format_reply_trees`` for conversations of any length: a row for each ``turns_per_part`` turns.
+
+    A row also has its ``part`` number from 0 and the conversation's ``n_parts``. The parts in a row are the
+    whole conversation. Each can be parsed alone, and its ``loss_mask`` counts from its own start.
+    """
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
+    parts = {"part": F.expr(f"depth div {turns_per_part}"), "n_parts": F.expr(f"leaf_depth div {turns_per_part} + 1")}
+    steps = _best_steps(messages, per_tree).withColumns({"node": _node(), **parts})
+    versions = messages.select(_node().alias("node"), "role", "text").fillna("")
+    said = versions.groupBy("node").agg(F.min(F.struct("role", "text")).alias("said")).select("node", "said.*")
+    in_order = Window.partitionBy("tree_id", "branch", "part").orderBy("depth")
     turns = (
-        steps.join(said, "node")
-        .withColumn("is_first_of_id", is_first_of_id)
-        .where("is_first_of_id")
+        said.join(narrow_side(steps), "node")
         .withColumn("body", chat_template.escape(F.col("text")))
         .withColumn("turn", F.concat(chat_template.turn_opening(F.col("role")), "body", F.lit(chat_template.TURN_END)))
         .withColumn("end", F.sum(F.length("turn")).over(in_order) - len(chat_template.TURN_END))
     )
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return turns.groupBy("tree_id", "branch", "leaf_id", "score").agg(
+    return turns.groupBy("tree_id", "branch", "leaf_id", "score", *parts).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*loss_roles), span))).alias("loss_mask"),
     )
 
 
+def _best_steps(messages: DataFrame, per_tree: int) -> DataFrame:
+    """The rows of ``best_branches``, each with its branch's ``leaf_depth``."""
+    if per_tree < 1:
+        raise ValueError("At least one branch per tree must be chosen")
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    unique = messages.where("message_id IS NOT NULL").groupBy("tree_id", "message_id")
+    merged = unique.agg(F.min("parent_id").alias("parent_id"), F.max(score).alias("score"))
+    parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
+
+    with scratch_tables(messages.sparkSession) as stage:
+        nodes = stage(merged.select(_node().alias("node"), _node(parent_id).alias("above"), "score"))
+        parents = nodes.select(F.col("node").alias("above"), F.col("score").alias("gain"))
+        links = stage(nodes.join(parents, "above").select("node", "above", "gain"))
+        hops, circling = _doubled_hops(links, stage)
+        not_leaves = links.select("above").union(circling.select("node")).toDF("node").distinct()
+        branches = _climb(nodes.join(not_leaves, "node", "left_anti"), hops)
+
+        best_first = Window.partitionBy("leaf.tree_id").orderBy(F.desc("score"), F.desc("depth"), "leaf.message_id")
+        chosen = branches.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= per_tree)
+        steps = _spell_out(stage(chosen), hops)
+        leaf_id = F.col("leaf.message_id").alias("leaf_id")
+        return staged(steps.select("node.tree_id", "branch", leaf_id, "score", "node.message_id", "depth", "leaf_depth"))
+
+
 def _node(message_id: Column | None = None) -> Column:
     """A message's key across trees. Being a struct, it also joins where the tree id is null."""
     return F.struct("tree_id", (F.col("message_id") if message_id is None else message_id).alias("message_id"))
@@ -142,9 +178,9 @@ def _climb(leaves: DataFrame, hops: list[tuple[int, DataFrame]]) -> DataFrame:
 
 def _spell_out(branches: DataFrame, hops: list[tuple[int, DataFrame]]) -> DataFrame:
     """A row for every ``node`` of each branch. Each hop adds the nodes halfway between those found so far."""
-    steps = branches.withColumn("node", F.col("leaf"))
+    steps = branches.withColumns({"node": F.col("leaf"), "leaf_depth": F.col("depth")})
     for length, hop in hops:
         above = F.struct(F.col("above").alias("node"), (F.col("depth") - length).alias("depth"))
         both = F.inline(F.array(F.struct("node", "depth"), above))
-        steps = steps.join(hop, "node", "left").select("leaf", "branch", "score", both).where("depth >= 0")
+        steps = steps.join(hop, "node", "left").select("leaf", "branch", "score", "leaf_depth", both).where("depth >= 0")
     return steps

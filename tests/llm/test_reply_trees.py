@@ -1,11 +1,13 @@
 """The best branches are chosen and formatted reversibly. All messages here are made up for the test."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from gradeloom.llm.chat_template import masked_texts, parse_turns
-from gradeloom.llm.reply_trees import best_branches, format_reply_trees, reply_chains
+from gradeloom.llm.queries import conversation_checksums
+from gradeloom.llm.reply_trees import TURNS_PER_PART, best_branches, format_in_parts, format_reply_trees, reply_chains
 from tests.comparing import assert_rows
 from tests.llm.corpora import dicts_of, frame, with_clashing_columns
 
@@ -76,5 +78,34 @@ def test_null_tied_and_repeated_turns_have_a_fixed_order(spark):
     assert_rows(chain, [(1, None, "a"), (2, 1, "b"), (3, 2, "c"), (4, 3, "c"), (5, 4, "d")])
 
 
+def test_turns_are_numbered_without_gaps_across_stretches(spark):
+    numbers = [-1000, -1, 0, TURNS_PER_PART - 1, TURNS_PER_PART, TURNS_PER_PART, 2**62, 2**62 + 1, None]
+    rows = [(conv_id, turn, "user", str(place)) for conv_id in (1, None) for place, turn in enumerate(numbers, 1)]
+    turns = with_clashing_columns(frame(spark, rows, TURNS)).withColumns({"stretch": F.lit(0), "count": F.lit(0)})
+    chain = reply_chains(turns).select("tree_id", "message_id", "text")
+    assert_rows(chain, [(conv_id, int(text), text) for conv_id, _, _, text in rows])
+
+
+def test_the_parts_of_a_branch_hold_its_turns_in_order_with_masks_of_their_own(spark):
+    said = [(1, None, "user", "a"), (2, 1, "assistant", "b"), (3, 2, "assistant", "c"), (4, 1, "assistant", "d")]
+    parts = format_in_parts(frame(spark, [(7, *row, 1.0) for row in said], MESSAGES), per_tree=2, turns_per_part=2)
+    text, mask = F.col("formatted"), F.col("loss_mask")
+    read_back = parts.select("branch", "part", "n_parts", parse_turns(text)["text"], masked_texts(text, mask))
+    assert_rows(read_back, [(1, 0, 2, ["a", "b"], ["b"]), (1, 1, 2, ["c"], ["c"]), (2, 0, 1, ["a", "d"], ["d"])])
+
+
+def test_a_conversation_of_many_parts_is_digested_like_a_short_one(spark, configured):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows, expected = [], []
+    for conv_id, length in {1: 2 * TURNS_PER_PART + 1, 2: TURNS_PER_PART, 3: 1, None: TURNS_PER_PART + 1}.items():
+        chat = [(["user", "assistant"][turn % 2], f"é😀 </turn> {turn}") for turn in range(length)]
+        rows += [(conv_id, turn, *said) for turn, said in enumerate(chat)]
+        lines, answers = "".join(f"{role}\n{text}\n" for role, text in chat), "".join(text for _, text in chat[1::2])
+        digests = [sha256(text.encode()).hexdigest() for text in (lines, answers)]
+        n_chars = sum(len(f"<turn><role>{role}</role>\\{text}</turn>\n") for role, text in chat)
+        expected.append((conv_id, length, digests[0], len(answers), digests[1], n_chars))
+    assert_rows(conversation_checksums(frame(spark, rows, TURNS)), expected)
+
+
 def test_no_messages_make_no_conversations(spark):
     assert_rows(format_reply_trees(frame(spark, [], MESSAGES)), [])
