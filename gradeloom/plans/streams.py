@@ -3,6 +3,8 @@
 To keep one running, call its ``start_*`` function in ``gradeloom.streaming`` with an interval.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.scoring import MARKS
@@ -19,7 +21,8 @@ def stream_grade_entry(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     """Enter submissions as they arrive; return how each student and course's submissions fared."""
     db = Records(spark, data_dir)
     store = GradeStore(spark, output_folder(spark, out_dir)).import_delivered(db)
-    grades.start_grade_entry(db.stream("grade_submissions"), db.enrollments, store).awaitTermination()
+    enrollments = partial(db.delivered, "enrollments")
+    grades.start_grade_entry(db.stream("grade_submissions"), enrollments, store).awaitTermination()
     return outcomes_per_pair(store)
 
 
@@ -55,5 +58,6 @@ def stream_daily_entry_volume(spark: SparkSession, data_dir: str, *, out_dir: st
 def stream_absence_alerts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Raise an alert the first time that marks arrive for a student over the absence limit."""
     db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
-    alerts.start_absence_alerts(db.stream("grade_submissions"), db.attendance, folder).awaitTermination()
+    attendance = partial(db.delivered, "attendance")
+    alerts.start_absence_alerts(db.stream("grade_submissions"), attendance, folder).awaitTermination()
     return alerts.alerts_table(spark, folder).read()

@@ -7,7 +7,7 @@ from gradeloom.functions.attendance import absence_pct, over_absence_limit
 from gradeloom.operators.joins import matched
 from gradeloom.sources.schemas import DOUBLE, ID, INT, PAIR, schema_of
 from gradeloom.sources.stored import StoredTable
-from gradeloom.streaming.runner import start
+from gradeloom.streaming.runner import Consulted, current_rows, start
 
 
 def alerts_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -17,7 +17,7 @@ def alerts_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def start_absence_alerts(
-    submissions: DataFrame, attendance: DataFrame, folder: str, every: str | None = None
+    submissions: DataFrame, attendance: Consulted, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one alert per student and course, the first time that marks come in for them.
 
@@ -25,9 +25,9 @@ def start_absence_alerts(
     part of a replayed micro-batch.
     """
     alerts = alerts_table(submissions.sparkSession, folder)
-    barred = attendance.where(over_absence_limit()).withColumn("absence_pct", absence_pct())
 
     def raise_alerts(batch: DataFrame, _batch_id: int) -> None:
+        barred = current_rows(attendance).where(over_absence_limit()).withColumn("absence_pct", absence_pct())
         alerts.append_new(matched(barred, batch, PAIR))
         alerts.merge_changes()
 

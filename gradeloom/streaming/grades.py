@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradeloom.jobs.corrections import correct_grades
 from gradeloom.jobs.entry import enter_grades
 from gradeloom.jobs.store import GradeStore
-from gradeloom.streaming.runner import start
+from gradeloom.streaming.runner import Consulted, current_rows, start
 
 
 def _start_on_store(
@@ -30,10 +30,14 @@ def _start_on_store(
 
 
 def start_grade_entry(
-    submissions: DataFrame, enrollments: DataFrame, store: GradeStore, every: str | None = None
+    submissions: DataFrame, enrollments: Consulted, store: GradeStore, every: str | None = None
 ) -> StreamingQuery:
     """Enter submissions as they arrive. Of two for the same student and course, the earlier batch wins."""
-    return _start_on_store(submissions, store, lambda batch: enter_grades(store, batch, enrollments), "entry", every)
+
+    def enter(batch: DataFrame) -> None:
+        enter_grades(store, batch, current_rows(enrollments))
+
+    return _start_on_store(submissions, store, enter, "entry", every)
 
 
 def start_corrections(updates: DataFrame, store: GradeStore, every: str | None = None) -> StreamingQuery:

@@ -1,6 +1,8 @@
 """Starting streaming queries with their checkpoints and state in the right place."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradeloom.session import unless_set
@@ -13,6 +15,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A table that a stream consults. A DataFrame keeps the files that it was opened with, so a stream that goes on
+# running needs a function that opens the table anew, such as ``lambda: records.delivered(name)``.
+Consulted = DataFrame | Callable[[], DataFrame]
+
+
+def current_rows(table: Consulted) -> DataFrame:
+    """The rows for one micro-batch to go by."""
+    return table if isinstance(table, DataFrame) else table()
+
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
     """Start a query whose progress is kept under ``folder``, beside the tables that it writes."""

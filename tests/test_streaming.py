@@ -7,7 +7,7 @@ import pytest
 from gradeloom.jobs.store import GradeStore
 from gradeloom.plans import all_plans, courses, equivalent_sql, streams
 from gradeloom.sources.records import Records
-from gradeloom.streaming import grades, runner, summaries
+from gradeloom.streaming import alerts, grades, runner, summaries
 from tests.building import add_file, odd_records, write_records
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -93,6 +93,26 @@ def test_a_running_stream_keeps_its_summary_readable_and_compact(spark, tmp_path
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
 
 
+def test_running_streams_go_by_enrollments_and_attendance_delivered_after_their_start(spark, tmp_path, out_dir):
+    db = Records(spark, write_records(tmp_path))
+    store, feed = GradeStore(spark, out_dir).import_once(db.grades), db.stream("grade_submissions")
+    queries = [
+        grades.start_grade_entry(feed, lambda: db.delivered("enrollments"), store, "100 milliseconds"),
+        alerts.start_absence_alerts(feed, lambda: db.delivered("attendance"), out_dir, "100 milliseconds"),
+    ]
+    try:
+        add_file(db.folder, "enrollments", [(1, 1, 2)])
+        add_file(db.folder, "attendance", [(1, 2, 10, 5)])
+        add_file(db.folder, "grade_submissions", [(1, None, 1, 2, 60, 60)])
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for written in (store.grades, alerts.alerts_table(spark, out_dir)):
+        assert_rows(written.read().select("student_id", "course_id"), [(1, 2)])
+
+
 def test_entry_and_corrections_share_a_store_that_reports_then_read(spark, tmp_path):
     folder = write_records(
         tmp_path,
