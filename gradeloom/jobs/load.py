@@ -12,7 +12,7 @@ from gradeloom.operators.joins import union_all
 from gradeloom.session import run_in_order
 from gradeloom.sources.folders import staged
 from gradeloom.sources.records import Records
-from gradeloom.sources.schemas import GRADES, ID, PAIR, TABLES, TEXT, schema_of
+from gradeloom.sources.schemas import GRADES, PAIR, TABLES, TEXT, schema_of
 from gradeloom.sources.stored import StoredTable
 
 LOADED_TABLES = tuple(name for name, spec in TABLES.items() if not (spec.is_feed or spec.is_curriculum))
@@ -71,8 +71,8 @@ def load_report(target: Records) -> DataFrame:
     return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
-def keep_first_per_pair(target: Records, name: str, rows: DataFrame) -> DataFrame:
-    """Make the named table the first of ``rows`` per student and course; return all that were ever set aside.
+def keep_first_per_pair(target: Records, name: str, source: Records) -> DataFrame:
+    """Make the named table the source's first row per student and course; return all that were ever set aside.
 
     The others join the quarantine first, each with the ``kept_id`` of the row that stayed. If the target
     has a grade store, its grades are the ones that readers see, and so the ones that are cleaned. Those
@@ -89,8 +89,8 @@ def keep_first_per_pair(target: Records, name: str, rows: DataFrame) -> DataFram
             store.settle()
         refresh_summaries(store)
         return store.repeats.read().select(*spec.columns, "kept_id")
-    schema = schema_of(spec.schema, kept_id=ID)
-    set_aside = StoredTable(target.spark, f"{target.folder}/quarantine/repeated_{name}", schema, key=spec.key)
+    revision, set_aside = target.revision_label(name), target.set_aside(name)
+    rows = source.table(name)
     set_aside.append_new(later_repeats(rows, PAIR, row_id))
-    target.stored(name).replace(set_aside.without_stored(rows))
+    target.stored(name).replace(set_aside.without_stored(rows), revision)
     return set_aside.read()

@@ -54,16 +54,17 @@ def year_close_decisions(spark: SparkSession, folder: str) -> StoredTable:
 def close_year(db: Records, folder: str, run_date: date, opened_on: date) -> DataFrame:
     """Graduate students by their study plans and move the grades; return each grade's tier before and after.
 
-    The decisions are stored first and the statuses are written from them. Every write is labelled with
+    The decisions are stored first and the statuses are written from them. Decisions and moves are labelled with
     the run date, so a stopped run can be repeated. If no tiers are stored yet, they start as of ``opened_on``.
     """
     tiers, decisions, label = GradeTiers(db.spark, folder), year_close_decisions(db.spark, folder), run_date.isoformat()
     moved_on = [move.label for move in tiers.moves.commits()] or [opened_on.isoformat()]
     if label <= moved_on[0] or label < moved_on[-1]:
         raise ValueError(f"The tiers stand at {moved_on[-1]}, so a year cannot be closed on {run_date}")
+    target = Records(db.spark, folder)
+    revision, statuses = target.revision_label(STUDENTS.name), target.stored(STUDENTS.name)
     grades = db.read_grades(stored=True)
     students = mark_graduates(db.students, decisions.read().where(F.col("decided_on") < run_date))
-    statuses = Records(db.spark, folder).stored(STUDENTS.name)
 
     def start_tiers() -> None:
         if not tiers.moves.exists():
@@ -76,7 +77,7 @@ def close_year(db: Records, folder: str, run_date: date, opened_on: date) -> Dat
 
     run_together(db.spark, [start_tiers, decide])
     decided = decisions.read().where(F.col("decided_on") == run_date)
-    statuses.replace(mark_graduates(students, decided), label)
+    statuses.replace(mark_graduates(students, decided), revision or label)
     tiers.move(grades, statuses.read(), run_date)
 
     old = tiers.read(before=run_date).select("grade_id", F.col("tier").alias("old_tier"))

@@ -69,10 +69,12 @@ def graduation_status_update(
     status has its grounds on record. Returns each student's latest decision, with the status as written.
     """
     db, folder = Records(spark, data_dir), output_folder(spark, out_dir)
+    target = Records(spark, folder)
+    revision, statuses = target.revision_label("students"), target.stored("students")
     rules = GraduationRules(min_years, min_courses, min_average)
     decided = advising.graduation_decisions(db.students, db.enrollments, db.grades, run_date, rules)
     on_record = StoredTable(spark, f"{folder}/graduation_decisions", key=["student_id"])
     on_record.upsert(decided)
     decisions = on_record.read()
-    students = Records(spark, folder).stored("students").publish(advising.mark_graduates(db.students, decisions))
-    return decisions.join(students.select("student_id", "is_graduated"), "student_id")
+    statuses.replace(advising.mark_graduates(db.students, decisions), revision)
+    return decisions.join(statuses.read().select("student_id", "is_graduated"), "student_id")

@@ -120,7 +120,7 @@ def enforce_unique_pairs(spark: SparkSession, data_dir: str, *, out_dir: str | N
     source, target = Records(spark, data_dir), Records(spark, output_folder(spark, out_dir))
 
     def clean(spec: TableSpec) -> DataFrame:
-        return _located(load.keep_first_per_pair(target, spec.name, source.table(spec.name)), spec)
+        return _located(load.keep_first_per_pair(target, spec.name, source), spec)
 
     removed = run_together(spark, [partial(clean, spec) for spec in TABLES.values() if spec.unique_pair])
     return union_all(removed).select("table_name", "row_id", *PAIR, "kept_id")

@@ -11,13 +11,15 @@ from pyspark.sql.types import StructType
 from gradeloom.functions.dates import wall_clock
 from gradeloom.functions.scoring import MARKS, SCORES, entry_status, exam_average
 from gradeloom.sources.folders import digest, escape_glob, files_version, matching_paths
-from gradeloom.sources.schemas import DATE, GRADES, TABLES, TIMESTAMP
+from gradeloom.sources.schemas import DATE, GRADES, ID, TABLES, TIMESTAMP, schema_of
 from gradeloom.sources.stored import Narrowing, StoredTable, every_row
 from gradeloom.sources.stored_grades import StoredGrades
 
 # Bounding a micro-batch also bounds how many rows of one key a streaming task can receive at once.
 FILES_PER_BATCH = 256
 
+_REVISION = "revision"
+
 _ISO_PARSERS = {DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat}
 
 
@@ -84,6 +86,7 @@ class Records:
     ``<name>`` that the validated load or a generator wrote. So the output of one job can be the
     input of the next. Once a grade store has imported the grades, ``grades`` are all that it holds, live
     and archived. Grades that are delivered later join them with the next job that writes to the store.
+    Where a job has only revised delivered rows, say to mark graduates, rows with new keys count as they arrive.
 
     Args:
         store_dir: Where to look for a grade store first, if not in the folder itself.
@@ -119,6 +122,21 @@ class Records:
         spec = TABLES[name]
         return StoredTable(self.spark, f"{self.folder}/{name}", spec.schema, key=spec.key)
 
+    def set_aside(self, name: str) -> StoredTable:
+        """The rows that were removed from the named table as repeats, each with the ``kept_id`` that stayed."""
+        spec, path = TABLES[name], f"{self.folder}/quarantine/repeated_{name}"
+        return StoredTable(self.spark, path, schema_of(spec.schema, kept_id=ID), key=spec.key)
+
+    def revision_label(self, name: str) -> str | None:
+        """The label for a rewrite of the named table, by which readers notice later files. Take it before reading.
+
+        A table that was loaded or generated has none, since files do not join it unchecked.
+        """
+        commits = self.stored(name).commits()
+        if (commits and not self._revised_version(name)) or not self._has_files(name):
+            return None
+        return f"{_REVISION}-{len(commits)}-{files_version(self.spark, self.parquet_path(name))}"
+
     @cached_property
     def store(self) -> StoredGrades | None:
         """The grade store, if there is one."""
@@ -171,15 +189,20 @@ class Records:
         return self.stored(name).exists() or self._has_files(name)
 
     def delivered(self, name: str) -> DataFrame:
-        """The named table as it was loaded, or else its files, whatever a store has done since."""
-        loaded = self.stored(name)
-        return loaded.read() if loaded.exists() else read_table(self.spark, self.parquet_path(name), name)
+        """The named table as it is now loaded or revised, or else its files, whatever a store has done since."""
+        written = self.stored(name)
+        if not written.exists():
+            return read_table(self.spark, self.parquet_path(name), name)
+        if not self._unrevised_version(name):
+            return written.read()
+        newcomers = self.set_aside(name).without_stored(written.without_stored(self.raw(name)))
+        return written.read().unionByName(newcomers)
 
     def delivery_version(self, name: str) -> str:
         """A digest that changes whenever the table is delivered or loaded anew. A store's changes do not count."""
         commits = self.stored(name).commits()
         if commits or not self._has_files(name):
-            return digest(commits[-1:])
+            return digest(commits[-1:], self._unrevised_version(name))
         return files_version(self.spark, self.parquet_path(name))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -193,5 +216,18 @@ class Records:
         reader = self.spark.readStream.schema(TABLES[name].schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
 
+    def _revised_version(self, name: str) -> str | None:
+        """The version of the files that the stored table is a revision of, if it is one."""
+        label = next((commit.label for commit in self.stored(name).commits()[-1:]), None) or ""
+        return label.rpartition("-")[2] if label.startswith(f"{_REVISION}-") else None
+
+    def _unrevised_version(self, name: str) -> str | None:
+        """The version of the table's files, if they have changed since a job revised their rows."""
+        revised = self._revised_version(name)
+        if not (revised and self._has_files(name)):
+            return None
+        version = files_version(self.spark, self.parquet_path(name))
+        return None if version == revised else version
+
     def _has_files(self, name: str) -> bool:
         return bool(matching_paths(self.spark, escape_glob(self.parquet_path(name))))

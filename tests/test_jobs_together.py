@@ -112,6 +112,33 @@ def test_a_second_load_reaches_the_reports_beside_a_store(spark, tmp_path, out_d
     assert_rows(students.graded_transcripts(spark, target).select("student"), [("Ada Ak",), ("Ece Ak",)])
 
 
+@pytest.mark.parametrize("graduate", [storage.academic_year_close, advising.graduation_status_update])
+def test_a_new_intake_joins_students_that_were_graduated_in_place(spark, tmp_path, graduate):
+    folder = write_records(tmp_path, **SCHOOL | {"enrollments": [(1, 1, 1)], "study_plans": [(1, 3, 0)]})
+    rules = {"min_courses": 1} if graduate is advising.graduation_status_update else {}
+    graduate(spark, folder, out_dir=folder, **rules)
+    version = Records(spark, folder).delivery_version("students")
+    add_file(folder, "students", [(2, "Ece", "Ak", 1, date(2026, 9, 1), False)])
+    assert_rows(Records(spark, folder).students.select("student_id", "is_graduated"), [(1, True), (2, False)])
+    assert Records(spark, folder).delivery_version("students") != version
+
+
+def test_enrollments_delivered_after_cleaning_count_and_removed_ones_stay_out(spark, tmp_path):
+    folder = write_records(tmp_path, **SCHOOL | {"enrollments": [(1, 1, 1), (2, 1, 1)]})
+    for delivery, expected in (([(3, 1, 2), (4, 1, 1)], [1, 3, 4]), ([(5, 2, 1)], [1, 3, 5])):
+        integrity.enforce_unique_pairs(spark, folder, out_dir=folder)
+        add_file(folder, "enrollments", delivery)
+        assert_rows(Records(spark, folder).enrollments.select("enrollment_id"), zip(expected))
+
+
+def test_later_files_do_not_join_a_loaded_table_unchecked(spark, tmp_path, table):
+    db = Records(spark, write_records(tmp_path, **SCHOOL))
+    db.stored("students").append(table("students", (1,)))
+    db.stored("students").replace(db.delivered("students"), db.revision_label("students"))
+    add_file(db.folder, "students", [(2,)])
+    assert_rows(db.delivered("students").select("student_id"), [(1,)])
+
+
 def test_a_stream_without_a_source_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         streams.stream_course_summary(spark, str(tmp_path))
