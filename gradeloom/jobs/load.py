@@ -36,7 +36,7 @@ def load_table(target: Records, name: str, rows: DataFrame) -> None:
     parents = {parent: target.stored(parent).read() for parent in spec.parents.values()}
     new_rows = table.without_stored(rows)
     rejected = load_outcomes(new_rows, spec, parents, table.read()).where(F.col("outcome") != LOADED)
-    not_resent = rejects.read().join(new_rows, list(spec.key), "left_anti")
+    not_resent = rejects.read().join(new_rows.hint("merge"), list(spec.key), "left_anti")
     rejects.replace(union_all([rejected, not_resent]))
     # Subtracting the written rejects spares the bulk of the rows a second trip through the joins.
     table.append(rejects.without_stored(new_rows))

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from gradeloom.functions.scoring import HIGHEST_MARK, LOWEST_MARK, out_of_range
 from gradeloom.operators.joins import all_present, lookup_join, union_all, unmatched
 from gradeloom.operators.salting import salted_join
+from gradeloom.sources.folders import staged
 from gradeloom.sources.schemas import PAIR, TableSpec
 
 LOADED = "LOADED"
 
+# Spark goes by compressed bytes, which a table of ids outgrows many times in memory. So ids are counted instead.
+MAX_BROADCAST_IDS = 500_000
+
 
 def _any_of(conditions: Sequence[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
@@ -97,12 +101,15 @@ def load_outcomes(
 
     The first that applies wins. ``parents`` maps table names to their loaded rows, so a rejection
     cascades to the rows that refer to it. ``loaded`` holds this table's rows from earlier loads.
+
+    The rows meet only the ids that their parents lack, which are staged first. While those are few, the
+    rows are not shuffled for this, and no parent is ever broadcast.
     """
+    unknown = {column: _unknown_ids(rows, parents[table], column) for column, table in spec.parents.items()}
     missing_parents = []
-    for column, table in spec.parents.items():
-        known = parents[table].select(column, F.lit(True).alias(f"_in_{table}"))
-        rows = rows.join(known, column, "left")
-        missing_parents.append(F.col(column).isNotNull() & F.col(f"_in_{table}").isNull())
+    for column, ids in unknown.items():
+        rows = rows.join(ids.withColumn(f"_unknown_{column}", F.lit(True)), column, "left")
+        missing_parents.append(F.col(f"_unknown_{column}").isNotNull())
     outcome = (
         F.when(_any_of(list(_too_long(spec.widths).values())), "TOO_LONG")
         .when(out_of_range(*spec.marks), "OUT_OF_RANGE")
@@ -113,6 +120,14 @@ def load_outcomes(
     return _flag_duplicates(checked, spec, loaded) if spec.unique_text else checked
 
 
+def _unknown_ids(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """Each id that the rows name and the parent lacks. Spark may broadcast them only if they are few."""
+    # Unlike an anti-join, grouping merges the mentions of a hot id before they are shuffled.
+    mentions = union_all([rows.select(column).dropna(), parent.select(column, F.lit(True).alias("_known"))])
+    ids = staged(mentions.groupBy(column).agg(F.count("_known").alias("_known")).where("_known = 0").select(column))
+    return ids if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
+
+
 def _flag_duplicates(checked: DataFrame, spec: TableSpec, loaded: DataFrame) -> DataFrame:
     """A text belongs to the row that is already loaded, or else to the valid row with the least id."""
     text, in_scope = spec.unique_text.column, F.expr(spec.unique_text.scope)
@@ -126,4 +141,5 @@ def _flag_duplicates(checked: DataFrame, spec: TableSpec, loaded: DataFrame) ->
     )
     owners = claims.groupBy(text).agg(F.coalesce(F.min("_loaded_id"), F.min("_new_id")).alias("_owner"))
     outcome = F.when(contends & (F.col(row_id) != F.col("_owner")), "DUPLICATE").otherwise(F.col("outcome"))
-    return lookup_join(checked, owners, [text], nulls_match=True).withColumn("outcome", outcome).drop("_owner")
+    owned = lookup_join(checked, owners.hint("merge"), [text], nulls_match=True)
+    return owned.withColumn("outcome", outcome).drop("_owner")

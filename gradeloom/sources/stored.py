@@ -142,8 +142,11 @@ class StoredTable:
         return self._scan(commits).drop("commit")
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
-        """The given rows, less those whose key is in the table."""
-        return _without_keys(rows, self.read(), self._needed_key())
+        """The given rows, less those whose key is in the table.
+
+        The keys are never broadcast: millions of them compress so well that Spark would take them for a small table.
+        """
+        return _without_keys(rows, self.read().hint("merge"), self._needed_key())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -77,6 +77,21 @@ def many_partitions(configured) -> None:
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def before_writes(monkeypatch) -> Callable[[Callable[[DataFrame], None]], None]:
+    """``before_writes(look)`` calls ``look`` with each frame that is about to be written, until the test ends."""
+    writer = DataFrameWriter.__init__
+
+    def watch(look: Callable[[DataFrame], None]) -> None:
+        def watched_writer(self: DataFrameWriter, frame: DataFrame) -> None:
+            look(frame)
+            writer(self, frame)
+
+        monkeypatch.setattr(DataFrameWriter, "__init__", watched_writer)
+
+    return watch
+
+
 @pytest.fixture
 def stopped_at(monkeypatch) -> Callable[..., AbstractContextManager]:
     """``with stopped_at(text):`` expects the block to die while writing a path that contains the text.

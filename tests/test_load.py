@@ -11,6 +11,7 @@ from gradeloom.sources.records import Records, from_rows
 from gradeloom.sources.schemas import PAIR, TABLES
 from tests.building import write_records
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.plan_reading import nodes
 
 
 def test_literal_rows_by_position_and_by_column_list(spark):
@@ -82,3 +83,31 @@ def test_kept_and_removed_rows_add_up_and_cleaning_again_removes_nothing(spark,
         gone = removed.where(removed.table_name == name).select("row_id")
         assert rows_of(kept.select(row_id).union(gone)) == rows_of(Records(spark, odd_dir).table(name).select(row_id))
         assert_rows(later_repeats(kept, PAIR, row_id), [])
+
+
+@pytest.fixture
+def broadcast_sides(configured, before_writes) -> list[str]:
+    """Gathers the plan of each join side that a write would broadcast."""
+    configured({"spark.sql.maxMetadataStringLength": "1000"})
+    sides = []
+    before_writes(lambda rows: sides.extend(n.right().toString() for n in nodes(rows) if "Broadcast" in n.nodeName()))
+    return sides
+
+
+def test_neither_a_load_nor_its_rerun_broadcasts_a_table(spark, tmp_path, out_dir, broadcast_sides):
+    folder = write_records(tmp_path, courses=[(1,)], coursework=[(n, "assignment", n // 3 + 1) for n in (1, 2, 3)])
+    source, target = Records(spark, folder), Records(spark, out_dir)
+    for _ in range(2):
+        load_records(target, {"courses": [source.courses], "coursework": [source.coursework]})
+    assert not [side for side in broadcast_sides if folder in side]
+    assert_rows(target.coursework.select("work_id"), [(1,)])
+    assert_rows(quarantine(target, "coursework").read().select("work_id", "outcome"), [(2, "DUPLICATE"), (3, "ORPHAN")])
+
+
+def test_many_unknown_parents_are_not_broadcast_either(spark, table, out_dir, broadcast_sides, monkeypatch):
+    monkeypatch.setattr("gradeloom.operators.integrity.MAX_BROADCAST_IDS", 1)
+    target = Records(spark, out_dir)
+    load_table(target, "students", table("students", (1, "Ada", "Ak", 4), (2, "Ece", "Ak", 5), (3, "Can")))
+    assert not broadcast_sides
+    assert_rows(target.students.select("student_id"), [(3,)])
+    assert_rows(quarantine(target, "students").read().select("student_id", "outcome"), [(1, "ORPHAN"), (2, "ORPHAN")])
