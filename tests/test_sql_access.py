@@ -1,5 +1,7 @@
 """The SQL views and functions give the same rows as the DataFrame reports, and follow the files."""
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -9,6 +11,7 @@ from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import TABLES
 from tests.building import add_file, write_records
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.plan_reading import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,12 @@ def test_views_hold_their_reports(session, odd_dir, view):
     assert_matches_sql(session.table(view), equivalent_sql()[view], odd_dir)
 
 
+def test_student_averages_hold_each_pair_once_and_broadcast_no_students(session):
+    plan = plan_text(session.table("enrolled_student_averages"))
+    assert len(re.findall(r"Exchange hashpartitioning.*course_id", plan)) == 1
+    assert not re.search(r"(Sort|Join) .*course_id|Broadcast", plan)
+
+
 def test_functions_take_parameters(session, odd_dir):
     achiever = departments.department_achievers(session, odd_dir, min_average=55.5).first()
     assert_rows(
