@@ -10,6 +10,7 @@ from gradeloom.jobs.following import refresh_summaries
 from gradeloom.jobs.store import GradeStore, as_imported
 from gradeloom.operators.corrections import correction_images, is_applied, judge_updates
 from gradeloom.operators.joins import having_keys_of, not_yet_in, union_all
+from gradeloom.operators.sieve import touched_by
 from gradeloom.session import run_together
 from gradeloom.sources.folders import scratch_tables
 from gradeloom.sources.records import Records
@@ -42,7 +43,7 @@ def correct_grades(
     with scratch_tables(store.spark) as stage:
         pending = stage(not_yet_in(updates, store.judged_update_ids(), "update_id"))
         if not pending.isEmpty():
-            grades = store.grades.read(having_keys_of(pending, ["grade_id"]))
+            grades = store.grades.read(touched_by(pending, ["grade_id"]))
             if spare_entered_on is not None:
                 grades = grades.where(~F.col("entered_on").eqNullSafe(spare_entered_on))
             circumstances = {"applied_at": wall_clock(run_time or datetime.now()), "delivery": F.lit(delivery)}

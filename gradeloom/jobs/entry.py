@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from gradeloom.jobs.following import refresh_summaries
 from gradeloom.jobs.store import GradeStore
 from gradeloom.operators.entry import Refusal, is_accepted, judge_coursework_submissions, judge_submissions
-from gradeloom.operators.joins import having_keys_of, matched, not_yet_in, union_all
+from gradeloom.operators.joins import matched, not_yet_in, union_all
 from gradeloom.operators.ordering import assign_identity
 from gradeloom.operators.scoring import score_coursework, score_exams
+from gradeloom.operators.sieve import sifted, touched_by
 from gradeloom.session import run_together
 from gradeloom.sources.folders import scratch_tables
 from gradeloom.sources.schemas import DATE, DOUBLE, PAIR
@@ -90,7 +91,8 @@ def enter_grades(
     """Enter at most one grade per enrolled student and course, scored on the exams."""
 
     def judge(pending: DataFrame) -> DataFrame:
-        judged = judge_submissions(pending, enrollments, store.all_grades(having_keys_of(pending, PAIR)))
+        grades = store.all_grades(touched_by(pending, PAIR))
+        judged = judge_submissions(pending, sifted(enrollments, pending, PAIR), grades)
         return score_exams(judged).withColumn("coursework_points", F.lit(None).cast(DOUBLE))
 
     _enter(store, submissions, judge, run_date)

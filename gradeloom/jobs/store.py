@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gradeloom.jobs.following import refresh_summaries
 from gradeloom.operators.audit import audit_entries, history_entries
 from gradeloom.operators.corrections import merge_images, with_correction_state
-from gradeloom.operators.joins import having_keys_of, union_all
+from gradeloom.operators.joins import union_all
 from gradeloom.operators.ordering import next_identity
 from gradeloom.operators.scoring import with_scores
+from gradeloom.operators.sieve import touched_by
 from gradeloom.session import run_together
 from gradeloom.sources.folders import digest, qualified, scratch_tables
 from gradeloom.sources.records import Records
@@ -89,7 +90,7 @@ class GradeStore(StoredGrades):
                     lambda: self.audit_log.append(audit_entries(images), label),
                 ],
             )
-            touched = self.grades.read(having_keys_of(images, ["grade_id"]))
+            touched = self.grades.read(touched_by(images, ["grade_id"]))
             self.grades.upsert(merge_images(touched, images).hint("rebalance"), label)
         if archived := self._unsettled(self.archive, ARCHIVED):
             last_day = self.archive.read_commit(archived).agg(F.max("graded_on")).first()[0]

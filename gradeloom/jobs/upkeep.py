@@ -10,6 +10,7 @@ from gradeloom.functions.scoring import mean_score, score_totals
 from gradeloom.jobs.corrections import correct_grades
 from gradeloom.jobs.entry import enter_grades
 from gradeloom.jobs.store import GradeStore
+from gradeloom.operators.sieve import untouched
 from gradeloom.sources.records import Records
 
 LIVE_YEARS = 5
@@ -30,7 +31,7 @@ def archive_grades(store: GradeStore, run_date: date, live_years: int = LIVE_YEA
 def year_summary(store: GradeStore, run_date: date) -> DataFrame:
     """Per store and year: the grades, those entered on the run date, and the mean of current marks."""
     return (
-        store.all_grades()
+        store.all_grades(less=untouched)
         .groupBy("store", grade_year())
         .agg(
             F.count("*").alias("grade_count"),

@@ -41,6 +41,9 @@ _FOLDER = re.compile(rf"/(commit=(\d+)-{_KIND}(?:-({_LABEL}))?)(?:/_SUCCESS)?$")
 # Keeps some of the rows, going only by columns that no upsert changes.
 Narrowing = Callable[[DataFrame], DataFrame]
 
+# Takes rows, other rows and a key, and keeps the rows whose key the others lack.
+Subtraction = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 # Each is called with the table after every write that this application finishes.
 commit_listeners: list[Callable[["StoredTable"], None]] = []
 
@@ -113,11 +116,13 @@ class StoredTable:
         labels = [commit.label for commit in self.commits() if re.fullmatch(rf"{name}--?\d+", commit.label or "")]
         return int(labels[-1].removeprefix(f"{name}-")) if labels else None
 
-    def read(self, narrow: Narrowing = every_row, commits: Sequence[Commit] | None = None) -> DataFrame:
+    def read(
+        self, narrow: Narrowing = every_row, commits: Sequence[Commit] | None = None, less: Subtraction | None = None
+    ) -> DataFrame:
         """The rows as they are now, or as some ``commits`` leave them. Later writes do not change the result.
 
         ``narrow`` is applied before changes are matched with older rows. So asking for a few rows shuffles
-        only those, however many others have been changed.
+        only those, however many others have been changed. ``less`` is another way to drop superseded rows.
         """
         current = _current(self.commits() if commits is None else commits)
         added, upserts, deletes = (
@@ -131,7 +136,7 @@ class StoredTable:
         rows = rows.drop("commit", "_age")
         if upserts and added:
             older = narrow(self._unexpired(added, current)).drop("commit")
-            rows = _without_keys(older, rows, self._needed_key()).unionByName(rows)
+            rows = (less or _without_keys)(older, rows, self._needed_key()).unionByName(rows)
         if deletes:
             gone = self.spark.read.parquet(*(escape_glob(commit.path) for commit in deletes))
             rows = _without_keys(rows, gone, gone.columns)

@@ -19,7 +19,7 @@ from gradeloom.sources.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from gradeloom.sources.stored import Commit, Narrowing, StoredTable, every_row
+from gradeloom.sources.stored import Commit, Narrowing, StoredTable, Subtraction, every_row
 
 LIVE_GRADES = "live_grades"
 
@@ -98,7 +98,9 @@ class StoredGrades:
         self.history = self._table("grade_history", GRADE_HISTORY, "update_id")
         self.audit_log = self._table("audit_log", AUDIT_LOG, "update_id")
 
-    def all_grades(self, narrow: Narrowing = every_row, commits: Sequence[Commit] | None = None) -> DataFrame:
+    def all_grades(
+        self, narrow: Narrowing = every_row, commits: Sequence[Commit] | None = None, less: Subtraction | None = None
+    ) -> DataFrame:
         """Live and archived grades, now or as of some ``commits`` of the live ones; ``store`` says which is which.
 
         A write to the archive counts only once the live grades have followed it. So every grade is read
@@ -107,7 +109,7 @@ class StoredGrades:
         commits = self.grades.commits() if commits is None else commits
         labels = {commit.label for commit in commits}
         settled = [c for c in self.archive.commits() if c.kind != "append" or step_label(ARCHIVED, c) in labels]
-        live = self.grades.read(narrow, commits).withColumn("store", F.lit("live"))
+        live = self.grades.read(narrow, commits, less).withColumn("store", F.lit("live"))
         archived = self.archive.read(narrow, settled).withColumn("store", F.lit("archive"))
         return live.unionByName(archived, allowMissingColumns=True)
 

@@ -7,10 +7,11 @@ import pytest
 from gradeloom.jobs.indexes import PairIndex
 from gradeloom.jobs.store import GradeStore
 from gradeloom.jobs.upkeep import archive_grades
-from gradeloom.plans import access, dashboards, grading, lookups, storage
+from gradeloom.operators.sieve import touched_by
+from gradeloom.plans import access, dashboards, equivalent_sql, grading, lookups, storage
 from gradeloom.sources.records import Records
 from tests.building import add_file, write_records
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.plan_reading import shuffle_sizes
 
 N_GRADES, N_SENT = 30_000, 3_000
@@ -47,6 +48,22 @@ def test_a_few_new_rows_in_cumulative_feeds_shuffle_no_large_table(spark, school
     assert_rows(summary.where("course_id = 0"), [(0, 34, 34, (29 * 50 + 10 + 4 * 60) / 34, 1)])
 
 
+def test_a_night_whose_feeds_cannot_be_broadcast_shuffles_no_large_table(spark, school, out_dir, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with shuffle_sizes(spark) as sizes:
+        summary = storage.nightly_grade_cycle(spark, school, out_dir=out_dir)
+    assert N_SENT <= max(sizes) < N_GRADES / 2
+    assert_matches_sql(summary, equivalent_sql()["nightly_grade_cycle"], school)
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_batch_touches_exactly_its_rows_however_full_the_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr("gradeloom.operators.sieve.SIEVE_WORDS", words)
+    rows = spark.range(-900, 900).selectExpr("nullif(id, 0) AS grade_id")
+    batch = spark.range(-900, 900, 3).selectExpr("int(nullif(id, 0)) AS grade_id")
+    assert_rows(touched_by(batch.union(batch), ["grade_id"])(rows), [(n,) for n in range(-900, 900, 3) if n])
+
+
 def test_one_users_request_shuffles_no_large_table(spark, school):
     with shuffle_sizes(spark) as sizes:
         assert len(rows_of(access.own_grades(spark, school, user_name="user7"))) == 10
