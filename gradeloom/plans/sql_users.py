@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import sql_access
 from gradeloom.functions.scoring import exam_tenths
+from gradeloom.session import unless_set
+from gradeloom.sources.folders import staged
 from gradeloom.sources.records import Records
 
 AVERAGES_BY_DEPARTMENT = """
@@ -36,6 +38,7 @@ FROM answers
 GROUP BY dept_id, min_average
 """
 
+# Each grade is totalled under its student and noted under its course; two distinct counts would make three copies.
 REACH_BY_USER_NAME = """
 SELECT user_name,
        coalesce(grade_count, 0) AS grade_count,
@@ -44,13 +47,25 @@ SELECT user_name,
        average
 FROM (SELECT DISTINCT user_name FROM {logins} WHERE user_name IS NOT NULL)
 LEFT JOIN (
-  SELECT user_name, count(*) AS grade_count, count(DISTINCT student_id) AS student_count,
-         count(DISTINCT course_id) AS course_count, try_divide(sum(tenths), 10 * count(tenths)) AS average
-  FROM {visible}
+  SELECT user_name, sum(grades) AS grade_count, count_if(is_student AND id IS NOT NULL) AS student_count,
+         count_if(NOT is_student AND id IS NOT NULL) AS course_count,
+         try_divide(sum(tenths_sum), 10 * sum(scored_count)) AS average
+  FROM (
+    SELECT user_name, is_student, id, count_if(is_student) AS grades, sum(tenths) AS tenths_sum,
+           count(tenths) AS scored_count
+    FROM (
+      SELECT user_name, stack(2, true, student_id, tenths, false, course_id, NULL) AS (is_student, id, tenths)
+      FROM {visible}
+    )
+    GROUP BY user_name, is_student, id
+  )
   GROUP BY user_name
 ) USING (user_name)
 """
 
+# Spark sizes a task by the bytes that it reads, but the review holds each grade twice for every name that sees it.
+_REVIEW_TASK_SIZE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def sql_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of student averages per department, from the ``enrolled_student_averages`` view."""
@@ -65,7 +80,11 @@ def sql_report_functions(spark: SparkSession, data_dir: str, *, minimums: Sequen
 
 
 def sql_role_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user name can reach through the ``visible_grades`` view of ``sql_access.restricted_session``."""
+    """What each user name can reach through the ``visible_grades`` view of ``sql_access.restricted_session``.
+
+    The review is worked out at once, in tasks that are small enough for it.
+    """
     db = Records(spark, data_dir)
     visible = sql_access.grades_by_user_name(db, db.logins).withColumn("tenths", exam_tenths())
-    return spark.sql(REACH_BY_USER_NAME, logins=db.logins, visible=visible)
+    with unless_set(spark, _REVIEW_TASK_SIZE):
+        return staged(spark.sql(REACH_BY_USER_NAME, logins=db.logins, visible=visible))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from gradeloom.operators import joins
 from gradeloom.operators.course_reports import class_ranks
 from gradeloom.operators.salting import hot_keys, salted_join
-from gradeloom.plans import all_plans, courses, equivalent_sql, lookups, students
+from gradeloom.plans import all_plans, courses, equivalent_sql, lookups, sql_users, students
 from gradeloom.sources.records import Records
 from gradeloom.sources.schemas import PAIR
 from tests.building import odd_records, write_records
-from tests.comparing import assert_matches_sql
-from tests.plan_reading import nodes, plan_text
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.plan_reading import nodes, plan_text, shuffle_sizes
 
 READ_ONLY_PLANS = {
     name: plan
@@ -156,3 +156,19 @@ def test_lookups_push_their_keys_down_to_parquet(spark, small_dir, configured):
 
 def test_only_the_needed_columns_are_read(spark, small_dir):
     assert "ReadSchema: struct<midterm:int,final_exam:int>" in plan_text(courses.system_average(spark, small_dir))
+
+
+def test_the_role_review_holds_a_grade_twice_at_most_in_small_tasks(spark, tmp_path, configured, before_writes):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The logins are made up for the test.
+    logins = [(n, f"user{n}", n, None, None, ["student"]) for n in range(1000)]
+    folder = write_records(tmp_path, logins=logins, grades=[(n, n, n or None, 50, 60) for n in range(1000)])
+    task_size, writes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+    before_writes(lambda rows: writes.append((spark.conf.get(task_size, None), [n.nodeName() for n in nodes(rows)])))
+    with shuffle_sizes(spark) as sizes:
+        review = sql_users.sql_role_policy(spark, folder)
+        assert_rows(review, [(f"user{n}", 1, 1, min(n, 1), 56.0) for n in range(1000)])
+    assert max(sizes) <= 2 * len(logins)
+    ((size, operators),) = writes
+    assert (size, spark.conf.get(task_size, None)) == ("16m", None)
+    assert not [name for name in operators if any(unwanted in name for unwanted in (*UNWANTED_OPERATORS, "Window"))]
